@@ -1,7 +1,5 @@
 """Typed values from text cells. A cell that can't be read gives null; none of these ever fails a job."""
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,8 +60,3 @@ def wall_time(cell: ColumnOrName) -> Column:
     written = F.concat_ws(" ", date, time).try_cast("timestamp_ntz")
     offset = F.when(zone == "Z", "00:00").otherwise(zone).try_cast("interval hour to minute")
     return F.when(zone == "", written).otherwise(reporting_time(written - offset))
-
-
-def wall_time_literal(moment: datetime) -> Column:
-    """A zoneless timestamp. It goes through text so that neither Python's nor Spark's zone can shift it."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")

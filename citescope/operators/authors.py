@@ -134,6 +134,14 @@ def restore_authors(citations: DataFrame, stored: DataFrame, sites: SocialSites)
     return joined.withColumn("author", F.coalesce("author", "_restored")).drop("_restored")
 
 
+def fill_by_family(citations: DataFrame, sites: SocialSites) -> DataFrame:
+    """For each site family that occurs, its rows and how many of them have an author."""
+    cited = citations.withColumn("site", urls.site("hostname", "url"))
+    return cited.groupBy(sites.family(F.col("site")).alias("family")).agg(
+        F.count("*").alias("row_count"), F.count_if(is_filled("author")).alias("filled")
+    )
+
+
 def author_fill(citations: DataFrame, found: DataFrame, sites: SocialSites) -> DataFrame:
     """For each of the four site families, the stored rows with an author before and after enrichment."""
     groups = (

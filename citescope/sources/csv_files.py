@@ -17,14 +17,20 @@ DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# A Unicode noncharacter. While it is the reader's word for null, only unquoted empty cells are null.
+_NO_CELL = chr(0xFFFF)
 
-def read_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The files' cells as text, empty ones as null. The scan fails on a file with another header."""
+
+def read_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
+    """The files' cells as text. The scan fails on a file with another header.
+
+    Empty cells are null. With `keep_empty` a quoted one is empty text, which is how Spark writes the two.
+    """
     schema = StructType([StructField(name, StringType()) for name in columns])
-    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).schema(schema).csv(list(paths))
+    options = {"multiLine": True, "enforceSchema": False, "nullValue": _NO_CELL if keep_empty else ""}
+    return spark.read.options(**DIALECT, **options).schema(schema).csv(list(paths))
 
 
 def _read_by_header(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ Superseded folders are never removed, since a reader may still be using them; `u
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
@@ -18,11 +18,11 @@ from pyspark.sql.types import StructType
 
 from citescope.errors import ConcurrentWriteError, LayoutError, UsageError
 from citescope.sources.csv_files import DIALECT, read_csv
-from citescope.sources.storage import Location
+from citescope.sources.storage import Location, OwnFolder
 
 # Rows are assigned to slices by a column of this name, which is not stored. Without it there is one slice.
 SLICE = "slice"
-_WHOLE = "all"
+_WHOLE = "*"
 
 
 @dataclass(frozen=True)
@@ -36,9 +36,9 @@ class Version:
 
 
 class Dataset:
-    def __init__(self, location: Location, file_format: str = "parquet"):
+    def __init__(self, location: Location, is_csv: bool = False):
         self.location = location
-        self.file_format = file_format
+        self.is_csv = is_csv
 
     def version(self) -> Version:
         names = (self.location / "versions").names()
@@ -49,6 +49,11 @@ class Dataset:
     def exists(self) -> bool:
         return self.version().schema is not None
 
+    def is_sliced(self) -> bool:
+        """Whether the dataset holds rows that were written by slice."""
+        slices = self.version().slices
+        return bool(slices) and _WHOLE not in slices
+
     def folders(self, slices: Collection[str] | None = None) -> list[str]:
         """Where the current files are, for tools that read them directly."""
         return self._folders(self.version(), slices)
@@ -60,26 +65,28 @@ class Dataset:
         return [str(data / name) for name in data.names() if name not in used]
 
     def read(self, slices: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of some slices or all. Later writes don't affect the frame."""
-        version, spark = self.version(), self.location.spark
-        if version.schema is None:
-            raise UsageError(f"Nothing has been written to {self.location}")
-        schema, folders = StructType.fromJson(version.schema), self._folders(version, slices)
-        if self.file_format == "csv":
-            return read_csv(spark, folders, schema.names)
-        return spark.read.schema(schema).parquet(*folders)
+        """The current rows, of some slices or all; CSV cells are text. Later writes don't affect the frame."""
+        return self._read(self.version(), slices)
 
-    def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
-        """Make the rows the dataset's whole content."""
-        self._write(Version(self.version().number), rows, notes)
+    def create(self, schema: str) -> None:
+        """Start the dataset without rows, unless it exists."""
+        current = self.version()
+        if current.schema is None:
+            self._commit(Version(current.number, StructType.fromDDL(schema).jsonValue()))
+
+    def replace(
+        self, rows: DataFrame, notes: dict | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Make the rows the whole content. `check` sees them as written, and can still refuse them by raising."""
+        self._write(Version(self.version().number), rows, notes, check=check)
 
     def replace_slices(self, rows: DataFrame, notes: dict | None = None, add_to: Collection[str] = ()) -> None:
         """Replace the slices that have rows here and keep the others. Slices in `add_to` keep their rows too."""
         current = self.version()
         if current.schema is not None:
-            stored, given = StructType.fromJson(current.schema), rows.drop(SLICE).schema
-            if stored.simpleString() != given.simpleString():
-                raise LayoutError(f"{self.location} holds {stored.simpleString()}, not {given.simpleString()}")
+            stored, given = self._layout(StructType.fromJson(current.schema)), self._layout(rows.drop(SLICE).schema)
+            if stored != given:
+                raise LayoutError(f"{self.location} holds {stored}, not {given}")
         self._write(current, rows, notes, add_to)
 
     def drop_slices(self, names: Collection[str]) -> None:
@@ -92,28 +99,51 @@ class Dataset:
         """Go back to holding nothing, not even a schema or notes."""
         self._commit(Version(self.version().number))
 
+    def _layout(self, schema: StructType) -> list[str]:
+        return schema.names if self.is_csv else [column.simpleString() for column in schema]
+
     def _folders(self, version: Version, slices: Collection[str] | None) -> list[str]:
         names = [name for name in sorted(version.slices) if slices is None or name in slices]
         return [f"{self.location}/data/{folder}" for name in names for folder in version.slices[name]]
 
-    def _write(self, base: Version, rows: DataFrame, notes: dict | None, add_to: Collection[str] = ()) -> None:
+    def _read(self, version: Version, slices: Collection[str] | None = None) -> DataFrame:
+        if version.schema is None:
+            raise UsageError(f"Nothing has been written to {self.location}")
+        schema, folders = StructType.fromJson(version.schema), self._folders(version, slices)
+        if self.is_csv:
+            return read_csv(self.location.spark, folders, schema.names, keep_empty=True)
+        return self.location.spark.read.schema(schema).parquet(*folders)
+
+    def _write(
+        self,
+        base: Version,
+        rows: DataFrame,
+        notes: dict | None,
+        add_to: Collection[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         folder = (self.location / "data").new_folder()
-        sliced = SLICE in rows.columns
-        options = DIALECT if self.file_format == "csv" else {}
+        slices = dict(base.slices)
         try:
-            rows.write.save(folder.path, self.file_format, partitionBy=SLICE if sliced else None, **options)
+            for name, path in self._save(rows, folder).items():
+                slices[name] = [*slices.get(name, ()), path] if name in add_to else [path]
+            schema = rows.drop(SLICE).schema.jsonValue()
+            changed = Version(base.number, schema, slices, base.notes if notes is None else notes)
+            if check:
+                check(self._read(changed))
         except Exception:
             folder.remove()
             raise
-
-        written = {_WHOLE: folder.name}
-        if sliced:
-            written = {unquote(name.partition("=")[2]): f"{folder.name}/{name}" for name in folder.names()}
-        slices = dict(base.slices)
-        for name, path in written.items():
-            slices[name] = [*slices.get(name, ()), path] if name in add_to else [path]
-        schema = rows.drop(SLICE).schema.jsonValue()
-        self._commit(Version(base.number, schema, slices, base.notes if notes is None else notes))
+        self._commit(changed)
+
+    def _save(self, rows: DataFrame, folder: OwnFolder) -> dict[str, str]:
+        """Write the rows and return the folder of each slice, relative to `data/`."""
+        writer = rows.write.format("csv").options(**DIALECT) if self.is_csv else rows.write.format("parquet")
+        if SLICE not in rows.columns:
+            writer.save(folder.path)
+            return {_WHOLE: folder.name}
+        writer.partitionBy(SLICE).save(folder.path)
+        return {unquote(name.partition("=")[2]): f"{folder.name}/{name}" for name in folder.names()}
 
     def _commit(self, changed: Version) -> None:
         version = replace(changed, number=changed.number + 1)

@@ -1,6 +1,9 @@
 """The folder of input tables that a run reads."""
 
-from functools import cached_property, reduce
+from collections.abc import Callable, Mapping
+from functools import cached_property, partial, reduce
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +14,15 @@ from citescope.plans.staging import spread
 from citescope.settings import Markets, Regions, registry_suffixes
 from citescope.sources import schemas
 from citescope.sources.csv_files import read_domain_list
+from citescope.sources.datasets import Dataset
 from citescope.sources.storage import Location
 
+# Parts of the answers, each under a lasting name and read only when its turn comes.
+AnswerBatches = Mapping[str, Callable[[], DataFrame]]
+
 
 class Inputs:
-    """Each table is `NAME.parquet` in the folder, as one file or a folder of files.
+    """Each table is `NAME.parquet` in the folder, as one file or many, or a dataset `NAME` that a job fills.
 
     A new client has no stored facts, lookup replies or domain lists yet; those read as empty when missing.
     """
@@ -25,11 +32,17 @@ class Inputs:
         self.folder = Location(spark, folder)
         self.social = social
 
+    def dataset(self, name: str) -> Dataset:
+        return Dataset(self.folder / name)
+
     def has(self, name: str) -> bool:
-        return (self.folder / f"{name}.parquet").exists()
+        return (self.folder / f"{name}.parquet").exists() or self.dataset(name).exists()
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        table = self.folder / f"{name}.parquet"
+        if not table.exists() and self.dataset(name).exists():
+            return self.dataset(name).read()
+        return self.spark.read.schema(schema).parquet(table.path)
 
     def _read_optional(self, name: str, schema: str) -> DataFrame:
         return self._read(name, schema) if self.has(name) else constant_rows(self.spark, [], schema)
@@ -66,6 +79,18 @@ class Inputs:
     def answers(self) -> DataFrame:
         return spread(self._read("answers", schemas.ANSWERS))
 
+    def answer_batches(self, files_per_batch: int = 20_000) -> AnswerBatches:
+        """The answers cut into groups of files. A batch's name changes if its files do."""
+        files = sorted(self.answers.inputFiles())
+        groups = [files[start : start + files_per_batch] for start in range(0, len(files), files_per_batch)]
+
+        def read(group: list[str]) -> DataFrame:
+            if len(group) == len(files):
+                return self.answers
+            return spread(self.spark.read.schema(schemas.ANSWERS).parquet(*map(unquote, group)))
+
+        return {sha256(" ".join(group).encode()).hexdigest(): partial(read, group) for group in groups or [[]]}
+
     @cached_property
     def visibility_records(self) -> DataFrame:
         return spread(self._read("visibility_records", schemas.VISIBILITY_RECORDS))

@@ -1,7 +1,6 @@
 """The eight published tables: two facts, the prompt snapshot and five slicer dimensions."""
 
 from dataclasses import dataclass
-from datetime import datetime
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -71,15 +70,16 @@ class Table:
         if given not in (self.columns, [*self.columns, LOAD_DATE]):
             raise LayoutError(f"{self.name} has the columns {self.columns}, not {columns}")
 
-    def read_cells(self, rows: DataFrame) -> DataFrame:
-        """Read the columns that are still text: days, flags, metrics as doubles, and empty text as null."""
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Read the days, flags and metrics (as doubles) that are still text."""
         types = dict(rows.dtypes)
-        text = [field for field in self.fields if types[field.name] == "string"]
-        return rows.withColumns({f.name: _CELL_READERS.get(f.kind, null_if_empty)(f.name) for f in text})
-
+        unread = [field for field in self.fields if field.kind in _CELL_READERS and types[field.name] == "string"]
+        return rows.withColumns({field.name: _CELL_READERS[field.kind](field.name) for field in unread})
 
-def load_stamp(moment: datetime) -> Column:
-    return cells.wall_time_literal(moment).alias(LOAD_DATE)
+    def read_cells(self, rows: DataFrame) -> DataFrame:
+        """Like `typed`, for the cells of older exports, where empty text stands for null."""
+        text = [*self.columns_of(Kind.NAME), *self.columns_of(Kind.TEXT)]
+        return self.typed(rows).withColumns({name: null_if_empty(name) for name in text})
 
 
 SCORES = Table(
