@@ -1,13 +1,24 @@
 """The provider's nested answers, and one row per citation."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citescope.functions import urls
-from citescope.functions.text import folded_names, is_true, null_if_empty, pipe_joined, trimmed, trimmed_or_null
+from citescope.functions.text import (
+    folded,
+    folded_names,
+    is_true,
+    null_if_empty,
+    pipe_joined,
+    trimmed,
+    trimmed_or_null,
+)
 from citescope.operators.days import dated_in, dated_in_or_undated
 from citescope.periods import Period
 from citescope.plans.staging import computed_once
+from citescope.settings import Markets
 
 
 def unnest(answers: DataFrame) -> DataFrame:
@@ -46,6 +57,22 @@ def visibility_answers(answers: DataFrame, period: Period, keep_undated: bool =
     return in_period(unnest(answers).where(F.col("analysis_type") == "visibility"), period)
 
 
+def with_names(rows: DataFrame, clean: Callable[[str], Column], *names: str) -> DataFrame:
+    """Trim or fold some text columns with `clean`, and drop the rows in which one of them is blank."""
+    for name in names:
+        rows = computed_once(rows, name, clean(name)).where(F.col(name) != "")
+    return rows
+
+
+def with_prompt_id(answers: DataFrame) -> DataFrame:
+    """Fold the prompt, which must not be blank, and add a 16-byte `prompt_id` to shuffle in its place."""
+    return with_names(answers, folded, "prompt").withColumn("prompt_id", F.unhex(F.md5("prompt")))
+
+
+def prompt_names(answers: DataFrame) -> DataFrame:
+    return answers.select("prompt_id", "prompt").distinct()
+
+
 def brands() -> Column:
     """An answer's distinct folded mentions, in the order in which they are first named."""
     return F.array_distinct(folded_names("mentions"))
@@ -56,6 +83,21 @@ def sites() -> Column:
     return F.array_distinct(F.array_compact(F.zip_with("hostnames", "urls", urls.site)))
 
 
+def with_ownership(answers: DataFrame, markets: Markets) -> DataFrame:
+    """The markets' answers, with their `brands` and whether one of those is `owned` by the client."""
+    named = computed_once(answers.where(markets.includes_row()), "brands", brands())
+    return named.withColumn("owned", F.arrays_overlap("brands", markets.owned_names()))
+
+
+def each_rival(answers: DataFrame) -> DataFrame:
+    """One row per `rival` of a `with_ownership` answer that leaves the client out; one with null for any other.
+
+    Exactly one of an answer's rows `counts_answer`, so answers and rivals can be counted in the same pass.
+    """
+    rivals = F.posexplode_outer(F.when(~F.col("owned"), F.col("brands"))).alias("_index", "rival")
+    return answers.select("*", rivals).withColumn("counts_answer", ~is_true(F.col("_index") > 0)).drop("_index")
+
+
 def citation_count() -> Column:
     return F.size(F.when(F.col("bare"), F.array_compact("urls")).otherwise(F.col("urls")))
 
@@ -82,6 +124,12 @@ def each_citation(answers: DataFrame, **details: str) -> DataFrame:
     )
 
 
+def each_site(answers: DataFrame) -> DataFrame:
+    """One row per citation that has a `site`."""
+    cited = each_citation(answers, hostname="hostnames")
+    return computed_once(cited, "site", urls.site("hostname", "url")).where(F.isnotnull("site"))
+
+
 def flatten(answers: DataFrame) -> DataFrame:
     """One row per citation of the unnested answers, each with its answer's context."""
     context = answers.withColumns(

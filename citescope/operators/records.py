@@ -11,6 +11,7 @@ from citescope.periods import Period
 # A slice is one day of one country, topic and platform; a score is one brand's figures in a slice.
 SLICE_KEY = ["market", "date", "country", "topic", "platform"]
 SCORE_KEY = [*SLICE_KEY, "asset"]
+SERIES_KEY = [name for name in SCORE_KEY if name != "date"]
 FIGURES = ["visibility", "share_of_voice", "average_position"]
 
 

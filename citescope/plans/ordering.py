@@ -23,7 +23,7 @@ def running_total(
     rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], weight: ColumnOrName, name: str
 ) -> DataFrame:
     """Add the sum of `weight` over the group's rows up to and including this one."""
-    if is_small(rows):
+    if groups and is_small(rows):
         return rows.withColumn(name, _sum_so_far(weight, groups, order))
 
     # The input partition breaks ties, so that a run of equal rows can be cut as well.
@@ -53,6 +53,10 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOr
 
 def rank_descending(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a greater value. No key or value may be null."""
+    if is_small(rows):
+        return rows.withColumn(name, F.rank().over(Window.partitionBy(*groups).orderBy(F.desc(value))))
+
+    rows = stage(rows)
     ties = rows.groupBy(*groups, value).agg(F.count("*").alias("_ties"))
     ranks = running_total(ties, groups, [F.desc(value)], "_ties", "_through").select(
         *groups, value, (F.col("_through") - F.col("_ties") + 1).cast("int").alias(name)

@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from citescope.errors import SettingsError
 from citescope.sources.storage import Location, OwnFolder
 
 _WORTH_SPREADING_BYTES = 512 * 1024
+_STEPS_BETWEEN_STAGES = 4
 
 _scratch_roots: dict[str, OwnFolder] = {}
 _scratch_lock = Lock()
@@ -66,6 +68,20 @@ def is_small(frame: DataFrame) -> bool:
     return source_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
 
 
+def shared(frame: DataFrame) -> DataFrame:
+    """For a frame that several steps read: staged, unless it is so small that recomputing it is cheaper."""
+    return frame if is_small(frame) else stage(frame)
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply the step repeatedly, staging now and then so that neither the plan nor a recovery grows long."""
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % _STEPS_BETWEEN_STAGES == 0 and done < times:
+            state = stage(state)
+    return state
+
+
 def task_count(frame: DataFrame, growth: float = 1) -> int:
     """Enough tasks to use every core, and to give each about one file split of `growth` times the sources."""
     settings, size = _sql_settings(frame), source_bytes(frame)
