@@ -1,5 +1,6 @@
 """The folder of input tables that a run reads."""
 
+import json
 from collections.abc import Callable, Mapping
 from functools import cached_property, partial, reduce
 from hashlib import sha256
@@ -27,10 +28,9 @@ class Inputs:
     A new client has no stored facts, lookup replies or domain lists yet; those read as empty when missing.
     """
 
-    def __init__(self, spark: SparkSession, folder: object, social: SocialSites = SocialSites()):
+    def __init__(self, spark: SparkSession, folder: object):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self.social = social
 
     def dataset(self, name: str) -> Dataset:
         return Dataset(self.folder / name)
@@ -67,6 +67,12 @@ class Inputs:
     def suffixes(self) -> PublicSuffixes:
         return registry_suffixes(self._read("suffix_rules", schemas.SUFFIX_RULES))
 
+    @cached_property
+    def social(self) -> SocialSites:
+        """The social sites' hosts, from `social_sites.json` if the folder has one."""
+        hosts = self.folder / "social_sites.json"
+        return SocialSites(**json.loads(hosts.read_text())) if hosts.exists() else SocialSites()
+
     @cached_property
     def topic_catalog(self) -> DataFrame:
         return self._read("topic_catalog", schemas.TOPIC_CATALOG)

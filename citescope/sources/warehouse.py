@@ -32,3 +32,7 @@ class Warehouse:
     def progress(self, name: str) -> Dataset:
         """The finished batches of a pull that has not been published yet."""
         return Dataset(self.root / "progress" / name)
+
+    def datasets(self, table: Table) -> list[Dataset]:
+        """Every place where the table's rows are kept."""
+        return [self.table(table), self.files(table), self.market_files(table), self.progress(table.name)]

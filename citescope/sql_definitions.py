@@ -14,9 +14,14 @@ from citescope.functions.text import WHITE_SPACE
 _WHITE_SPACE_SQL = "concat(" + ", ".join(f"chr({ord(character)})" for character in WHITE_SPACE) + ")"
 
 
+def sql_files(more_roots: Iterable[Path] = ()) -> dict[str, Path]:
+    """The statements by name: the library's own, and any under further roots that are laid out like it."""
+    return {path.stem: path for root in (Path(__file__).parent, *more_roots) for path in root.glob("*/sql/*.sql")}
+
+
 def sql_definition(name: str, more_roots: Iterable[Path] = ()) -> str:
     """One self-contained statement, with those that it uses as common table expressions."""
-    files = {path.stem: path for root in (Path(__file__).parent, *more_roots) for path in root.glob("*/sql/*.sql")}
+    files = sql_files(more_roots)
     ordered: dict[str, str] = {}
 
     def add(part: str) -> None:
