@@ -1,22 +1,36 @@
 """Comparing a query's rows with those of its SQL definition."""
 
 import math
+from collections import namedtuple
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from citescope.sources import schemas
+from citescope.sql_definitions import sql_definition
+from tests.rows import OPTIONAL_TABLES, arrow_table
+
 
 def sql_result(sql: str, folder: Path) -> tuple[list[str], list[tuple]]:
     """Run the statement in DuckDB, with every table of the folder as a view."""
     with duckdb.connect() as connection:
-        for table in Path(folder).glob("*.parquet"):
+        tables = {table.stem: table for table in Path(folder).glob("*.parquet")}
+        for name, table in tables.items():
             files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for name in OPTIONAL_TABLES - tables.keys():
+            connection.register(name, arrow_table([], getattr(schemas, name.upper())))
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
 
+def defined_rows(name: str, folder: Path) -> list:
+    """The rows of one of the library's SQL definitions, as named tuples."""
+    columns, rows = sql_result(sql_definition(name), folder)
+    return list(map(namedtuple("Defined", columns)._make, rows))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 7) for value in row if isinstance(value, float)]
