@@ -20,6 +20,7 @@ from citescope.jobs.prompts import export_prompts
 from citescope.jobs.reload import reload_tables
 from citescope.jobs.run import Run
 from citescope.jobs.scores import export_scores
+from citescope.jobs.streams import Stream, catch_up
 from citescope.jobs.upgrade import upgrade_fact
 from citescope.models import queries as model_queries
 from citescope.operators import queries as operator_queries
@@ -118,13 +119,18 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Accepted {ingest_answers(args.drop, answers, warehouse.quarantine('answers')).count()} answers")
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a continuously kept table up to date with the drops that have arrived."""
+    catch_up(Run(Inputs(spark, args.inputs), Warehouse(spark, args.warehouse), _calendar(args)), args.name, args.drops)
+
+
 def locate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that hold each table's current files, or those that nothing needs any more."""
     warehouse = Warehouse(spark, args.warehouse)
-    for table in TABLES:
-        for dataset in warehouse.datasets(table):
-            for folder in dataset.unused_folders() if args.unused else dataset.folders():
-                print(folder)
+    published = [dataset for table in TABLES for dataset in warehouse.datasets(table)]
+    for dataset in (*published, *map(warehouse.stream, Stream)):
+        for folder in dataset.unused_folders() if args.unused else dataset.folders():
+            print(folder)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,13 +150,13 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs, warehouse, days, job = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    inputs, warehouse, days, strict, job = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     inputs.add_argument("--inputs", default=".", help="folder of input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder to publish to")
     days.add_argument("--run-day", type=date.fromisoformat, default=reporting_now().date(), help="default: today")
     days.add_argument("--start", type=date.fromisoformat, default=Calendar.start, help="first day to report on")
     days.add_argument("--lookback-days", type=int, default=Calendar.lookback_days, help="days to rank brands over")
-    days.add_argument("--strict", action="store_true", help="stop on unmapped countries and empty markets")
+    strict.add_argument("--strict", action="store_true", help="stop on unmapped countries and empty markets")
     job.add_argument("--market", action="append", help="slug of a market to run; repeatable; default: all")
     job.add_argument("--top-brands", type=int, default=TOP_BRANDS, help="length of each topic's top lists")
     only = job.add_mutually_exclusive_group()
@@ -161,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        parents = parents or (inputs, warehouse, days, job)
+        parents = parents or (inputs, warehouse, days, strict, job)
         options = commands.add_parser(action.__name__, parents=parents, help=action.__doc__)
         options.set_defaults(action=action)
         return options
@@ -178,8 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--exports", help="folder of TABLE.csv exports; default: the warehouse's own files")
     options.add_argument("--create-only", action="store_true", help="create the missing tables and stop")
     command(ingest, inputs, warehouse).add_argument("drop", help="file or folder of JSON lines")
+    options = command(stream, inputs, warehouse, days)
+    options.add_argument("name", type=Stream, choices=list(Stream))
+    options.add_argument("--drops", required=True, help="folder with a subfolder of Parquet drops per input table")
     command(locate, warehouse).add_argument("--unused", action="store_true", help="list superseded folders")
-    options = command(query, inputs, days)
+    options = command(query, inputs, days, strict)
     options.add_argument("name", nargs="?", choices=sorted(named_queries()), metavar="NAME")
     options.add_argument("--output", help="new folder for the result as Parquet; default: show the first rows")
     options.add_argument("--save-to", help="folder for the model or the sketches, if the query has any")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citescope.functions.text import ColumnOrName, folded, is_true, trimmed
+from citescope.functions.text import ColumnOrName, folded, is_true, null_if_empty, trimmed
 from citescope.periods import REPORTING_ZONE
 
 METRIC_TYPE = "decimal(38,16)"
@@ -31,14 +31,19 @@ def finite(figure: ColumnOrName) -> Column:
     return F.when(F.abs(figure) < float("inf"), figure)
 
 
+def _numeral(cell: ColumnOrName) -> Column:
+    # Casting empty text would throw and catch an exception for every such cell.
+    return null_if_empty(F.regexp_extract(cell, _NUMERAL, 1))
+
+
 def number(cell: ColumnOrName) -> Column:
     """The cell's decimal numeral as a double. Forms such as `0,25`, `62%` and `NaN` are not numerals."""
-    return finite(F.regexp_extract(cell, _NUMERAL, 1).try_cast("double"))
+    return finite(_numeral(cell).try_cast("double"))
 
 
 def exact_number(cell: ColumnOrName) -> Column:
     """The cell's numeral rounded half up to the metric type; null if there is none or it is too large."""
-    numeral = F.regexp_extract(cell, _NUMERAL, 1)
+    numeral = _numeral(cell)
     # Rescaling a numeral like 1e-999999999 digit by digit would take the JVM minutes.
     negligible = F.abs(numeral.try_cast("double")) < 1e-18
     return F.when(negligible, "0").otherwise(numeral).try_cast(METRIC_TYPE)

@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from citescope.functions.literals import sql_list
+
 _IPV4 = r"^\d+(?:\.\d+){3}\z"
 
 
@@ -22,26 +24,27 @@ class _Shape(NamedTuple):
     wildcards: tuple[bool, ...]
 
 
-def _last_labels(host: Column, count: Column | int) -> Column:
-    return F.call_function("substring_index", host, F.lit("."), F.lit(-count))
+def _last_labels(host: str, count: Column) -> Column:
+    return F.call_function("substring_index", host, F.lit("."), -count)
 
 
-def _in_shape(host: Column, shape: _Shape) -> Column:
-    """The end of the host, written as a rule of this shape would be."""
+def _matches_any(host: str, shape: _Shape, patterns: set[str]) -> Column:
+    """Whether the end of the host, written as a rule of this shape would be, is one of the patterns."""
+    endings = [f"substring_index(`{host}`, '.', {-count})" for count in range(shape.length, -1, -1)]
     if not any(shape.wildcards):
-        return _last_labels(host, shape.length)
-    labels = [
-        F.lit("*") if is_wildcard else F.substring_index(_last_labels(host, shape.length - index), ".", 1)
-        for index, is_wildcard in enumerate(shape.wildcards)
-    ]
-    has_enough_labels = _last_labels(host, shape.length - 1) != host
-    return F.when(has_enough_labels, F.concat_ws(".", *labels))
+        return F.expr(f"{endings[0]} IN {sql_list(patterns)}")
+    labels = (
+        "'*'" if is_wildcard else f"substring_index({ending}, '.', 1)"
+        for ending, is_wildcard in zip(endings, shape.wildcards)
+    )
+    has_enough_labels = f"{endings[1]} != `{host}`"
+    return F.expr(f"{has_enough_labels} AND concat_ws('.', {', '.join(labels)}) IN {sql_list(patterns)}")
 
 
 class PublicSuffixes:
     """A suffix list with plain (`co.example`), wildcard (`*.zone.test`) and exception (`!www.zone.test`) rules.
 
-    Hosts must be lower case and without trailing dots; see `urls.host_key`.
+    The methods take the name of a column of hosts in lower case and without trailing dots; see `urls.host_key`.
     """
 
     def __init__(self, rules: Iterable[str]):
@@ -51,18 +54,18 @@ class PublicSuffixes:
             wildcards = tuple(label == "*" for label in pattern.split("."))
             self._rules[_Shape(rule.startswith("!"), len(wildcards), wildcards)].add(pattern)
 
-    def _suffix_length(self, host: Column) -> Column:
+    def _suffix_length(self, host: str) -> Column:
         by_precedence = [
-            F.when(_in_shape(host, shape).isin(sorted(patterns)), shape.length - shape.is_exception)
+            F.when(_matches_any(host, shape, patterns), shape.length - shape.is_exception)
             for shape, patterns in sorted(self._rules.items(), reverse=True)
         ]
         return F.coalesce(*by_precedence, F.lit(None).cast("int"))
 
-    def suffix(self, host: Column) -> Column:
+    def suffix(self, host: str) -> Column:
         """The host's public suffix; null if no rule matches."""
         return _last_labels(host, self._suffix_length(host))
 
-    def domain(self, host: Column) -> Column:
+    def domain(self, host: str) -> Column:
         """The suffix plus one label. Without a suffix: a whole IPv4 address, else the last label."""
-        length = F.coalesce(self._suffix_length(host) + 1, F.when(host.rlike(_IPV4), 4).otherwise(1))
-        return F.when(host != "", _last_labels(host, length))
+        length = F.coalesce(self._suffix_length(host) + 1, F.when(F.col(host).rlike(_IPV4), 4).otherwise(1))
+        return F.when(F.col(host) != "", _last_labels(host, length))

@@ -3,16 +3,34 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from citescope.functions.literals import look_up
 from citescope.functions.text import WHITE_SPACE, ColumnOrName, null_if_empty
 
 OWNED = "Owned"
 
+# The provider's regular keys with their labels. Nearly every citation has one, and is spared the general rule.
+REGULAR_LABELS = {
+    "competition": "Competition",
+    "earned_institutions": "Institutions",
+    "earned_media": "Earned Media",
+    "other": "Other",
+    "owned": OWNED,
+    "pr_wire": "PR Wire",
+    "social": "Social",
+}
+
 
 def category_label(key: ColumnOrName) -> Column:
     """`earned_media` gives `Earned Media`, `pr_wire` `PR Wire` and `b2b` `B2B`; null without any word.
 
     Both `earned_institutions` and `institution` give `Institutions`. Labelling a label changes nothing.
     """
+    regular = look_up(REGULAR_LABELS, F.replace(F.lower(key), F.lit(" "), F.lit("_")))
+    return F.coalesce(regular, label_by_rule(key))
+
+
+def label_by_rule(key: ColumnOrName) -> Column:
+    """The key's words joined by single spaces, with each run of letters capitalised."""
     words = F.regexp_replace(F.btrim(key, F.lit("_" + WHITE_SPACE)), r"[_\p{IsWhite_Space}]+", "_")
     # `initcap` only starts a word after a space, so each run of letters is lent one.
     capitalised = F.initcap(F.regexp_replace(words, r"(\P{L})(?=\p{L})", "$1 "))

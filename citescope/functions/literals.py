@@ -14,6 +14,12 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
+def sql_list(texts: Iterable[str]) -> str:
+    """The texts as the right side of an SQL `IN`. `Column.isin` makes several calls to the JVM per entry."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in sorted(texts))
+    return "(" + ", ".join(f"'{text}'" for text in escaped) + ")"
+
+
 def look_up(mapping: Mapping[str, object], key: ColumnOrName, value_type: str = "string") -> Column:
     """The mapping's value for the key; null for any other key."""
     return F.try_element_at(constant(dict(mapping), f"map<string, {value_type}>"), key)

@@ -27,7 +27,8 @@ def folded(text: ColumnOrName) -> Column:
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
-    return F.nullif(text, F.lit(""))
+    # Inside a CASE or a filter, `nullif` would compute the text twice.
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def empty_if_null(text: ColumnOrName) -> Column:

@@ -5,6 +5,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citescope.operators.answers import citation_count, unnest
+from citescope.operators.days import with_day
 from citescope.plans.concurrency import run_together
 from citescope.plans.staging import stage
 from citescope.sources.datasets import SLICE, Dataset
@@ -22,3 +24,10 @@ def ingest_answers(drop: str, answers: Dataset, quarantine: Dataset) -> DataFram
     broken = lines.where(F.isnotnull("broken_line")).select(F.lit(drop).alias("drop"), "broken_line", SLICE)
     run_together(spark, [lambda: answers.replace_slices(accepted), lambda: quarantine.replace_slices(broken)])
     return answers.read([name])
+
+
+def describe_answers(answers: DataFrame) -> DataFrame:
+    """Each answer's day and context, and how many mentions and citations it has."""
+    context = ["seq", "market", "date", "platform", "topic", "country", "prompt"]
+    mentions = F.coalesce(F.array_size("mentions"), F.lit(0))
+    return with_day(unnest(answers)).select(*context, mentions.alias("mentions"), citation_count().alias("citations"))

@@ -19,7 +19,7 @@ from citescope.operators.quality import require_mapped
 from citescope.plans.concurrency import run_together
 from citescope.settings import Markets
 from citescope.sources.datasets import SLICE, Dataset
-from citescope.sources.tables import LOAD_DATE, Table
+from citescope.sources.tables import LOAD_DATE, Kind, Table
 
 log = logging.getLogger(__name__)
 
@@ -31,33 +31,60 @@ class Export:
     """One table's new rows for some markets.
 
     Attributes:
-        rows: `market` and the table's columns.
-        outline: A frame that has the same markets and countries as `rows`, but may be cheaper to read.
+        packed: `market` and the table's columns or, with `unpack`, fewer rows that stand for them.
         unmapped: The rows that were left out because their country has no region.
+        unpack: Makes the table's rows of packed ones. All converting and shuffling is done before it.
+        tasks: How many tasks the unpacked rows need. By default Spark goes by the size of the packed ones.
+        is_sorted: The rows are read from sorted files, so each task already has few countries.
     """
 
     table: Table
     markets: Markets
-    rows: DataFrame
-    outline: DataFrame
+    packed: DataFrame
     unmapped: DataFrame | None = None
+    unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    tasks: int | None = None
+    is_sorted: bool = False
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.unpack(self.packed).select("market", *self.table.columns)
 
     @cached_property
     def empty_markets(self) -> list[str]:
         """The markets without rows. Nothing is published for them, so their earlier rows stay."""
-        return report_absent_markets(self.outline, self.markets, f"rows for {self.table.name}; none are published")
+        return report_absent_markets(self.packed, self.markets, f"rows for {self.table.name}; none are published")
+
+    def in_ranges(self) -> DataFrame:
+        """The packed rows, cut into consecutive ranges of the market and the table's order."""
+        rows, order = self.packed, [name for name in ("market", *self.table.order) if name in self.packed.columns]
+        if not self.table.key:
+            # Without a key any number of rows may tie; the input partition lets a range end within such a run.
+            rows, order = rows.withColumn("_tie", F.spark_partition_id()), [*order, "_tie"]
+        return rows.repartitionByRange(self.tasks, *order) if self.tasks else rows.repartitionByRange(*order)
 
+    def by_country(self) -> DataFrame:
+        """The packed rows, with few countries in each task."""
+        if self.is_sorted:
+            return self.packed
+        return self.in_ranges() if self.tasks else gathered_by_country(self.packed)
 
-def country_slice() -> Column:
-    """A folder name for the exact country that is valid, and distinct, on any file system."""
-    country = null_if_empty("country")
-    name = F.concat(F.substring(F.url_encode(country), 1, 60), F.lit("-"), F.hex(F.xxhash64("country")))
-    return F.coalesce(name, F.lit(_NO_COUNTRY))
+
+def gathered_by_country(rows: DataFrame) -> DataFrame:
+    """Give each country as many tasks as its size needs, so that it isn't cut into tiny files."""
+    return rows.hint("rebalance", "country")
 
 
 def sliced_by_country(rows: DataFrame) -> DataFrame:
-    """A fact as it is stored: one slice per country, with the days of each file in order."""
-    return rows.withColumn(SLICE, country_slice()).sortWithinPartitions(SLICE, "date")
+    """Name each exact country's slice in a way that is valid, and distinct, on any file system."""
+    readable = F.substring(F.url_encode(null_if_empty("country")), 1, 60)
+    name = F.concat(readable, F.lit("-"), F.hex(F.xxhash64("country")))
+    return rows.withColumn(SLICE, F.coalesce(name, F.lit(_NO_COUNTRY)))
+
+
+def in_day_order(sliced: DataFrame) -> DataFrame:
+    """Order each file's rows by day, so that a reader of some days can skip most row groups."""
+    return sliced.sortWithinPartitions(SLICE, "date")
 
 
 def merge_prompts(target: Dataset, new: DataFrame) -> None:
@@ -93,7 +120,7 @@ class Publication:
 
     def admit(self, export: Export) -> None:
         """Check the export's columns now, and its markets and countries before anything is written."""
-        export.table.check_columns(export.rows.drop("market").columns)
+        export.table.check_columns(export.rows.columns[1:])
         self._exports.append(export)
         if export.unmapped is not None:
             self.reject(export.table.name, export.unmapped)
@@ -101,30 +128,37 @@ class Publication:
     def write_market_files(self, export: Export) -> None:
         """Replace the CSV export of each market that has rows. Its part files are in the table's order."""
         target = self.run.warehouse.market_files(export.table)
-        rows = self.formatted(export.rows.withColumnRenamed("market", SLICE), export.table, target, SLICE)
-        # Without a key any number of rows may tie; the input partition lets the sort split such a run.
-        ties = [] if export.table.key else ["_tie"]
-        rows = rows.withColumns({name: F.spark_partition_id() for name in ties})
-        self.later(target.replace_slices, rows.orderBy(SLICE, *export.table.order, *ties).drop(*ties))
+        rows = export.unpack(export.in_ranges().withColumn(SLICE, F.col("market")))
+        rows = self.formatted(rows, export.table, target, SLICE)
+        self.later(target.replace_slices, rows.sortWithinPartitions(SLICE, *export.table.order))
 
-    def replace_countries(self, target: Dataset, fact: Table, rows: DataFrame, outline: DataFrame) -> None:
-        """Replace the countries that the rows have, and keep all others. Rows without a country are added.
+    def replace_countries(self, target: Dataset, export: Export) -> None:
+        """Replace the countries that the export has, and keep all others. Rows without a country are added.
 
         Only those countries' files are written. A target that isn't sliced by country yet is rewritten once,
         together with the earlier rows that stay.
         """
-        trimmed = {"country": trimmed_or_null("country")}
-        new = self.formatted(rows.withColumns(trimmed), fact, target)
+        fact = export.table
+        packed = sliced_by_country(export.by_country().withColumn("country", trimmed_or_null("country")))
+        if not target.is_csv:
+            packed = packed.withColumns({f.name: f.stored() for f in fact.fields if f.kind is Kind.METRIC})
+        new = self.formatted(export.unpack(packed), fact, target, SLICE)
         if target.is_sliced():
-            self.later(target.replace_slices, sliced_by_country(new), add_to=[_NO_COUNTRY])
+            self.later(target.replace_slices, in_day_order(new), add_to=[_NO_COUNTRY])
             return
 
         earlier = target.read() if target.version().slices else self.run.shared(fact)
-        earlier = fact.read_cells(with_geography(earlier, self.run.inputs.regions)).select(fact.columns)
+        if earlier.inputFiles():
+            kept = gathered_by_country(outside_countries_of(self._resolved(earlier, fact), export.packed))
+            new = new.unionByName(self.formatted(sliced_by_country(kept), fact, target, SLICE))
+        self.later(target.replace, in_day_order(new))
+
+    def _resolved(self, earlier: DataFrame, fact: Table) -> DataFrame:
+        """Rows of any earlier layout in today's. Those of unmapped countries are rejected."""
+        rows = fact.read_cells(with_geography(earlier, self.run.inputs.regions)).select(fact.columns)
         as_text = (F.col(name).cast("string") for name in fact.columns)
-        self.reject(f"{fact.name}_stored", earlier.where(is_unmapped()).select(*as_text))
-        kept = outside_countries_of(earlier.where(~is_unmapped()), outline.withColumns(trimmed))
-        self.later(target.replace, sliced_by_country(self.formatted(kept, fact, target).unionByName(new)))
+        self.reject(f"{fact.name}_stored", rows.where(is_unmapped()).select(*as_text))
+        return rows.where(~is_unmapped())
 
     def commit(self) -> None:
         """Quarantine the rejected rows and make the writes. A strict run stops in between if it must."""
@@ -158,5 +192,5 @@ def publish_fact(run: Run, export: Export) -> None:
     if run.files:
         publication.write_market_files(export)
     if run.tables:
-        publication.replace_countries(run.warehouse.table(export.table), export.table, export.rows, export.outline)
+        publication.replace_countries(run.warehouse.table(export.table), export)
     publication.commit()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citescope.functions.literals import constant_rows
-from citescope.jobs.publishing import Publication, sliced_by_country
+from citescope.jobs.publishing import Publication, gathered_by_country, in_day_order, sliced_by_country
 from citescope.jobs.run import Run
 from citescope.operators.conform import Conformed, conform
 from citescope.operators.quality import require_unique_key
@@ -30,7 +30,9 @@ def load_table(publication: Publication, table: Table, cells: DataFrame) -> Conf
     conformed, target = conform(cells, table, run.inputs.regions), run.warehouse.table(table)
     rows = publication.formatted(conformed.rows, table, target)
     check = partial(require_unique_key, table=table) if table.key else None
-    publication.later(target.replace, sliced_by_country(rows) if table in FACTS else rows, check=check)
+    if table in FACTS:
+        rows = in_day_order(sliced_by_country(gathered_by_country(rows)))
+    publication.later(target.replace, rows, check=check)
     publication.reject(f"{table.name}_loaded", conformed.rejected.select(*table.columns, "reason"))
     return conformed
 

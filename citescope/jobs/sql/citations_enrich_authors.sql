@@ -1,3 +1,3 @@
 -- The stored citation fact of every market after enrichment.
 -- uses: enriched_citations
-SELECT * EXCLUDE (known_author, family, lookup_key) FROM enriched_citations
+SELECT * EXCLUDE (known_author, family, lookup_key, stored_cells) FROM enriched_citations

@@ -5,7 +5,7 @@ WITH refreshed AS (
     FROM pulled_citations c JOIN market_watermarks USING (market)
     WHERE NOT unmapped AND (date IS NULL OR date >= pull_from)
     UNION ALL
-    SELECT c.*, date IS NULL
+    SELECT c.* EXCLUDE (stored_cells), date IS NULL
     FROM enriched_citations c JOIN market_watermarks USING (market)
     WHERE mode = 'incremental' AND (date IS NULL OR date < pull_from)
 )

@@ -5,7 +5,7 @@ peers that cite it, shrunk towards its share among all topics. No topic is score
 that cites n sites finds its best k new ones among the first n + k of its peers' list and of the overall list.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citescope.plans.joins import join_lookup
@@ -15,6 +15,8 @@ from citescope.plans.staging import shared, stage
 # The overall share counts as much as this many peers.
 _PRIOR_PEERS = 20
 
+_PLACES_PER_BLOCK = 1000
+
 
 def recommend(pairs: DataFrame, count: int = 10) -> DataFrame:
     """Each topic's best `count` new sites by `rank`, given distinct `topic, site` pairs with their `citations`."""
@@ -36,7 +38,7 @@ def recommend(pairs: DataFrame, count: int = 10) -> DataFrame:
     )
     among_peers = number_rows(among_peers, ["group"], [F.desc("score"), "site"], "place")
 
-    places = topics.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + count)))
+    places = _each_place(topics, F.col("known") + count)
     from_peers = join_lookup(places, among_peers, ["group", "place"], "inner")
     from_all = join_lookup(places, overall.withColumn("score", prior), ["place"], "inner")
     candidates = (
@@ -46,3 +48,10 @@ def recommend(pairs: DataFrame, count: int = 10) -> DataFrame:
         .join(pairs, ["topic", "site"], "left_anti")
     )
     return top_rows(candidates, ["topic"], [F.desc("score"), "site"], count).drop("score")
+
+
+def _each_place(topics: DataFrame, last: Column) -> DataFrame:
+    """One row per topic and `place` from 1 to `last`. A topic with very many is counted out by several tasks."""
+    blocks = topics.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_BLOCK))))
+    places = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_BLOCK - 1))
+    return blocks.repartition("topic", "first").withColumn("place", F.explode(places))

@@ -76,12 +76,15 @@ def tracked_assets(markets: Markets, earlier_scores: DataFrame) -> DataFrame:
 def _assets_from_scores(markets: Markets, scores: DataFrame) -> DataFrame:
     """The brands that are owned or had sentiment, in the order of the lines, then the primary brand."""
     line_order = F.col("seq") if "seq" in scores.columns else F.struct(*SCORES.order)
+    has_sentiment = is_filled(F.col("positive_sentiment").cast("string")).alias("has_sentiment")
     lines = (
-        scores.where(is_filled("asset"))
+        scores.groupBy("asset", "is_owned", has_sentiment)
+        .agg(F.min(line_order).alias("line"))
+        .where(is_filled("asset"))
         .withColumn("market", F.explode(F.lit(markets.slugs)))
         .withColumn("is_owned", reads_true(F.col("is_owned").cast("string")) | markets.owns_brand("asset"))
-        .where(F.col("is_owned") | is_filled(F.col("positive_sentiment").cast("string")))
-        .select("market", trimmed("asset").alias("asset"), "is_owned", line_order.alias("line"))
+        .where(F.col("is_owned") | F.col("has_sentiment"))
+        .select("market", trimmed("asset").alias("asset"), "is_owned", "line")
     )
     primaries = constant_rows(
         scores.sparkSession,

@@ -25,7 +25,7 @@ def domain_labels(citation_domains: DataFrame) -> DataFrame:
 
 def with_domain(citations: DataFrame, suffixes: PublicSuffixes) -> DataFrame:
     """Add the registrable `domain` of the hostname. Rows that already have a domain keep it."""
-    derived = suffixes.domain(F.col("_host"))
+    derived = suffixes.domain("_host")
     domain = F.coalesce("domain", derived) if "domain" in citations.columns else derived
     return computed_once(citations.withColumn("_host", host_key("hostname")), "domain", domain).drop("_host")
 

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from citescope.functions.cells import day, exact_number
 from citescope.functions.text import empty_if_null, folded, is_filled, spelling_class
 from citescope.operators.geography import is_unmapped, with_geography
+from citescope.plans.ordering import sort_prefix
 from citescope.plans.staging import computed_once
 from citescope.settings import Regions
 from citescope.sources.tables import FACTS, MAX_NAME_LENGTH, SCORES, Kind, Table
 
 UNMAPPED_COUNTRY = "unmapped country"
 
+_EXACT_READERS = {Kind.DAY: day, Kind.METRIC: exact_number}
+
 
 def caseless_key(table: Table) -> list[Column]:
     """The table's key as a database that ignores case and padding compares it, with null as empty text."""
-    return [F.col(name) if name == "date" else empty_if_null(folded(name)) for name in table.key]
+    return [F.col(name) if name == "date" else empty_if_null(folded(name)).alias(name) for name in table.key]
 
 
 def collapse_spellings(lines: DataFrame) -> DataFrame:
@@ -32,11 +35,13 @@ def collapse_spellings(lines: DataFrame) -> DataFrame:
     def greatest(name: str) -> Column:
         return F.max(F.coalesce(name, F.lit(0).cast(lines.schema[name].dataType))).alias(name)
 
-    merged = lines.groupBy(*caseless_key(SCORES)).agg(
+    date, *names = caseless_key(SCORES)
+    judged = computed_once(lines, "spelling_class", spelling_class("asset"))
+    merged = judged.groupBy(sort_prefix(date, *names), date, F.struct(*names)).agg(
         F.min("seq").alias("first_seq"),
         F.count("*").alias("line_count"),
         *(F.min_by(name, "seq").alias(name) for name in ("country", "region", "topic", "platform")),
-        F.min(F.struct(spelling_class("asset"), "seq", "asset"))["asset"].alias("asset"),
+        F.min_by("asset", F.struct("spelling_class", "seq")).alias("asset"),
         F.bool_or("is_owned").alias("is_owned"),
         greatest("visibility"),
         greatest("share_of_voice"),
@@ -61,24 +66,30 @@ def conform(cells: DataFrame, table: Table, regions: Regions) -> Conformed:
     table.check_columns(cells.columns)
     if table in FACTS:
         cells = with_geography(cells, regions)
-    judged = computed_once(cells, "reason", _first_fault(table))
-
-    accepted = judged.where(F.isnull("reason"))
-    rows = table.read_cells(accepted.withColumns({m: exact_number(m) for m in table.columns_of(Kind.METRIC)}))
+    read = {field.name: f"_{field.name}" for field in table.fields if field.kind in _EXACT_READERS}
+    for field in table.fields:
+        if field.name in read:
+            cells = computed_once(cells, read[field.name], _EXACT_READERS[field.kind](field.name))
+    judged = computed_once(cells, "reason", _first_fault(table, read))
+
+    accepted = judged.where(F.isnull("reason")).drop(*read)
+    rows = table.read_cells(accepted.withColumnsRenamed({value: name for name, value in read.items()}))
     if table is SCORES:
         rows = collapse_spellings(rows)
     elif table.key:
         first_line = F.min_by(F.struct(*table.columns), "seq").alias("line")
         rows = rows.groupBy(*caseless_key(table)).agg(first_line).select("line.*")
-    return Conformed(rows.select(*(field.stored() for field in table.fields)), judged.where(F.isnotnull("reason")))
+    rejected = judged.where(F.isnotnull("reason")).drop(*read.values())
+    return Conformed(rows.select(*(field.stored() for field in table.fields)), rejected)
 
 
-def _first_fault(table: Table) -> Column:
+def _first_fault(table: Table, read: dict[str, str]) -> Column:
+    """Why the table can't hold the line, if so. `read` names the column with the value of each day or metric."""
     faults = [F.when(is_unmapped(), UNMAPPED_COUNTRY)] if table in FACTS else []
     for name in table.columns_of(Kind.DAY):
-        faults.append(F.when(day(name).isNull(), "undated"))
+        faults.append(F.when(F.isnull(read[name]), "undated"))
     for name in table.columns_of(Kind.METRIC):
-        faults.append(F.when(is_filled(name) & exact_number(name).isNull(), f"unreadable {name}"))
+        faults.append(F.when(is_filled(name) & F.isnull(read[name]), f"unreadable {name}"))
     for name in table.columns_of(Kind.NAME):
         faults.append(F.when(F.length(name) > MAX_NAME_LENGTH, f"{name} too long"))
     return F.coalesce(*faults)

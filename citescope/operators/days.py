@@ -10,9 +10,14 @@ from citescope.periods import Period
 from citescope.plans.staging import computed_once
 
 
+def is_typed(rows: DataFrame) -> bool:
+    """Whether the rows come from a typed table rather than from the text cells of an export."""
+    return dict(rows.dtypes)["date"] == "date"
+
+
 def with_day(rows: DataFrame) -> DataFrame:
     """Turn the `date` cell into a date, null for an undated row. Rows of a typed table already have one."""
-    return rows if dict(rows.dtypes)["date"] == "date" else computed_once(rows, "date", day("date"))
+    return rows if is_typed(rows) else computed_once(rows, "date", day("date"))
 
 
 def dated_in(rows: DataFrame, period: Period) -> DataFrame:
@@ -26,3 +31,9 @@ def dated_in(rows: DataFrame, period: Period) -> DataFrame:
 
 def dated_in_or_undated(rows: DataFrame, period: Period) -> DataFrame:
     return with_day(rows).where(F.isnull("date") | period.contains())
+
+
+def rows_per_day(rows: DataFrame) -> DataFrame:
+    """The `row_count` of each day, with the undated rows under a null date."""
+    cells = rows.groupBy("date").count()
+    return with_day(cells).groupBy("date").agg(F.sum("count").alias("row_count"))

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citescope.functions.text import pipe_tokens
+from citescope.functions.text import pipe_tokens, trimmed_or_null
 from citescope.plans.joins import join_lookup
 
 
 def outside_countries_of(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The old fact rows whose exact country no new row has. Rows without a country always stay."""
-    return join_lookup(old, new.select("country").distinct(), ["country"], "left_anti").select(old.columns)
+    """The old fact rows whose country is no new row's trimmed one. Rows without a country always stay."""
+    refreshed = new.select("country").distinct().select(trimmed_or_null("country").alias("country"))
+    return join_lookup(old, refreshed, ["country"], "left_anti").select(old.columns)
 
 
 def outside_regions_of(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -66,9 +66,8 @@ def require_mapped(unmapped: DataFrame) -> None:
 def score_key_violations(stored_scores: DataFrame, regions: Regions) -> DataFrame:
     """The groups of dated score lines that a key which ignores case would refuse."""
     lines = with_geography(with_day(stored_scores).where(F.isnotnull("date")), regions)
-    key = (part.alias(name) for name, part in zip(SCORES.key, caseless_key(SCORES)))
     return (
-        lines.select(*key, empty_if_null("asset").alias("spelling"), "seq")
+        lines.select(*caseless_key(SCORES), empty_if_null("asset").alias("spelling"), "seq")
         .groupBy(*SCORES.key)
         .agg(
             F.count("*").alias("line_count"),

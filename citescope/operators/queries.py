@@ -10,7 +10,7 @@ from citescope.functions.text import is_filled
 from citescope.operators import answers, authors, catalogs, categories, quality, records, selection
 from citescope.operators.conform import collapse_spellings
 from citescope.operators.days import with_day
-from citescope.operators.geography import by_market, is_unmapped, with_geography
+from citescope.operators.geography import is_unmapped, with_geography
 from citescope.operators.scores import ScoreCube
 from citescope.operators.selection import BrandEvidence
 from citescope.operators.watermarks import watermarks
@@ -41,7 +41,7 @@ def topics_in_use(spark: SparkSession, folder: str) -> DataFrame:
 def tracked_assets_resolve(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's tracked brands, recovered from the stored scores where its catalog is empty."""
     inputs = Inputs(spark, folder)
-    return catalogs.tracked_assets(inputs.markets, inputs.stored_scores)
+    return catalogs.tracked_assets(inputs.markets, inputs.scan("stored_scores"))
 
 
 def brand_top_by_metric(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
@@ -120,18 +120,17 @@ def _cited_pages(inputs: Inputs) -> DataFrame:
 
 def registrable_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The public suffix and the registrable domain of every cited host."""
-    inputs, host = Inputs(spark, folder), F.col("host")
+    inputs = Inputs(spark, folder)
     cited = computed_once(_all_citations(inputs), "host", urls.host_key(urls.cited_host("hostname", "url")))
-    hosts = cited.where(host != "").groupBy("host").agg(F.count("*").alias("citations"))
-    suffix, domain = inputs.suffixes.suffix(host), inputs.suffixes.domain(host)
+    hosts = cited.where(F.col("host") != "").groupBy("host").agg(F.count("*").alias("citations"))
+    suffix, domain = inputs.suffixes.suffix("host"), inputs.suffixes.domain("host")
     return hosts.select("host", suffix.alias("suffix"), domain.alias("domain"), "citations")
 
 
 def category_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The display label of every category key that the provider uses."""
-    keys = Inputs(spark, folder).answers.select(
-        F.explode("citation_details.citation_category").alias("citation_category")
-    )
+    key = F.explode("citation_details.citation_category").alias("citation_category")
+    keys = Inputs(spark, folder).scan("answers").select(key)
     counted = keys.dropna().groupBy("citation_category").agg(F.count("*").alias("citations"))
     return counted.select("citation_category", category_label("citation_category").alias("label"), "citations")
 
@@ -185,8 +184,8 @@ def lookup_replies_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def _counted_cells(inputs: Inputs, *columns: str) -> DataFrame:
     """The distinct values of some columns in each stored fact, with their `row_count`."""
-    scores = inputs.stored_scores.select(F.lit("scores").alias("fact"), *columns)
-    citations = inputs.stored_citations.select(F.lit("citations").alias("fact"), *columns)
+    scores = inputs.scan("stored_scores").select(F.lit("scores").alias("fact"), *columns)
+    citations = inputs.scan("stored_citations").select(F.lit("citations").alias("fact"), *columns)
     return scores.unionByName(citations).groupBy("fact", *columns).agg(F.count("*").alias("row_count"))
 
 
@@ -211,8 +210,7 @@ def geography_resolve(spark: SparkSession, folder: str) -> DataFrame:
 def market_watermarks(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each market's next citation pull: its mode, its first and last day, and the stored rows that it keeps."""
     inputs = Inputs(spark, folder)
-    stored = by_market(inputs.stored_citations, inputs.markets, inputs.regions)
-    return watermarks(stored, inputs.markets, calendar)
+    return watermarks(inputs.scan("stored_citations"), inputs.markets, inputs.regions, calendar)
 
 
 def load_stamps_normalize(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,9 +234,9 @@ def unmapped_countries(spark: SparkSession, folder: str, strict: bool = False) -
     """Countries in the provider's data that have no region. If `strict`, any is an error."""
     inputs, country = Inputs(spark, folder), F.col("region.name")
     sources = {
-        "answers": answers.unnest(inputs.answers),
-        "visibility_records": inputs.visibility_records.withColumn("country", country),
-        "sentiment_records": inputs.sentiment_records.withColumn("country", country),
+        "answers": answers.unnest(inputs.scan("answers")),
+        "visibility_records": inputs.scan("visibility_records").withColumn("country", country),
+        "sentiment_records": inputs.scan("sentiment_records").withColumn("country", country),
     }
     unmapped = quality.unmapped_countries(sources, inputs.regions)
     if strict:

@@ -80,7 +80,7 @@ class BrandEvidence:
             latest_visibility(inputs.visibility_records.where(markets.includes_row()), period),
             latest_sentiment(inputs.sentiment_records.where(markets.includes_row()), period),
             topics_in_use(inputs.topic_catalog),
-            tracked_assets(markets, inputs.stored_scores if earlier_scores is None else earlier_scores),
+            tracked_assets(markets, inputs.scan("stored_scores") if earlier_scores is None else earlier_scores),
         )
 
     def staged(self) -> "BrandEvidence":

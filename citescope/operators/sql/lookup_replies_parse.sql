@@ -11,7 +11,8 @@ WITH replies AS (
 )
 SELECT kind, lookup_key,
     any_value(CASE kind
-        WHEN 'video' THEN coalesce('@' || nullif(trim(regexp_extract(path, '^/*@([^/]*)', 1), $ws), ''), nullif(name, ''))
+        WHEN 'video'
+            THEN coalesce('@' || nullif(trim(regexp_extract(path, '^/*@([^/]*)', 1), $ws), ''), nullif(name, ''))
         WHEN 'photo' THEN '@' || nullif(ltrim(owner, '@'), '')
     END ORDER BY seq) AS author,
     count(*) AS replies

@@ -11,7 +11,8 @@ WITH read AS (
         END AS form
     FROM split_urls given
     JOIN split_urls absolute
-        ON absolute.url = CASE WHEN contains(given.url, '://') THEN given.url ELSE 'https://' || trim(given.url, $ws) END
+        ON absolute.url
+            = CASE WHEN contains(given.url, '://') THEN given.url ELSE 'https://' || trim(given.url, $ws) END
     WHERE trim(given.url, $ws) <> ''
 )
 SELECT url,

@@ -7,6 +7,7 @@ from citescope.errors import LayoutError
 from citescope.functions.cells import reads_true
 from citescope.functions.text import is_filled
 from citescope.operators.conform import UNMAPPED_COUNTRY, Conformed
+from citescope.operators.days import is_typed
 from citescope.settings import Markets, Regions
 from citescope.sources.tables import LOAD_DATE, SCORES, Table
 
@@ -27,8 +28,7 @@ def upgrade(fact: DataFrame, table: Table, markets: Markets, regions: Regions) -
     if strange := sorted(missing.difference(_LATER_COLUMNS, ["is_owned"]) | set(fact.columns).difference(columns)):
         raise LayoutError(f"This is no known layout of {table.name}; it differs in {strange}")
 
-    is_text = dict(fact.dtypes)["date"] == "string"
-    added = {name: "string" if is_text else kind for name, kind in _LATER_COLUMNS.items() if name in missing}
+    added = {name: kind if is_typed(fact) else "string" for name, kind in _LATER_COLUMNS.items() if name in missing}
     fact = fact.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
     fact = fact.withColumn("region", F.coalesce("region", regions.of_country("country")))
     unmapped = F.isnull("region") & is_filled("country")

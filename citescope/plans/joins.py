@@ -1,13 +1,17 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citescope.plans.staging import is_small, stage
+from citescope.plans.staging import is_small, shared, stage, task_count
+
+# Salted pieces land in partitions at random. They must be well below a partition's size to even out.
+_PIECES_PER_PARTITION = 8
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -21,41 +25,61 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     The lookup is broadcast if its sources, or else its own staged rows, are small. Otherwise both sides are
     shuffled, and the rows of each hot key are dealt out over several tasks.
     """
-    if not is_small(lookup):
-        lookup = stage(lookup)
-    return prepare_join(rows, keys, how, broadcast=is_small(lookup))(lookup)
+    keys = list(keys)
+    lookup = shared(lookup)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    hot = _hot_keys(rows, keys)
+    return _salted(rows, hot, keys).join(_copied(lookup, hot, keys), [*keys, "_salt"], how).drop("_salt")
+
 
+@contextmanager
+def repeated_join(
+    rows: DataFrame, first_lookup: DataFrame, keys: Sequence[str], groups: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `join_lookup` for iterations, which join staged rows to one lookup after another of the same size.
 
-def prepare_join(
-    rows: DataFrame, keys: Sequence[str], how: str, broadcast: bool
-) -> Callable[[DataFrame], DataFrame]:
-    """`join_lookup` for iterations, which join the same rows to one lookup after another of a known size."""
+    Meanwhile the rows are cached in the layout that saves a shuffle per step: by the join key or, if the lookup
+    is broadcast, by the `groups` that the step works on next. A lost part is rebuilt from the staged files.
+    """
     keys = list(keys)
-    if broadcast:
-        return lambda lookup: rows.join(F.broadcast(lookup), keys, how)
+    hot = None if is_small(first_lookup) else _hot_keys(rows, keys)
+    rows, layout = (rows, groups) if hot is None else (_salted(rows, hot, keys), [*keys, "_salt"])
+    cached = rows.repartition(task_count(rows), *layout).sortWithinPartitions(*layout).persist()
 
-    hot = F.broadcast(_hot_keys(rows, keys))
-    ways = F.coalesce("_ways", F.lit(1))
+    def join(lookup: DataFrame) -> DataFrame:
+        if hot is None:
+            return cached.join(F.broadcast(lookup), keys)
+        return cached.join(_copied(lookup, hot, keys), layout).drop("_salt")
+
+    try:
+        cached.count()
+        yield join
+    finally:
+        cached.unpersist()
+
+
+def _salted(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
     # Salting by input partition splits even identical rows, and doesn't depend on the order of rows.
     # Rows with a null key match nothing, so they can go anywhere.
-    keyless = reduce(or_, map(F.isnull, keys))
-    salt = F.when(keyless, F.spark_partition_id()).otherwise(F.spark_partition_id() % ways)
-    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_ways")
+    partition, keyless = F.spark_partition_id(), reduce(or_, map(F.isnull, keys))
+    salt = F.when(keyless, partition).otherwise(partition % F.coalesce("_ways", F.lit(1)))
+    return rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_ways")
 
-    def join(lookup: DataFrame) -> DataFrame:
-        copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        return salted.join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
-    return join
+def _copied(lookup: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    salts = F.sequence(F.lit(0), F.coalesce("_ways", F.lit(1)) - 1)
+    return lookup.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.explode(salts)).drop("_ways")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more rows than an even shuffle partition, each with the number of partitions it needs.
+    """The keys that fill more than a piece of a shuffle partition, each with the number of pieces it needs.
 
-    There are fewer such keys than shuffle partitions, so the result is always safe to broadcast.
+    There are fewer such keys than pieces, so the result is always safe to broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = stage(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    even_share = max(1.0, (counts.agg(F.sum("_rows")).first()[0] or 0) / partitions)
-    ways = F.ceil(F.col("_rows") / even_share).cast("int")
-    return stage(counts.where(F.col("_rows") > even_share).select(*keys, ways.alias("_ways")))
+    piece = max(1.0, (counts.agg(F.sum("_rows")).first()[0] or 0) / pieces)
+    ways = F.ceil(F.col("_rows") / piece).cast("int")
+    # Parquet's statistics let this filter skip nearly all of the counts.
+    return counts.where(F.col("_rows") > int(piece)).select(*keys, ways.alias("_ways"))

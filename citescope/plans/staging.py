@@ -12,6 +12,7 @@ from citescope.errors import SettingsError
 from citescope.sources.storage import Location, OwnFolder
 
 _WORTH_SPREADING_BYTES = 512 * 1024
+_SPREAD_RUN_ROWS = 32
 _STEPS_BETWEEN_STAGES = 4
 
 _scratch_roots: dict[str, OwnFolder] = {}
@@ -77,7 +78,7 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
     """Apply the step repeatedly, staging now and then so that neither the plan nor a recovery grows long."""
     for done in range(1, times + 1):
         state = step(state)
-        if done % _STEPS_BETWEEN_STAGES == 0 and done < times:
+        if done % _STEPS_BETWEEN_STAGES == 0 or done == times:
             state = stage(state)
     return state
 
@@ -92,13 +93,16 @@ def task_count(frame: DataFrame, growth: float = 1) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a table of very few files out over all cores. A table that Spark can split is left alone.
+    """Deal a Parquet table of very few files out over all cores. A table that Spark can split is left alone.
 
-    A Parquet row group is read by one task, which would then do all the text work on its rows by itself.
+    A row group is read by one task, which would then do all the text work on its rows by itself.
     """
     cores, size = scan.sparkSession.sparkContext.defaultParallelism, source_bytes(scan)
     few_splits = _WORTH_SPREADING_BYTES <= size < _sql_settings(scan).filesMaxPartitionBytes() * cores / 4
-    return scan.repartition(cores) if few_splits and len(scan.inputFiles()) <= cores / 4 else scan
+    if not few_splits or len(scan.inputFiles()) > cores / 4:
+        return scan
+    # Unlike a round robin this needs no sort to be repeatable, and neighbouring rows stay together.
+    return scan.repartition(cores, F.expr(f"_metadata.row_index DIV {_SPREAD_RUN_ROWS}"))
 
 
 def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -102,27 +102,6 @@ def top_authors(citations: DataFrame, found: DataFrame, sites: SocialSites, coun
     return best.select("market", "family", "rank", "author", "citations", "urls")
 
 
-def repull_difference(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Per day and country, the citations that pair off one to one, and those left over on either side."""
-
-    def side(rows: DataFrame, is_stored: bool) -> DataFrame:
-        return rows.where(F.isnotnull("country")).select(*authors.citation_identity(), F.lit(is_stored).alias("old"))
-
-    old, new = F.col("stored"), F.col("fresh")
-    return (
-        side(stored, True)
-        .unionByName(side(fresh, False))
-        .groupBy(*authors.CITATION_IDENTITY)
-        .agg(F.count_if("old").alias("stored"), F.count_if(~F.col("old")).alias("fresh"))
-        .groupBy(F.col("date").cast("date"), "country")
-        .agg(
-            F.sum(F.least(old, new)).alias("matched"),
-            F.sum(old - F.least(old, new)).alias("only_stored"),
-            F.sum(new - F.least(old, new)).alias("only_fresh"),
-        )
-    )
-
-
 def weekly_churn(answers: DataFrame, last_day: date) -> DataFrame:
     """Per topic and week up to that of `last_day`, the cited URLs that are new, kept, back or lost."""
     topic, this_week = ["market", "topic"], F.col("week")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from citescope.functions.labels import OWNED
 from citescope.functions.text import folded
 from citescope.operators.answers import with_names
-from citescope.operators.scores import FOLDED_SLICE_KEY, ScoreCube
+from citescope.operators.records import SLICE_KEY
+from citescope.operators.scores import ScoreCube
 from citescope.settings import Regions
 
 _NAMES = ["country", "topic", "platform"]
@@ -21,11 +22,11 @@ def slicer_figures(cube: ScoreCube, categorised: DataFrame, regions: Regions) ->
     """
     owned, owned_brands = F.col("is_owned"), cube.count_of("owned_brands")
     zero_if_absent = F.when(F.count_if(owned) < owned_brands, 0.0)
-    per_market = cube.cells.groupBy(*FOLDED_SLICE_KEY).agg(
+    per_market = cube.cells.groupBy(*SLICE_KEY).agg(
         F.greatest(F.max(F.when(owned, F.col("visibility"))), zero_if_absent).alias("visibility"),
         F.coalesce(F.sum(F.when(owned, F.col("share_of_voice"))), zero_if_absent).alias("share"),
     )
-    scores = per_market.groupBy("date", *(F.col(f"{name}_key").alias(name) for name in _NAMES)).agg(
+    scores = per_market.groupBy("date", *(folded(name).alias(name) for name in _NAMES)).agg(
         F.sum(cube.count_of("brands")).alias("score_rows"),
         F.max("visibility").alias("owned_visibility"),
         F.sum("share").alias("owned_share"),

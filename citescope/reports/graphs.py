@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from citescope.operators.answers import each_url, prompt_names, sites, with_prompt_id
 from citescope.plans.components import with_components
-from citescope.plans.joins import join_lookup, prepare_join
+from citescope.plans.joins import join_lookup, repeated_join
 from citescope.plans.ordering import top_rows
-from citescope.plans.staging import computed_once, is_small, iterate, shared, stage
+from citescope.plans.staging import computed_once, iterate, shared, stage
 from citescope.reports.mentions import line_ups, meetings
 
 
@@ -17,23 +17,25 @@ def site_authority(answers: DataFrame, iterations: int = 20, damping: float = 0.
     The iteration never builds those links. What a site receives through an answer is the sum of what all the
     answer's sites send, less its own part, so each step is linear in the citations.
     """
-    groups = stage(computed_once(answers, "sites", sites()).where(F.size("sites") > 1).select("seq", "sites"))
+    cited = computed_once(answers, "sites", F.sort_array(sites())).where(F.size("sites") > 1)
+    # Answers that cite the same sites are one weighted group, so a mass of copies costs nothing.
+    groups = stage(cited.groupBy("sites").agg(F.min("seq").alias("group"), F.count("*").alias("answers")))
     members = groups.withColumn("site", F.explode("sites"))
     nodes = stage(
-        members.select("site", F.explode(F.array_remove("sites", F.col("site"))).alias("other"))
+        members.withColumn("other", F.explode(F.array_remove("sites", F.col("site"))))
         .groupBy("site")
-        .agg(F.count("*").alias("weight"), F.count_distinct("other").alias("neighbours"))
+        .agg(F.sum("answers").alias("weight"), F.count_distinct("other").alias("neighbours"))
     )
     count = max(nodes.count(), 1)
-    with_scores = prepare_join(members.select("seq", "site"), ["site"], "inner", broadcast=is_small(nodes))
 
     def step(scores: DataFrame) -> DataFrame:
         sent = F.col("score") / F.col("weight")
-        received = with_scores(scores).withColumn("received", F.sum(sent).over(Window.partitionBy("seq")) - sent)
-        score = (1 - damping) / count + damping * F.sum("received")
+        received = with_scores(scores).withColumn("received", F.sum(sent).over(Window.partitionBy("group")) - sent)
+        score = (1 - damping) / count + damping * F.sum(F.col("answers") * F.col("received"))
         return received.groupBy("site", "weight", "neighbours").agg(score.alias("score"))
 
-    return iterate(nodes.withColumn("score", F.lit(1 / count)), step, iterations).drop("weight")
+    with repeated_join(members.drop("sites"), nodes, ["site"], groups=["group"]) as with_scores:
+        return iterate(nodes.withColumn("score", F.lit(1 / count)), step, iterations).drop("weight")
 
 
 def brand_strengths(answers: DataFrame, iterations: int = 20) -> DataFrame:
@@ -41,17 +43,17 @@ def brand_strengths(answers: DataFrame, iterations: int = 20) -> DataFrame:
 
     Every brand also wins once and loses once against an opponent of strength 1, which keeps ratings finite.
     """
-    brand, a_first, together = ["market", "brand"], F.col("a_first"), F.col("together")
+    brand, pair = ["market", "brand"], ["market", "brand_a", "brand_b"]
+    a_first, together = F.col("a_first"), F.col("together")
     ends = F.array(
         F.struct(F.col("brand_a").alias("brand"), a_first.alias("won")),
         F.struct(F.col("brand_b").alias("brand"), (together - a_first).alias("won")),
     )
-    sides = stage(meetings(line_ups(answers)).select("market", "brand_a", "brand_b", "together", F.inline(ends)))
+    sides = stage(meetings(line_ups(answers)).select(*pair, "together", F.inline(ends)))
     records = stage(sides.groupBy(*brand).agg(F.sum(together).alias("contests"), F.sum("won").alias("wins")))
-    with_strengths = prepare_join(sides, brand, "inner", broadcast=is_small(records))
 
     def step(ratings: DataFrame) -> DataFrame:
-        both = F.sum("strength").over(Window.partitionBy("market", "brand_a", "brand_b"))
+        both = F.sum("strength").over(Window.partitionBy(*pair))
         rated = with_strengths(ratings.select(*brand, "strength")).withColumn("both", both)
         expected = 2 / (F.max("strength") + 1) + F.sum(together / F.col("both"))
         return rated.groupBy(*brand).agg(
@@ -60,7 +62,8 @@ def brand_strengths(answers: DataFrame, iterations: int = 20) -> DataFrame:
             ((F.sum("won") + 1) / expected).alias("strength"),
         )
 
-    return iterate(records.withColumn("strength", F.lit(1.0)), step, iterations)
+    with repeated_join(sides, records, brand, groups=pair) as with_strengths:
+        return iterate(records.withColumn("strength", F.lit(1.0)), step, iterations)
 
 
 def prompt_clusters(answers: DataFrame, leading: int = 3) -> DataFrame:

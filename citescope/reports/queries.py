@@ -1,17 +1,20 @@
 """The reports as named queries over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citescope.operators import authors, records
 from citescope.operators.answers import flatten, visibility_answers
 from citescope.operators.catalogs import prompts_in_use
-from citescope.operators.categories import categorised, with_domain
+from citescope.operators.categories import categorised, domain_labels, with_domain
+from citescope.operators.citations import CitationRules
 from citescope.operators.days import dated_in
-from citescope.operators.geography import mapped_rows, with_geography
+from citescope.operators.geography import by_market, is_unmapped, mapped_rows, with_geography
 from citescope.operators.scores import ScoreCube
+from citescope.operators.watermarks import stored_days
 from citescope.periods import SNAPSHOT, Calendar
 from citescope.plans.staging import scratch_folder
-from citescope.reports import brands, citations, dashboard, graphs, mentions, similarity, sites, sketches
+from citescope.reports import audits, brands, citations, dashboard, graphs, mentions, similarity, sites, sketches
 from citescope.sources.datasets import Dataset
 from citescope.sources.inputs import Inputs
 from citescope.sources.storage import Location
@@ -145,7 +148,39 @@ def citations_repull_diff(spark: SparkSession, folder: str, calendar: Calendar =
     """What pulling the stored citations again would add and remove, per day and country."""
     inputs = Inputs(spark, folder)
     stored = with_geography(dated_in(inputs.stored_citations, calendar.scan), inputs.regions)
-    return citations.repull_difference(stored, flatten(_answers(inputs, calendar)))
+    return audits.citation_differences(stored, flatten(_answers(inputs, calendar)))
+
+
+def scores_repull_diff(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+    """How many stored scores the provider has revised since, and how many it has added, per day and country."""
+    inputs = Inputs(spark, folder)
+    stored = with_geography(dated_in(inputs.stored_scores, calendar.scan), inputs.regions)
+    return audits.score_differences(stored, _visibility(inputs, calendar))
+
+
+def stored_day_gaps(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+    """The runs of days that each market's stored facts lack, and that only a full pull would fill."""
+    inputs = Inputs(spark, folder)
+
+    def gaps(fact: str) -> DataFrame:
+        days = stored_days(inputs.scan(f"stored_{fact}"), inputs.markets, inputs.regions)
+        return audits.day_gaps(days, calendar.scan).select(F.lit(fact).alias("fact"), "*")
+
+    return gaps("scores").unionByName(gaps("citations"))
+
+
+def enrichment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of enriching: how many domains, categories and authors it would fill or change per market."""
+    inputs = Inputs(spark, folder)
+    stored = by_market(inputs.stored_citations, inputs.markets, inputs.regions).where(~is_unmapped())
+    return audits.enrichment_changes(stored, CitationRules.of(inputs), authors.recorded_authors(inputs.author_lookups))
+
+
+def domain_list_usage(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+    """How often each entry of the domain lists is used and overrides the provider, to prune and review them."""
+    inputs = Inputs(spark, folder)
+    cited = with_domain(flatten(_answers(inputs, calendar)), inputs.suffixes)
+    return audits.domain_list_usage(domain_labels(inputs.citation_domains), cited)
 
 
 def citation_churn_weekly(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:

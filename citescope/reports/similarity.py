@@ -27,10 +27,10 @@ def similar_prompts(answers: DataFrame, threshold: float = 0.25, min_pages: int
         return common * (1 + threshold) >= threshold * (size + other_size) - 1e-9
 
     size, left = F.col("size"), F.col("pages_left")
-    as_smaller = entries.where(is_enough(left, size, size)).withColumn("block", F.pmod(F.xxhash64("prompt_id"), "blocks"))
-    as_larger = entries.where(is_enough(left, size, threshold * size)).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
+    own_block = F.pmod(F.xxhash64("prompt_id"), "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    as_smaller = entries.where(is_enough(left, size, size)).withColumn("block", own_block)
+    as_larger = entries.where(is_enough(left, size, threshold * size)).withColumn("block", every_block)
     small, large = (F.struct(f"{side}_size", f"{side}_id") for side in ("small", "large"))
     candidates = (
         _as_side(as_smaller, "small")

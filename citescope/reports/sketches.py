@@ -41,8 +41,10 @@ def heavy_urls(answers: DataFrame, min_share: float = 0.002) -> DataFrame:
     A Misra-Gries summary names a few candidates, among them every heavy URL. A second scan counts those.
     """
     cited = each_url(answers).select("url")
-    # The summary holds at most 2 / min_share URLs, which bounds both this broadcast and the counts below.
-    candidates = cited.freqItems(["url"], min_share / 2).select(F.explode("url_freqItems").alias("candidate"))
+    # One task merges the summaries, so there is one per core rather than one per input split.
+    summary = cited.coalesce(cited.sparkSession.sparkContext.defaultParallelism).freqItems(["url"], min_share / 2)
+    # It holds at most 2 / min_share URLs, which bounds both this broadcast and the counts below.
+    candidates = summary.select(F.explode("url_freqItems").alias("candidate"))
     counted = cited.join(F.broadcast(candidates), F.col("url") == F.col("candidate"), "left")
     counts = counted.groupBy(F.col("candidate").alias("url")).agg(F.count("*").alias("citations"))
     return (

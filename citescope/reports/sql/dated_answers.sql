@@ -2,5 +2,6 @@
 -- uses: scanned_answers, answer_brands
 SELECT a.*, date_trunc('week', date)::DATE AS week, market IN (SELECT market FROM markets) AS in_market,
     coalesce(any_owned, false) AS owned, coalesce(NOT any_owned, false) AS gap
-FROM scanned_answers a LEFT JOIN (SELECT seq, bool_or(is_owned) AS any_owned FROM answer_brands GROUP BY seq) USING (seq)
+FROM scanned_answers a
+LEFT JOIN (SELECT seq, bool_or(is_owned) AS any_owned FROM answer_brands GROUP BY seq) USING (seq)
 WHERE date IS NOT NULL

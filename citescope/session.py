@@ -1,4 +1,4 @@
-"""A Spark session set up for these jobs."""
+"""A Spark session set up for these jobs. Their results are the same in any other."""
 
 from pyspark.sql import SparkSession
 
@@ -7,6 +7,13 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A daily run has several hundred generated classes, and its steps and a stream's batches share many.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording where each expression was written, and spelling out each plan, takes longer than planning it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -1,6 +1,5 @@
 """The folder of input tables that a run reads."""
 
-import json
 from collections.abc import Callable, Mapping
 from functools import cached_property, partial, reduce
 from hashlib import sha256
@@ -8,6 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citescope.errors import SettingsError, UsageError
 from citescope.functions.domains import PublicSuffixes
 from citescope.functions.literals import constant_rows
 from citescope.functions.social import SocialSites
@@ -16,6 +16,7 @@ from citescope.settings import Markets, Regions, registry_suffixes
 from citescope.sources import schemas
 from citescope.sources.csv_files import read_domain_list
 from citescope.sources.datasets import Dataset
+from citescope.sources.setting_files import SettingsFile, read_suffix_list
 from citescope.sources.storage import Location
 
 # Parts of the answers, each under a lasting name and read only when its turn comes.
@@ -25,7 +26,7 @@ AnswerBatches = Mapping[str, Callable[[], DataFrame]]
 class Inputs:
     """Each table is `NAME.parquet` in the folder, as one file or many, or a dataset `NAME` that a job fills.
 
-    A new client has no stored facts, lookup replies or domain lists yet; those read as empty when missing.
+    The properties of the large tables are `spread` for work on every row; `scan` suits a mere count.
     """
 
     def __init__(self, spark: SparkSession, folder: object):
@@ -38,22 +39,33 @@ class Inputs:
     def has(self, name: str) -> bool:
         return (self.folder / f"{name}.parquet").exists() or self.dataset(name).exists()
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        table = self.folder / f"{name}.parquet"
-        if not table.exists() and self.dataset(name).exists():
+    def scan(self, name: str) -> DataFrame:
+        """One of the `schemas.INPUT_TABLES`, partitioned as it is stored."""
+        table, schema = self.folder / f"{name}.parquet", schemas.INPUT_TABLES[name]
+        if table.exists():
+            return self.spark.read.schema(schema).parquet(table.path)
+        if self.dataset(name).exists():
             return self.dataset(name).read()
-        return self.spark.read.schema(schema).parquet(table.path)
+        if name in schemas.OPTIONAL_TABLES:
+            return constant_rows(self.spark, [], schema)
+        raise UsageError(f"There is no table {name} in {self.folder}")
 
-    def _read_optional(self, name: str, schema: str) -> DataFrame:
-        return self._read(name, schema) if self.has(name) else constant_rows(self.spark, [], schema)
+    def _setting(self, name: str, from_file: DataFrame | None) -> DataFrame:
+        if from_file is not None and self.has(name):
+            raise SettingsError(f"{self.folder} has {name} both as a table and in a text file; keep only one")
+        return self.scan(name) if from_file is None else from_file
+
+    @cached_property
+    def _settings_file(self) -> SettingsFile:
+        return SettingsFile(self.folder / "settings.toml")
 
     @cached_property
     def market_table(self) -> DataFrame:
-        return self._read("markets", schemas.MARKETS)
+        return self._setting("markets", self._settings_file.markets())
 
     @cached_property
     def country_regions(self) -> DataFrame:
-        return self._read("country_regions", schemas.COUNTRY_REGIONS)
+        return self._setting("country_regions", self._settings_file.country_regions())
 
     @cached_property
     def markets(self) -> Markets:
@@ -65,25 +77,24 @@ class Inputs:
 
     @cached_property
     def suffixes(self) -> PublicSuffixes:
-        return registry_suffixes(self._read("suffix_rules", schemas.SUFFIX_RULES))
+        published = read_suffix_list(self.folder / "public_suffix_list.dat")
+        return registry_suffixes(self._setting("suffix_rules", published))
 
     @cached_property
     def social(self) -> SocialSites:
-        """The social sites' hosts, from `social_sites.json` if the folder has one."""
-        hosts = self.folder / "social_sites.json"
-        return SocialSites(**json.loads(hosts.read_text())) if hosts.exists() else SocialSites()
+        return self._settings_file.social_sites()
 
     @cached_property
     def topic_catalog(self) -> DataFrame:
-        return self._read("topic_catalog", schemas.TOPIC_CATALOG)
+        return self.scan("topic_catalog")
 
     @cached_property
     def prompt_catalog(self) -> DataFrame:
-        return self._read("prompt_catalog", schemas.PROMPT_CATALOG)
+        return self.scan("prompt_catalog")
 
     @cached_property
     def answers(self) -> DataFrame:
-        return spread(self._read("answers", schemas.ANSWERS))
+        return spread(self.scan("answers"))
 
     def answer_batches(self, files_per_batch: int = 20_000) -> AnswerBatches:
         """The answers cut into groups of files. A batch's name changes if its files do."""
@@ -99,28 +110,28 @@ class Inputs:
 
     @cached_property
     def visibility_records(self) -> DataFrame:
-        return spread(self._read("visibility_records", schemas.VISIBILITY_RECORDS))
+        return spread(self.scan("visibility_records"))
 
     @cached_property
     def sentiment_records(self) -> DataFrame:
-        return spread(self._read("sentiment_records", schemas.SENTIMENT_RECORDS))
+        return spread(self.scan("sentiment_records"))
 
     @cached_property
     def author_lookups(self) -> DataFrame:
-        return self._read_optional("author_lookups", schemas.AUTHOR_LOOKUPS)
+        return self.scan("author_lookups")
 
     @cached_property
     def stored_scores(self) -> DataFrame:
-        return spread(self._read_optional("stored_scores", schemas.STORED_SCORES))
+        return spread(self.scan("stored_scores"))
 
     @cached_property
     def stored_citations(self) -> DataFrame:
-        return spread(self._read_optional("stored_citations", schemas.STORED_CITATIONS))
+        return spread(self.scan("stored_citations"))
 
     @cached_property
     def citation_domains(self) -> DataFrame:
         """The table of domain lists or, without one, each market's `citation_domains/MARKET.csv`."""
-        table = self._read_optional("citation_domains", schemas.CITATION_DOMAINS)
+        table = self.scan("citation_domains")
         if self.has("citation_domains"):
             return table
         lists = (

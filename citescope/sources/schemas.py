@@ -52,3 +52,23 @@ STORED_SCORES = """
     is_owned string, visibility string, share_of_voice string, average_position string,
     positive_sentiment string, load_date string
 """
+
+# A new client has none of these yet; they read as empty when missing.
+OPTIONAL_TABLES = {
+    "citation_domains": CITATION_DOMAINS,
+    "author_lookups": AUTHOR_LOOKUPS,
+    "stored_citations": STORED_CITATIONS,
+    "stored_scores": STORED_SCORES,
+}
+
+INPUT_TABLES = {
+    "markets": MARKETS,
+    "country_regions": COUNTRY_REGIONS,
+    "suffix_rules": SUFFIX_RULES,
+    "topic_catalog": TOPIC_CATALOG,
+    "prompt_catalog": PROMPT_CATALOG,
+    "answers": ANSWERS,
+    "visibility_records": VISIBILITY_RECORDS,
+    "sentiment_records": SENTIMENT_RECORDS,
+    **OPTIONAL_TABLES,
+}

@@ -33,6 +33,10 @@ class Warehouse:
         """The finished batches of a pull that has not been published yet."""
         return Dataset(self.root / "progress" / name)
 
+    def stream(self, name: str) -> Dataset:
+        """The table that a stream keeps current, which also holds that stream's checkpoint."""
+        return Dataset(self.root / "streams" / name)
+
     def datasets(self, table: Table) -> list[Dataset]:
         """Every place where the table's rows are kept."""
         return [self.table(table), self.files(table), self.market_files(table), self.progress(table.name)]

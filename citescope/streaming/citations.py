@@ -1,6 +1,5 @@
 """Citation tables and the author lookup queue, kept current from a stream of answers."""
 
-from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citescope.functions.literals import look_up
+from citescope.functions.text import is_filled
 from citescope.operators import authors
 from citescope.operators.answers import flatten, visibility_answers
 from citescope.operators.authors import LOOKUP_KEY
@@ -23,7 +23,9 @@ from citescope.sources.tables import CITATIONS
 from citescope.streaming.drops import append_batch, drain
 
 
-def ingest_citations(answers: DataFrame, inputs: Inputs, calendar: Calendar, table: Dataset, quarantine: Dataset) -> None:
+def ingest_citations(
+    answers: DataFrame, inputs: Inputs, calendar: Calendar, table: Dataset, quarantine: Dataset
+) -> None:
     """Append each arriving answer's enriched citations exactly once; those of unmapped countries are set aside."""
     rules = CitationRules.of(inputs)
     rules = replace(rules, labels=stage(rules.labels))
@@ -31,48 +33,45 @@ def ingest_citations(answers: DataFrame, inputs: Inputs, calendar: Calendar, tab
     columns = ["seq", "place", "market", *CITATIONS.columns]
 
     def write(batch: DataFrame, name: str) -> None:
-        pending = stage(rules.from_answers(batch))
+        pending = stage(rules.categorise(batch))
         rows = authors.look_up_authors(pending.where(~is_unmapped()), lambda keys: known)
         outputs = ((table, rows), (quarantine, pending.where(is_unmapped())))
         run_together(inputs.spark, (partial(append_batch, to, part.select(columns), name) for to, part in outputs))
 
-    drain(visibility_answers(answers, calendar.scan, keep_undated=True), table, write)
+    drain(rules.uncategorised(visibility_answers(answers, calendar.scan, keep_undated=True)), table, write)
 
 
-def refresh_window(
-    answers: DataFrame,
-    inputs: Inputs,
-    calendar: Calendar,
-    table: Dataset,
-    derive: Callable[[DataFrame], DataFrame] = flatten,
-) -> None:
+def refresh_window(answers: DataFrame, inputs: Inputs, calendar: Calendar, table: Dataset) -> None:
     """Replace each market's stored citations from its watermark on with those of the arriving answers.
 
     The first start writes the older stored rows (`origin` kept) together with the watermarks, and every later
-    start goes by those. Pass `CitationRules.from_answers` as `derive` to give the new rows a domain, a category
-    and an author at once.
+    start goes by those. The new rows are the citations as delivered; `ingest_citations` enriches them.
     """
     if not table.exists():
         _start_refresh(inputs, calendar, table)
     first_day = look_up(table.version().notes["pull_from"], "market", "date")
-    no_rows = table.read(slices=[])
-
-    def write(batch: DataFrame, name: str) -> None:
-        rows = derive(batch).withColumns({"region": inputs.regions.of_country("country"), "origin": F.lit("new")})
-        rows = no_rows.unionByName(rows.where(~is_unmapped()), allowMissingColumns=True)
-        append_batch(table, rows.select(no_rows.columns), name)
-
-    drain(visibility_answers(answers, calendar.scan).where(F.col("date") >= first_day), table, write)
+    cited = flatten(visibility_answers(answers, calendar.scan).where(F.col("date") >= first_day))
+    new = cited.withColumns({"region": inputs.regions.of_country("country"), "origin": F.lit("new")})
+    unknown = {name: F.lit(None).cast("string") for name in CITATIONS.columns if name not in new.columns}
+    rows = new.withColumns(unknown).where(~is_unmapped()).select("market", "origin", *CITATIONS.columns)
+    drain(rows, table, partial(append_batch, table))
 
 
 def _start_refresh(inputs: Inputs, calendar: Calendar, table: Dataset) -> None:
+    planned = watermarks(inputs.scan("stored_citations"), inputs.markets, inputs.regions, calendar)
+    marks = {mark.market: str(mark.pull_from) for mark in planned.collect()}
     stored = by_market(inputs.stored_citations, inputs.markets, inputs.regions)
-    marks = {mark.market: str(mark.pull_from) for mark in watermarks(stored, inputs.markets, calendar).collect()}
     kept = stored.where(F.isnull("date") | (F.col("date") < look_up(marks, "market", "date")))
     rows = kept.select("market", F.lit("kept").alias("origin"), *CITATIONS.columns, F.lit("kept").alias(SLICE))
     table.replace(rows, notes={"pull_from": marks})
 
 
+def describe_refresh(table: Dataset) -> DataFrame:
+    """The citations and distinct URLs that a `refresh_window` table holds per market, origin and day."""
+    urls = F.count_distinct(F.when(is_filled("url"), F.col("url")))
+    return table.read().groupBy("market", "origin", "date").agg(F.count("*").alias("citations"), urls.alias("urls"))
+
+
 def queue_lookups(answers: DataFrame, inputs: Inputs, calendar: Calendar, queue: Dataset) -> None:
     """Append each newly cited post or video to the queue once, unless a recorded reply names its author."""
     known = stage(authors.recorded_authors(inputs.author_lookups).select(LOOKUP_KEY))

@@ -7,9 +7,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from citescope.sources import schemas
+from citescope.sources.schemas import OPTIONAL_TABLES
 from citescope.sql_definitions import sql_definition
-from tests.rows import OPTIONAL_TABLES, arrow_table
+from tests.rows import arrow_table
 
 
 def sql_result(sql: str, folder: Path) -> tuple[list[str], list[tuple]]:
@@ -19,8 +19,8 @@ def sql_result(sql: str, folder: Path) -> tuple[list[str], list[tuple]]:
         for name, table in tables.items():
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        for name in OPTIONAL_TABLES - tables.keys():
-            connection.register(name, arrow_table([], getattr(schemas, name.upper())))
+        for name in OPTIONAL_TABLES.keys() - tables.keys():
+            connection.register(name, arrow_table([], OPTIONAL_TABLES[name]))
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

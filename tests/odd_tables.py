@@ -132,7 +132,8 @@ class _Generator(random.Random):
 
     def detail(self) -> dict | None:
         url = self.url()
-        cells = {"hostname": self.hostname(url), "path": self.odd(["/given"]), "citation_category": self.odd(CATEGORIES)}
+        cells = {"hostname": self.hostname(url), "path": self.odd(["/given"])}
+        cells["citation_category"] = self.odd(CATEGORIES)
         return None if self.random() < 0.05 else {"url": url} | cells
 
     def answer(self) -> dict:
@@ -242,9 +243,13 @@ def write_odd_tables(folder: Path, seed: int) -> Path:
     return write_tables(
         folder,
         markets=[
-            market("south", "Aland, Côte Bor,,Twice ", tracked_assets=[*catalog, None], owned_tokens=[" Acme"], **owned),
+            market(
+                "south", "Aland, Côte Bor,,Twice ", tracked_assets=[*catalog, None], owned_tokens=[" Acme"], **owned
+            ),
             market("north", "Corland,Twice", owned_asset=" éclat ", owned_tokens=["", None], **owned),
-            market("bare", "Nowhere", owned_asset="Unseen", tracked_assets=None, owned_aliases=["3m"], owned_hosts=None),
+            market(
+                "bare", "Nowhere", owned_asset="Unseen", tracked_assets=None, owned_aliases=["3m"], owned_hosts=None
+            ),
             market("idle", "", owned_asset=" ", tracked_assets=[]),
         ],
         country_regions=[

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from citescope.sources import schemas
 
-OPTIONAL_TABLES = {"citation_domains", "author_lookups", "stored_citations", "stored_scores"}
 PULLED_AT = datetime(2026, 11, 10, 6, 0)
 
 
@@ -55,7 +54,7 @@ def write_tables(folder: Path, **tables: list) -> Path:
         "sentiment_records": [],
     }
     for name, rows in (defaults | tables).items():
-        write_table(folder / f"{name}.parquet", rows, getattr(schemas, name.upper()))
+        write_table(folder / f"{name}.parquet", rows, schemas.INPUT_TABLES[name])
     return folder
 
 

@@ -1,9 +1,13 @@
 import json
 
+import pytest
+
 from citescope.cli import main, named_queries
+from citescope.jobs.streams import Stream
+from citescope.sources import schemas
 from citescope.sources.tables import CITATIONS
 from citescope.sources.warehouse import Warehouse
-from tests.rows import answer, values, write_tables
+from tests.rows import answer, sentiment, values, visibility, write_table, write_tables
 
 
 def test_from_a_json_drop_to_the_shared_files(spark, tmp_path, capsys):
@@ -32,9 +36,26 @@ def test_a_refusal_is_one_line_and_a_failing_exit_code(spark, tmp_path, capsys):
 def test_a_named_query_follows_the_given_run_day(spark, tmp_path):
     inputs = write_tables(tmp_path / "inputs", answers=[answer("kept"), answer("incomplete", date="2026-11-02")])
     output = str(tmp_path / "result")
-    assert main(["query", "answers_flatten", "--inputs", str(inputs), "--run-day", "2026-11-02", "--output", output]) == 0
+    options = ["--inputs", str(inputs), "--run-day", "2026-11-02", "--output", output]
+    assert main(["query", "answers_flatten", *options]) == 0
     assert values(spark.read.parquet(output), "url") == ["kept"]
 
 
+@pytest.mark.parametrize("stream", list(Stream))
+def test_each_stream_catches_up_with_its_drops(spark, tmp_path, stream):
+    drops = {
+        "answers": answer("https://photo.example/p/Code"),
+        "visibility_records": visibility("Acme", 0.5),
+        "sentiment_records": sentiment("Acme", 80),
+    }
+    for name, row in drops.items():
+        write_table(tmp_path / "drops" / name / "first.parquet", [row], schemas.INPUT_TABLES[name])
+    places = ["--inputs", str(write_tables(tmp_path / "inputs")), "--warehouse", str(tmp_path / "warehouse")]
+
+    assert main(["stream", stream, *places, "--drops", str(tmp_path / "drops"), "--run-day", "2026-11-10"]) == 0
+    rows = Warehouse(spark, tmp_path / "warehouse").stream(stream).read()
+    assert rows.count() == (7 if stream is Stream.OWNED_MENTIONS else 1)
+
+
 def test_every_named_query_says_what_it_returns():
     assert all(query.__doc__ for query in named_queries().values())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from citescope.functions import cells, text, urls
 from citescope.functions.domains import PublicSuffixes
 from citescope.functions.json_values import object_fields, string_value
-from citescope.functions.labels import category_label
+from citescope.functions.labels import REGULAR_LABELS, category_label, label_by_rule
 from tests.conftest import session_settings
 from tests.rows import evaluate
 
@@ -24,7 +24,13 @@ def test_folding_removes_all_unicode_white_space(spark):
 
 
 def test_spelling_classes(spark):
-    best_first = [["Acme", "Éclat", "Brand#1"], ["AcMe", "907", " Acme", "岚砾"], ["ACME", "3M", "A"], ["acme"], ["", None]]
+    best_first = [
+        ["Acme", "Éclat", "Brand#1"],
+        ["AcMe", "907", " Acme", "岚砾"],
+        ["ACME", "3M", "A"],
+        ["acme"],
+        ["", None],
+    ]
     check(spark, text.spelling_class("x"), {name: rank for rank, names in enumerate(best_first) for name in names})
 
 
@@ -97,8 +103,9 @@ def test_suffixes_and_domains(spark):
         "localhost": (None, "localhost"),
         "": (None, None),
     }
-    check(spark, F.struct(rules.suffix(F.col("x")), rules.domain(F.col("x"))), expected)
-    check(spark, PublicSuffixes([]).domain(F.col("x")), {"a.example": "example"})
+    check(spark, F.struct(rules.suffix("x"), rules.domain("x")), expected)
+    check(spark, PublicSuffixes([]).domain("x"), {"a.example": "example"})
+    check(spark, PublicSuffixes(["it's", "back\\"]).suffix("x"), {"a.it's": "it's", "a.back\\": "back\\"})
 
 
 def test_category_labels_are_stable(spark):
@@ -117,6 +124,7 @@ def test_category_labels_are_stable(spark):
     }
     check(spark, category_label("x"), expected)
     check(spark, category_label(category_label("x")), expected)
+    check(spark, label_by_rule("x"), expected | REGULAR_LABELS)
 
 
 def test_only_string_fields_of_whole_json_objects_are_read(spark):

@@ -142,8 +142,8 @@ def test_unmapped_rows_are_quarantined_and_stop_a_strict_run(new_run):
 
 
 def test_an_empty_market_is_never_published(new_run):
-    tables = {"visibility_records": [visibility("Rival", 0.5)], "stored_scores": [stored_score("Old", country="Corland")]}
-    run = new_run(tables)
+    stored = [stored_score("Old", country="Corland")]
+    run = new_run({"visibility_records": [visibility("Rival", 0.5)], "stored_scores": stored})
     with pytest.raises(EmptyResultError, match="west"):
         export_scores(replace(run, strict=True))
     assert published(run) == []
@@ -161,7 +161,7 @@ def test_market_files_are_sorted_and_metrics_are_stored_as_decimals(new_run):
         for country in ("Borland", "Aland")
         for day in days
     ]
-    answers = [answer("https://a.example", date=day, region=country) for country in ("Borland", "Aland") for day in days]
+    answers = [answer("https://a.example", date=day, region=name) for name in ("Borland", "Aland") for day in days]
     run = new_run({"visibility_records": records, "answers": answers}, only_markets=["east"])
     export_scores(run)
     export_citations(run)
@@ -174,7 +174,11 @@ def test_market_files_are_sorted_and_metrics_are_stored_as_decimals(new_run):
 
 
 def test_a_markets_prompts_replace_those_that_share_a_country(new_run):
-    catalog = [prompt(None, "Aland"), prompt("Shared?", " aland", "Corland", market="west"), prompt("West?", market="west")]
+    catalog = [
+        prompt(None, "Aland"),
+        prompt("Shared?", " aland", "Corland", market="west"),
+        prompt("West?", market="west"),
+    ]
     run = new_run({"prompt_catalog": catalog})
     export_prompts(run)
     export_prompts(replace(run, only_markets=["east"], load_date=LATER))
@@ -244,7 +248,8 @@ def test_a_stopped_pull_finishes_with_each_row_once(stopped_run, run_day, fresh,
     export = export_citations(run, Mode.FULL, fresh, deliveries.batches)
     assert deliveries.read == read
     assert export.answers_scanned == {"east": 3}
-    assert values(run.warehouse.market_files(CITATIONS).read(), "url") == [f"https://{seq}.example" for seq in (1, 2, 3)]
+    exported = run.warehouse.market_files(CITATIONS).read()
+    assert values(exported, "url") == [f"https://{seq}.example" for seq in (1, 2, 3)]
     assert not run.warehouse.progress(CITATIONS.name).exists()
 
 
@@ -291,7 +296,8 @@ def test_a_repull_stops_at_the_last_stored_day_and_leaves_the_dimensions(new_run
 
 
 def test_enriching_reports_the_fill_and_is_stable(new_run, caplog):
-    run = new_run({"stored_citations": [stored_citation("https://forum.example/r/Pumps", category="social")]}, files=False)
+    stored = [stored_citation("https://forum.example/r/Pumps", category="social")]
+    run = new_run({"stored_citations": stored}, files=False)
     with caplog.at_level(logging.INFO, "citescope"):
         once = enrich_citations(run).rows.collect()
     assert "before enriching, forum sites: 0 of 1" in caplog.text
@@ -325,7 +331,8 @@ def test_reloading_types_the_exports_that_are_present(new_run, tmp_path):
         loaded = values(report.where("status = 'loaded'"), "table_name", "rows_read", "rows_rejected", "rows_loaded")
         assert loaded == [("dim_topic", 2, 0, 1), (SCORES.name, 3, 1, 1)]
         (row,) = run.warehouse.table(SCORES).read().collect()
-        assert row[1:] == ("aland", "North", "Pumps", "Bot", "Rival", True, 0.5, 0, 2, Decimal("0.1"), this_run.load_date)
+        assert row[1:-1] == ("aland", "North", "Pumps", "Bot", "Rival", True, 0.5, 0, 2, Decimal("0.1"))
+        assert row.load_date == this_run.load_date
         stamps = [datetime.fromisoformat(line["load_date"]) for line in csv_lines(run.warehouse.files(SCORES))]
         assert stamps == [this_run.load_date] * 3
     assert set(values(run.warehouse.quarantine(f"{SCORES.name}_loaded").read(), "reason")) == {"unreadable visibility"}

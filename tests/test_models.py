@@ -39,7 +39,8 @@ def test_categories_come_from_earlier_labels_alone_and_the_saved_model_scores_ne
     later = [cited("https://a-journal.example/2", "social")] * 9 + [cited("no host", None), cited(" ", "social")]
     folder = write_tables(tmp_path / "inputs", answers=earlier + later)
     predictions = queries.citation_category_model(spark, folder, save_to=tmp_path / "model")
-    assert Counter(values(predictions, "label", "predicted")) == {("Social", "Earned Media"): 9, (None, "Competition"): 1}
+    outcomes = Counter(values(predictions, "label", "predicted"))
+    assert outcomes == {("Social", "Earned Media"): 9, (None, "Competition"): 1}
 
     hosts = frame(spark, [("www.shop.test",), ("b-journal.test",)], "host string")
     scored = categories.predict(Dataset(Location(spark, tmp_path / "model")).read(), hosts)

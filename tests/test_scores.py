@@ -12,7 +12,8 @@ from tests.rows import market, sentiment, stored_score, values, visibility, writ
 
 def selected(spark, folder, count):
     inputs = Inputs(spark, folder)
-    picks = select_brands(BrandEvidence.of(inputs, inputs.markets, SNAPSHOT.scan), inputs.markets, SNAPSHOT.lookback, count)
+    evidence = BrandEvidence.of(inputs, inputs.markets, SNAPSHOT.scan)
+    picks = select_brands(evidence, inputs.markets, SNAPSHOT.lookback, count)
     return [(row.asset, row.reason, row.is_owned) for row in picks.orderBy("pick_order").collect()]
 
 

@@ -9,7 +9,8 @@ from citescope.operators import queries
 from citescope.operators.geography import with_geography
 from citescope.periods import Calendar, Period
 from citescope.settings import MAX_SETTINGS_ROWS, Market, Markets, Regions
-from tests.rows import answer, frame, market, values, write_tables
+from citescope.sources.inputs import Inputs
+from tests.rows import answer, evaluate, frame, market, values, write_tables
 
 
 def test_periods_end_the_day_before_the_run():
@@ -74,6 +75,72 @@ def test_strict_checks_name_what_is_wrong(spark, tmp_path):
 
 def test_the_social_hosts_can_be_configured(spark, tmp_path):
     folder = write_tables(tmp_path, answers=[answer("https://talk.test/r/Pumps", "https://forum.example/r/Pumps")])
-    (folder / "social_sites.json").write_text('{"forum": "talk.test"}')
+    (folder / "settings.toml").write_text('social_sites.forum = "talk.test"')
     expected = [("forum.example", None), ("talk.test", "r/Pumps")]
     assert values(queries.url_authors(spark, folder), "site", "author") == expected
+
+
+SETTINGS_FILE = """
+[defaults]
+owned_asset = "Acme"
+owned_hosts = ["Acme.example."]
+
+[markets.east]
+countries = ["Aland", "Borland"]
+tracked_assets = ["Rival"]
+
+[markets.west]
+countries = ["Corland"]
+owned_asset = "Acme West"
+
+[regions]
+North = ["Aland", "AL"]
+"""
+
+
+def test_markets_and_regions_can_come_from_a_text_file(spark, tmp_path):
+    (tmp_path / "settings.toml").write_text(SETTINGS_FILE)
+    inputs = Inputs(spark, tmp_path)
+    assert list(inputs.markets) == [
+        Market("east", ("Aland", "Borland"), "Acme", owned_hosts=("acme.example",), catalog=(("Rival", False),)),
+        Market("west", ("Corland",), "Acme West", owned_hosts=("acme.example",)),
+    ]
+    assert evaluate(spark, inputs.regions.of_country("x"), [" al", "Corland"]) == {" al": "North", "Corland": None}
+
+    with pytest.raises(SettingsError, match="keep only one"):
+        queries.settings_check(spark, write_tables(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("written", "instead", "complaint"),
+    [
+        ("owned_hosts", "owned_host", "no setting owned_host"),
+        ("[regions]", "[region]", "no setting region"),
+        ('["Corland"]', '"Corland"', "must be a list"),
+        ('["Corland"]', "[]", "needs countries"),
+        ('["Corland"]', '["Corland, Republic of"]', "comma"),
+        ("[defaults]", "[defaults", "can't be read"),
+    ],
+)
+def test_mistakes_in_the_settings_file_are_named(spark, tmp_path, written, instead, complaint):
+    (tmp_path / "settings.toml").write_text(SETTINGS_FILE.replace(written, instead))
+    with pytest.raises(SettingsError, match=complaint):
+        queries.settings_check(spark, tmp_path)
+
+
+def test_the_public_suffix_list_is_read_as_it_is_published(spark, tmp_path):
+    lines = ["// A comment", "example", "co.example  and a remark", "", "*.zone.test", "!www.zone.test"]
+    lines += ["// ===BEGIN PRIVATE DOMAINS===", "pages.example"]
+    (tmp_path / "public_suffix_list.dat").write_text("\r\n".join(lines))
+    expected = {
+        "www.shop.co.example": "shop.co.example",
+        "a.b.c.zone.test": "b.c.zone.test",
+        "a.www.zone.test": "www.zone.test",
+        "me.pages.example": "pages.example",
+    }
+    assert evaluate(spark, Inputs(spark, tmp_path).suffixes.domain("x"), list(expected)) == expected
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(UsageError, match="no table answers"):
+        queries.url_parts(spark, tmp_path)

@@ -45,7 +45,8 @@ def test_distinct_urls_are_close_and_come_from_the_saved_sketches(spark, folder,
     for row in estimates:
         assert row.urls == pytest.approx(len(set(cited[row[:4]])), rel=0.05, abs=2)
     saved = Dataset(Location(spark, tmp_path)).read()
-    assert_same_rows([row[:5] for row in sketches.distinct_urls(saved, SNAPSHOT.start).collect()], [row[:5] for row in estimates])
+    recombined = sketches.distinct_urls(saved, SNAPSHOT.start).collect()
+    assert_same_rows([row[:5] for row in recombined], [row[:5] for row in estimates])
 
 
 def test_quantiles_are_values_near_the_right_position(spark, folder):
@@ -71,7 +72,11 @@ def test_no_similar_pair_is_missed_when_pages_are_hot(spark, tmp_path, monkeypat
     monkeypatch.setattr(similarity, "_BLOCK_SIZE", 7)
     draw = random.Random(2)
     answers = [
-        answer("hot", *(f"page {int(draw.paretovariate(0.4))}" for _ in range(draw.randint(3, 40))), prompt=f"Prompt {seq}")
+        answer(
+            "hot",
+            *(f"page {int(draw.paretovariate(0.4))}" for _ in range(draw.randint(3, 40))),
+            prompt=f"Prompt {seq}",
+        )
         for seq in range(150)
     ]
     folder = write_tables(tmp_path, answers=answers)

@@ -1,43 +1,83 @@
 """Every named query that SQL can state returns the rows of its statement."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from citescope.cli import named_queries
+from citescope.sources.schemas import OPTIONAL_TABLES
 from citescope.sql_definitions import sql_definition, sql_files
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_result
-from tests.rows import OPTIONAL_TABLES, write_tables
+from tests.conftest import CLUSTER_PLANS, session_settings
+from tests.rows import write_tables
 
 STATED = sorted(named_queries().keys() & sql_files().keys())
 
 
-@pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    names = ("topic_catalog", *OPTIONAL_TABLES)
-    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in names})
+@contextmanager
+def started(request, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Do the work for each selected test of the class, several at a time: one tiny query leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(work, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def compare(spark, folder: Path, name: str) -> None:
+    assert_matches_sql(named_queries()[name](spark, str(folder)), sql_definition(name), folder)
+
+
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, small_tables):
+        with started(request, partial(compare, spark, small_tables)) as futures:
+            yield futures
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_matches_its_sql(self, comparisons, name):
+        comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, small_tables, name):
-    assert_matches_sql(named_queries()[name](spark, str(small_tables)), sql_definition(name), small_tables)
+class TestOnOddRowsWithClusterPlans:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, odd_tables):
+        with session_settings(spark, CLUSTER_PLANS), started(request, partial(compare, spark, odd_tables)) as futures:
+            yield futures
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_matches_its_sql(self, comparisons, name):
+        comparisons[name].result()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_cluster_plans(spark, cluster_plans, odd_tables, name):
-    assert_matches_sql(named_queries()[name](spark, str(odd_tables)), sql_definition(name), odd_tables)
 
+class TestOnTablesWithoutRows:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, tmp_path_factory):
+        tables = {name: [] for name in ("topic_catalog", *OPTIONAL_TABLES)}
+        folder = str(write_tables(tmp_path_factory.mktemp("empty"), **tables))
+        with started(request, lambda name: named_queries()[name](spark, folder).collect()) as futures:
+            yield futures
 
-@pytest.mark.parametrize("name", sorted(named_queries().keys() - {"citations_enrich_authors"}))
-def test_runs_on_tables_without_rows(spark, empty_tables, name):
-    always_listed = {
-        "author_fill_report": 4,
-        "brand_selection": 2,
-        "column_violations": 25,
-        "daily_run": 8,
-        "market_watermarks": 2,
-        "scores_export_summary": 2,
-        "tracked_assets_resolve": 4,
-    }
-    assert len(named_queries()[name](spark, str(empty_tables)).collect()) == always_listed.get(name, 0)
+    @pytest.mark.parametrize("name", sorted(named_queries().keys() - {"citations_enrich_authors"}))
+    def test_query_lists_only_what_it_always_lists(self, results, name):
+        always_listed = {
+            "author_fill_report": 4,
+            "brand_selection": 2,
+            "column_violations": 25,
+            "daily_run": 8,
+            "market_watermarks": 2,
+            "scores_export_summary": 2,
+            "tracked_assets_resolve": 4,
+        }
+        assert len(results[name].result()) == always_listed.get(name, 0)
 
 
 def test_caseless_dimensions_have_one_real_spelling_per_key(spark, odd_tables):

@@ -58,7 +58,8 @@ def run_with_a_stop(job, *arguments):
 
 def test_citations_are_ingested_exactly_once(spark, odd_tables, stream_of, table, tmp_path):
     quarantine = Dataset(Location(spark, tmp_path / "quarantine"))
-    run_with_a_stop(citations.ingest_citations, stream_of("answers"), Inputs(spark, odd_tables), SNAPSHOT, table, quarantine)
+    inputs = Inputs(spark, odd_tables)
+    run_with_a_stop(citations.ingest_citations, stream_of("answers"), inputs, SNAPSHOT, table, quarantine)
     assert_same_rows(table.read().drop("seq", "place").collect(), defined_rows("citations_full_export", odd_tables))
     unmapped = [row[:2] for row in defined_rows("pulled_citations", odd_tables) if row.unmapped]
     assert_same_rows(values(quarantine.read(), "seq", "place"), unmapped)
@@ -67,7 +68,8 @@ def test_citations_are_ingested_exactly_once(spark, odd_tables, stream_of, table
 def test_each_unknown_key_is_queued_once(spark, odd_tables, stream_of, table):
     run_with_a_stop(citations.queue_lookups, stream_of("answers"), Inputs(spark, odd_tables), SNAPSHOT, table)
     pulled = defined_rows("pulled_authors", odd_tables)
-    unknown = {(row.family, row.lookup_key) for row in pulled if row.lookup_key and not (row.url_author or row.found_author)}
+    authorless = (row for row in pulled if not (row.url_author or row.found_author))
+    unknown = {(row.family, row.lookup_key) for row in authorless if row.lookup_key}
     assert_same_rows(table.read().collect(), list(unknown))
 
 
@@ -81,20 +83,23 @@ def test_sentiment_is_attached_whichever_side_comes_first(odd_tables, stream_of,
     streams = map(stream_of, ("visibility_records", "sentiment_records"))
     run_with_a_stop(scores.attach_sentiment, *streams, SNAPSHOT.scan, table)
     shares = {row[:6]: row.share for row in defined_rows("sentiment_latest", odd_tables)}
-    expected = [(*row[:6], row.visibility, shares.get(row[:6])) for row in defined_rows("visibility_latest", odd_tables)]
+    figures = defined_rows("visibility_latest", odd_tables)
+    expected = [(*row[:6], row.visibility, shares.get(row[:6])) for row in figures]
     assert_same_rows(scores.attached_sentiment(table).collect(), expected)
 
 
 def test_each_answer_counts_in_seven_windows(spark, odd_tables, stream_of, table):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    run_with_a_stop(scores.track_owned_mentions, stream_of("answers"), Inputs(spark, odd_tables).markets, SNAPSHOT.scan, table)
+    markets = Inputs(spark, odd_tables).markets
+    run_with_a_stop(scores.track_owned_mentions, stream_of("answers"), markets, SNAPSHOT.scan, table)
     answers, owned = Counter(), Counter()
     for row in defined_rows("dated_answers", odd_tables):
         if row.in_market and (row.platform or "").strip():
             windows = [(row.market, row.platform.strip().lower(), row.date - timedelta(days=back)) for back in range(7)]
             answers.update(windows)
             owned.update(windows if row.owned else [])
-    assert_same_rows(table.read().collect(), [(*key, count, owned[key], owned[key] / count) for key, count in answers.items()])
+    expected = [(*key, count, owned[key], owned[key] / count) for key, count in answers.items()]
+    assert_same_rows(table.read().collect(), expected)
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
