@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,8 @@ from citescope.jobs.streams import Stream, catch_up
 from citescope.jobs.upgrade import upgrade_fact
 from citescope.models import queries as model_queries
 from citescope.operators import queries as operator_queries
+from citescope.operators.authors import recorded_authors
+from citescope.operators.live_lookup import live_directory
 from citescope.operators.selection import TOP_BRANDS
 from citescope.periods import Calendar, reporting_now
 from citescope.reports import queries as report_queries
@@ -50,8 +53,10 @@ def _calendar(args: argparse.Namespace) -> Calendar:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Run:
+    inputs = Inputs(spark, args.inputs)
+    remote = live_directory(args.remote_sites, recorded_authors(inputs.author_lookups)) if args.remote_sites else None
     return Run(
-        Inputs(spark, args.inputs),
+        inputs,
         Warehouse(spark, args.warehouse),
         _calendar(args),
         only_markets=args.market,
@@ -59,6 +64,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> Run:
         files=not args.tables_only,
         tables=not args.files_only,
         top_brands=args.top_brands,
+        directory=remote,
     )
 
 
@@ -73,7 +79,7 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def scores(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the score fact."""
-    export_scores(_run(spark, args))
+    _show(export_scores(_run(spark, args)).summary().orderBy("market"))
 
 
 def prompts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,6 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     strict.add_argument("--strict", action="store_true", help="stop on unmapped countries and empty markets")
     job.add_argument("--market", action="append", help="slug of a market to run; repeatable; default: all")
     job.add_argument("--top-brands", type=int, default=TOP_BRANDS, help="length of each topic's top lists")
+    job.add_argument(
+        "--remote-sites", type=resolve_name, metavar="MODULE:NAME", help="a RemoteSite per kind, to ask for authors"
+    )
     only = job.add_mutually_exclusive_group()
     only.add_argument("--files-only", action="store_true", help="write no typed tables")
     only.add_argument("--tables-only", action="store_true", help="write no CSV files")

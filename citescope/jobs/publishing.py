@@ -5,11 +5,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citescope.errors import EmptyResultError
-from citescope.functions.text import null_if_empty, trimmed_or_null
+from citescope.functions.text import trimmed_or_null
 from citescope.jobs.run import Run
 from citescope.operators.catalogs import report_absent_markets
 from citescope.operators.conform import UNMAPPED_COUNTRY
@@ -18,13 +18,12 @@ from citescope.operators.merging import outside_countries_of, outside_regions_of
 from citescope.operators.quality import require_mapped
 from citescope.plans.concurrency import run_together
 from citescope.settings import Markets
+from citescope.sources.country_slices import NO_COUNTRY, gathered_by_country, in_day_order, sliced_by_country
 from citescope.sources.datasets import SLICE, Dataset
 from citescope.sources.tables import LOAD_DATE, Kind, Table
 
 log = logging.getLogger(__name__)
 
-_NO_COUNTRY = "none"
-
 
 @dataclass(frozen=True)
 class Export:
@@ -70,23 +69,6 @@ class Export:
         return self.in_ranges() if self.tasks else gathered_by_country(self.packed)
 
 
-def gathered_by_country(rows: DataFrame) -> DataFrame:
-    """Give each country as many tasks as its size needs, so that it isn't cut into tiny files."""
-    return rows.hint("rebalance", "country")
-
-
-def sliced_by_country(rows: DataFrame) -> DataFrame:
-    """Name each exact country's slice in a way that is valid, and distinct, on any file system."""
-    readable = F.substring(F.url_encode(null_if_empty("country")), 1, 60)
-    name = F.concat(readable, F.lit("-"), F.hex(F.xxhash64("country")))
-    return rows.withColumn(SLICE, F.coalesce(name, F.lit(_NO_COUNTRY)))
-
-
-def in_day_order(sliced: DataFrame) -> DataFrame:
-    """Order each file's rows by day, so that a reader of some days can skip most row groups."""
-    return sliced.sortWithinPartitions(SLICE, "date")
-
-
 def merge_prompts(target: Dataset, new: DataFrame) -> None:
     """In one step, remove the stored prompts that share a country with a new one, and add the new ones."""
     kept = outside_regions_of(target.read(), new) if target.exists() else new.limit(0)
@@ -144,7 +126,7 @@ class Publication:
             packed = packed.withColumns({f.name: f.stored() for f in fact.fields if f.kind is Kind.METRIC})
         new = self.formatted(export.unpack(packed), fact, target, SLICE)
         if target.is_sliced():
-            self.later(target.replace_slices, in_day_order(new), add_to=[_NO_COUNTRY])
+            self.later(target.replace_slices, in_day_order(new), add_to=[NO_COUNTRY])
             return
 
         earlier = target.read() if target.version().slices else self.run.shared(fact)

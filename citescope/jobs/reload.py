@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citescope.functions.literals import constant_rows
-from citescope.jobs.publishing import Publication, gathered_by_country, in_day_order, sliced_by_country
+from citescope.jobs.publishing import Publication
 from citescope.jobs.run import Run
 from citescope.operators.conform import Conformed, conform
 from citescope.operators.quality import require_unique_key
@@ -14,6 +14,7 @@ from citescope.plans.concurrency import run_together
 from citescope.plans.joins import join_lookup
 from citescope.plans.ordering import number_rows
 from citescope.plans.staging import stage
+from citescope.sources.country_slices import gathered_by_country, in_day_order, sliced_by_country
 from citescope.sources.csv_files import header_of, read_csv
 from citescope.sources.storage import Location
 from citescope.sources.tables import FACTS, LOAD_DATE, TABLES, Table

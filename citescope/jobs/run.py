@@ -1,6 +1,6 @@
 """The options and the state that all jobs of one run share."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
@@ -16,6 +16,7 @@ from citescope.operators.selection import TOP_BRANDS
 from citescope.periods import Calendar, reporting_now
 from citescope.plans.staging import scratch_folder
 from citescope.settings import Markets
+from citescope.sources.country_slices import read_countries
 from citescope.sources.datasets import Dataset
 from citescope.sources.inputs import Inputs
 from citescope.sources.tables import FACTS, SCORES, Table
@@ -74,26 +75,26 @@ class Run:
         wanted = ((self.tables, self.warehouse.table(table)), (self.files, self.warehouse.files(table)))
         return [dataset for is_written, dataset in wanted if is_written]
 
-    def stored(self, fact: Table) -> DataFrame:
+    def stored(self, fact: Table, countries: Collection[str] | None = None) -> DataFrame:
         """What the fact holds so far, typed or as text, and possibly in the legacy layout.
 
         A run that writes tables goes by the table. Otherwise it goes by the files, where a market export that
-        hasn't been merged yet stands in for its countries.
+        hasn't been merged yet stands in for its countries. With `countries`, any others may be left out.
         """
         if self.tables and self.warehouse.table(fact).version().slices:
-            return self.warehouse.table(fact).read()
-        shared, pending = self.shared(fact), self.warehouse.market_files(fact)
+            return read_countries(self.warehouse.table(fact), countries)
+        shared, pending = self.shared(fact, countries), self.warehouse.market_files(fact)
         if not pending.version().slices:
             return shared
         old, new = (with_geography(rows, self.inputs.regions) for rows in (shared, pending.read()))
         kept = outside_countries_of(old, new)
         return fact.typed(kept).select(fact.columns).unionByName(fact.typed(new).select(fact.columns))
 
-    def shared(self, fact: Table) -> DataFrame:
+    def shared(self, fact: Table, countries: Collection[str] | None = None) -> DataFrame:
         """The shared fact from the first place that has it: the files, the table, the inputs' stored export."""
         for dataset in (self.warehouse.files(fact), self.warehouse.table(fact)):
             if dataset.version().slices:
-                return dataset.read()
+                return read_countries(dataset, countries)
         if fact not in self.adopts:
             return constant_rows(self.spark, [], fact.stored_schema)
         return self.inputs.stored_scores if fact is SCORES else self.inputs.stored_citations

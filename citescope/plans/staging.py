@@ -2,7 +2,9 @@
 
 import math
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,7 @@ _STEPS_BETWEEN_STAGES = 4
 
 _scratch_roots: dict[str, OwnFolder] = {}
 _scratch_lock = Lock()
+_staged_in_block: ContextVar[list[OwnFolder]] = ContextVar("staged_in_block")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -46,9 +49,23 @@ def stage(frame: DataFrame) -> DataFrame:
     and tells the planner the true size.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark).path
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = scratch_folder(spark)
+    _staged_in_block.get([]).append(folder)
+    frame.write.parquet(folder.path)
+    return spark.read.schema(frame.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove what the block has staged as it ends, so that a long run of batches needs room for only one."""
+    folders: list[OwnFolder] = []
+    token = _staged_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def source_bytes(frame: DataFrame) -> int:

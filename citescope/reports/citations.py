@@ -9,11 +9,13 @@ from citescope.functions import urls
 from citescope.functions.cells import week
 from citescope.functions.labels import OWNED
 from citescope.functions.social import SocialSites
-from citescope.functions.text import folded, folded_or_null, is_filled, trimmed
+from citescope.functions.text import ColumnOrName, folded, folded_or_null, is_filled, trimmed
 from citescope.operators import authors
 from citescope.operators.answers import each_url, with_names
+from citescope.operators.categories import categorised
 from citescope.plans.ordering import top_rows
 from citescope.plans.staging import computed_once, shared
+from citescope.sources.inputs import Inputs
 
 TOP_COUNT = 20
 
@@ -47,9 +49,9 @@ def top_domains(citations: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     return best.select(*topic, "rank", "domain", "citations", "answers", share)
 
 
-def owned_pages(categorised: DataFrame) -> DataFrame:
+def owned_pages(citations: DataFrame, inputs: Inputs) -> DataFrame:
     """The client's own cited pages. Scheme, query, fragment and extra slashes don't make another page."""
-    owned = categorised.where((F.col("category") == OWNED) & is_filled("url"))
+    owned = categorised(citations, inputs).where((F.col("category") == OWNED) & is_filled("url"))
     pages = computed_once(owned, "site", urls.site("hostname", "url")).where(F.isnotnull("site"))
     page_path = F.concat(F.lit("/"), F.array_join(urls.segments("url"), "/"))
     return pages.groupBy("market", "site", page_path.alias("page_path")).agg(
@@ -62,21 +64,31 @@ def owned_pages(categorised: DataFrame) -> DataFrame:
     )
 
 
-def category_mix(categorised: DataFrame) -> DataFrame:
+def _categorised_counts(citations: DataFrame, inputs: Inputs, *by: ColumnOrName) -> DataFrame:
+    """The citations counted as `rows` first, so that each host and category key is judged and joined only once."""
+    counts = citations.groupBy("market", "hostname", "source_category", *by).agg(F.count("*").alias("rows"))
+    return categorised(counts, inputs)
+
+
+def category_mix(citations: DataFrame, inputs: Inputs) -> DataFrame:
     """Each platform's weekly citations per category, and how many of them the client's own rules decided."""
-    mix = categorised.groupBy(
-        "market", week("date").alias("week"), folded_or_null("platform").alias("platform"), "category"
-    ).agg(F.count("*").alias("citations"), F.count_if(F.col("decided_by") != "provider").alias("overridden"))
+    overridden = F.when(F.col("decided_by") != "provider", F.col("rows")).otherwise(0)
+    mix = (
+        _categorised_counts(citations, inputs, week("date").alias("week"), "platform")
+        .groupBy("market", "week", folded_or_null("platform").alias("platform"), "category")
+        .agg(F.sum("rows").alias("citations"), F.sum(overridden).alias("overridden"))
+    )
     all_categories = Window.partitionBy("market", "week", "platform")
     return mix.withColumn("share", F.col("citations") / F.sum("citations").over(all_categories))
 
 
-def unlisted_domains(categorised: DataFrame) -> DataFrame:
+def unlisted_domains(citations: DataFrame, inputs: Inputs) -> DataFrame:
     """The domains whose category is left to the provider, with its usual one and how consistent that is."""
     per_category = (
-        categorised.where((F.col("decided_by") == "provider") & F.isnotnull("domain"))
+        _categorised_counts(citations, inputs)
+        .where((F.col("decided_by") == "provider") & F.isnotnull("domain"))
         .groupBy("market", "domain", "category")
-        .agg(F.count("*").alias("rows"))
+        .agg(F.sum("rows").alias("rows"))
     )
     labelled = F.when(F.isnotnull("category"), F.col("rows")).otherwise(0)
     return per_category.groupBy("market", "domain").agg(

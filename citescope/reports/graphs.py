@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citescope.functions.text import trimmed
 from citescope.operators.answers import each_url, prompt_names, sites, with_prompt_id
 from citescope.plans.components import with_components
 from citescope.plans.joins import join_lookup, repeated_join
@@ -69,7 +70,8 @@ def brand_strengths(answers: DataFrame, iterations: int = 20) -> DataFrame:
 def prompt_clusters(answers: DataFrame, leading: int = 3) -> DataFrame:
     """Groups of prompts that are connected, through chains of any length, by sharing a leading page."""
     asked = with_prompt_id(answers)
-    cited = each_url(asked).groupBy("prompt_id", "url").agg(F.count_distinct("seq").alias("answers"))
+    once_each = asked.withColumn("urls", F.array_distinct(F.transform("urls", trimmed)))
+    cited = each_url(once_each).groupBy("prompt_id", "url").agg(F.count("*").alias("answers"))
     pages = top_rows(cited, ["prompt_id"], [F.desc("answers"), "url"], leading)
     prompts = stage(
         pages.groupBy("prompt_id")

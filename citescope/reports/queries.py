@@ -28,14 +28,15 @@ def _answers(inputs: Inputs, calendar: Calendar) -> DataFrame:
     return visibility_answers(inputs.answers, calendar.scan)
 
 
-def _categorised(inputs: Inputs, calendar: Calendar) -> DataFrame:
-    return categorised(flatten(_answers(inputs, calendar)), inputs)
+def _citations(inputs: Inputs, calendar: Calendar) -> DataFrame:
+    return flatten(_answers(inputs, calendar))
 
 
 def slicer_kpis(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Score and citation figures side by side on the five shared dimensions, as the dashboard shows them."""
     inputs = Inputs(spark, folder)
-    return dashboard.slicer_figures(ScoreCube.of(inputs, calendar), _categorised(inputs, calendar), inputs.regions)
+    cited = categorised(_citations(inputs, calendar), inputs)
+    return dashboard.slicer_figures(ScoreCube.of(inputs, calendar), cited, inputs.regions)
 
 
 def brand_visibility_trend(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
@@ -110,31 +111,33 @@ def citation_rollup(spark: SparkSession, folder: str, calendar: Calendar = SNAPS
 def top_cited_domains(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The 20 most cited registrable domains of each market and topic."""
     inputs = Inputs(spark, folder)
-    return citations.top_domains(with_domain(flatten(_answers(inputs, calendar)), inputs.suffixes))
+    return citations.top_domains(with_domain(_citations(inputs, calendar), inputs.suffixes))
 
 
 def owned_page_citations(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Which of the client's own pages the answers cite, how widely and since when."""
-    return citations.owned_pages(_categorised(Inputs(spark, folder), calendar))
+    inputs = Inputs(spark, folder)
+    return citations.owned_pages(_citations(inputs, calendar), inputs)
 
 
 def category_mix_weekly(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each platform's weekly mix of owned, earned and other citation categories."""
-    return citations.category_mix(_categorised(Inputs(spark, folder), calendar))
+    inputs = Inputs(spark, folder)
+    return citations.category_mix(_citations(inputs, calendar), inputs)
 
 
 def unlisted_domain_worklist(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The cited domains that a market's list doesn't label yet, with the provider's usual category."""
     inputs = Inputs(spark, folder)
     scanned = visibility_answers(inputs.answers, calendar.scan, keep_undated=True)
-    return citations.unlisted_domains(categorised(flatten(scanned), inputs))
+    return citations.unlisted_domains(flatten(scanned), inputs)
 
 
 def top_social_authors(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The 20 most cited communities, channels and accounts per market and social site."""
     inputs = Inputs(spark, folder)
     found = authors.recorded_authors(inputs.author_lookups)
-    return citations.top_authors(flatten(_answers(inputs, calendar)), found, inputs.social)
+    return citations.top_authors(_citations(inputs, calendar), found, inputs.social)
 
 
 def author_fill_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +151,7 @@ def citations_repull_diff(spark: SparkSession, folder: str, calendar: Calendar =
     """What pulling the stored citations again would add and remove, per day and country."""
     inputs = Inputs(spark, folder)
     stored = with_geography(dated_in(inputs.stored_citations, calendar.scan), inputs.regions)
-    return audits.citation_differences(stored, flatten(_answers(inputs, calendar)))
+    return audits.citation_differences(stored, _citations(inputs, calendar))
 
 
 def scores_repull_diff(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
@@ -179,7 +182,7 @@ def enrichment_changes(spark: SparkSession, folder: str) -> DataFrame:
 def domain_list_usage(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """How often each entry of the domain lists is used and overrides the provider, to prune and review them."""
     inputs = Inputs(spark, folder)
-    cited = with_domain(flatten(_answers(inputs, calendar)), inputs.suffixes)
+    cited = with_domain(_citations(inputs, calendar), inputs.suffixes)
     return audits.domain_list_usage(domain_labels(inputs.citation_domains), cited)
 
 

@@ -1,5 +1,8 @@
 """A Spark session set up for these jobs. Their results are the same in any other."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -20,3 +23,16 @@ _DEFAULTS = {
 def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Get or create the session. Master, memory and `spark.checkpoint.dir` come from the cluster."""
     return SparkSession.builder.appName("citescope").config(map=_DEFAULTS | (overrides or {})).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some settings for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -85,6 +85,7 @@ class Markets:
     def __init__(self, markets: Iterable[Market]):
         self._markets = sorted(markets, key=lambda market: market.slug)
         self.slugs = [market.slug for market in self._markets]
+        self.countries = sorted({country for market in self._markets for country in market.countries})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Markets":

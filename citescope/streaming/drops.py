@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citescope.functions.cells import week
-from citescope.plans.staging import stage
+from citescope.plans.staging import stage, temporary_stages
+from citescope.session import session_settings
 from citescope.sources.datasets import SLICE, Dataset
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def read_drops(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive anywhere under the folder, read with one of the declared `schemas`."""
@@ -34,20 +33,21 @@ def drain(
     The stream's checkpoint lives inside the table's folder, so the two are kept or dropped together. After a
     stop the unfinished batch comes again, with the same rows and the same name.
     """
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with temporary_stages():
+            write(batch, f"batch-{number}")
+
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: write(batch, f"batch-{number}"))
+        .foreachBatch(write_batch)
         .option("checkpointLocation", str(table.location / "checkpoint"))
         .trigger(availableNow=True)
     )
     # A stream commits one state store per shuffle partition, and copies that setting as it starts.
-    settings = stream.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
-    try:
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with session_settings(stream.sparkSession, settings):
         query = writer.start()
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
     try:
         query.awaitTermination()
     finally:

@@ -1,12 +1,11 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from citescope.session import build_session
+from citescope.session import build_session, session_settings
 from tests.odd_tables import write_odd_tables
 
 # With these settings no frame counts as small, so small test data takes the plans meant for a cluster.
@@ -16,18 +15,6 @@ CLUSTER_PLANS = {
 }
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(

@@ -1,26 +1,34 @@
 import json
+from operator import itemgetter
 
 import pytest
 
 from citescope.cli import main, named_queries
 from citescope.jobs.streams import Stream
+from citescope.operators.live_lookup import RemoteSite
 from citescope.sources import schemas
 from citescope.sources.tables import CITATIONS
 from citescope.sources.warehouse import Warehouse
 from tests.rows import answer, sentiment, values, visibility, write_table, write_tables
 
+# A made-up site that names each post's code as its author.
+REMOTE_SITES = {"photo": RemoteSite(itemgetter("lookup_key"), connections=1)}
+
 
 def test_from_a_json_drop_to_the_shared_files(spark, tmp_path, capsys):
     inputs, warehouse, drop = write_tables(tmp_path / "inputs"), tmp_path / "warehouse", tmp_path / "drop.jsonl"
     (inputs / "answers.parquet").unlink()
-    drop.write_text(json.dumps(answer("https://shop.acme.example/a", seq=1), default=str))
+    cited = ["https://shop.acme.example/a", "https://photo.example/p/Code"]
+    drop.write_text(json.dumps(answer(*cited, seq=1), default=str))
     places = ["--inputs", str(inputs), "--warehouse", str(warehouse)]
 
     assert main(["ingest", str(drop), *places]) == 0
-    assert main(["citations", *places, "--run-day", "2026-11-10", "--market", "east", "--files-only"]) == 0
+    pull = ["--run-day", "2026-11-10", "--market", "east", "--remote-sites", f"{__name__}:REMOTE_SITES"]
+    assert main(["citations", *places, *pull, "--files-only"]) == 0
     assert main(["combine", *places]) == 0
     shared = Warehouse(spark, warehouse).files(CITATIONS)
-    assert values(shared.read(), "domain", "category") == [("acme.example", "Owned")]
+    derived = values(shared.read(), "domain", "category", "author")
+    assert derived == [("acme.example", "Owned", None), ("photo.example", None, "Code")]
 
     capsys.readouterr()
     main(["locate", "--warehouse", str(warehouse)])

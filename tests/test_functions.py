@@ -10,7 +10,7 @@ from citescope.functions import cells, text, urls
 from citescope.functions.domains import PublicSuffixes
 from citescope.functions.json_values import object_fields, string_value
 from citescope.functions.labels import REGULAR_LABELS, category_label, label_by_rule
-from tests.conftest import session_settings
+from citescope.session import session_settings
 from tests.rows import evaluate
 
 

@@ -282,6 +282,19 @@ def test_a_refresh_asks_only_for_the_refreshed_days_keys(spark, new_run):
     assert values(rows, "url", "author") == [(post("OldOnly"), None), *[(post("Shared"), "@Shared")] * 3]
 
 
+def test_one_markets_run_neither_reads_nor_rewrites_the_other_countries(new_run):
+    run = new_run(DAILY_TABLES, files=False)
+    export_citations(run)
+    before = set(run.stored(CITATIONS).inputFiles())
+
+    west = replace(run, only_markets=["west"], load_date=LATER)
+    own = west.stored(CITATIONS, west.markets.countries)
+    assert values(own, "url") == ["https://west.example"]
+    export_citations(west)
+    assert before.difference(run.stored(CITATIONS).inputFiles()) == set(own.inputFiles())
+    assert values(run.stored(CITATIONS), "url") == DAILY_URLS
+
+
 def test_a_repull_stops_at_the_last_stored_day_and_leaves_the_dimensions(new_run, caplog):
     post = "https://photo.example/p/Code"
     tables = {

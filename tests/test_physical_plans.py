@@ -1,19 +1,23 @@
 """Properties of the plans that small data can't show through timing."""
 
 import re
+from datetime import date
 
 import pytest
 
 from citescope.cli import named_queries
+from citescope.jobs.citations import PullPlan
 from citescope.operators.answers import visibility_answers
 from citescope.operators.citations import CitationRules
 from citescope.operators.conform import conform
 from citescope.operators.geography import by_market
 from citescope.operators.scores import ScoreCube
-from citescope.periods import SNAPSHOT
+from citescope.periods import SNAPSHOT, Period
+from citescope.session import session_settings
+from citescope.sources import schemas
 from citescope.sources.inputs import Inputs
 from citescope.sources.tables import CITATIONS, SCORES
-from tests.conftest import session_settings
+from tests.rows import answer, values, write_table
 
 # The JVM leaves longer methods to its interpreter, which is many times slower.
 MAX_COMPILED_BYTES = 8000
@@ -49,6 +53,16 @@ def test_scans_skip_other_days_and_unused_nested_fields(spark, small_tables, pla
     assert "citation_details:array<struct<url:string>>" in schema and "prompt" not in schema
 
 
+def test_a_refresh_skips_stored_days_in_the_scan_but_keeps_undated_answers(spark, tmp_path, plan_of):
+    cells = ["2026-09-30", "2026-09-30T08:00", "2026-09-31", None, "2026-10-01"]
+    for seq, cell in enumerate(cells):
+        write_table(tmp_path / "answers.parquet" / f"{seq}.parquet", [answer(seq=seq, date=cell)], schemas.ANSWERS)
+    plan = PullPlan({"east": Period(date(2026, 10, 1), SNAPSHOT.yesterday)}, refreshed=["east"])
+    scanned = plan.scan(Inputs(spark, tmp_path).answers, SNAPSHOT.scan)
+    assert "Not(In(date, [2026-09-01," in plan_of(scanned)
+    assert values(scanned, "seq") == [2, 3, 4]
+
+
 def test_the_zeros_of_the_score_fact_are_not_shuffled(spark, small_tables, plan_of):
     plan = plan_of(ScoreCube.of(Inputs(spark, small_tables), SNAPSHOT).rows())
     assert "Generate" in plan and not re.search(r"\bExchange|Cartesian|NestedLoop", plan)

@@ -11,7 +11,8 @@ from citescope.plans.components import with_components
 from citescope.plans.concurrency import run_together
 from citescope.plans.joins import join_lookup
 from citescope.plans.ordering import number_rows, rank_descending, running_total
-from citescope.plans.staging import stage
+from citescope.plans.staging import stage, temporary_stages
+from citescope.sources.storage import Location
 from tests.comparison import assert_same_rows
 from tests.rows import frame, values
 
@@ -73,6 +74,14 @@ def test_staging_uses_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir", "") in name for name in files)
 
 
+def test_only_what_a_block_staged_is_removed_with_it(spark):
+    lasting = stage(spark.range(3))
+    with temporary_stages():
+        passing = stage(lasting).inputFiles()
+    assert passing and not any(Location(spark, name).exists() for name in passing)
+    assert lasting.count() == 3
+
+
 def test_actions_run_together_finish_even_if_one_fails(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

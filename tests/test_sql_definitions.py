@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 
 from citescope.cli import named_queries
+from citescope.session import session_settings
 from citescope.sources.schemas import OPTIONAL_TABLES
 from citescope.sql_definitions import sql_definition, sql_files
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_result
-from tests.conftest import CLUSTER_PLANS, session_settings
+from tests.conftest import CLUSTER_PLANS
 from tests.rows import write_tables
 
 STATED = sorted(named_queries().keys() & sql_files().keys())
