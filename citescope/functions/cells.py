@@ -45,7 +45,7 @@ def exact_number(cell: ColumnOrName) -> Column:
     """The cell's numeral rounded half up to the metric type; null if there is none or it is too large."""
     numeral = _numeral(cell)
     # Rescaling a numeral like 1e-999999999 digit by digit would take the JVM minutes.
-    negligible = F.abs(numeral.try_cast("double")) < 1e-18
+    negligible = F.lower(cell).contains("e") & (F.abs(numeral.try_cast("double")) < 1e-18)
     return F.when(negligible, "0").otherwise(numeral).try_cast(METRIC_TYPE)
 
 

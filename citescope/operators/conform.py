@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from citescope.functions.cells import day, exact_number
 from citescope.functions.text import empty_if_null, folded, is_filled, spelling_class
 from citescope.operators.geography import is_unmapped, with_geography
-from citescope.plans.ordering import sort_prefix
 from citescope.plans.staging import computed_once
 from citescope.settings import Regions
 from citescope.sources.tables import FACTS, MAX_NAME_LENGTH, SCORES, Kind, Table
@@ -18,9 +17,12 @@ UNMAPPED_COUNTRY = "unmapped country"
 _EXACT_READERS = {Kind.DAY: day, Kind.METRIC: exact_number}
 
 
-def caseless_key(table: Table) -> list[Column]:
-    """The table's key as a database that ignores case and padding compares it, with null as empty text."""
-    return [F.col(name) if name == "date" else empty_if_null(folded(name)).alias(name) for name in table.key]
+def caseless_key(table: Table, suffix: str = "") -> list[Column]:
+    """The table's key as a database that ignores case and padding compares it, with null as empty text.
+
+    The text columns keep their names, plus the `suffix`.
+    """
+    return [F.col(name) if name == "date" else empty_if_null(folded(name)).alias(name + suffix) for name in table.key]
 
 
 def collapse_spellings(lines: DataFrame) -> DataFrame:
@@ -35,9 +37,8 @@ def collapse_spellings(lines: DataFrame) -> DataFrame:
     def greatest(name: str) -> Column:
         return F.max(F.coalesce(name, F.lit(0).cast(lines.schema[name].dataType))).alias(name)
 
-    date, *names = caseless_key(SCORES)
     judged = computed_once(lines, "spelling_class", spelling_class("asset"))
-    merged = judged.groupBy(sort_prefix(date, *names), date, F.struct(*names)).agg(
+    merged = judged.groupBy(*caseless_key(SCORES, "_key")).agg(
         F.min("seq").alias("first_seq"),
         F.count("*").alias("line_count"),
         *(F.min_by(name, "seq").alias(name) for name in ("country", "region", "topic", "platform")),

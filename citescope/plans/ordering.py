@@ -73,15 +73,6 @@ def top_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrNam
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def sort_prefix(*keys: ColumnOrName) -> Column:
-    """A hash to put before the keys of a window or a sort-based aggregate, which only need equal keys together.
-
-    Spark sorts by eight bytes of the first key and compares whole rows only on ties. A leading market or day
-    ties all the time; a hash ties only within a group.
-    """
-    return F.xxhash64(*keys)
-
-
 def in_order(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Like `orderBy`, but rows that are known to be few are spared its sampling and its shuffle."""
     return rows.coalesce(1).sortWithinPartitions(*order) if is_small(rows) else rows.orderBy(*order)

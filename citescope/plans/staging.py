@@ -14,6 +14,7 @@ from citescope.errors import SettingsError
 from citescope.sources.storage import Location, OwnFolder
 
 _WORTH_SPREADING_BYTES = 512 * 1024
+_MIN_SPREAD_TASK_BYTES = 64 * 1024
 _SPREAD_RUN_ROWS = 32
 _STEPS_BETWEEN_STAGES = 4
 
@@ -115,11 +116,12 @@ def spread(scan: DataFrame) -> DataFrame:
     A row group is read by one task, which would then do all the text work on its rows by itself.
     """
     cores, size = scan.sparkSession.sparkContext.defaultParallelism, source_bytes(scan)
-    few_splits = _WORTH_SPREADING_BYTES <= size < _sql_settings(scan).filesMaxPartitionBytes() * cores / 4
-    if not few_splits or len(scan.inputFiles()) > cores / 4:
+    few_splits = size < _sql_settings(scan).filesMaxPartitionBytes() * cores / 4
+    if size < _WORTH_SPREADING_BYTES or not few_splits or len(scan.inputFiles()) > cores / 4:
         return scan
     # Unlike a round robin this needs no sort to be repeatable, and neighbouring rows stay together.
-    return scan.repartition(cores, F.expr(f"_metadata.row_index DIV {_SPREAD_RUN_ROWS}"))
+    run_of_rows = F.expr(f"_metadata.row_index DIV {_SPREAD_RUN_ROWS}")
+    return scan.repartition(min(cores, size // _MIN_SPREAD_TASK_BYTES), run_of_rows)
 
 
 def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

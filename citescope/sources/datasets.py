@@ -39,6 +39,7 @@ class Dataset:
     def __init__(self, location: Location, is_csv: bool = False):
         self.location = location
         self.is_csv = is_csv
+        self._written: list[OwnFolder] = []
 
     def version(self) -> Version:
         names = (self.location / "versions").names()
@@ -59,7 +60,7 @@ class Dataset:
         return self._folders(self.version(), slices)
 
     def unused_folders(self) -> list[str]:
-        """The folders that the current version doesn't need, for a retention job to clear."""
+        """The folders that the current version doesn't need, for a retention job to clear between runs."""
         used = {folder.split("/")[0] for folders in self.version().slices.values() for folder in folders}
         data = self.location / "data"
         return [str(data / name) for name in data.names() if name not in used]
@@ -96,8 +97,10 @@ class Dataset:
             self._commit(replace(current, slices=kept))
 
     def clear(self) -> None:
-        """Go back to holding nothing, not even a schema or notes."""
+        """Go back to holding nothing, not even notes. What this very object wrote goes as the application ends."""
         self._commit(Version(self.version().number))
+        while self._written:
+            self._written.pop().remove_on_exit()
 
     def _layout(self, schema: StructType) -> list[str]:
         return schema.names if self.is_csv else [column.simpleString() for column in schema]
@@ -135,6 +138,7 @@ class Dataset:
             folder.remove()
             raise
         self._commit(changed)
+        self._written.append(folder)
 
     def _save(self, rows: DataFrame, folder: OwnFolder) -> dict[str, str]:
         """Write the rows and return the folder of each slice, relative to `data/`."""

@@ -26,7 +26,7 @@ AnswerBatches = Mapping[str, Callable[[], DataFrame]]
 class Inputs:
     """Each table is `NAME.parquet` in the folder, as one file or many, or a dataset `NAME` that a job fills.
 
-    The properties of the large tables are `spread` for work on every row; `scan` suits a mere count.
+    The answers and the stored facts come `spread` for text work on every row; `scan` suits a mere count of them.
     """
 
     def __init__(self, spark: SparkSession, folder: object):
@@ -110,11 +110,11 @@ class Inputs:
 
     @cached_property
     def visibility_records(self) -> DataFrame:
-        return spread(self.scan("visibility_records"))
+        return self.scan("visibility_records")
 
     @cached_property
     def sentiment_records(self) -> DataFrame:
-        return spread(self.scan("sentiment_records"))
+        return self.scan("sentiment_records")
 
     @cached_property
     def author_lookups(self) -> DataFrame:
