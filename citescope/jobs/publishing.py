@@ -54,19 +54,22 @@ class Export:
         """The markets without rows. Nothing is published for them, so their earlier rows stay."""
         return report_absent_markets(self.packed, self.markets, f"rows for {self.table.name}; none are published")
 
-    def in_ranges(self) -> DataFrame:
-        """The packed rows, cut into consecutive ranges of the market and the table's order."""
-        rows, order = self.packed, [name for name in ("market", *self.table.order) if name in self.packed.columns]
-        if not self.table.key:
-            # Without a key any number of rows may tie; the input partition lets a range end within such a run.
-            rows, order = rows.withColumn("_tie", F.spark_partition_id()), [*order, "_tie"]
-        return rows.repartitionByRange(self.tasks, *order) if self.tasks else rows.repartitionByRange(*order)
+    def in_tasks(self) -> DataFrame:
+        """The packed rows, cut into their `tasks` along the table's order so that sorting needs no more shuffle."""
+        order = [name for name in self.table.order if name in self.packed.columns]
+        return self.packed.repartitionByRange(self.tasks, "market", *order) if self.tasks else self.packed
 
     def by_country(self) -> DataFrame:
         """The packed rows, with few countries in each task."""
-        if self.is_sorted:
-            return self.packed
-        return self.in_ranges() if self.tasks else gathered_by_country(self.packed)
+        return self.in_tasks() if self.tasks or self.is_sorted else gathered_by_country(self.packed)
+
+    def sorted_rows(self) -> DataFrame:
+        """The rows by market, and then in the table's order."""
+        rows, order = self.unpack(self.in_tasks()), ["market", *self.table.order]
+        if self.table.key:
+            return rows.orderBy(order)
+        # Without a key any number of rows may tie; the input partition lets the sort split such a run.
+        return rows.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
 
 
 def merge_prompts(target: Dataset, new: DataFrame) -> None:
@@ -110,9 +113,8 @@ class Publication:
     def write_market_files(self, export: Export) -> None:
         """Replace the CSV export of each market that has rows. Its part files are in the table's order."""
         target = self.run.warehouse.market_files(export.table)
-        rows = export.unpack(export.in_ranges().withColumn(SLICE, F.col("market")))
-        rows = self.formatted(rows, export.table, target, SLICE)
-        self.later(target.replace_slices, rows.sortWithinPartitions(SLICE, *export.table.order))
+        rows = export.sorted_rows().withColumnRenamed("market", SLICE)
+        self.later(target.replace_slices, self.formatted(rows, export.table, target, SLICE))
 
     def replace_countries(self, target: Dataset, export: Export) -> None:
         """Replace the countries that the export has, and keep all others. Rows without a country are added.

@@ -99,3 +99,11 @@ def test_each_unknown_key_is_asked_for_once_however_often_the_result_is_used(spa
     for _ in range(2):
         assert values(found, "lookup_key", "author") == [("a", "@photo"), ("b", "@photo"), ("known", "@known")]
     assert sorted(call.stem for call in tmp_path.iterdir()) == ["a", "b"]
+
+
+def test_many_keys_are_asked_for_in_waves_without_losing_or_repeating_one(spark, tmp_path):
+    site = RemoteSite(partial(recording_resolver, tmp_path), connections=2, delay_seconds=0, calls_per_task=5)
+    keys = [f"key{number:02d}" for number in range(25)]
+    results = resolve_remotely(frame(spark, [("photo", key) for key in keys], KEYS), {"photo": site})
+    assert values(results, "lookup_key", "status") == [(key, "resolved") for key in keys]
+    assert sorted(call.stem for call in tmp_path.iterdir()) == keys

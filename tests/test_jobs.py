@@ -153,7 +153,7 @@ def test_an_empty_market_is_never_published(new_run):
     assert ("Corland", "Old") in values(run.warehouse.table(SCORES).read(), "country", "asset")
 
 
-def test_market_files_are_sorted_and_metrics_are_stored_as_decimals(new_run):
+def test_market_files_are_sorted_and_metrics_are_stored_as_decimals(new_run, either_plan):
     days = [f"2026-11-0{day}" for day in (7, 2, 9, 4, 1, 8)]
     records = [
         visibility(asset, 0.1, country, date=day)
