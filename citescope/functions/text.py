@@ -27,7 +27,9 @@ def folded(text: ColumnOrName) -> Column:
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
-    # Inside a CASE or a filter, `nullif` would compute the text twice.
+    if isinstance(text, str):
+        return F.nullif(text, F.lit(""))
+    # Inside a CASE or a filter, `nullif` would compute an expression twice.
     return F.get(F.array_remove(F.array(text), ""), 0)
 
 

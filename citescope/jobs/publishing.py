@@ -2,22 +2,20 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citescope.errors import EmptyResultError
 from citescope.functions.text import trimmed_or_null
+from citescope.jobs.exports import Export
 from citescope.jobs.run import Run
-from citescope.operators.catalogs import report_absent_markets
 from citescope.operators.conform import UNMAPPED_COUNTRY
 from citescope.operators.geography import is_unmapped, with_geography
 from citescope.operators.merging import outside_countries_of, outside_regions_of
 from citescope.operators.quality import require_mapped
 from citescope.plans.concurrency import run_together
-from citescope.settings import Markets
 from citescope.sources.country_slices import NO_COUNTRY, gathered_by_country, in_day_order, sliced_by_country
 from citescope.sources.datasets import SLICE, Dataset
 from citescope.sources.tables import LOAD_DATE, Kind, Table
@@ -25,53 +23,6 @@ from citescope.sources.tables import LOAD_DATE, Kind, Table
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Export:
-    """One table's new rows for some markets.
-
-    Attributes:
-        packed: `market` and the table's columns or, with `unpack`, fewer rows that stand for them.
-        unmapped: The rows that were left out because their country has no region.
-        unpack: Makes the table's rows of packed ones. All converting and shuffling is done before it.
-        tasks: How many tasks the unpacked rows need. By default Spark goes by the size of the packed ones.
-        is_sorted: The rows are read from sorted files, so each task already has few countries.
-    """
-
-    table: Table
-    markets: Markets
-    packed: DataFrame
-    unmapped: DataFrame | None = None
-    unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    tasks: int | None = None
-    is_sorted: bool = False
-
-    @cached_property
-    def rows(self) -> DataFrame:
-        return self.unpack(self.packed).select("market", *self.table.columns)
-
-    @cached_property
-    def empty_markets(self) -> list[str]:
-        """The markets without rows. Nothing is published for them, so their earlier rows stay."""
-        return report_absent_markets(self.packed, self.markets, f"rows for {self.table.name}; none are published")
-
-    def in_tasks(self) -> DataFrame:
-        """The packed rows, cut into their `tasks` along the table's order so that sorting needs no more shuffle."""
-        order = [name for name in self.table.order if name in self.packed.columns]
-        return self.packed.repartitionByRange(self.tasks, "market", *order) if self.tasks else self.packed
-
-    def by_country(self) -> DataFrame:
-        """The packed rows, with few countries in each task."""
-        return self.in_tasks() if self.tasks or self.is_sorted else gathered_by_country(self.packed)
-
-    def sorted_rows(self) -> DataFrame:
-        """The rows by market, and then in the table's order."""
-        rows, order = self.unpack(self.in_tasks()), ["market", *self.table.order]
-        if self.table.key:
-            return rows.orderBy(order)
-        # Without a key any number of rows may tie; the input partition lets the sort split such a run.
-        return rows.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
-
-
 def merge_prompts(target: Dataset, new: DataFrame) -> None:
     """In one step, remove the stored prompts that share a country with a new one, and add the new ones."""
     kept = outside_regions_of(target.read(), new) if target.exists() else new.limit(0)
@@ -84,6 +35,7 @@ class Publication:
     def __init__(self, run: Run):
         self.run = run
         self._stamp = run.load_date.isoformat(sep=" ", timespec="microseconds")
+        self._quarantine_slice = f"{run.load_date:%Y%m%dT%H%M%S.%f}"
         self._exports: list[Export] = []
         self._rejected: dict[str, DataFrame] = {}
         self._writes: list[Callable[[], None]] = []
@@ -104,8 +56,7 @@ class Publication:
         self._rejected[name] = rows if "reason" in rows.columns else rows.withColumn("reason", F.lit(UNMAPPED_COUNTRY))
 
     def admit(self, export: Export) -> None:
-        """Check the export's columns now, and its markets and countries before anything is written."""
-        export.table.check_columns(export.rows.columns[1:])
+        """Have `commit` check the export for empty markets and unmapped countries."""
         self._exports.append(export)
         if export.unmapped is not None:
             self.reject(export.table.name, export.unmapped)
@@ -123,11 +74,12 @@ class Publication:
         together with the earlier rows that stay.
         """
         fact = export.table
-        packed = sliced_by_country(export.by_country().withColumn("country", trimmed_or_null("country")))
+        packed = sliced_by_country(export.packed_by_country().withColumn("country", trimmed_or_null("country")))
         if not target.is_csv:
             packed = packed.withColumns({f.name: f.stored() for f in fact.fields if f.kind is Kind.METRIC})
         new = self.formatted(export.unpack(packed), fact, target, SLICE)
         if target.is_sliced():
+            target.check_layout(new)
             self.later(target.replace_slices, in_day_order(new), add_to=[NO_COUNTRY])
             return
 
@@ -152,20 +104,24 @@ class Publication:
             return
 
         run_together(self.run.spark, quarantining)
-        for rows in self._rejected.values():
+        for rows in map(self.quarantined, self._rejected):
             if "country" in rows.columns:
                 require_mapped(rows.where(F.col("reason") == UNMAPPED_COUNTRY))
         if empty := self._empty_markets():
             raise EmptyResultError(f"There is nothing to publish for {', '.join(empty)}")
         run_together(self.run.spark, self._writes)
 
+    def quarantined(self, name: str) -> DataFrame:
+        """The rows that `commit` has set aside under that name."""
+        return self.run.warehouse.quarantine(name).read([self._quarantine_slice])
+
     def _empty_markets(self) -> list[str]:
         return [f"{export.table.name} of {slug}" for export in self._exports for slug in export.empty_markets]
 
     def _quarantine(self, name: str, rows: DataFrame) -> None:
-        target, this_run = self.run.warehouse.quarantine(name), f"{self.run.load_date:%Y%m%dT%H%M%S.%f}"
-        target.replace_slices(rows.withColumn(SLICE, F.lit(this_run)))
-        for folder in target.folders([this_run]):
+        target = self.run.warehouse.quarantine(name)
+        target.replace_slices(rows.withColumn(SLICE, F.lit(self._quarantine_slice)))
+        for folder in target.folders([self._quarantine_slice]):
             log.warning("Rows of %s were set aside in %s", name, folder)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citescope.functions.literals import constant_rows
 from citescope.jobs.publishing import Publication
 from citescope.jobs.run import Run
-from citescope.operators.conform import Conformed, conform
+from citescope.operators.conform import conform
 from citescope.operators.quality import require_unique_key
 from citescope.plans.concurrency import run_together
 from citescope.plans.joins import join_lookup
@@ -25,7 +25,7 @@ _REPORT = "table_name string, status string, rows_read bigint, rows_rejected big
 _LINE_BITS = 33
 
 
-def load_table(publication: Publication, table: Table, cells: DataFrame) -> Conformed:
+def load_table(publication: Publication, table: Table, cells: DataFrame) -> None:
     """Replace a typed table with the conformed cells, once their key is found unique, and quarantine the rest."""
     run = publication.run
     conformed, target = conform(cells, table, run.inputs.regions), run.warehouse.table(table)
@@ -34,8 +34,11 @@ def load_table(publication: Publication, table: Table, cells: DataFrame) -> Conf
     if table in FACTS:
         rows = in_day_order(sliced_by_country(gathered_by_country(rows)))
     publication.later(target.replace, rows, check=check)
-    publication.reject(f"{table.name}_loaded", conformed.rejected.select(*table.columns, "reason"))
-    return conformed
+    publication.reject(_quarantine_name(table), conformed.rejected.select(*table.columns, "reason"))
+
+
+def _quarantine_name(table: Table) -> str:
+    return f"{table.name}_loaded"
 
 
 def reload_tables(run: Run, export_folder: str | None = None, create_only: bool = False) -> DataFrame:
@@ -50,9 +53,9 @@ def reload_tables(run: Run, export_folder: str | None = None, create_only: bool
     found = run_together(run.spark, (partial(_read_export, run, table, export_folder) for table in wanted))
     exports = {table: lines for table, lines in zip(wanted, found) if lines is not None}
 
-    publication, rejected = Publication(run), {}
+    publication = Publication(run)
     for table, lines in exports.items():
-        rejected[table] = load_table(publication, table, lines).rejected
+        load_table(publication, table, lines)
         files = run.warehouse.files(table)
         restamped = publication.formatted(lines.drop(LOAD_DATE), table, files, "seq")
         publication.later(files.replace, restamped.orderBy("seq").drop("seq"))
@@ -65,7 +68,7 @@ def reload_tables(run: Run, export_folder: str | None = None, create_only: bool
             "table_name": table.name,
             "status": "loaded",
             "rows_read": exports[table].count(),
-            "rows_rejected": rejected[table].count(),
+            "rows_rejected": publication.quarantined(_quarantine_name(table)).count(),
             "rows_loaded": run.warehouse.table(table).read().count(),
         }
 

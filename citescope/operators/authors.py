@@ -14,7 +14,7 @@ from citescope.functions.social import FAMILIES, FORUM, OTHER, PHOTO, VIDEO, Soc
 from citescope.functions.text import empty_if_null, folded, is_filled, trimmed_or_null
 from citescope.plans.joins import broadcast_if_small, join_lookup
 from citescope.plans.ordering import number_rows
-from citescope.plans.staging import computed_once, stage
+from citescope.plans.staging import computed_once, is_small, stage
 
 LOOKUP_KEY = ["kind", "lookup_key"]
 
@@ -131,7 +131,9 @@ def restore_authors(citations: DataFrame, stored: DataFrame, sites: SocialSites)
         .select("seq", "place", F.col("author").alias("_restored"))
     )
     joined = citations.join(broadcast_if_small(restored), ["seq", "place"], "left")
-    return joined.withColumn("author", F.coalesce("author", "_restored")).drop("_restored")
+    filled = joined.withColumn("author", F.coalesce("author", "_restored")).drop("_restored")
+    # Every write of the rows can repeat a broadcast join, but not a shuffle of all citations.
+    return filled if is_small(restored) else stage(filled)
 
 
 def fill_by_family(citations: DataFrame, sites: SocialSites) -> DataFrame:

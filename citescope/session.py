@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a longer method, so such a stage is faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording where each expression was written, and spelling out each plan, takes longer than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

@@ -83,12 +83,15 @@ class Dataset:
 
     def replace_slices(self, rows: DataFrame, notes: dict | None = None, add_to: Collection[str] = ()) -> None:
         """Replace the slices that have rows here and keep the others. Slices in `add_to` keep their rows too."""
-        current = self.version()
-        if current.schema is not None:
-            stored, given = self._layout(StructType.fromJson(current.schema)), self._layout(rows.drop(SLICE).schema)
+        self.check_layout(rows)
+        self._write(self.version(), rows, notes, add_to)
+
+    def check_layout(self, rows: DataFrame) -> None:
+        """Refuse rows whose columns, column order or types differ from those that the dataset holds."""
+        if schema := self.version().schema:
+            stored, given = self._layout(StructType.fromJson(schema)), self._layout(rows.drop(SLICE).schema)
             if stored != given:
                 raise LayoutError(f"{self.location} holds {stored}, not {given}")
-        self._write(current, rows, notes, add_to)
 
     def drop_slices(self, names: Collection[str]) -> None:
         current = self.version()

@@ -23,6 +23,7 @@ from citescope.jobs.scores import export_scores
 from citescope.jobs.upgrade import upgrade_fact
 from citescope.periods import SNAPSHOT, Calendar
 from citescope.sources import schemas
+from citescope.sources.country_slices import sliced_by_country
 from citescope.sources.inputs import Inputs
 from citescope.sources.tables import CITATIONS, DIMENSIONS, PROMPTS, SCORES, TABLES
 from citescope.sources.warehouse import Warehouse
@@ -173,6 +174,15 @@ def test_market_files_are_sorted_and_metrics_are_stored_as_decimals(new_run, eit
     assert values(run.warehouse.table(DIMENSIONS["country"]).read(), "country") == ["Aland", "Borland"]
 
 
+def test_a_table_with_another_column_order_is_refused_before_anything_is_written(new_run):
+    run = new_run(DAILY_TABLES)
+    swapped = run.inputs.stored_citations.select(*reversed(CITATIONS.columns))
+    run.warehouse.table(CITATIONS).replace(sliced_by_country(swapped))
+    with pytest.raises(LayoutError):
+        export_citations(run, Mode.FULL)
+    assert not run.warehouse.market_files(CITATIONS).exists()
+
+
 def test_a_markets_prompts_replace_those_that_share_a_country(new_run):
     catalog = [
         prompt(None, "Aland"),

@@ -10,7 +10,7 @@ from citescope.jobs.citations import PullPlan
 from citescope.operators.answers import visibility_answers
 from citescope.operators.citations import CitationRules
 from citescope.operators.conform import conform
-from citescope.operators.geography import by_market
+from citescope.operators.geography import by_market, mapped_rows
 from citescope.operators.scores import ScoreCube
 from citescope.periods import SNAPSHOT, Period
 from citescope.session import session_settings
@@ -25,6 +25,7 @@ MAX_COMPILED_BYTES = 8000
 ROW_BY_ROW_STEPS = {
     "new citations": lambda i: CitationRules.of(i).from_answers(visibility_answers(i.answers, SNAPSHOT.scan)),
     "stored citations": lambda i: CitationRules.of(i).from_stored(by_market(i.stored_citations, i.markets, i.regions)),
+    "stored scores": lambda i: SCORES.read_cells(mapped_rows(i.stored_scores, i.regions)),
     "conformed scores": lambda i: conform(i.stored_scores, SCORES, i.regions).rows,
     "conformed citations": lambda i: conform(i.stored_citations, CITATIONS, i.regions).rows,
 }
