@@ -127,7 +127,8 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a continuously kept table up to date with the drops that have arrived."""
-    catch_up(Run(Inputs(spark, args.inputs), Warehouse(spark, args.warehouse), _calendar(args)), args.name, args.drops)
+    warehouse = Warehouse(spark, args.warehouse)
+    catch_up(Run(Inputs(spark, args.inputs, warehouse), warehouse, _calendar(args)), args.name, args.drops)
 
 
 def locate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,7 +149,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     function = named_queries()[args.name]
     offered = {"calendar": _calendar(args), "strict": args.strict, "save_to": args.save_to}
     options = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
-    rows = function(spark, args.inputs, **options)
+    published = Warehouse(spark, args.warehouse) if args.warehouse else None
+    rows = function(spark, Inputs(spark, args.inputs, published), **options)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -199,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     command(locate, warehouse).add_argument("--unused", action="store_true", help="list superseded folders")
     options = command(query, inputs, days, strict)
     options.add_argument("name", nargs="?", choices=sorted(named_queries()), metavar="NAME")
+    options.add_argument("--warehouse", help="take the stored facts from what is published here; changes nothing")
     options.add_argument("--output", help="new folder for the result as Parquet; default: show the first rows")
     options.add_argument("--save-to", help="folder for the model or the sketches, if the query has any")
     return parser

@@ -13,50 +13,51 @@ from citescope.jobs.scores import export_scores
 from citescope.operators.conform import conform
 from citescope.periods import SNAPSHOT, Calendar
 from citescope.sources.csv_files import read_csv
+from citescope.sources.inputs import Folder
 from citescope.sources.tables import CITATIONS, FACTS, SCORES, Table
 
 
-def daily_run(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def daily_run(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The size and the days of all eight tables after a daily run over the stored facts."""
     return run_daily(Run.trial(spark, folder, calendar))
 
 
-def scores_export(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def scores_export(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each market's dense daily score fact: selected brands, zero-filled, with sentiment and merged spellings."""
     return export_scores(Run.trial(spark, folder, calendar, adopts=[SCORES])).rows
 
 
-def prompts_export(spark: SparkSession, folder: str) -> DataFrame:
+def prompts_export(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each market's active visibility prompts, or its disabled ones where none is active."""
     return export_prompts(Run.trial(spark, folder, SNAPSHOT)).rows
 
 
-def citations_full_export(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def citations_full_export(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each market's citation fact, backfilled from the answers with domain, category, author and region."""
     return export_citations(Run.trial(spark, folder, calendar, adopts=[]), Mode.FULL).rows
 
 
-def citations_incremental_export(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def citations_incremental_export(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each market's citation fact after a refresh from its last stored day on, with its older rows kept."""
     return export_citations(Run.trial(spark, folder, calendar, adopts=[CITATIONS])).rows
 
 
-def citations_through_latest_export(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def citations_through_latest_export(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The stored days of each market pulled again, with the authors that URLs can't give put back."""
     return export_citations(Run.trial(spark, folder, calendar, adopts=[CITATIONS]), Mode.THROUGH_LATEST).rows
 
 
-def citations_enrich_authors(spark: SparkSession, folder: str) -> DataFrame:
+def citations_enrich_authors(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored citations with their authors, categories and geography worked out anew."""
     return enrich_citations(Run.trial(spark, folder, SNAPSHOT, adopts=[CITATIONS])).rows
 
 
-def dimensions_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+def dimensions_rebuild(spark: SparkSession, folder: Folder) -> DataFrame:
     """The members of the five slicer dimensions over both stored facts, where case matters."""
     return rebuild_dimensions(Run.trial(spark, folder, SNAPSHOT, tables=False))
 
 
-def warehouse_dimensions_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_dimensions_rebuild(spark: SparkSession, folder: Folder) -> DataFrame:
     """The members of the five slicer dimensions over both typed facts, one spelling for each."""
     run = Run.trial(spark, folder, SNAPSHOT, files=False)
     return rebuild_dimensions(run, [conform(run.stored(fact), fact, run.inputs.regions).rows for fact in FACTS])
@@ -69,17 +70,17 @@ def _loaded(run: Run, fact: Table) -> DataFrame:
     return run.warehouse.table(fact).read().select(fact.columns)
 
 
-def scores_conform(spark: SparkSession, folder: str) -> DataFrame:
+def scores_conform(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored score cells as the typed table, with one row per key."""
     return _loaded(Run.trial(spark, folder, SNAPSHOT), SCORES)
 
 
-def citations_conform(spark: SparkSession, folder: str) -> DataFrame:
+def citations_conform(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored citation cells as the typed table, with repeats and long text kept."""
     return _loaded(Run.trial(spark, folder, SNAPSHOT), CITATIONS)
 
 
-def citations_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def citations_csv_roundtrip(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored citations as a reporting tool reads them back from the shared CSV export."""
     run = Run.trial(spark, folder, SNAPSHOT)
     files, stored = run.warehouse.files(CITATIONS), run.inputs.stored_citations

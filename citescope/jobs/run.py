@@ -18,7 +18,7 @@ from citescope.plans.staging import scratch_folder
 from citescope.settings import Markets
 from citescope.sources.country_slices import read_countries
 from citescope.sources.datasets import Dataset
-from citescope.sources.inputs import Inputs
+from citescope.sources.inputs import Folder, Inputs
 from citescope.sources.tables import FACTS, SCORES, Table
 from citescope.sources.warehouse import Warehouse
 
@@ -58,9 +58,9 @@ class Run:
             raise UsageError("A run needs at least one market")
 
     @classmethod
-    def trial(cls, spark: SparkSession, folder: str, calendar: Calendar, **options) -> "Run":
+    def trial(cls, spark: SparkSession, folder: Folder, calendar: Calendar, **options) -> "Run":
         """A run that goes through every step, but publishes to a scratch warehouse."""
-        return cls(Inputs(spark, folder), Warehouse(spark, scratch_folder(spark)), calendar, **options)
+        return cls(Inputs.of(spark, folder), Warehouse(spark, scratch_folder(spark)), calendar, **options)
 
     @property
     def spark(self) -> SparkSession:

@@ -12,17 +12,17 @@ from citescope.operators.records import latest_visibility
 from citescope.periods import SNAPSHOT, Calendar
 from citescope.plans.staging import scratch_folder, stage
 from citescope.sources.datasets import Dataset
-from citescope.sources.inputs import Inputs
+from citescope.sources.inputs import Folder, Inputs
 from citescope.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
 
 def citation_category_model(
-    spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT, save_to: str | None = None
+    spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT, save_to: str | None = None
 ) -> DataFrame:
     """A suggested category for each citation of the last 30 days, from its URL. The model is kept in `save_to`."""
-    citations = flatten(visibility_answers(Inputs(spark, folder).answers, calendar.scan))
+    citations = flatten(visibility_answers(Inputs.of(spark, folder).answers, calendar.scan))
     examples, held_out = stage(categories.examples(citations)), calendar.lookback.contains()
     model = Dataset(Location(spark, save_to or scratch_folder(spark)))
     model.replace(categories.train(examples.where(~held_out)))
@@ -34,10 +34,10 @@ def citation_category_model(
 
 
 def owned_mention_model(
-    spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT, save_to: str | None = None
+    spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT, save_to: str | None = None
 ) -> DataFrame:
     """How likely each answer of the last 30 days was to name the client. `save_to` is a new folder for the model."""
-    inputs, held_out = Inputs(spark, folder), calendar.lookback.contains()
+    inputs, held_out = Inputs.of(spark, folder), calendar.lookback.contains()
     examples = stage(mentions.examples(visibility_answers(inputs.answers, calendar.scan), inputs.markets))
     model = mentions.train(examples.where(~held_out))
     model.save(str(save_to or scratch_folder(spark)))
@@ -47,24 +47,25 @@ def owned_mention_model(
     return predictions
 
 
-def visibility_forecast(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def visibility_forecast(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each brand's daily visibility in the last complete week, as forecast before it, beside what happened."""
-    series = stage(forecast.series(latest_visibility(Inputs(spark, folder).visibility_records, calendar.scan)))
+    series = stage(forecast.series(latest_visibility(Inputs.of(spark, folder).visibility_records, calendar.scan)))
     through = calendar.yesterday - forecast.HORIZON
     forecasts = forecast.forecast(series, through, forecast.choose_half_life(series, through))
     log.info("Mean absolute error: %s, against %s for repeating the last figure", *forecast.errors(forecasts))
     return forecasts.drop("last")
 
 
-def prompt_competitor_segments(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def prompt_competitor_segments(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Prompts in eight segments by which leading brands their answers name: the distinct competitive fields."""
-    answers = visibility_answers(Inputs(spark, folder).answers, calendar.scan)
+    answers = visibility_answers(Inputs.of(spark, folder).answers, calendar.scan)
     return segments.segment(segments.profiles(answers, segments.leading_brands(answers))).drop("profile")
 
 
-def topic_source_recommendations(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def topic_source_recommendations(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Ten sites that each topic didn't cite until 30 days ago but was likely to, and whether it has since."""
-    answers, held_out = visibility_answers(Inputs(spark, folder).answers, calendar.scan), calendar.lookback.contains()
+    answers = visibility_answers(Inputs.of(spark, folder).answers, calendar.scan)
+    held_out = calendar.lookback.contains()
     pairs = stage(
         each_site(with_names(answers, folded, "topic"))
         .groupBy("topic", "site")

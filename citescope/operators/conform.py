@@ -67,30 +67,32 @@ def conform(cells: DataFrame, table: Table, regions: Regions) -> Conformed:
     table.check_columns(cells.columns)
     if table in FACTS:
         cells = with_geography(cells, regions)
-    read = {field.name: f"_{field.name}" for field in table.fields if field.kind in _EXACT_READERS}
-    for field in table.fields:
-        if field.name in read:
-            cells = computed_once(cells, read[field.name], _EXACT_READERS[field.kind](field.name))
-    judged = computed_once(cells, "reason", _first_fault(table, read))
-
-    accepted = judged.where(F.isnull("reason")).drop(*read)
-    rows = table.read_cells(accepted.withColumnsRenamed({value: name for name, value in read.items()}))
+    readers = {field.name: _EXACT_READERS[field.kind] for field in table.fields if field.kind in _EXACT_READERS}
+    for name, read in readers.items():
+        cells = computed_once(cells, _value_of(name), read(name))
+    judged = computed_once(cells, "reason", _first_fault(table))
+
+    accepted = judged.where(F.isnull("reason"))
+    rows = table.read_cells(accepted.withColumns({name: F.col(_value_of(name)) for name in readers}))
     if table is SCORES:
         rows = collapse_spellings(rows)
     elif table.key:
         first_line = F.min_by(F.struct(*table.columns), "seq").alias("line")
         rows = rows.groupBy(*caseless_key(table)).agg(first_line).select("line.*")
-    rejected = judged.where(F.isnotnull("reason")).drop(*read.values())
+    rejected = judged.where(F.isnotnull("reason")).drop(*map(_value_of, readers))
     return Conformed(rows.select(*(field.stored() for field in table.fields)), rejected)
 
 
-def _first_fault(table: Table, read: dict[str, str]) -> Column:
-    """Why the table can't hold the line, if so. `read` names the column with the value of each day or metric."""
+def _value_of(cell: str) -> str:
+    return f"{cell}_value"
+
+
+def _first_fault(table: Table) -> Column:
     faults = [F.when(is_unmapped(), UNMAPPED_COUNTRY)] if table in FACTS else []
     for name in table.columns_of(Kind.DAY):
-        faults.append(F.when(F.isnull(read[name]), "undated"))
+        faults.append(F.when(F.isnull(_value_of(name)), "undated"))
     for name in table.columns_of(Kind.METRIC):
-        faults.append(F.when(is_filled(name) & F.isnull(read[name]), f"unreadable {name}"))
+        faults.append(F.when(is_filled(name) & F.isnull(_value_of(name)), f"unreadable {name}"))
     for name in table.columns_of(Kind.NAME):
         faults.append(F.when(F.length(name) > MAX_NAME_LENGTH, f"{name} too long"))
     return F.coalesce(*faults)

@@ -16,84 +16,84 @@ from citescope.operators.selection import BrandEvidence
 from citescope.operators.watermarks import watermarks
 from citescope.periods import SNAPSHOT, Calendar
 from citescope.plans.staging import computed_once, stage
-from citescope.sources.inputs import Inputs
+from citescope.sources.inputs import Folder, Inputs
 from citescope.sources.tables import CITATIONS, SCORES, Kind
 
 
-def visibility_latest(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def visibility_latest(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The latest visibility, share of voice and position of each brand per day, country, topic and platform."""
-    return records.latest_visibility(Inputs(spark, folder).visibility_records, calendar.scan)
+    return records.latest_visibility(Inputs.of(spark, folder).visibility_records, calendar.scan)
 
 
-def sentiment_latest(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def sentiment_latest(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The latest usable sentiment of each score key, as a share on the same scale as visibility."""
-    return records.latest_sentiment(Inputs(spark, folder).sentiment_records, calendar.scan)
+    return records.latest_sentiment(Inputs.of(spark, folder).sentiment_records, calendar.scan)
 
 
-def topics_in_use(spark: SparkSession, folder: str) -> DataFrame:
+def topics_in_use(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each market's active topics, or its disabled ones where none is active."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     topics = catalogs.topics_in_use(inputs.topic_catalog)
     catalogs.report_absent_markets(topics, inputs.markets, "usable topic")
     return topics
 
 
-def tracked_assets_resolve(spark: SparkSession, folder: str) -> DataFrame:
+def tracked_assets_resolve(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each market's tracked brands, recovered from the stored scores where its catalog is empty."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     return catalogs.tracked_assets(inputs.markets, inputs.scan("stored_scores"))
 
 
-def brand_top_by_metric(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def brand_top_by_metric(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each topic's top 20 brands of the last 30 days by visibility, by share of voice and by position."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     visibility = records.latest_visibility(inputs.visibility_records, calendar.lookback)
     return selection.top_by_metric(visibility, catalogs.topics_in_use(inputs.topic_catalog), calendar.lookback)
 
 
-def brand_top_by_sentiment(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def brand_top_by_sentiment(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each topic's top 20 tracked brands of the last 30 days by positive sentiment."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     evidence = BrandEvidence.of(inputs, inputs.markets, calendar.lookback)
     return selection.top_by_sentiment(evidence.tracked_sentiment(), calendar.lookback)
 
 
-def brand_selection(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def brand_selection(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The brands that each market reports on, in the order in which they were picked, and why."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     evidence = BrandEvidence.of(inputs, inputs.markets, calendar.scan)
     selected = stage(selection.select_brands(evidence, inputs.markets, calendar.lookback))
     catalogs.report_absent_markets(selected, inputs.markets, "selected brand")
     return selected
 
 
-def scores_zero_fill(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def scores_zero_fill(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """A row for every selected brand in every observed slice, so that averages count absence as zero."""
-    return ScoreCube.of(Inputs(spark, folder), calendar).zero_filled()
+    return ScoreCube.of(Inputs.of(spark, folder), calendar).zero_filled()
 
 
-def scores_export_summary(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def scores_export_summary(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Per market, the brands that a score export picks and its row counts after each stage."""
-    return ScoreCube.of(Inputs(spark, folder), calendar).summary()
+    return ScoreCube.of(Inputs.of(spark, folder), calendar).summary()
 
 
-def scores_case_collapse(spark: SparkSession, folder: str) -> DataFrame:
+def scores_case_collapse(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored score lines, merged where they differ only in case or padding."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     lines = with_geography(with_day(inputs.stored_scores), inputs.regions)
     metrics = {name: number(name) for name in SCORES.columns_of(Kind.METRIC)}
     return collapse_spellings(lines.withColumns({"is_owned": reads_true("is_owned"), **metrics}))
 
 
-def answers_flatten(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def answers_flatten(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """One row per citation of the visibility answers, with the answer's context on each."""
-    scanned = answers.visibility_answers(Inputs(spark, folder).answers, calendar.scan, keep_undated=True)
+    scanned = answers.visibility_answers(Inputs.of(spark, folder).answers, calendar.scan, keep_undated=True)
     return answers.flatten(scanned)
 
 
-def url_parts(spark: SparkSession, folder: str) -> DataFrame:
+def url_parts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every cited URL split into host, path, segments and video parameter, however malformed it is."""
-    cited = answers.unnest(Inputs(spark, folder).answers).select(F.explode("urls").alias("url")).dropna()
+    cited = answers.unnest(Inputs.of(spark, folder).answers).select(F.explode("urls").alias("url")).dropna()
     return (
         cited.groupBy("url")
         .agg(F.count("*").alias("citations"))
@@ -118,45 +118,45 @@ def _cited_pages(inputs: Inputs) -> DataFrame:
     return computed_once(pages, "site", urls.site("hostname", "url")).drop("hostname")
 
 
-def registrable_domains(spark: SparkSession, folder: str) -> DataFrame:
+def registrable_domains(spark: SparkSession, folder: Folder) -> DataFrame:
     """The public suffix and the registrable domain of every cited host."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     cited = computed_once(_all_citations(inputs), "host", urls.host_key(urls.cited_host("hostname", "url")))
     hosts = cited.where(F.col("host") != "").groupBy("host").agg(F.count("*").alias("citations"))
     suffix, domain = inputs.suffixes.suffix("host"), inputs.suffixes.domain("host")
     return hosts.select("host", suffix.alias("suffix"), domain.alias("domain"), "citations")
 
 
-def category_labels(spark: SparkSession, folder: str) -> DataFrame:
+def category_labels(spark: SparkSession, folder: Folder) -> DataFrame:
     """The display label of every category key that the provider uses."""
     key = F.explode("citation_details.citation_category").alias("citation_category")
-    keys = Inputs(spark, folder).scan("answers").select(key)
+    keys = Inputs.of(spark, folder).scan("answers").select(key)
     counted = keys.dropna().groupBy("citation_category").agg(F.count("*").alias("citations"))
     return counted.select("citation_category", category_label("citation_category").alias("label"), "citations")
 
 
-def domain_overrides_load(spark: SparkSession, folder: str) -> DataFrame:
+def domain_overrides_load(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each market's hand-kept domain list, as one category label per domain."""
-    return categories.domain_labels(Inputs(spark, folder).citation_domains)
+    return categories.domain_labels(Inputs.of(spark, folder).citation_domains)
 
 
-def citation_categories(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def citation_categories(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each citation's category, and whether the domain list, an owned host or the provider decided it."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     citations = answers.flatten(answers.visibility_answers(inputs.answers, calendar.scan, keep_undated=True))
     return categories.categorised(citations, inputs).select("seq", "place", "domain", "category", "decided_by")
 
 
-def url_authors(spark: SparkSession, folder: str) -> DataFrame:
+def url_authors(spark: SparkSession, folder: Folder) -> DataFrame:
     """The community, channel or account of every cited URL that carries one in its path."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     read = authors.read_urls(_cited_pages(inputs).distinct(), inputs.social)
     return read.select("url", "site", "family", F.col("url_author").alias("author"))
 
 
-def photo_url_classes(spark: SparkSession, folder: str) -> DataFrame:
+def photo_url_classes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every cited URL of the photo site as a post, a profile or neither, with its normal form."""
-    inputs, segments = Inputs(spark, folder), F.col("segments")
+    inputs, segments = Inputs.of(spark, folder), F.col("segments")
     photos = _cited_pages(inputs).where(inputs.social.family(F.col("site")) == social.PHOTO)
     split = photos.select("url").distinct().withColumn("segments", urls.segments(urls.with_default_scheme("url")))
     return split.select(
@@ -168,18 +168,18 @@ def photo_url_classes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def author_lookup_keys(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def author_lookup_keys(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The distinct posts and videos among recent stored citations whose author has to be looked up."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     is_recent = F.isnull("date") | (F.col("date") >= F.lit(calendar.lookback.first))
     keyed = authors.with_known_author(with_day(inputs.stored_citations).where(is_recent), inputs.social)
     wanted = keyed.where(F.isnotnull("lookup_key"))
     return wanted.groupBy(*authors.LOOKUP_KEY).agg(F.count("*").alias("citations"))
 
 
-def lookup_replies_parse(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_replies_parse(spark: SparkSession, folder: Folder) -> DataFrame:
     """One author per post or video from the raw lookup replies, of which many are failed or broken."""
-    return authors.parse_replies(Inputs(spark, folder).author_lookups)
+    return authors.parse_replies(Inputs.of(spark, folder).author_lookups)
 
 
 def _counted_cells(inputs: Inputs, *columns: str) -> DataFrame:
@@ -189,9 +189,9 @@ def _counted_cells(inputs: Inputs, *columns: str) -> DataFrame:
     return scores.unionByName(citations).groupBy("fact", *columns).agg(F.count("*").alias("row_count"))
 
 
-def geography_resolve(spark: SparkSession, folder: str) -> DataFrame:
+def geography_resolve(spark: SparkSession, folder: Folder) -> DataFrame:
     """The country, region and market that each pair of stored country and region cells stands for."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     cells = _counted_cells(inputs, "country", "region").withColumns(
         {"country_cell": F.col("country"), "region_cell": F.col("region")}
     )
@@ -207,32 +207,32 @@ def geography_resolve(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def market_watermarks(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def market_watermarks(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each market's next citation pull: its mode, its first and last day, and the stored rows that it keeps."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     return watermarks(inputs.scan("stored_citations"), inputs.markets, inputs.regions, calendar)
 
 
-def load_stamps_normalize(spark: SparkSession, folder: str) -> DataFrame:
+def load_stamps_normalize(spark: SparkSession, folder: Folder) -> DataFrame:
     """The load stamps of both stored facts as Toronto wall time, so that loads can be compared."""
-    stamps = _counted_cells(Inputs(spark, folder), "load_date").withColumnRenamed("load_date", "cell")
+    stamps = _counted_cells(Inputs.of(spark, folder), "load_date").withColumnRenamed("load_date", "cell")
     return stamps.where(is_filled("cell")).select(
         "fact", "cell", wall_time("cell").alias("toronto_time"), "row_count"
     )
 
 
-def settings_check(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def settings_check(spark: SparkSession, folder: Folder, strict: bool = False) -> DataFrame:
     """Countries in the settings without exactly one region and one market. If `strict`, any is an error."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     problems = quality.settings_problems(inputs.market_table, inputs.country_regions)
     if strict:
         quality.require_sound_settings(problems)
     return problems
 
 
-def unmapped_countries(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def unmapped_countries(spark: SparkSession, folder: Folder, strict: bool = False) -> DataFrame:
     """Countries in the provider's data that have no region. If `strict`, any is an error."""
-    inputs, country = Inputs(spark, folder), F.col("region.name")
+    inputs, country = Inputs.of(spark, folder), F.col("region.name")
     sources = {
         "answers": answers.unnest(inputs.scan("answers")),
         "visibility_records": inputs.visibility_records.withColumn("country", country),
@@ -244,15 +244,15 @@ def unmapped_countries(spark: SparkSession, folder: str, strict: bool = False) -
     return unmapped
 
 
-def score_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+def score_key_violations(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored score lines that would break the table's key, which ignores case."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     return quality.score_key_violations(inputs.stored_scores, inputs.regions)
 
 
-def column_violations(spark: SparkSession, folder: str) -> DataFrame:
+def column_violations(spark: SparkSession, folder: Folder) -> DataFrame:
     """The number of missing, unreadable and over-long cells in each column of the stored facts."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     scores = quality.column_violations(inputs.stored_scores, SCORES)
     citations = quality.column_violations(inputs.stored_citations, CITATIONS)
     return scores.select(F.lit("scores").alias("fact"), "*").unionByName(

@@ -16,7 +16,7 @@ from citescope.periods import SNAPSHOT, Calendar
 from citescope.plans.staging import scratch_folder
 from citescope.reports import audits, brands, citations, dashboard, graphs, mentions, similarity, sites, sketches
 from citescope.sources.datasets import Dataset
-from citescope.sources.inputs import Inputs
+from citescope.sources.inputs import Folder, Inputs
 from citescope.sources.storage import Location
 
 
@@ -32,138 +32,138 @@ def _citations(inputs: Inputs, calendar: Calendar) -> DataFrame:
     return flatten(_answers(inputs, calendar))
 
 
-def slicer_kpis(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def slicer_kpis(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Score and citation figures side by side on the five shared dimensions, as the dashboard shows them."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     cited = categorised(_citations(inputs, calendar), inputs)
     return dashboard.slicer_figures(ScoreCube.of(inputs, calendar), cited, inputs.regions)
 
 
-def brand_visibility_trend(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def brand_visibility_trend(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each brand's daily and trailing seven-day visibility per topic, with absence counting as zero."""
-    return brands.visibility_trend(_visibility(Inputs(spark, folder), calendar))
+    return brands.visibility_trend(_visibility(Inputs.of(spark, folder), calendar))
 
 
-def brand_rank_movers(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def brand_rank_movers(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each topic's weekly brand leaderboard, and how many places each brand moved."""
-    return brands.rank_movers(_visibility(Inputs(spark, folder), calendar))
+    return brands.rank_movers(_visibility(Inputs.of(spark, folder), calendar))
 
 
-def owned_gap_to_leader(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def owned_gap_to_leader(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The client's brand against its strongest rival per country, topic and platform, over the last 30 days."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     recent = records.latest_visibility(inputs.visibility_records, calendar.lookback)
     return brands.gap_to_leader(recent, inputs.markets)
 
 
-def visibility_anomalies(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def visibility_anomalies(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The days on which a brand's visibility departs sharply from its own last four weeks."""
-    return brands.anomalies(_visibility(Inputs(spark, folder), calendar))
+    return brands.anomalies(_visibility(Inputs.of(spark, folder), calendar))
 
 
-def brand_sentiment_weekly(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def brand_sentiment_weekly(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each brand's weekly sentiment per topic, plain and weighted by visibility."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     sentiment = records.latest_sentiment(inputs.sentiment_records, calendar.scan)
     return brands.weekly_sentiment(sentiment, _visibility(inputs, calendar))
 
 
-def score_revisions(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def score_revisions(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """How late the provider's figures arrive and how often they change, to choose how far back to refresh."""
-    return brands.revisions(records.visibility_versions(Inputs(spark, folder).visibility_records, calendar.scan))
+    return brands.revisions(records.visibility_versions(Inputs.of(spark, folder).visibility_records, calendar.scan))
 
 
-def mention_metrics_daily(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def mention_metrics_daily(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Daily visibility, share of voice and average position, worked out from the answers' own mentions."""
-    return mentions.daily_metrics(_answers(Inputs(spark, folder), calendar))
+    return mentions.daily_metrics(_answers(Inputs.of(spark, folder), calendar))
 
 
-def brand_co_mentions(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def brand_co_mentions(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Which brands the answers name together, how often, and which comes first."""
-    return mentions.co_mentions(_answers(Inputs(spark, folder), calendar))
+    return mentions.co_mentions(_answers(Inputs.of(spark, folder), calendar))
 
 
-def prompt_mention_gaps(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def prompt_mention_gaps(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """For each prompt and platform, how often rivals are named while the client's brand is not."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     return mentions.mention_gaps(_answers(inputs, calendar), inputs.markets)
 
 
-def prompt_run_coverage(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def prompt_run_coverage(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Whether each published prompt was answered in all its countries and platforms, and what else was."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     prompts = prompts_in_use(inputs.prompt_catalog, inputs.markets)
     return mentions.run_coverage(_answers(inputs, calendar), prompts, inputs.markets)
 
 
-def tag_performance(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def tag_performance(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The client's mention rate and the citations per prompt tag and week."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     return mentions.tag_performance(_answers(inputs, calendar), inputs.markets)
 
 
-def citation_rollup(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def citation_rollup(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The stored citations by region, country and platform, with subtotals and a grand total."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     return citations.rollup(mapped_rows(dated_in(inputs.stored_citations, calendar.scan), inputs.regions))
 
 
-def top_cited_domains(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def top_cited_domains(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The 20 most cited registrable domains of each market and topic."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     return citations.top_domains(with_domain(_citations(inputs, calendar), inputs.suffixes))
 
 
-def owned_page_citations(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def owned_page_citations(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Which of the client's own pages the answers cite, how widely and since when."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     return citations.owned_pages(_citations(inputs, calendar), inputs)
 
 
-def category_mix_weekly(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def category_mix_weekly(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each platform's weekly mix of owned, earned and other citation categories."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     return citations.category_mix(_citations(inputs, calendar), inputs)
 
 
-def unlisted_domain_worklist(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def unlisted_domain_worklist(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The cited domains that a market's list doesn't label yet, with the provider's usual category."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     scanned = visibility_answers(inputs.answers, calendar.scan, keep_undated=True)
     return citations.unlisted_domains(flatten(scanned), inputs)
 
 
-def top_social_authors(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def top_social_authors(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The 20 most cited communities, channels and accounts per market and social site."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     found = authors.recorded_authors(inputs.author_lookups)
     return citations.top_authors(_citations(inputs, calendar), found, inputs.social)
 
 
-def author_fill_report(spark: SparkSession, folder: str) -> DataFrame:
+def author_fill_report(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per site family, how many stored citations have an author before and after enrichment."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     found = authors.recorded_authors(inputs.author_lookups)
     return authors.author_fill(inputs.stored_citations, found, inputs.social)
 
 
-def citations_repull_diff(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def citations_repull_diff(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """What pulling the stored citations again would add and remove, per day and country."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     stored = with_geography(dated_in(inputs.stored_citations, calendar.scan), inputs.regions)
     return audits.citation_differences(stored, _citations(inputs, calendar))
 
 
-def scores_repull_diff(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def scores_repull_diff(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """How many stored scores the provider has revised since, and how many it has added, per day and country."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     stored = with_geography(dated_in(inputs.stored_scores, calendar.scan), inputs.regions)
     return audits.score_differences(stored, _visibility(inputs, calendar))
 
 
-def stored_day_gaps(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def stored_day_gaps(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The runs of days that each market's stored facts lack, and that only a full pull would fill."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
 
     def gaps(fact: str) -> DataFrame:
         days = stored_days(inputs.scan(f"stored_{fact}"), inputs.markets, inputs.regions)
@@ -172,85 +172,85 @@ def stored_day_gaps(spark: SparkSession, folder: str, calendar: Calendar = SNAPS
     return gaps("scores").unionByName(gaps("citations"))
 
 
-def enrichment_changes(spark: SparkSession, folder: str) -> DataFrame:
+def enrichment_changes(spark: SparkSession, folder: Folder) -> DataFrame:
     """A dry run of enriching: how many domains, categories and authors it would fill or change per market."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     stored = by_market(inputs.stored_citations, inputs.markets, inputs.regions).where(~is_unmapped())
     return audits.enrichment_changes(stored, CitationRules.of(inputs), authors.recorded_authors(inputs.author_lookups))
 
 
-def domain_list_usage(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def domain_list_usage(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """How often each entry of the domain lists is used and overrides the provider, to prune and review them."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     cited = with_domain(_citations(inputs, calendar), inputs.suffixes)
     return audits.domain_list_usage(domain_labels(inputs.citation_domains), cited)
 
 
-def citation_churn_weekly(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def citation_churn_weekly(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Per topic and week, the cited URLs that are new, kept, back or lost."""
-    return citations.weekly_churn(_answers(Inputs(spark, folder), calendar), calendar.yesterday)
+    return citations.weekly_churn(_answers(Inputs.of(spark, folder), calendar), calendar.yesterday)
 
 
-def citation_streaks(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def citation_streaks(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """How long each page stays cited: its days, its unbroken runs and the longest one."""
-    return citations.streaks(_answers(Inputs(spark, folder), calendar))
+    return citations.streaks(_answers(Inputs.of(spark, folder), calendar))
 
 
-def source_gap_sites(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def source_gap_sites(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The outreach list: per topic, sites cited mostly in answers that name rivals but not the client."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, folder)
     return sites.gap_sites(_answers(inputs, calendar), inputs.markets)
 
 
-def site_brand_lift(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def site_brand_lift(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """How much more often a brand is named when a given site is cited."""
-    return sites.brand_lift(_answers(Inputs(spark, folder), calendar))
+    return sites.brand_lift(_answers(Inputs.of(spark, folder), calendar))
 
 
-def platform_source_overlap(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def platform_source_overlap(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Per topic, how far two platforms draw on the same sites."""
-    return sites.platform_overlap(_answers(Inputs(spark, folder), calendar))
+    return sites.platform_overlap(_answers(Inputs.of(spark, folder), calendar))
 
 
-def source_concentration(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def source_concentration(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """How strongly each topic's citations concentrate on a few sites."""
-    return sites.concentration(_answers(Inputs(spark, folder), calendar))
+    return sites.concentration(_answers(Inputs.of(spark, folder), calendar))
 
 
-def site_authority_rank(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def site_authority_rank(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The authority of each site, from how sites are cited together in answers."""
-    return graphs.site_authority(_answers(Inputs(spark, folder), calendar))
+    return graphs.site_authority(_answers(Inputs.of(spark, folder), calendar))
 
 
-def prompt_source_clusters(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def prompt_source_clusters(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Groups of prompts that depend on the same leading pages, so that one piece of content can serve each."""
-    return graphs.prompt_clusters(_answers(Inputs(spark, folder), calendar))
+    return graphs.prompt_clusters(_answers(Inputs.of(spark, folder), calendar))
 
 
-def brand_strength_ratings(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def brand_strength_ratings(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Brands rated by who is named before whom, allowing for the strength of the brands they appear with."""
-    return graphs.brand_strengths(_answers(Inputs(spark, folder), calendar))
+    return graphs.brand_strengths(_answers(Inputs.of(spark, folder), calendar))
 
 
 def approx_distinct_urls(
-    spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT, save_to: str | None = None
+    spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT, save_to: str | None = None
 ) -> DataFrame:
     """Estimated distinct URLs per day, per week and overall. The daily sketches are kept in `save_to`."""
     saved = Dataset(Location(spark, save_to or scratch_folder(spark)))
-    saved.replace(sketches.daily_url_sketches(_answers(Inputs(spark, folder), calendar)))
+    saved.replace(sketches.daily_url_sketches(_answers(Inputs.of(spark, folder), calendar)))
     return sketches.distinct_urls(saved.read(), calendar.start)
 
 
-def approx_heavy_urls(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def approx_heavy_urls(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The URLs that take at least 0.2% of all citations, found in bounded memory."""
-    return sketches.heavy_urls(_answers(Inputs(spark, folder), calendar))
+    return sketches.heavy_urls(_answers(Inputs.of(spark, folder), calendar))
 
 
-def approx_visibility_quantiles(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def approx_visibility_quantiles(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """The estimated spread of each brand's visibility figures per market and platform."""
-    return sketches.visibility_quantiles(_visibility(Inputs(spark, folder), calendar))
+    return sketches.visibility_quantiles(_visibility(Inputs.of(spark, folder), calendar))
 
 
-def approx_similar_prompts(spark: SparkSession, folder: str, calendar: Calendar = SNAPSHOT) -> DataFrame:
+def approx_similar_prompts(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Prompts whose answers cite many of the same pages, and which may therefore be redundant."""
-    return similarity.similar_prompts(_answers(Inputs(spark, folder), calendar))
+    return similarity.similar_prompts(_answers(Inputs.of(spark, folder), calendar))

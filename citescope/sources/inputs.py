@@ -6,6 +6,7 @@ from hashlib import sha256
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citescope.errors import SettingsError, UsageError
 from citescope.functions.domains import PublicSuffixes
@@ -18,20 +19,36 @@ from citescope.sources.csv_files import read_domain_list
 from citescope.sources.datasets import Dataset
 from citescope.sources.setting_files import SettingsFile, read_suffix_list
 from citescope.sources.storage import Location
+from citescope.sources.tables import CITATIONS, LOAD_DATE, SCORES, Table
+from citescope.sources.warehouse import Warehouse
 
 # Parts of the answers, each under a lasting name and read only when its turn comes.
 AnswerBatches = Mapping[str, Callable[[], DataFrame]]
 
+_STORED_FACTS = {"stored_scores": SCORES, "stored_citations": CITATIONS}
+
+
+def _as_cells(rows: DataFrame, fact: Table) -> DataFrame:
+    """A published fact as the text cells of an export, where lines with a key are numbered."""
+    line = [F.monotonically_increasing_id().alias("seq")] if fact.key else []
+    return rows.select(*line, *(F.col(name).cast("string") for name in (*fact.columns, LOAD_DATE)))
+
 
 class Inputs:
-    """Each table is `NAME.parquet` in the folder, as one file or many, or a dataset `NAME` that a job fills.
+    """A table is `NAME.parquet` in the folder, as one file or many, plus the dataset `NAME` that a job adds to.
 
     The answers and the stored facts come `spread` for text work on every row; `scan` suits a mere count of them.
+    Given a warehouse, the stored facts are those that it has `published`.
     """
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: object, published: Warehouse | None = None):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._published = published
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: "Folder") -> "Inputs":
+        return folder if isinstance(folder, cls) else cls(spark, folder)
 
     def dataset(self, name: str) -> Dataset:
         return Dataset(self.folder / name)
@@ -41,11 +58,13 @@ class Inputs:
 
     def scan(self, name: str) -> DataFrame:
         """One of the `schemas.INPUT_TABLES`, partitioned as it is stored."""
+        if self._published and name in _STORED_FACTS and (fact := self._published.current(_STORED_FACTS[name])):
+            return _as_cells(fact.read(), _STORED_FACTS[name])
+
         table, schema = self.folder / f"{name}.parquet", schemas.INPUT_TABLES[name]
-        if table.exists():
-            return self.spark.read.schema(schema).parquet(table.path)
-        if self.dataset(name).exists():
-            return self.dataset(name).read()
+        files = [table.path] if table.exists() else []
+        if files or self.dataset(name).exists():
+            return self.spark.read.schema(schema).parquet(*files, *self.dataset(name).folders())
         if name in schemas.OPTIONAL_TABLES:
             return constant_rows(self.spark, [], schema)
         raise UsageError(f"There is no table {name} in {self.folder}")
@@ -139,3 +158,7 @@ class Inputs:
             for slug in self.markets.slugs
         )
         return reduce(DataFrame.unionByName, lists, table)
+
+
+# What a named query reads: the path of an input folder, or one that is open already.
+Folder = str | Inputs

@@ -1,5 +1,7 @@
 """Where the jobs keep what they publish."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 from citescope.sources.datasets import Dataset
@@ -21,6 +23,10 @@ class Warehouse:
         """The CSV export that all markets share."""
         return Dataset(self.root / "files" / table.name, is_csv=True)
 
+    def current(self, table: Table) -> Dataset | None:
+        """The typed table if it holds anything, else the shared files if they do."""
+        return next((dataset for dataset in (self.table(table), self.files(table)) if dataset.version().slices), None)
+
     def market_files(self, table: Table) -> Dataset:
         """Each market's sorted CSV export, in a slice of its own until it is merged into the shared one."""
         return Dataset(self.root / "markets" / table.name, is_csv=True)
@@ -29,9 +35,9 @@ class Warehouse:
         """Rows that were not published, with the reason, in one slice per run."""
         return Dataset(self.root / "quarantine" / name)
 
-    def progress(self, name: str) -> Dataset:
-        """The finished batches of a pull that has not been published yet."""
-        return Dataset(self.root / "progress" / name)
+    def progress(self, table: Table, markets: Collection[str] | None = None) -> Dataset:
+        """The finished batches of an unpublished pull of all markets or some. Other markets' pulls leave it alone."""
+        return Dataset(self.root / "progress" / table.name / "+".join(sorted(markets or ["all"])))
 
     def stream(self, name: str) -> Dataset:
         """The table that a stream keeps current, which also holds that stream's checkpoint."""
@@ -39,4 +45,5 @@ class Warehouse:
 
     def datasets(self, table: Table) -> list[Dataset]:
         """Every place where the table's rows are kept."""
-        return [self.table(table), self.files(table), self.market_files(table), self.progress(table.name)]
+        pulls = (self.progress(table, [name]) for name in (self.root / "progress" / table.name).names())
+        return [self.table(table), self.files(table), self.market_files(table), *pulls]

@@ -16,10 +16,9 @@ REMOTE_SITES = {"photo": RemoteSite(itemgetter("lookup_key"), connections=1)}
 
 
 def test_from_a_json_drop_to_the_shared_files(spark, tmp_path, capsys):
-    inputs, warehouse, drop = write_tables(tmp_path / "inputs"), tmp_path / "warehouse", tmp_path / "drop.jsonl"
-    (inputs / "answers.parquet").unlink()
-    cited = ["https://shop.acme.example/a", "https://photo.example/p/Code"]
-    drop.write_text(json.dumps(answer(*cited, seq=1), default=str))
+    inputs = write_tables(tmp_path / "inputs", answers=[answer("https://shop.acme.example/a")])
+    warehouse, drop = tmp_path / "warehouse", tmp_path / "drop.jsonl"
+    drop.write_text(json.dumps(answer("https://photo.example/p/Code", seq=2), default=str))
     places = ["--inputs", str(inputs), "--warehouse", str(warehouse)]
 
     assert main(["ingest", str(drop), *places]) == 0
@@ -33,6 +32,8 @@ def test_from_a_json_drop_to_the_shared_files(spark, tmp_path, capsys):
     capsys.readouterr()
     main(["locate", "--warehouse", str(warehouse)])
     assert shared.folders()[0] in capsys.readouterr().out.splitlines()
+    main(["query", "stored_day_gaps", *places, "--run-day", "2026-11-10"])
+    assert "east|2026-09-01| 2026-10-31" in capsys.readouterr().out
 
 
 def test_a_refusal_is_one_line_and_a_failing_exit_code(spark, tmp_path, capsys):

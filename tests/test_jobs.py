@@ -21,6 +21,7 @@ from citescope.jobs.reload import reload_tables
 from citescope.jobs.run import Run
 from citescope.jobs.scores import export_scores
 from citescope.jobs.upgrade import upgrade_fact
+from citescope.operators import queries
 from citescope.periods import SNAPSHOT, Calendar
 from citescope.sources import schemas
 from citescope.sources.country_slices import sliced_by_country
@@ -103,6 +104,9 @@ def test_a_daily_run_publishes_eight_tables_twice_over_and_a_rerun_doubles_nothi
     stamps = dict(values(run.warehouse.table(SCORES).read(), "country", "load_date"))
     assert stamps == {"Aland": LATER, "Borland": LOADED, "Corland": LATER}
 
+    lines = queries.scores_case_collapse(run.spark, Inputs(run.spark, run.inputs.folder, run.warehouse))
+    assert values(lines.where("asset = 'Rival'"), "country", "visibility") == [("Aland", 0.5), ("Corland", 0.25)]
+
 
 def test_a_files_only_run_goes_on_from_its_own_files_the_next_day(new_run):
     run = new_run(DAILY_TABLES, tables=False)
@@ -260,11 +264,18 @@ def test_a_stopped_pull_finishes_with_each_row_once(stopped_run, run_day, fresh,
     assert export.answers_scanned == {"east": 3}
     exported = run.warehouse.market_files(CITATIONS).read()
     assert values(exported, "url") == [f"https://{seq}.example" for seq in (1, 2, 3)]
-    assert not run.warehouse.progress(CITATIONS.name).exists()
+    assert not run.warehouse.progress(CITATIONS).exists()
+
+
+def test_another_markets_pull_leaves_saved_progress_alone(stopped_run):
+    export_citations(replace(stopped_run, only_markets=["west"]), Mode.FULL)
+    deliveries = Deliveries(stopped_run)
+    export_citations(stopped_run, Mode.FULL, batches=deliveries.batches)
+    assert deliveries.read == [3]
 
 
 def test_progress_whose_rows_are_missing_is_refused(stopped_run):
-    for part in Path(stopped_run.warehouse.progress(CITATIONS.name).folders()[0]).glob("part-*"):
+    for part in Path(stopped_run.warehouse.progress(CITATIONS).folders()[0]).glob("part-*"):
         part.unlink()
     with pytest.raises(ProgressError):
         export_citations(stopped_run, Mode.FULL, batches=Deliveries(stopped_run).batches)
