@@ -44,7 +44,7 @@ class Publication:
         """The table's columns in the target's types, then `load_date`: the rows' own, or else this run's."""
         stamp = F.col(LOAD_DATE) if LOAD_DATE in rows.columns else F.lit(self._stamp)
         if target.is_csv:
-            return rows.select(*keep, *table.columns, stamp.alias(LOAD_DATE))
+            return rows.select(*keep, *table.as_text(), stamp.alias(LOAD_DATE))
         values = (field.stored() for field in table.fields)
         return rows.select(*keep, *values, stamp.cast("timestamp_ntz").alias(LOAD_DATE))
 
@@ -92,8 +92,7 @@ class Publication:
     def _resolved(self, earlier: DataFrame, fact: Table) -> DataFrame:
         """Rows of any earlier layout in today's. Those of unmapped countries are rejected."""
         rows = fact.read_cells(with_geography(earlier, self.run.inputs.regions)).select(fact.columns)
-        as_text = (F.col(name).cast("string") for name in fact.columns)
-        self.reject(f"{fact.name}_stored", rows.where(is_unmapped()).select(*as_text))
+        self.reject(f"{fact.name}_stored", rows.where(is_unmapped()).select(fact.as_text()))
         return rows.where(~is_unmapped())
 
     def commit(self) -> None:

@@ -11,10 +11,9 @@ from citescope.sources.tables import Table
 def upgrade_fact(run: Run, fact: Table, dataset: Dataset) -> None:
     """Give the dataset today's columns, all or nothing. Rows whose region can't be filled are quarantined."""
     upgraded = upgrade(dataset.read(), fact, run.inputs.markets, run.inputs.regions)
-    as_text = (upgraded.rejected[name].cast("string") for name in fact.columns)
 
     publication = Publication(run)
     kind = "files" if dataset.is_csv else "table"
-    publication.reject(f"{fact.name}_{kind}_upgraded", upgraded.rejected.select(*as_text, "reason"))
+    publication.reject(f"{fact.name}_{kind}_upgraded", upgraded.rejected.select(*fact.as_text(), "reason"))
     publication.later(dataset.replace, sliced_by_country(upgraded.rows) if dataset.is_sliced() else upgraded.rows)
     publication.commit()

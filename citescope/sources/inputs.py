@@ -31,7 +31,7 @@ _STORED_FACTS = {"stored_scores": SCORES, "stored_citations": CITATIONS}
 def _as_cells(rows: DataFrame, fact: Table) -> DataFrame:
     """A published fact as the text cells of an export, where lines with a key are numbered."""
     line = [F.monotonically_increasing_id().alias("seq")] if fact.key else []
-    return rows.select(*line, *(F.col(name).cast("string") for name in (*fact.columns, LOAD_DATE)))
+    return rows.select(*line, *fact.as_text(), F.col(LOAD_DATE).cast("string"))
 
 
 class Inputs:

@@ -70,6 +70,10 @@ class Table:
         if given not in (self.columns, [*self.columns, LOAD_DATE]):
             raise LayoutError(f"{self.name} has the columns {self.columns}, not {columns}")
 
+    def as_text(self) -> list[Column]:
+        """The columns as the cells of an export."""
+        return [F.col(name).cast("string") for name in self.columns]
+
     def typed(self, rows: DataFrame) -> DataFrame:
         """Read the days, flags and metrics (as doubles) that are still text."""
         types = dict(rows.dtypes)

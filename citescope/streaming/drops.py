@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citescope.functions.cells import week
-from citescope.plans.staging import stage, temporary_stages
+from citescope.plans.staging import temporary_stages
 from citescope.session import session_settings
 from citescope.sources.datasets import SLICE, Dataset
 
@@ -65,8 +65,7 @@ def upsert_batch(table: Dataset, rows: DataFrame, reduce_keys: Callable[[DataFra
     `reduce_keys` makes one row of each key's rows, and must not care about their order or about repeats.
     """
     monday = week("date").cast("string")
-    changes = stage(rows)
     if table.exists():
-        touched = [row[0] for row in changes.select(monday).distinct().collect()]
-        changes = changes.unionByName(table.read(touched))
-    table.replace_slices(reduce_keys(changes).withColumn(SLICE, monday))
+        touched = [row[0] for row in rows.select(monday).distinct().collect()]
+        rows = rows.unionByName(table.read(touched))
+    table.replace_slices(reduce_keys(rows).withColumn(SLICE, monday))

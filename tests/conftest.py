@@ -21,8 +21,8 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests' tasks end long before the JVM's optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The suite compiles thousands of generated classes in one JVM.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),

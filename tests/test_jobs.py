@@ -23,8 +23,10 @@ from citescope.jobs.scores import export_scores
 from citescope.jobs.upgrade import upgrade_fact
 from citescope.operators import queries
 from citescope.periods import SNAPSHOT, Calendar
+from citescope.session import session_settings
 from citescope.sources import schemas
 from citescope.sources.country_slices import sliced_by_country
+from citescope.sources.datasets import SLICE
 from citescope.sources.inputs import Inputs
 from citescope.sources.tables import CITATIONS, DIMENSIONS, PROMPTS, SCORES, TABLES
 from citescope.sources.warehouse import Warehouse
@@ -220,6 +222,16 @@ def test_combining_merges_waiting_exports_and_then_retires_them(new_run):
     assert combine_exports(run) == {} and shared.version() == version
 
 
+def test_combining_scores_does_not_depend_on_implicit_casts(spark, new_run):
+    run = new_run(DAILY_TABLES, tables=False)
+    line = stored_score("Fresh", region="North", is_owned="true", load_date=str(LOADED))
+    export = frame(spark, [line], schemas.STORED_SCORES).drop("seq").withColumn(SLICE, F.lit("east"))
+    run.warehouse.market_files(SCORES).replace(export)
+    with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        combine_exports(run)
+    assert values(run.warehouse.files(SCORES).read(), "asset", "is_owned") == [("Fresh", "true"), ("Kept", "false")]
+
+
 def test_a_refused_merge_leaves_the_export_waiting(new_run):
     run = new_run(DAILY_TABLES | {"stored_citations": [stored_citation("u", country="Nowhere")]}, tables=False)
     export_citations(run)
