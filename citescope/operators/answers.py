@@ -114,13 +114,13 @@ def each_citation(answers: DataFrame, **details: str) -> DataFrame:
     `details` names a column for each further list, as in `hostname="hostnames"`. A null entry among the
     details is a citation, while a null entry among bare URLs is not.
     """
-    lists = {"url": "urls", **details}
-    entries = answers.select("*", F.posexplode(F.arrays_zip(*lists.values())).alias("_index", "_entry"))
-    fields = {name: F.col("_entry")[source] for name, source in lists.items()}
+    # Details are picked by position rather than zipped in, so that the scan can skip those that go unused.
+    entries = answers.select("*", F.posexplode("urls").alias("_index", "url"))
+    fields = {name: F.get(source, "_index") for name, source in details.items()}
     return (
         entries.withColumns({"place": F.col("_index") + 1, **fields})
         .where(~F.col("bare") | F.isnotnull("url"))
-        .drop("_index", "_entry")
+        .drop("_index")
     )
 
 

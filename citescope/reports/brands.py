@@ -13,7 +13,7 @@ from citescope.operators.records import SCORE_KEY, SERIES_KEY, SLICE_KEY
 from citescope.operators.selection import comparable
 from citescope.plans.joins import join_lookup
 from citescope.plans.ordering import rank_descending
-from citescope.plans.staging import shared
+from citescope.plans.staging import stage
 from citescope.settings import Markets
 
 _TOPIC = ["market", "topic"]
@@ -21,7 +21,7 @@ _TOPIC = ["market", "topic"]
 
 def _figures(visibility: DataFrame, brand: Column) -> DataFrame:
     figure = F.max(F.coalesce("visibility", F.lit(0.0)))
-    return shared(visibility.groupBy(*SLICE_KEY, brand.alias("brand")).agg(figure.alias("figure")))
+    return stage(visibility.groupBy(*SLICE_KEY, brand.alias("brand")).agg(figure.alias("figure")))
 
 
 def _slice_count() -> Column:

@@ -14,7 +14,7 @@ from citescope.operators import authors
 from citescope.operators.answers import each_url, with_names
 from citescope.operators.categories import categorised
 from citescope.plans.ordering import top_rows
-from citescope.plans.staging import computed_once, shared
+from citescope.plans.staging import computed_once, shared, stage
 from citescope.sources.inputs import Inputs
 
 TOP_COUNT = 20
@@ -38,7 +38,7 @@ def rollup(citations: DataFrame) -> DataFrame:
 def top_domains(citations: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """Each market and topic's most cited domains, with their share of all its citations that have one."""
     topic = ["market", "topic"]
-    domains = shared(
+    domains = stage(
         with_names(citations.where(F.isnotnull("domain")), trimmed, "topic")
         .groupBy(*topic, "domain")
         .agg(F.count("*").alias("citations"), F.count_distinct("seq").alias("answers"))

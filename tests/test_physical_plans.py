@@ -54,6 +54,11 @@ def test_scans_skip_other_days_and_unused_nested_fields(spark, small_tables, pla
     assert "citation_details:array<struct<url:string>>" in schema and "prompt" not in schema
 
 
+def test_flattening_reads_only_the_details_that_are_used(spark, small_tables, plan_of):
+    plan = plan_of(named_queries()["answers_flatten"](spark, small_tables).select("hostname"))
+    assert "citation_details:array<struct<url:string,hostname:string>>" in plan
+
+
 def test_a_refresh_skips_stored_days_in_the_scan_but_keeps_undated_answers(spark, tmp_path, plan_of):
     cells = ["2026-09-30", "2026-09-30T08:00", "2026-09-31", None, "2026-10-01"]
     for seq, cell in enumerate(cells):
