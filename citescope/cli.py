@@ -10,14 +10,15 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citescope.errors import CitescopeError
+from citescope.errors import CitescopeError, UsageError
 from citescope.jobs import queries as job_queries
-from citescope.jobs.citations import Mode, check_options, enrich_citations, export_citations
+from citescope.jobs.citations import enrich_citations, export_citations
 from citescope.jobs.combine import combine_exports
 from citescope.jobs.daily import run_daily
-from citescope.jobs.dimensions import rebuild_dimensions
+from citescope.jobs.dimensions import rebuild_dimensions, rebuild_market_dimensions
 from citescope.jobs.ingest import ingest_answers
 from citescope.jobs.prompts import export_prompts
+from citescope.jobs.pull_plan import Mode, check_options
 from citescope.jobs.reload import reload_tables
 from citescope.jobs.run import Run
 from citescope.jobs.scores import export_scores
@@ -25,14 +26,14 @@ from citescope.jobs.streams import Stream, catch_up
 from citescope.jobs.upgrade import upgrade_fact
 from citescope.models import queries as model_queries
 from citescope.operators import queries as operator_queries
-from citescope.operators.authors import recorded_authors
-from citescope.operators.live_lookup import live_directory
+from citescope.operators.authors import recorded_authors, wanted_lookups
+from citescope.operators.live_lookup import AuthorLedger
 from citescope.operators.selection import TOP_BRANDS
 from citescope.periods import Calendar, reporting_now
 from citescope.reports import queries as report_queries
 from citescope.session import build_session
 from citescope.sources.inputs import Inputs
-from citescope.sources.tables import FACTS, TABLES
+from citescope.sources.tables import CITATIONS, FACTS, TABLES
 from citescope.sources.warehouse import Warehouse
 
 _SHOWN_ROWS = 50
@@ -53,18 +54,19 @@ def _calendar(args: argparse.Namespace) -> Calendar:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Run:
-    inputs = Inputs(spark, args.inputs)
-    remote = live_directory(args.remote_sites, recorded_authors(inputs.author_lookups)) if args.remote_sites else None
+    inputs, warehouse = Inputs(spark, args.inputs), Warehouse(spark, args.warehouse)
+    ledger = AuthorLedger(warehouse.author_ledger())
     return Run(
         inputs,
-        Warehouse(spark, args.warehouse),
+        warehouse,
         _calendar(args),
         only_markets=args.market,
         strict=args.strict,
+        keep_history=args.keep_history,
         files=not args.tables_only,
         tables=not args.files_only,
         top_brands=args.top_brands,
-        directory=remote,
+        directory=ledger.directory(recorded_authors(inputs.author_lookups), args.remote_sites),
     )
 
 
@@ -102,7 +104,16 @@ def combine(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the five slicer dimensions."""
-    rebuild_dimensions(_run(spark, args))
+    (rebuild_market_dimensions if args.per_market else rebuild_dimensions)(_run(spark, args))
+
+
+def authors(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ask the remote sites for the authors that the stored citations lack, and save the replies for later exports."""
+    if not args.remote_sites:
+        raise UsageError("Name the sites to ask with --remote-sites")
+    run = _run(spark, args)
+    wanted, recorded = wanted_lookups(run.stored(CITATIONS), run.inputs.social), recorded_authors(run.inputs.author_lookups)
+    _show(AuthorLedger(run.warehouse.author_ledger()).work_off(wanted, args.remote_sites, recorded))
 
 
 def reload(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,7 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--run-day", type=date.fromisoformat, default=reporting_now().date(), help="default: today")
     days.add_argument("--start", type=date.fromisoformat, default=Calendar.start, help="first day to report on")
     days.add_argument("--lookback-days", type=int, default=Calendar.lookback_days, help="days to rank brands over")
-    strict.add_argument("--strict", action="store_true", help="stop on unmapped countries and empty markets")
+    strict.add_argument("--strict", action="store_true", help="stop instead of warning about what would be published")
+    job.add_argument("--keep-history", action="store_true", help="keep displaced citations and add no repeats")
     job.add_argument("--market", action="append", help="slug of a market to run; repeatable; default: all")
     job.add_argument("--top-brands", type=int, default=TOP_BRANDS, help="length of each topic's top lists")
     job.add_argument(
@@ -183,8 +195,9 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         return options
 
-    for action in (scores, prompts, combine, dimensions, upgrade):
+    for action in (scores, prompts, combine, authors, upgrade):
         command(action)
+    command(dimensions).add_argument("--per-market", action="store_true", help="those beside each market's own files")
     pulls = {action: command(action) for action in (daily, citations)}
     for options in pulls.values():
         options.add_argument("--mode", type=Mode, choices=list(Mode), help="default: incremental where possible")

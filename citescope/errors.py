@@ -35,3 +35,11 @@ class ProgressError(CitescopeError):
 
 class ConcurrentWriteError(CitescopeError):
     """Another writer changed a dataset while this one was preparing its own change."""
+
+
+class ConstraintError(CitescopeError):
+    """A strict run would have published repeated keys, missing days or text that is too long for its column."""
+
+
+class HistoryLossError(CitescopeError):
+    """A strict run would have replaced stored rows of days that it didn't pull."""

@@ -48,16 +48,17 @@ class PublicSuffixes:
     """
 
     def __init__(self, rules: Iterable[str]):
-        self._rules: dict[_Shape, set[str]] = defaultdict(set)
-        for rule in rules:
+        self.rules = sorted(set(rules))
+        self._by_shape: dict[_Shape, set[str]] = defaultdict(set)
+        for rule in self.rules:
             pattern = rule.removeprefix("!")
             wildcards = tuple(label == "*" for label in pattern.split("."))
-            self._rules[_Shape(rule.startswith("!"), len(wildcards), wildcards)].add(pattern)
+            self._by_shape[_Shape(rule.startswith("!"), len(wildcards), wildcards)].add(pattern)
 
     def _suffix_length(self, host: str) -> Column:
         by_precedence = [
             F.when(_matches_any(host, shape, patterns), shape.length - shape.is_exception)
-            for shape, patterns in sorted(self._rules.items(), reverse=True)
+            for shape, patterns in sorted(self._by_shape.items(), reverse=True)
         ]
         return F.coalesce(*by_precedence, F.lit(None).cast("int"))
 

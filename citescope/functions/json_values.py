@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citescope.functions.text import ColumnOrName
+from citescope.functions.text import ColumnOrName, is_true
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def string_value(value: ColumnOrName) -> Column:
@@ -15,11 +15,15 @@ def string_value(value: ColumnOrName) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
+def is_one_object(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one JSON object, with nothing cut off and nothing trailing."""
+    # Spark's parser stops after the first value. So the text is read as the first of two entries of a list. The
+    # second is its own digest, which no text can supply itself.
+    seal = F.md5(text)
+    entries = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", STRICT_JSON)
+    return is_true(F.regexp_like(text, F.lit(r"^\s*\{")) & (F.slice(entries, 2, 2) == F.array(seal)))
+
+
 def object_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
     """A struct of the named top-level fields as variants; null unless the text is exactly one JSON object."""
-    fields = ", ".join(f"{name}: variant" for name in names)
-    # Spark's parser stops after the first value. Reaching a field behind the text shows that nothing
-    # was cut off and nothing trails.
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"value struct<{fields}>, complete boolean", _STRICT)
-    return F.when(parsed["complete"], parsed["value"])
+    return F.when(is_one_object(text), F.from_json(text, ", ".join(f"{name} variant" for name in names), STRICT_JSON))

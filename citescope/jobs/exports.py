@@ -1,9 +1,10 @@
 """What a job has built, and how its rows are arranged for writing."""
 
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citescope.operators.catalogs import report_absent_markets
@@ -19,29 +20,49 @@ class Export:
     Attributes:
         packed: `market` and the table's columns or, where a subclass unpacks them, fewer rows that stand for them.
         unmapped: The rows that were left out because their country has no region.
+        displaced: Stored rows that the export replaces although it doesn't cover their days.
+        untouched: Slices of the shared table whose rows are part of the export just as they are.
+        changed: The packed rows outside those slices, if there are any such slices.
+        settled: The `SettledDays.label` of a row that a later refresh may leave untouched.
+        filled_markets: Markets that are known to have rows without looking.
     """
 
     table: Table
     markets: Markets
     packed: DataFrame
     unmapped: DataFrame | None = None
+    displaced: DataFrame | None = None
+    untouched: frozenset[str] = frozenset()
+    changed: DataFrame | None = None
+    settled: Column | None = None
+    filled_markets: frozenset[str] = frozenset()
 
     @cached_property
     def rows(self) -> DataFrame:
         return self.unpack(self.packed).select("market", *self.table.columns)
 
+    @property
+    def changed_rows(self) -> DataFrame:
+        return self.packed if self.changed is None else self.changed
+
     @cached_property
     def empty_markets(self) -> list[str]:
         """The markets without rows. Nothing is published for them, so their earlier rows stay."""
-        return report_absent_markets(self.packed, self.markets, f"rows for {self.table.name}; none are published")
+        doubtful = self.markets.only(set(self.markets.slugs) - self.filled_markets)
+        lacking = f"rows for {self.table.name}; none are published"
+        return report_absent_markets(self.packed, doubtful, lacking) if doubtful.slugs else []
 
     def unpack(self, packed: DataFrame) -> DataFrame:
         """The table's rows for some packed ones. All converting and shuffling is best done before this."""
         return packed
 
+    def being_written(self) -> AbstractContextManager[None]:
+        """Spans all writes of the export, so that a subclass can hold on to what they share."""
+        return nullcontext()
+
     def packed_by_country(self) -> DataFrame:
-        """The packed rows, with few countries in each task."""
-        return gathered_by_country(self.packed)
+        """The packed rows that the shared table lacks, with few countries in each task."""
+        return gathered_by_country(self.changed_rows)
 
     def sorted_rows(self) -> DataFrame:
         """The rows by market, and then in the table's order."""

@@ -1,36 +1,44 @@
-"""Checking what a run has built, then writing it."""
+"""Writing what a run has built, checking it, and only then making it visible."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citescope.errors import EmptyResultError
+from citescope.errors import ConstraintError, EmptyResultError, HistoryLossError
+from citescope.functions.cells import wall_time
 from citescope.functions.text import trimmed_or_null
 from citescope.jobs.exports import Export
 from citescope.jobs.run import Run
 from citescope.operators.conform import UNMAPPED_COUNTRY
 from citescope.operators.geography import is_unmapped, with_geography
-from citescope.operators.merging import outside_countries_of, outside_regions_of
-from citescope.operators.quality import require_mapped
+from citescope.operators.merging import not_pulled_again, outside_countries_of, outside_regions_of, unrepeated
+from citescope.operators.quality import check_constraints, require_mapped
 from citescope.plans.concurrency import run_together
-from citescope.sources.country_slices import NO_COUNTRY, gathered_by_country, in_day_order, sliced_by_country
-from citescope.sources.datasets import SLICE, Dataset
-from citescope.sources.tables import LOAD_DATE, Kind, Table
+from citescope.sources import country_slices
+from citescope.sources.country_slices import NO_COUNTRY, country_part, in_day_order, sliced_by_country
+from citescope.sources.datasets import SLICE, Change, Dataset, Replaces
+from citescope.sources.tables import CITATIONS, LOAD_DATE, PROMPTS, Kind, Table
 
 log = logging.getLogger(__name__)
 
+DISPLACED = "replaced without being pulled again"
 
-def merge_prompts(target: Dataset, new: DataFrame) -> None:
-    """In one step, remove the stored prompts that share a country with a new one, and add the new ones."""
+
+def merged_prompts(target: Dataset, new: DataFrame, repeats: bool = True) -> DataFrame:
+    """The new prompts, and the stored ones that share no country with any of them.
+
+    A prompt without a country shares none. Unless `repeats` are wanted, it goes if it comes again.
+    """
     kept = outside_regions_of(target.read(), new) if target.exists() else new.limit(0)
-    target.replace(kept.unionByName(new))
+    return (kept if repeats else unrepeated(kept, new, F.struct(*PROMPTS.columns))).unionByName(new)
 
 
 class Publication:
-    """The writes of one job, collected first and made by `commit` once every check has passed."""
+    """The writes of one job. `commit` makes them all out of sight, checks them, and then makes them visible."""
 
     def __init__(self, run: Run):
         self.run = run
@@ -39,6 +47,8 @@ class Publication:
         self._exports: list[Export] = []
         self._rejected: dict[str, DataFrame] = {}
         self._writes: list[Callable[[], None]] = []
+        self._changes: list[Change] = []
+        self._checked: set[str] = set()
 
     def formatted(self, rows: DataFrame, table: Table, target: Dataset, *keep: str) -> DataFrame:
         """The table's columns in the target's types, then `load_date`: the rows' own, or else this run's."""
@@ -48,71 +58,133 @@ class Publication:
         values = (field.stored() for field in table.fields)
         return rows.select(*keep, *values, stamp.cast("timestamp_ntz").alias(LOAD_DATE))
 
-    def later(self, write: Callable[..., None], *arguments, **options) -> None:
-        self._writes.append(partial(write, *arguments, **options))
+    def write(
+        self,
+        target: Dataset,
+        rows: DataFrame,
+        replaces: Replaces | None = None,
+        notes: dict | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Have `commit` write the rows, as in `Dataset.prepare`. `check` sees all that the target would then hold."""
+
+        def prepare() -> None:
+            self._changes.append(change := target.prepare(rows, replaces, notes))
+            if check:
+                check(change.read())
+
+        if replaces:
+            target.check_layout(rows)
+        self._writes.append(prepare)
+
+    def constraints_of(self, table: Table) -> Callable[[DataFrame], None] | None:
+        """A check that reports the table's broken constraints. Of its typed and CSV copies, the first is checked."""
+        if table.name in self._checked:
+            return None
+        self._checked.add(table.name)
+        return lambda rows: self.run.report.constraints.update({table.name: check_constraints(rows, table)})
 
     def reject(self, name: str, rows: DataFrame) -> None:
         """Set rows aside. Unless they carry a `reason`, it is that their country has no region."""
         self._rejected[name] = rows if "reason" in rows.columns else rows.withColumn("reason", F.lit(UNMAPPED_COUNTRY))
 
     def admit(self, export: Export) -> None:
-        """Have `commit` check the export for empty markets and unmapped countries."""
+        """Have `commit` check the export for empty markets, unmapped countries and displaced history."""
         self._exports.append(export)
         if export.unmapped is not None:
             self.reject(export.table.name, export.unmapped)
+        if export.displaced is not None:
+            self.reject(_displaced_name(export), export.displaced.withColumn("reason", F.lit(DISPLACED)))
 
     def write_market_files(self, export: Export) -> None:
         """Replace the CSV export of each market that has rows. Its part files are in the table's order."""
         target = self.run.warehouse.market_files(export.table)
         rows = export.sorted_rows().withColumnRenamed("market", SLICE)
-        self.later(target.replace_slices, self.formatted(rows, export.table, target, SLICE))
+        self.write(target, self.formatted(rows, export.table, target, SLICE), replaces=set)
 
     def replace_countries(self, target: Dataset, export: Export) -> None:
         """Replace the countries that the export has, and keep all others. Rows without a country are added.
 
-        Only those countries' files are written. A target that isn't sliced by country yet is rewritten once,
-        together with the earlier rows that stay.
+        Only those countries' files are written, less the slices that the export leaves untouched. A target that
+        isn't sliced by country yet is rewritten once, together with the earlier rows that stay.
         """
-        fact = export.table
-        packed = sliced_by_country(export.packed_by_country().withColumn("country", trimmed_or_null("country")))
+        fact, stored = export.table, set(target.version().slices)
+        packed = export.packed_by_country().withColumn("country", trimmed_or_null("country"))
+        packed = sliced_by_country(packed, export.settled)
         if not target.is_csv:
             packed = packed.withColumns({f.name: f.stored() for f in fact.fields if f.kind is Kind.METRIC})
         new = self.formatted(export.unpack(packed), fact, target, SLICE)
-        if target.is_sliced():
-            target.check_layout(new)
-            self.later(target.replace_slices, in_day_order(new), add_to=[NO_COUNTRY])
-            return
-
-        earlier = target.read() if target.version().slices else self.run.shared(fact)
-        if earlier.inputFiles():
-            kept = gathered_by_country(outside_countries_of(self._resolved(earlier, fact), export.packed))
-            new = new.unionByName(self.formatted(sliced_by_country(kept), fact, target, SLICE))
-        self.later(target.replace, in_day_order(new))
+        adds_repeats = not (self.run.keep_history and fact is CITATIONS)
+
+        def replaces(written: Collection[str]) -> set[str]:
+            countries = set(map(country_part, [*written, *export.untouched])) - ({NO_COUNTRY} if adds_repeats else set())
+            return {name for name in stored - export.untouched if country_part(name) in countries}
+
+        if by_country := country_slices.is_by_country(target):
+            kept = None if adds_repeats else target.read([NO_COUNTRY])
+        elif (earlier := target.read() if stored else self.run.shared(fact)).inputFiles():
+            kept = outside_countries_of(self._resolved(earlier, fact), export.packed)
+        else:
+            kept = None
+        if kept is not None:
+            if not adds_repeats:
+                kept = not_pulled_again(kept, export.changed_rows, F.isnull(trimmed_or_null("country")))
+            kept = sliced_by_country(country_slices.gathered_by_country(kept))
+            new = new.unionByName(self.formatted(kept, fact, target, SLICE))
+        self.write(target, in_day_order(new), replaces if by_country else None, check=self.constraints_of(fact))
 
     def _resolved(self, earlier: DataFrame, fact: Table) -> DataFrame:
-        """Rows of any earlier layout in today's. Those of unmapped countries are rejected."""
-        rows = fact.read_cells(with_geography(earlier, self.run.inputs.regions)).select(fact.columns)
+        """Rows of any earlier layout in today's, with their own stamps. Those of unmapped countries are rejected."""
+        loaded = wall_time(F.col(LOAD_DATE).cast("string") if LOAD_DATE in earlier.columns else F.lit(""))
+        stamp = F.coalesce(loaded.cast("string"), F.lit(self._stamp)).alias(LOAD_DATE)
+        rows = fact.read_cells(with_geography(earlier, self.run.inputs.regions)).select(*fact.columns, stamp)
         self.reject(f"{fact.name}_stored", rows.where(is_unmapped()).select(fact.as_text()))
         return rows.where(~is_unmapped())
 
     def commit(self) -> None:
-        """Quarantine the rejected rows and make the writes. A strict run stops in between if it must."""
-        quarantining = [partial(self._quarantine, name, rows) for name, rows in self._rejected.items()]
-        if not self.run.strict:
-            run_together(self.run.spark, [*self._writes, *quarantining, self._empty_markets])
-            return
+        """Quarantine the rejected rows and make the writes. If one fails or a strict run stops, none is visible."""
+        steps = [partial(self._quarantine, name, rows) for name, rows in self._rejected.items()]
+        steps.append(self._empty_markets)
+        try:
+            with ExitStack() as held:
+                if self.run.strict:
+                    run_together(self.run.spark, steps)
+                    self._require_complete()
+                for export in self._exports:
+                    held.enter_context(export.being_written())
+                run_together(self.run.spark, self._writes if self.run.strict else [*self._writes, *steps])
+            self._report()
+        except Exception:
+            for change in self._changes:
+                change.discard()
+            raise
+        run_together(self.run.spark, (change.commit for change in self._changes))
+
+    def quarantined(self, name: str) -> DataFrame:
+        """The rows that `commit` has set aside under that name."""
+        return self.run.warehouse.quarantine(name).read([self._quarantine_slice])
 
-        run_together(self.run.spark, quarantining)
+    def _require_complete(self) -> None:
         for rows in map(self.quarantined, self._rejected):
             if "country" in rows.columns:
                 require_mapped(rows.where(F.col("reason") == UNMAPPED_COUNTRY))
         if empty := self._empty_markets():
             raise EmptyResultError(f"There is nothing to publish for {', '.join(empty)}")
-        run_together(self.run.spark, self._writes)
 
-    def quarantined(self, name: str) -> DataFrame:
-        """The rows that `commit` has set aside under that name."""
-        return self.run.warehouse.quarantine(name).read([self._quarantine_slice])
+    def _report(self) -> None:
+        report, errors = self.run.report, []
+        for export in self._exports:
+            name = _displaced_name(export)
+            has_any = name in self._rejected and self.run.warehouse.quarantine(name).folders([self._quarantine_slice])
+            report.displaced[export.table.name] = count = self.quarantined(name).count() if has_any else 0
+            if count:
+                errors.append(HistoryLossError(f"{count} older rows of {export.table.name} are {DISPLACED}"))
+        if broken := [count for name in sorted(self._checked) for count in report.constraints[name] if count.bad_rows]:
+            errors.append(ConstraintError("; ".join(map(str, broken))))
+        for error in errors:
+            if self.run.strict:
+                raise error
+            log.warning("%s", error)
 
     def _empty_markets(self) -> list[str]:
         return [f"{export.table.name} of {slug}" for export in self._exports for slug in export.empty_markets]
@@ -124,12 +196,16 @@ class Publication:
             log.warning("Rows of %s were set aside in %s", name, folder)
 
 
-def publish_fact(run: Run, export: Export) -> None:
-    """Write each market's CSV export, and replace the exported countries in the shared table."""
+def _displaced_name(export: Export) -> str:
+    return f"{export.table.name}_displaced"
+
+
+def fact_publication(run: Run, export: Export) -> Publication:
+    """The writes of each market's CSV export, and of the exported countries in the shared table."""
     publication = Publication(run)
     publication.admit(export)
-    if run.files:
-        publication.write_market_files(export)
     if run.tables:
         publication.replace_countries(run.warehouse.table(export.table), export)
-    publication.commit()
+    if run.files:
+        publication.write_market_files(export)
+    return publication

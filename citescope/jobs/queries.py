@@ -1,20 +1,28 @@
 """Trial runs of the jobs: each goes through every step in a scratch warehouse and returns what it published."""
 
+from dataclasses import replace
+from datetime import datetime, time, timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from citescope.jobs.citations import Mode, enrich_citations, export_citations
-from citescope.jobs.daily import run_daily
+from citescope.functions.literals import constant_rows
+from citescope.jobs.citations import enrich_citations, export_citations
+from citescope.jobs.daily import describe_days, run_daily
 from citescope.jobs.dimensions import rebuild_dimensions
 from citescope.jobs.prompts import export_prompts
 from citescope.jobs.publishing import Publication
+from citescope.jobs.pull_plan import Mode
 from citescope.jobs.reload import load_table
-from citescope.jobs.run import Run
+from citescope.jobs.run import Report, Run
 from citescope.jobs.scores import export_scores
 from citescope.operators.conform import conform
 from citescope.periods import SNAPSHOT, Calendar
+from citescope.plans.staging import stage
 from citescope.sources.csv_files import read_csv
 from citescope.sources.inputs import Folder
-from citescope.sources.tables import CITATIONS, FACTS, SCORES, Table
+from citescope.sources.tables import CITATIONS, DIMENSIONS, FACTS, SCORES, Table
 
 
 def daily_run(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
@@ -22,6 +30,46 @@ def daily_run(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT
     return run_daily(Run.trial(spark, folder, calendar))
 
 
+def daily_run_next_day(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
+    """What the tables hold, per country and day, after replaying yesterday's daily run and after today's on top."""
+    today = Run.trial(spark, folder, calendar)
+    today = replace(today, brand_history=today.inputs.scan("stored_scores"))
+    yesterday = replace(
+        today,
+        inputs=today.inputs.as_of(datetime.combine(calendar.run_day, time())),
+        calendar=replace(calendar, run_day=calendar.yesterday),
+        load_date=today.load_date - timedelta(days=1),
+        report=Report(),
+    )
+
+    def after(run: Run) -> DataFrame:
+        run_daily(run)
+        return stage(describe_days(run))
+
+    return after(yesterday).union(after(today))
+
+
+def publish_constraint_gate(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
+    """How many rows of the tables that a daily run publishes repeat a key, lack a day or have over-long text."""
+    run = Run.trial(spark, folder, calendar)
+    run_daily(run)
+    counts = (count._asdict() for counts in run.report.constraints.values() for count in counts)
+    fields = "table_name string, rule string, column_name string, rows_checked bigint, bad_rows bigint"
+    return constant_rows(spark, counts, fields)
+
+
+def market_dimensions_export(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
+    """The members in the dimension files that stand beside each market's two exported facts."""
+    run = Run.trial(spark, folder, calendar, tables=False)
+    export_citations(run)
+    export_scores(run)
+    parts = [constant_rows(spark, [], "market string, dimension string, member string")]
+    for column, table in DIMENSIONS.items():
+        files = run.warehouse.market_files(table)
+        parts += [files.read([slug]).select(F.lit(slug), F.lit(column), column) for slug in files.version().slices]
+    return reduce(DataFrame.union, parts)
+
+
 def scores_export(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
     """Each market's dense daily score fact: selected brands, zero-filled, with sentiment and merged spellings."""
     return export_scores(Run.trial(spark, folder, calendar, adopts=[SCORES])).rows

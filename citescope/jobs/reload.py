@@ -1,6 +1,7 @@
 """Loading CSV exports into the typed tables, without pulling anything from the provider."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +12,23 @@ from citescope.jobs.run import Run
 from citescope.operators.conform import conform
 from citescope.operators.quality import require_unique_key
 from citescope.plans.concurrency import run_together
-from citescope.plans.joins import join_lookup
+from citescope.plans.joins import broadcast_if_small
 from citescope.plans.ordering import number_rows
 from citescope.plans.staging import stage
 from citescope.sources.country_slices import gathered_by_country, in_day_order, sliced_by_country
-from citescope.sources.csv_files import header_of, read_csv
+from citescope.sources.csv_files import LINE_BITS, header_of, read_large_csv, with_positions
+from citescope.sources.datasets import SLICE
 from citescope.sources.storage import Location
 from citescope.sources.tables import FACTS, LOAD_DATE, TABLES, Table
 
 _REPORT = "table_name string, status string, rows_read bigint, rows_rejected bigint, rows_loaded bigint"
 
-# `monotonically_increasing_id` counts a partition's rows in this many low bits.
-_LINE_BITS = 33
+
+class _Export(NamedTuple):
+    """An export's staged `lines` with their `seq`, and its cells arranged `to_rewrite` them in the same order."""
+
+    lines: DataFrame
+    to_rewrite: DataFrame
 
 
 def load_table(publication: Publication, table: Table, cells: DataFrame) -> None:
@@ -33,7 +39,7 @@ def load_table(publication: Publication, table: Table, cells: DataFrame) -> None
     check = partial(require_unique_key, table=table) if table.key else None
     if table in FACTS:
         rows = in_day_order(sliced_by_country(gathered_by_country(rows)))
-    publication.later(target.replace, rows, check=check)
+    publication.write(target, rows, check=check)
     publication.reject(_quarantine_name(table), conformed.rejected.select(*table.columns, "reason"))
 
 
@@ -51,14 +57,13 @@ def reload_tables(run: Run, export_folder: str | None = None, create_only: bool
         run.warehouse.table(table).create(table.stored_schema)
     wanted = () if create_only else TABLES
     found = run_together(run.spark, (partial(_read_export, run, table, export_folder) for table in wanted))
-    exports = {table: lines for table, lines in zip(wanted, found) if lines is not None}
+    exports = {table: export for table, export in zip(wanted, found) if export}
 
     publication = Publication(run)
-    for table, lines in exports.items():
+    for table, (lines, cells) in exports.items():
         load_table(publication, table, lines)
         files = run.warehouse.files(table)
-        restamped = publication.formatted(lines.drop(LOAD_DATE), table, files, "seq")
-        publication.later(files.replace, restamped.orderBy("seq").drop("seq"))
+        publication.write(files, publication.formatted(cells.drop(LOAD_DATE), table, files, *{SLICE} & {*cells.columns}))
     publication.commit()
 
     def report(table: Table) -> dict:
@@ -67,7 +72,7 @@ def reload_tables(run: Run, export_folder: str | None = None, create_only: bool
         return {
             "table_name": table.name,
             "status": "loaded",
-            "rows_read": exports[table].count(),
+            "rows_read": exports[table].lines.count(),
             "rows_rejected": publication.quarantined(_quarantine_name(table)).count(),
             "rows_loaded": run.warehouse.table(table).read().count(),
         }
@@ -75,22 +80,27 @@ def reload_tables(run: Run, export_folder: str | None = None, create_only: bool
     return constant_rows(run.spark, run_together(run.spark, (partial(report, table) for table in TABLES)), _REPORT)
 
 
-def _read_export(run: Run, table: Table, export_folder: str | None) -> DataFrame | None:
-    """The export's cells, parsed once, with a `seq` that follows the order of its files and their lines."""
+def _read_export(run: Run, table: Table, export_folder: str | None) -> _Export | None:
+    """Unless the export has a `seq` of its own, it follows the order of the files and their lines."""
     if export_folder is None:
         files = run.warehouse.files(table)
-        cells = files.read() if files.exists() else None
+        cells = with_positions(files.read()) if files.exists() else None
     else:
         path = Location(run.spark, export_folder) / f"{table.name}.csv"
-        cells = read_csv(run.spark, [path.path], header_of(run.spark, path.path)) if path.exists() else None
+        cells = read_large_csv(run.spark, [path.path], header_of(run.spark, path.path)) if path.exists() else None
     if cells is None:
         return None
 
-    table.check_columns(cells.columns)
-    if "seq" in cells.columns:
-        return stage(cells.withColumn("seq", F.col("seq").cast("bigint")))
-    # A file whose cells may span lines is never split, so within it the ids follow the order of the lines.
-    line = F.monotonically_increasing_id() % (1 << _LINE_BITS)
-    lines = stage(cells.withColumns({"_file": F.col("_metadata.file_path"), "_line": line}))
-    numbered = join_lookup(lines, number_rows(lines.select("_file").distinct(), [], ["_file"], "_place"), ["_file"])
-    return numbered.select((F.shiftleft("_place", _LINE_BITS) + F.col("_line")).alias("seq"), *cells.columns)
+    columns = cells.drop("_piece", "_line").columns
+    table.check_columns(columns)
+    if "seq" in columns:
+        lines = stage(cells.select(columns).withColumn("seq", F.col("seq").cast("bigint")))
+        return _Export(lines, lines.orderBy("seq"))
+
+    lines = stage(cells)
+    places = broadcast_if_small(stage(number_rows(lines.select("_piece").distinct(), [], ["_piece"], "_place")))
+    seq = F.shiftleft("_place", LINE_BITS) + F.col("_line")
+    # Each piece is rewritten by the task that reads it, into a folder that is named by its place.
+    by_piece = cells.join(places, "_piece").withColumn(SLICE, F.format_string("lines%08d", "_place"))
+    numbered = lines.join(places, "_piece").select(seq.alias("seq"), *columns)
+    return _Export(numbered, by_piece.sortWithinPartitions(SLICE, "_line"))

@@ -12,6 +12,7 @@ from citescope.functions.literals import constant_rows
 from citescope.operators.authors import AuthorDirectory
 from citescope.operators.geography import with_geography
 from citescope.operators.merging import outside_countries_of
+from citescope.operators.quality import ConstraintCount
 from citescope.operators.selection import TOP_BRANDS
 from citescope.periods import Calendar, reporting_now
 from citescope.plans.staging import scratch_folder
@@ -23,6 +24,19 @@ from citescope.sources.tables import FACTS, SCORES, Table
 from citescope.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Report:
+    """What a run found as it published each table. It is filled in before a strict run stops.
+
+    Attributes:
+        constraints: Per table, how many rows of the merged table break each of its constraints.
+        displaced: Per table, how many older rows were replaced although their days weren't pulled again.
+    """
+
+    constraints: dict[str, list[ConstraintCount]] = field(default_factory=dict)
+    displaced: dict[str, int] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Run:
     """One run of one or more jobs.
@@ -30,13 +44,18 @@ class Run:
     Attributes:
         calendar: The run day, by default today in Toronto, and the periods that follow from it.
         only_markets: The slugs of the markets to run; all markets by default.
-        strict: Stop before publishing on an unmapped country or an empty market, instead of going on without.
+        strict: Publish nothing if there is an unmapped country, an empty market, a broken constraint or displaced
+            history, instead of warning.
+        keep_history: Keep the older citations that a pull would displace, and don't add undated or countryless
+            rows that are stored already.
         files: Write CSV exports.
         tables: Write typed tables.
         top_brands: How many brands each topic's top lists hold.
         directory: Where missing authors are looked up; by default in the inputs' recorded replies.
         adopts: The facts that an empty warehouse starts from the inputs' stored exports.
+        brand_history: The scores from which a market without a brand catalog takes one; by default the stored ones.
         load_date: The Toronto wall time that every written row is stamped with.
+        report: Where the run's findings are collected for the caller.
     """
 
     inputs: Inputs
@@ -44,12 +63,15 @@ class Run:
     calendar: Calendar = field(default_factory=Calendar.today)
     only_markets: Sequence[str] | None = None
     strict: bool = False
+    keep_history: bool = False
     files: bool = True
     tables: bool = True
     top_brands: int = TOP_BRANDS
     directory: AuthorDirectory | None = None
     adopts: Sequence[Table] = FACTS
+    brand_history: DataFrame | None = None
     load_date: datetime = field(default_factory=reporting_now)
+    report: Report = field(default_factory=Report)
 
     def __post_init__(self):
         if not (self.files or self.tables):

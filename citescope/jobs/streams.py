@@ -23,7 +23,7 @@ class Stream(StrEnum):
 def catch_up(run: Run, stream: Stream, drops: str) -> Dataset:
     """Work through the new Parquet files under `drops/TABLE/`, and return the dataset that the stream keeps.
 
-    Each file is read once. Rows of the run day are skipped as incomplete, so a later drop has to bring that day.
+    Each file is read once. Rows of the run day or later are held back, and enter the table once their day is over.
     """
     inputs, calendar, table = run.inputs, run.calendar, run.warehouse.stream(stream)
 

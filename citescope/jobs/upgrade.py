@@ -3,7 +3,7 @@
 from citescope.jobs.publishing import Publication
 from citescope.jobs.run import Run
 from citescope.operators.upgrade import upgrade
-from citescope.sources.country_slices import sliced_by_country
+from citescope.sources.country_slices import is_by_country, sliced_by_country
 from citescope.sources.datasets import Dataset
 from citescope.sources.tables import Table
 
@@ -15,5 +15,5 @@ def upgrade_fact(run: Run, fact: Table, dataset: Dataset) -> None:
     publication = Publication(run)
     kind = "files" if dataset.is_csv else "table"
     publication.reject(f"{fact.name}_{kind}_upgraded", upgraded.rejected.select(*fact.as_text(), "reason"))
-    publication.later(dataset.replace, sliced_by_country(upgraded.rows) if dataset.is_sliced() else upgraded.rows)
+    publication.write(dataset, sliced_by_country(upgraded.rows) if is_by_country(dataset) else upgraded.rows)
     publication.commit()

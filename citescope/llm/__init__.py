@@ -9,5 +9,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from citescope import errors
+
 # Functions that run inside tasks travel with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)

@@ -13,8 +13,8 @@ from citescope.functions.text import folded, folded_names
 from citescope.operators.answers import sites, with_ownership
 from citescope.settings import Markets
 
-# The model has one weight per hash bucket, so this bounds its size whatever the data.
-_MAX_HASH_BITS = 22
+# The model has one weight per hash bucket, whatever the data. Allow a few buckets per prompt and site.
+HASH_BITS = 18
 
 # The precision of a Gaussian prior on each weight, which keeps rare sites and prompts from being memorised.
 _PRIOR_PRECISION = 5.0
@@ -40,15 +40,17 @@ def examples(answers: DataFrame, markets: Markets) -> DataFrame:
     )
 
 
-def train(known: DataFrame, max_iterations: int = 20) -> PipelineModel:
-    """Fit the model. One imagined answer of each outcome keeps it defined on empty or one-sided data."""
+def train(known: DataFrame, max_iterations: int = 20, hash_bits: int = HASH_BITS) -> PipelineModel:
+    """Fit a model of 2 ** `hash_bits` weights.
+
+    One imagined answer of each outcome keeps it defined on empty or one-sided data.
+    """
     either_way = ({"traits": [], "mentioned": outcome} for outcome in (False, True))
     rows = known.select("traits", "mentioned").unionByName(
         constant_rows(known.sparkSession, either_way, "traits array<string>, mentioned boolean")
     )
     count = rows.count()
-    buckets = 2 ** min(_MAX_HASH_BITS, count.bit_length() + 1)
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=buckets, binary=True)
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**hash_bits, binary=True)
     regression = LogisticRegression(regParam=_PRIOR_PRECISION / count, standardization=False, maxIter=max_iterations)
     return PipelineModel([hashing, regression.fit(_with_label(hashing.transform(rows)))])
 

@@ -57,8 +57,8 @@ def with_known_author(citations: DataFrame, sites: SocialSites) -> DataFrame:
     return keyed.withColumnRenamed("family", "kind").drop("site", "url_author", "content_key")
 
 
-def parse_replies(author_lookups: DataFrame) -> DataFrame:
-    """One row per lookup key, with the author of its first reply that has one and the number of `replies`."""
+def read_replies(author_lookups: DataFrame) -> DataFrame:
+    """Add the `author` that each reply's `payload` names, if any."""
     fields = object_fields("payload", ["author_url", "author_name", "owner_username"])
     replies = computed_once(author_lookups, "reply", fields).withColumn(
         "channel", F.get(urls.segments(string_value("reply.author_url")), 0)
@@ -66,14 +66,20 @@ def parse_replies(author_lookups: DataFrame) -> DataFrame:
     of_video = F.coalesce(social.video_handle(F.col("channel")), trimmed_or_null(string_value("reply.author_name")))
     of_photo = social.photo_account(string_value("reply.owner_username"))
     kind = F.col("kind")
-    return (
-        replies.withColumn("author", F.when(kind == VIDEO, of_video).when(kind == PHOTO, of_photo))
-        .groupBy(*LOOKUP_KEY)
-        .agg(
-            F.min_by("author", F.when(F.isnotnull("author"), F.col("seq"))).alias("author"),
-            F.count("*").alias("replies"),
-        )
-    )
+    author = F.when(kind == VIDEO, of_video).when(kind == PHOTO, of_photo)
+    return replies.withColumn("author", author).drop("reply", "channel")
+
+
+def parse_replies(author_lookups: DataFrame) -> DataFrame:
+    """One row per lookup key, with the author of its first reply that has one and the number of `replies`."""
+    first_author = F.min_by("author", F.when(F.isnotnull("author"), F.col("seq"))).alias("author")
+    return read_replies(author_lookups).groupBy(*LOOKUP_KEY).agg(first_author, F.count("*").alias("replies"))
+
+
+def wanted_lookups(citations: DataFrame, sites: SocialSites) -> DataFrame:
+    """Each lookup key that some of the stored citations need, with the number of those `citations`."""
+    needy = with_known_author(citations, sites).where(F.isnotnull("lookup_key"))
+    return needy.groupBy(*LOOKUP_KEY).agg(F.count("*").alias("citations"))
 
 
 def recorded_authors(author_lookups: DataFrame) -> DataFrame:
@@ -81,11 +87,6 @@ def recorded_authors(author_lookups: DataFrame) -> DataFrame:
     return parse_replies(author_lookups).where(F.isnotnull("author")).select(*LOOKUP_KEY, "author")
 
 
-def recorded_directory(author_lookups: DataFrame) -> AuthorDirectory:
-    """A directory that answers from recorded replies and calls nobody."""
-    return lambda keys: recorded_authors(author_lookups)
-
-
 def with_found_author(citations: DataFrame, found: DataFrame) -> DataFrame:
     """Fill `author` from `found`, which holds one author for each value of its other columns."""
     keys = [name for name in found.columns if name != "author"]
@@ -93,21 +94,27 @@ def with_found_author(citations: DataFrame, found: DataFrame) -> DataFrame:
     return joined.withColumn("author", F.coalesce("author", "_found")).drop("_found")
 
 
-def look_up_authors(citations: DataFrame, directory: AuthorDirectory, may_ask: Column | None = None) -> DataFrame:
-    """Fill in the authors of `with_known_author` rows that have a lookup key, asking once per key.
+def find_authors(citations: DataFrame, directory: AuthorDirectory, may_ask: Column) -> DataFrame:
+    """Per market, the authors of the lookup keys of those `with_known_author` rows that `may_ask`, staged."""
+    wanted = citations.where(F.isnotnull("lookup_key") & may_ask).select("market", *LOOKUP_KEY).distinct()
+    return stage(wanted.join(directory(wanted.select(*LOOKUP_KEY).distinct()), LOOKUP_KEY))
 
-    With `may_ask`, only those rows' keys are looked up, and the market's other rows share the answers. Only
-    the few rows with a key take part in the join. The citations are read several times, so stage them first.
+
+def fill_authors(citations: DataFrame, found: DataFrame) -> DataFrame:
+    """Like `with_found_author`, but only the few rows with a lookup key take part in the join.
+
+    The citations are read several times, so stage them first.
     """
     needy = citations.where(F.isnotnull("lookup_key"))
-    if may_ask is None:
-        found = directory(needy.select(*LOOKUP_KEY).distinct())
-    else:
-        wanted = needy.where(may_ask).select("market", *LOOKUP_KEY).distinct()
-        found = wanted.join(directory(wanted.select(*LOOKUP_KEY).distinct()), LOOKUP_KEY)
     return citations.where(F.isnull("lookup_key")).unionByName(stage(with_found_author(needy, found)))
 
 
+def look_up_authors(citations: DataFrame, directory: AuthorDirectory) -> DataFrame:
+    """Fill in the authors of all `with_known_author` rows that have a lookup key, asking once per key."""
+    keys = citations.where(F.isnotnull("lookup_key")).select(*LOOKUP_KEY).distinct()
+    return fill_authors(citations, directory(keys))
+
+
 def citation_identity() -> list[Column]:
     """The identity as text, so that it can be a join key in which null equals null and empty."""
     return [empty_if_null(F.col(name).cast("string")).alias(name) for name in CITATION_IDENTITY]

@@ -1,10 +1,12 @@
 """Which stored rows outlive a fresh export of some markets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citescope.functions.text import pipe_tokens, trimmed_or_null
+from citescope.operators.authors import citation_identity
 from citescope.plans.joins import join_lookup
+from citescope.plans.ordering import number_rows
 
 
 def outside_countries_of(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -21,3 +23,16 @@ def outside_regions_of(old: DataFrame, new: DataFrame) -> DataFrame:
     listed = old.select("regions").distinct().select("regions", token)
     replaced = join_lookup(listed, refreshed, ["token"], "left_semi").select("regions").distinct()
     return join_lookup(old, replaced, ["regions"], "left_anti").select(old.columns)
+
+
+def unrepeated(old: DataFrame, new: DataFrame, identity: Column) -> DataFrame:
+    """The old rows that are left once each new row has stood in for one with the same identity."""
+    again = new.groupBy(identity.alias("_identity")).agg(F.count("*").alias("_again"))
+    numbered = number_rows(old.withColumn("_identity", identity), ["_identity"], old.columns, "_turn")
+    counted = join_lookup(numbered, again, ["_identity"])
+    return counted.where(F.col("_turn") > F.coalesce("_again", F.lit(0))).select(old.columns)
+
+
+def not_pulled_again(old: DataFrame, new: DataFrame, among: Column) -> DataFrame:
+    """The old citations, less those `among` some, such as the undated ones, that the new ones repeat."""
+    return old.where(~among).union(unrepeated(old.where(among), new.where(among), F.struct(*citation_identity())))

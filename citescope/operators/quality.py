@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +86,39 @@ def require_unique_key(rows: DataFrame, table: Table) -> None:
         raise LayoutError(f"{table.name} repeats the keys {[tuple(row) for row in found]}")
 
 
+class ConstraintCount(NamedTuple):
+    table_name: str
+    rule: str
+    column_name: str
+    rows_checked: int
+    bad_rows: int
+
+    def __str__(self) -> str:
+        return f"{self.bad_rows} of {self.rows_checked} rows of {self.table_name} break {self.rule} ({self.column_name})"
+
+
+def check_constraints(rows: DataFrame, table: Table) -> list[ConstraintCount]:
+    """Count, in one pass, the rows of a typed or CSV table that a reporting database would refuse.
+
+    A day is `required`; other required cells have defaults. A name may be `too_long`. All dated rows that share a
+    key, whatever its case and padding, have a `repeated_key`.
+    """
+    days = table.columns_of(Kind.DAY)
+    faults = {("required", name): F.isnull(name) for name in days}
+    faults |= {("too_long", name): F.length(name) > MAX_NAME_LENGTH for name in table.columns_of(Kind.NAME)}
+    counts = {"rows": F.count("*")} | {" ".join(check): F.count_if(fault) for check, fault in faults.items()}
+
+    groups = (with_day(rows) if days else rows).groupBy(*caseless_key(table))
+    groups = groups.agg(*(count.alias(name) for name, count in counts.items()))
+    totals = {name: F.sum(name) for name in counts}
+    if table.key:
+        is_repeated = reduce(and_, map(F.isnotnull, days), F.col("rows") > 1)
+        totals["repeated_key key"] = F.sum(F.when(is_repeated, F.col("rows")))
+    (found,) = groups.agg(*(total.alias(name) for name, total in totals.items())).collect()
+    checks = [name for name in totals if name != "rows"]
+    return [ConstraintCount(table.name, *name.split(), found["rows"] or 0, found[name] or 0) for name in checks]
+
+
 def column_violations(cells: DataFrame, table: Table) -> DataFrame:
     """Per column, the cells that are missing, unreadable or too long. One scan counts them all."""
     counts = cells.agg(F.array(*map(_violation_counts, table.fields)).alias("columns"))

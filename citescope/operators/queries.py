@@ -55,7 +55,7 @@ def brand_top_by_sentiment(spark: SparkSession, folder: Folder, calendar: Calend
     """Each topic's top 20 tracked brands of the last 30 days by positive sentiment."""
     inputs = Inputs.of(spark, folder)
     evidence = BrandEvidence.of(inputs, inputs.markets, calendar.lookback)
-    return selection.top_by_sentiment(evidence.tracked_sentiment(), calendar.lookback)
+    return selection.top_by_sentiment(evidence.sentiment, calendar.lookback)
 
 
 def brand_selection(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
@@ -172,9 +172,7 @@ def author_lookup_keys(spark: SparkSession, folder: Folder, calendar: Calendar =
     """The distinct posts and videos among recent stored citations whose author has to be looked up."""
     inputs = Inputs.of(spark, folder)
     is_recent = F.isnull("date") | (F.col("date") >= F.lit(calendar.lookback.first))
-    keyed = authors.with_known_author(with_day(inputs.stored_citations).where(is_recent), inputs.social)
-    wanted = keyed.where(F.isnotnull("lookup_key"))
-    return wanted.groupBy(*authors.LOOKUP_KEY).agg(F.count("*").alias("citations"))
+    return authors.wanted_lookups(with_day(inputs.stored_citations).where(is_recent), inputs.social)
 
 
 def lookup_replies_parse(spark: SparkSession, folder: Folder) -> DataFrame:

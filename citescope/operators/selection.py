@@ -1,7 +1,7 @@
 """Choosing the brands that a market reports on."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +12,8 @@ from citescope.operators.catalogs import topics_in_use, tracked_assets
 from citescope.operators.records import FIGURES, latest_sentiment, latest_visibility
 from citescope.periods import Period
 from citescope.plans.concurrency import run_together
-from citescope.plans.joins import join_lookup
+from citescope.plans.joins import broadcast_if_small
 from citescope.plans.ordering import number_rows, top_rows
-from citescope.plans.staging import stage
 from citescope.settings import Markets
 from citescope.sources.inputs import Inputs
 
@@ -46,9 +45,12 @@ def top_by_metric(visibility: DataFrame, topics: DataFrame, period: Period, coun
 
 
 def tracked_sentiment(sentiment: DataFrame, topics: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The sentiment that counts: that of tracked brands, with their `catalog_order`, in topics in use."""
-    listed = join_lookup(sentiment, topics.select("market", "topic"), ["market", "topic"], "left_semi")
-    return join_lookup(listed, tracked.select("market", "asset", "catalog_order"), ["market", "asset"], "inner")
+    """The sentiment that counts: that of tracked brands, with their `catalog_order`, in topics in use.
+
+    Adaptive execution splits a hot topic or brand here; looking for them first would compute the sentiment again.
+    """
+    listed = sentiment.join(broadcast_if_small(topics.select("market", "topic")), ["market", "topic"], "left_semi")
+    return listed.join(broadcast_if_small(tracked.select("market", "asset", "catalog_order")), ["market", "asset"])
 
 
 def top_by_sentiment(sentiment: DataFrame, period: Period, count: int = TOP_BRANDS) -> DataFrame:
@@ -64,7 +66,7 @@ def top_by_sentiment(sentiment: DataFrame, period: Period, count: int = TOP_BRAN
 
 @dataclass(frozen=True)
 class BrandEvidence:
-    """What is known about the brands: latest visibility and sentiment, topics in use and tracked assets."""
+    """What is known about the brands: latest visibility, `tracked_sentiment`, topics in use, tracked assets."""
 
     visibility: DataFrame
     sentiment: DataFrame
@@ -73,22 +75,30 @@ class BrandEvidence:
 
     @classmethod
     def of(
-        cls, inputs: Inputs, markets: Markets, period: Period, earlier_scores: DataFrame | None = None
+        cls,
+        inputs: Inputs,
+        markets: Markets,
+        period: Period,
+        earlier_scores: DataFrame | None = None,
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> "BrandEvidence":
-        """`earlier_scores` stands in for an empty brand catalog; by default they are the stored scores."""
-        return cls(
-            latest_visibility(inputs.visibility_records.where(markets.includes_row()), period),
-            latest_sentiment(inputs.sentiment_records.where(markets.includes_row()), period),
-            topics_in_use(inputs.topic_catalog),
-            tracked_assets(markets, inputs.scan("stored_scores") if earlier_scores is None else earlier_scores),
-        )
+        """`earlier_scores` stands in for an empty brand catalog; by default they are the stored scores.
+
+        Evidence that is read more than once should `keep` its parts with `stage`.
+        """
+        scores = inputs.scan("stored_scores") if earlier_scores is None else earlier_scores
+
+        def visibility() -> DataFrame:
+            return keep(latest_visibility(inputs.visibility_records.where(markets.includes_row()), period))
 
-    def staged(self) -> "BrandEvidence":
-        frames = (self.visibility, self.sentiment, self.topics, self.tracked)
-        return BrandEvidence(*run_together(self.topics.sparkSession, (partial(stage, f) for f in frames)))
+        def the_rest() -> tuple[DataFrame, ...]:
+            lists = [lambda: keep(topics_in_use(inputs.topic_catalog)), lambda: keep(tracked_assets(markets, scores))]
+            topics, tracked = run_together(inputs.spark, lists)
+            sentiment = latest_sentiment(inputs.sentiment_records.where(markets.includes_row()), period)
+            return keep(tracked_sentiment(sentiment, topics, tracked)), topics, tracked
 
-    def tracked_sentiment(self) -> DataFrame:
-        return tracked_sentiment(self.sentiment, self.topics, self.tracked)
+        figures, others = run_together(inputs.spark, [visibility, the_rest])
+        return cls(figures, *others)
 
 
 def select_brands(evidence: BrandEvidence, markets: Markets, period: Period, count: int = TOP_BRANDS) -> DataFrame:
@@ -142,7 +152,7 @@ def _facts_per_name(evidence: BrandEvidence, markets: Markets, period: Period, c
     """One row per market and exact brand name, with everything that bears on picking it."""
     topic, nothing = F.col("topic"), F.lit("")
     by_metric = top_by_metric(evidence.visibility, evidence.topics, period, count)
-    by_sentiment = top_by_sentiment(evidence.tracked_sentiment(), period, count)
+    by_sentiment = top_by_sentiment(evidence.sentiment, period, count)
     owned_names = constant_rows(
         evidence.topics.sparkSession,
         (

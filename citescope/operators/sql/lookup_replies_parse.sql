@@ -1,20 +1,5 @@
 -- The author of each lookup key.
-WITH replies AS (
-    SELECT seq, kind, lookup_key, CASE WHEN json_valid(payload) THEN payload END AS body,
-        CASE WHEN json_type(body, '$.author_url') = 'VARCHAR' THEN trim(body ->> '$.author_url', $ws) END AS url,
-        CASE WHEN json_type(body, '$.author_name') = 'VARCHAR' THEN trim(body ->> '$.author_name', $ws) END AS name,
-        CASE WHEN json_type(body, '$.owner_username') = 'VARCHAR' THEN trim(body ->> '$.owner_username', $ws) END
-            AS owner,
-        regexp_replace(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', '')
-            AS path
-    FROM author_lookups
-)
-SELECT kind, lookup_key,
-    any_value(CASE kind
-        WHEN 'video'
-            THEN coalesce('@' || nullif(trim(regexp_extract(path, '^/*@([^/]*)', 1), $ws), ''), nullif(name, ''))
-        WHEN 'photo' THEN '@' || nullif(ltrim(owner, '@'), '')
-    END ORDER BY seq) AS author,
-    count(*) AS replies
-FROM replies
+-- uses: reply_authors
+SELECT kind, lookup_key, any_value(author ORDER BY seq) AS author, count(*) AS replies
+FROM reply_authors
 GROUP BY kind, lookup_key

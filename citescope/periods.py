@@ -26,6 +26,10 @@ class Period:
         """Whether the date column lies in the period; null for an undated row."""
         return F.col(day).between(F.lit(self.first), F.lit(self.last))
 
+    def onward(self) -> "Period":
+        """The same beginning, without an end."""
+        return Period(self.first, date.max - timedelta(days=1))
+
     def days(self) -> list[date]:
         return [self.first + timedelta(days=offset) for offset in range((self.last - self.first).days + 1)]
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,11 +11,11 @@ _MAX_ACTIONS = 8
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
-    """Run the actions in the caller's job group and return their results in order.
+    """Run the actions in the caller's job group and context, and return their results in order.
 
     The cluster then has other work while one action waits for its last task. If any fail, the others finish
     and the first error is raised.
     """
     with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

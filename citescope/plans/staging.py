@@ -5,9 +5,11 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import lru_cache
 from threading import Lock
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citescope.errors import SettingsError
@@ -18,6 +20,9 @@ _MIN_SPREAD_TASK_BYTES = 64 * 1024
 _SPREAD_RUN_ROWS = 32
 _STEPS_BETWEEN_STAGES = 4
 
+# The broadcast threshold is meant for compressed bytes. Decoded, small sources may take this many times as much.
+_DECODED_ALLOWANCE = 8
+
 _scratch_roots: dict[str, OwnFolder] = {}
 _scratch_lock = Lock()
 _staged_in_block: ContextVar[list[OwnFolder]] = ContextVar("staged_in_block")
@@ -69,13 +74,39 @@ def temporary_stages() -> Iterator[None]:
             folder.remove()
 
 
+def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """Have the frame's first action compute some aggregates on the way, and return a function that then gives them.
+
+    They count each row once if no shuffle follows. There are none if Spark saw that the frame must be empty.
+    """
+    observation = Observation()
+    frame = frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    return frame, lambda: observation.get if observation._jo.getRow().size() else {}
+
+
 def source_bytes(frame: DataFrame) -> int:
     """The size of everything that the frame reads. Huge where Spark doesn't know a source's size.
 
     Catalyst's estimate of the result is no safer guide: it shrinks with each projection and ignores `explode`.
     """
+    return sum(size for _, size in _sources(frame))
+
+
+def _sources(frame: DataFrame) -> list[tuple]:
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    return [(leaf, int(leaf.stats().sizeInBytes())) for leaf in map(leaves.apply, range(leaves.size()))]
+
+
+def _decoded_bytes(spark: SparkSession, source, size: int) -> int:
+    if source.nodeName() != "LogicalRelation" or (relation := source.relation()).toString() != "parquet":
+        return size
+    return sum(_decoded_file_bytes(spark, file, size) for file in relation.inputFiles())
+
+
+@lru_cache(maxsize=4096)
+def _decoded_file_bytes(spark: SparkSession, file: str, table_size: int) -> int:
+    """The table's size is part of the key, so that a file that was replaced is looked at again."""
+    return Location(spark, unquote(file)).decoded_parquet_bytes()
 
 
 def _sql_settings(frame: DataFrame):
@@ -83,8 +114,11 @@ def _sql_settings(frame: DataFrame):
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether all that the frame reads fits under `spark.sql.autoBroadcastJoinThreshold`."""
-    return source_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
+    """Whether all that the frame reads fits under `spark.sql.autoBroadcastJoinThreshold`, and isn't huge decoded."""
+    limit, sources = _sql_settings(frame).autoBroadcastJoinThreshold(), _sources(frame)
+    if sum(size for _, size in sources) > limit:
+        return False
+    return sum(_decoded_bytes(frame.sparkSession, *source) for source in sources) <= _DECODED_ALLOWANCE * limit
 
 
 def shared(frame: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from citescope.functions.cells import number
 from citescope.functions.labels import category_label
-from citescope.functions.text import null_if_empty
+from citescope.functions.text import is_filled, null_if_empty
 from citescope.functions.urls import host_key
 from citescope.operators import authors
 from citescope.operators.citations import CitationRules
 from citescope.operators.conform import caseless_key
 from citescope.periods import Period
+from citescope.plans.joins import join_lookup
 from citescope.plans.staging import shared
+from citescope.settings import Regions
 from citescope.sources.tables import SCORES
 
 _DERIVED_COLUMNS = ["domain", "category", "author"]
@@ -23,7 +25,7 @@ _ROUNDING = 1e-9
 def day_gaps(stored_days: DataFrame, period: Period) -> DataFrame:
     """Each market's runs of days without rows before its last stored one, given its `watermarks.stored_days`.
 
-    A refresh starts at the last stored day, so it would never fill these.
+    A citation refresh starts at the last stored day, so it would never fill these. A score export covers all days.
     """
     day_before_period = F.date_sub(F.lit(period.first), 1)
     previous = F.coalesce(F.lag("date").over(Window.partitionBy("market").orderBy("date")), day_before_period)
@@ -56,23 +58,30 @@ def citation_differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def score_differences(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per day and folded country, the stored score keys whose visibility has since changed, and the new keys.
+def score_differences(stored: DataFrame, latest: DataFrame, selection: DataFrame, regions: Regions) -> DataFrame:
+    """Per day and folded country, how the stored score keys compare with the provider's latest visibility.
 
-    Keys ignore case, as the table's do. A key that the provider doesn't report stands for a visibility of 0.
+    Keys ignore case, as the table's do. A blank cell, or a key that the provider doesn't report, stands for a
+    visibility of 0. A stored key is `revised` or, if none of its cells is a number, `unreadable`. A key that isn't
+    stored is `new` if an export would publish it: its brand is in the `selection` and its country has a region.
     """
-    lines = stored.select(*caseless_key(SCORES), F.coalesce(number("visibility"), F.lit(0.0)).alias("old"))
-    records = latest.select(*caseless_key(SCORES), F.coalesce("visibility", F.lit(0.0)).alias("new"))
-    change = F.abs(F.coalesce("new", F.lit(0.0)) - F.col("old"))
+    old = F.when(is_filled("visibility"), number("visibility")).otherwise(0.0)
+    lines = stored.select(*caseless_key(SCORES), old.alias("old"), F.lit(True).alias("is_stored"))
+    picked = join_lookup(latest, selection.select("market", "asset", "pick_order"), ["market", "asset"])
+    is_published = (F.isnotnull("pick_order") & regions.of_country("country").isNotNull()).alias("is_published")
+    records = picked.select(*caseless_key(SCORES), F.coalesce("visibility", F.lit(0.0)).alias("new"), is_published)
+    change, unstored = F.abs(F.coalesce("new", F.lit(0.0)) - F.col("old")), F.isnull("is_stored")
     return (
         lines.unionByName(records, allowMissingColumns=True)
         .groupBy(*SCORES.key)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .agg(*(F.max(name).alias(name) for name in ("old", "new", "is_stored", "is_published")))
         .groupBy("date", "country")
         .agg(
-            F.count("old").alias("stored_keys"),
+            F.count("is_stored").alias("stored_keys"),
             F.count_if(change > _ROUNDING).alias("revised_keys"),
-            F.count_if(F.isnull("old")).alias("new_keys"),
+            (F.count("is_stored") - F.count("old")).alias("unreadable_keys"),
+            F.count_if(unstored & F.col("is_published")).alias("new_keys"),
+            F.count_if(unstored & ~F.col("is_published")).alias("unpublished_keys"),
             F.max(F.when(change > _ROUNDING, change)).alias("largest_change"),
         )
     )

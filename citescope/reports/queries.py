@@ -155,14 +155,15 @@ def citations_repull_diff(spark: SparkSession, folder: Folder, calendar: Calenda
 
 
 def scores_repull_diff(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
-    """How many stored scores the provider has revised since, and how many it has added, per day and country."""
+    """How many stored scores the provider has revised since, and how many an export would add, per day and country."""
     inputs = Inputs.of(spark, folder)
     stored = with_geography(dated_in(inputs.stored_scores, calendar.scan), inputs.regions)
-    return audits.score_differences(stored, _visibility(inputs, calendar))
+    cube = ScoreCube.of(inputs, calendar)
+    return audits.score_differences(stored, cube.evidence.visibility, cube.selection, inputs.regions)
 
 
 def stored_day_gaps(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
-    """The runs of days that each market's stored facts lack, and that only a full pull would fill."""
+    """The runs of days that each market's stored facts lack. For citations, only a full pull would fill them."""
     inputs = Inputs.of(spark, folder)
 
     def gaps(fact: str) -> DataFrame:

@@ -14,7 +14,7 @@ from citescope.plans.joins import join_lookup
 from citescope.plans.ordering import number_rows
 from citescope.plans.staging import shared, stage
 
-# The prompts of a page are matched in blocks of about this size, so that no page can hold up one task.
+# A page's prompts, and a prompt's candidates, are matched in blocks of about this size, so none holds up one task.
 _BLOCK_SIZE = 1000
 
 
@@ -41,10 +41,10 @@ def similar_prompts(answers: DataFrame, threshold: float = 0.25, min_pages: int
         .distinct()
     )
 
-    pages = entries.select("prompt_id", "page")
+    candidates, pages = stage(candidates), entries.select("prompt_id", "page")
     either = F.col("small_size") + F.col("large_size") - F.col("shared")
     pairs = (
-        candidates.join(pages.toDF("small_id", "page"), "small_id")
+        _with_pages_of_smaller(candidates, pages)
         .join(pages.toDF("large_id", "page"), ["large_id", "page"], "left_semi")
         .groupBy(candidates.columns)
         .agg(F.count("*").alias("shared"))
@@ -69,6 +69,15 @@ def _ordered_pages(asked: DataFrame, min_pages: int) -> DataFrame:
     return stage(ordered.withColumn("blocks", F.ceil(F.col("prompts") / _BLOCK_SIZE)))
 
 
+def _with_pages_of_smaller(candidates: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per candidate pair and page of its smaller prompt. Each block of candidates gets a copy of the pages."""
+    blocks = stage(candidates.groupBy("small_id").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks")))
+    own_block, every_block = F.pmod(F.xxhash64("large_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = join_lookup(candidates, blocks, ["small_id"], "inner").withColumn("block", own_block)
+    copied = join_lookup(pages.toDF("small_id", "page"), blocks, ["small_id"], "inner").withColumn("block", every_block)
+    return dealt.join(copied.drop("blocks"), ["small_id", "block"])
+
+
 def _as_side(entries: DataFrame, side: str) -> DataFrame:
     return entries.select("page", "block", "prompt_id", "size", "pages_left").toDF(
         "page", "block", f"{side}_id", f"{side}_size", f"{side}_left"

@@ -1,5 +1,6 @@
 """Estimates from summaries of a fixed size."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,10 @@ _SKETCH_BITS = 13
 # Quantiles are off by at most one part in this many of a group's rows.
 _QUANTILE_ACCURACY = 1000
 
+# With this many counters per candidate, a URL's count is off by less than a third of what makes it heavy.
+_TRACKED_PER_CANDIDATE = 4
+_MERGING_TASKS = 512
+
 
 def daily_url_sketches(answers: DataFrame) -> DataFrame:
     """Per market, platform and day, the number of citations and a HyperLogLog sketch of their URLs."""
@@ -38,13 +43,16 @@ def distinct_urls(sketches: DataFrame, start: date) -> DataFrame:
 def heavy_urls(answers: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The URLs with at least that share of all citations, with exact counts, and no shuffle of all URLs.
 
-    A Misra-Gries summary names a few candidates, among them every heavy URL. A second scan counts those.
+    A frequent-items sketch names a few candidates, among them every heavy URL. A second scan counts those.
     """
-    cited = each_url(answers).select("url")
-    # One task merges the summaries, so there is one per core rather than one per input split.
-    summary = cited.coalesce(cited.sparkSession.sparkContext.defaultParallelism).freqItems(["url"], min_share / 2)
-    # It holds at most 2 / min_share URLs, which bounds both this broadcast and the counts below.
-    candidates = summary.select(F.explode("url_freqItems").alias("candidate"))
+    cited, most = each_url(answers).select("url"), math.ceil(2 / min_share)
+    # Each task of the scan sketches its own rows. The sketches are merged in two levels, so that no task gets many.
+    sketches = cited.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
+        F.expr(f"approx_top_k_accumulate(url, {_TRACKED_PER_CANDIDATE * most})").alias("sketch")
+    )
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PER_CANDIDATE * most})").alias("sketch"))
+    # The number of candidates bounds both this broadcast and the counts below.
+    candidates = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {most}).item")).alias("candidate"))
     counted = cited.join(F.broadcast(candidates), F.col("url") == F.col("candidate"), "left")
     counts = counted.groupBy(F.col("candidate").alias("url")).agg(F.count("*").alias("citations"))
     return (

@@ -85,7 +85,8 @@ class Markets:
     def __init__(self, markets: Iterable[Market]):
         self._markets = sorted(markets, key=lambda market: market.slug)
         self.slugs = [market.slug for market in self._markets]
-        self.countries = sorted({country for market in self._markets for country in market.countries})
+        self.owners = {name: market.slug for market in reversed(self._markets) for name in market.countries}
+        self.countries = sorted(self.owners)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Markets":
@@ -109,8 +110,7 @@ class Markets:
 
     def of_country(self, country: ColumnOrName) -> Column:
         """The market that lists exactly this country; the first by slug if several do."""
-        owners = {name: market.slug for market in reversed(self._markets) for name in market.countries}
-        return look_up(owners, country)
+        return look_up(self.owners, country)
 
     def owned_names(self) -> Column:
         """The folded names of the client's brands in the row's market."""
@@ -148,6 +148,7 @@ class Regions:
                 listed[_fold(country)].add(_trim(region))
         self._regions = {country: min(found) for country, found in listed.items() if country and len(found) == 1}
         self._labels = {label: min(found) for label, found in spellings.items()}
+        self.entries = sorted(self._regions.items()), sorted(self._labels.items())
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Regions":

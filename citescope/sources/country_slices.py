@@ -1,8 +1,14 @@
-"""How the shared facts are laid out: one slice per country, because an export replaces whole countries."""
+"""How the shared facts are laid out: in slices by country, because an export replaces whole countries.
 
+A country's slice may be followed by `SettledDays`, which a refresh can leave in place.
+"""
+
+import re
 from collections.abc import Collection
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citescope.functions.literals import constant_rows
@@ -11,17 +17,59 @@ from citescope.sources.datasets import SLICE, Dataset
 
 NO_COUNTRY = "none"
 
+_SEPARATOR = "~"
+
+
+class SettledDays(NamedTuple):
+    """The parts of the name of a slice that holds only rows of some complete days, derived by known `rules`."""
+
+    country: str
+    first: date
+    last: date
+    rules: str
+    export: str
+
+    @classmethod
+    def of(cls, name: str) -> "SettledDays | None":
+        if _SEPARATOR not in name:
+            return None
+        country, first, last, rules, export = name.split(_SEPARATOR)
+        return cls(country, date.fromisoformat(first), date.fromisoformat(last), rules, export)
+
+    @staticmethod
+    def label(first: Column, last: Column, rules: str, export: str) -> Column:
+        return F.concat_ws(_SEPARATOR, first.cast("string"), last.cast("string"), F.lit(rules), F.lit(export))
+
 
 def gathered_by_country(rows: DataFrame) -> DataFrame:
     """Give each country as many tasks as its size needs, so that it isn't cut into tiny files."""
     return rows.hint("rebalance", "country")
 
 
-def sliced_by_country(rows: DataFrame) -> DataFrame:
-    """Name each exact country's slice in a way that is valid, and distinct, on any file system."""
+def sliced_by_country(rows: DataFrame, settled: Column | None = None) -> DataFrame:
+    """Name each exact country's slice in a way that is valid, and distinct, on any file system.
+
+    Rows for which `settled` gives a `SettledDays.label` get a slice for that.
+    """
     readable = F.substring(F.url_encode(null_if_empty("country")), 1, 60)
-    name = F.concat(readable, F.lit("-"), F.hex(F.xxhash64("country")))
-    return rows.withColumn(SLICE, F.coalesce(name, F.lit(NO_COUNTRY)))
+    name = F.coalesce(F.concat(readable, F.lit("-"), F.hex(F.xxhash64("country"))), F.lit(NO_COUNTRY))
+    return rows.withColumn(SLICE, name if settled is None else F.concat_ws(_SEPARATOR, name, settled))
+
+
+def country_part(name: str) -> str:
+    return name.partition(_SEPARATOR)[0]
+
+
+def country_parts(spark: SparkSession, countries: Collection[str]) -> dict[str, str]:
+    """The `country_part` of each country's slices, mapped to that country."""
+    wanted = constant_rows(spark, ({"country": name} for name in countries), "country string")
+    return {row[SLICE]: row.country for row in sliced_by_country(wanted).collect()}
+
+
+def is_by_country(fact: Dataset) -> bool:
+    """Whether the dataset has rows, and all of them in slices by country."""
+    names = fact.version().slices
+    return bool(names) and all(re.fullmatch(f".+-[0-9A-F]+|{NO_COUNTRY}", country_part(name)) for name in names)
 
 
 def in_day_order(sliced: DataFrame) -> DataFrame:
@@ -29,9 +77,9 @@ def in_day_order(sliced: DataFrame) -> DataFrame:
     return sliced.sortWithinPartitions(SLICE, "date")
 
 
-def read_countries(fact: Dataset, countries: Collection[str] | None) -> DataFrame:
-    """At least the rows of those countries, or else of all. Other countries' files are not even listed."""
-    if countries is None or not fact.is_sliced():
+def read_countries(fact: Dataset, countries: Collection[str] | None, without: Collection[str] = ()) -> DataFrame:
+    """At least the rows of those countries, or else of all, `without` some slices. No other files are listed."""
+    if countries is None or not is_by_country(fact):
         return fact.read()
-    wanted = constant_rows(fact.location.spark, ({"country": name} for name in countries), "country string")
-    return fact.read({row[SLICE] for row in sliced_by_country(wanted).collect()})
+    wanted = country_parts(fact.location.spark, countries)
+    return fact.read({name for name in fact.version().slices if country_part(name) in wanted}.difference(without))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -22,15 +22,48 @@ DIALECT = {
 # A Unicode noncharacter. While it is the reader's word for null, only unquoted empty cells are null.
 _NO_CELL = chr(0xFFFF)
 
+# A file whose cells span lines can only be read by one task, so none is written much larger than a task's share.
+_ROWS_PER_FILE = 1_000_000
+
+# `monotonically_increasing_id` counts a partition's rows in this many low bits.
+LINE_BITS = 33
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("csv").options(**DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+
 
 def read_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
     """The files' cells as text. The scan fails on a file with another header.
 
     Empty cells are null. With `keep_empty` a quoted one is empty text, which is how Spark writes the two.
     """
+    return _read(spark, paths, columns, multiLine=True, nullValue=_NO_CELL if keep_empty else "")
+
+
+def read_large_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Like `read_csv`, for files of any size, with the `_piece` and `_line` of each record as in `with_positions`.
+
+    A quick scan of the lines first finds the files in which no cell spans lines. Spark can split those.
+    """
+    line, file = F.col("value"), F.col("_metadata.file_path")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    # Read line by line, a record of nothing but spaces would be skipped.
+    is_awkward = (quotes % 2 == 1) | line.rlike(r"^[\x00-\x20]+\z")
+    whole = [row[0] for row in spark.read.text(list(paths)).where(is_awkward).select(file).distinct().collect()]
+    split = _read(spark, paths, columns).where(~file.isin(whole))
+    return with_positions(split).union(with_positions(read_csv(spark, paths, columns).where(file.isin(whole))))
+
+
+def with_positions(scan: DataFrame) -> DataFrame:
+    """Add the `_piece` of a file that one task reads, and a `_line` number that rises within it. Both sort as read."""
+    piece = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return scan.select("*", piece.alias("_piece"), (F.monotonically_increasing_id() % (1 << LINE_BITS)).alias("_line"))
+
+
+def _read(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], **options) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in columns])
-    options = {"multiLine": True, "enforceSchema": False, "nullValue": _NO_CELL if keep_empty else ""}
-    return spark.read.options(**DIALECT, **options).schema(schema).csv(list(paths))
+    return spark.read.options(**DIALECT, **options, enforceSchema=False).schema(schema).csv(list(paths))
 
 
 def _read_by_header(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +87,7 @@ def concat_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]
     for path, header in headers.items():
         if header != expected:
             raise LayoutError(f"{path} has the columns {header}, not {expected}")
-    return read_csv(spark, paths, expected)
+    return read_large_csv(spark, paths, expected).drop("_piece", "_line")
 
 
 def read_domain_list(spark: SparkSession, path: str, market: str) -> DataFrame:

@@ -9,7 +9,7 @@ Superseded folders are never removed, since a reader may still be using them; `u
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
@@ -17,13 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from citescope.errors import ConcurrentWriteError, LayoutError, UsageError
-from citescope.sources.csv_files import DIALECT, read_csv
+from citescope.sources.csv_files import csv_writer, read_csv
 from citescope.sources.storage import Location, OwnFolder
 
 # Rows are assigned to slices by a column of this name, which is not stored. Without it there is one slice.
 SLICE = "slice"
 _WHOLE = "*"
 
+# Once twice as many versions are listed, the older half is archived, so finding the newest stays cheap.
+_LISTED_VERSIONS = 16
+
+# Given the names of the slices that a write has rows for, names those whose earlier rows go.
+Replaces = Callable[[Collection[str]], Collection[str]]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -34,6 +40,30 @@ class Version:
     slices: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    def entries(self) -> Iterator[tuple[str, str]]:
+        """Each slice with each of its folders, in order."""
+        return ((name, folder) for name in sorted(self.slices) for folder in self.slices[name])
+
+
+@dataclass(frozen=True)
+class Change:
+    """Rows that have been written to a dataset, but that no reader sees yet."""
+
+    dataset: "Dataset"
+    version: Version
+    folder: OwnFolder
+
+    def read(self) -> DataFrame:
+        """All rows that the dataset would hold. Use them before the change is committed."""
+        return self.dataset._read(self.version)
+
+    def commit(self, notes: dict | None = None) -> None:
+        self.dataset._commit(self.version if notes is None else replace(self.version, notes=notes))
+        self.dataset._written.append(self.folder)
+
+    def discard(self) -> None:
+        self.folder.remove()
+
 
 class Dataset:
     def __init__(self, location: Location, is_csv: bool = False):
@@ -43,26 +73,19 @@ class Dataset:
 
     def version(self) -> Version:
         names = (self.location / "versions").names()
-        if not names:
-            return Version()
-        return Version(**json.loads((self.location / "versions" / names[-1]).read_text()))
+        return self._version(int(names[-1].removesuffix(".json")) if names else 0)
 
     def exists(self) -> bool:
         return self.version().schema is not None
 
-    def is_sliced(self) -> bool:
-        """Whether the dataset holds rows that were written by slice."""
-        slices = self.version().slices
-        return bool(slices) and _WHOLE not in slices
-
     def folders(self, slices: Collection[str] | None = None) -> list[str]:
-        """Where the current files are, for tools that read them directly."""
+        """Where the current files are."""
         return self._folders(self.version(), slices)
 
     def unused_folders(self) -> list[str]:
         """The folders that the current version doesn't need, for a retention job to clear between runs."""
-        used = {folder.split("/")[0] for folders in self.version().slices.values() for folder in folders}
         data = self.location / "data"
+        used = {folder.removeprefix(f"{data}/").split("/")[0] for folder in self.folders()}
         return [str(data / name) for name in data.names() if name not in used]
 
     def read(self, slices: Collection[str] | None = None) -> DataFrame:
@@ -75,16 +98,39 @@ class Dataset:
         if current.schema is None:
             self._commit(Version(current.number, StructType.fromDDL(schema).jsonValue()))
 
+    def prepare(self, rows: DataFrame, replaces: Replaces | None = None, notes: dict | None = None) -> Change:
+        """Write rows that are to replace some slices or, by default, the whole content with its notes."""
+        if replaces:
+            self.check_layout(rows)
+        base = self.version() if replaces else Version(self.version().number)
+        folder = (self.location / "data").new_folder()
+        try:
+            written = self._save(rows, folder)
+        except Exception:
+            folder.remove()
+            raise
+        gone = replaces(written.keys()) if replaces else ()
+        slices = {name: folders for name, folders in base.slices.items() if name not in gone}
+        slices |= {name: [*slices.get(name, ()), path] for name, path in written.items()}
+        schema = rows.drop(SLICE).schema.jsonValue()
+        return Change(self, Version(base.number, schema, slices, base.notes if notes is None else notes), folder)
+
     def replace(
         self, rows: DataFrame, notes: dict | None = None, check: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Make the rows the whole content. `check` sees them as written, and can still refuse them by raising."""
-        self._write(Version(self.version().number), rows, notes, check=check)
+        change = self.prepare(rows, notes=notes)
+        try:
+            if check:
+                check(change.read())
+        except Exception:
+            change.discard()
+            raise
+        change.commit()
 
     def replace_slices(self, rows: DataFrame, notes: dict | None = None, add_to: Collection[str] = ()) -> None:
         """Replace the slices that have rows here and keep the others. Slices in `add_to` keep their rows too."""
-        self.check_layout(rows)
-        self._write(self.version(), rows, notes, add_to)
+        self.prepare(rows, lambda written: set(written).difference(add_to), notes).commit()
 
     def check_layout(self, rows: DataFrame) -> None:
         """Refuse rows whose columns, column order or types differ from those that the dataset holds."""
@@ -93,11 +139,12 @@ class Dataset:
             if stored != given:
                 raise LayoutError(f"{self.location} holds {stored}, not {given}")
 
-    def drop_slices(self, names: Collection[str]) -> None:
+    def drop_slices(self, names: Collection[str], notes: dict | None = None) -> None:
+        """Drop some slices, if the dataset has them, and replace the notes in the same step, if any are given."""
         current = self.version()
         kept = {name: folders for name, folders in current.slices.items() if name not in names}
-        if kept != current.slices:
-            self._commit(replace(current, slices=kept))
+        if (changed := replace(current, slices=kept, notes=current.notes if notes is None else notes)) != current:
+            self._commit(changed)
 
     def clear(self) -> None:
         """Go back to holding nothing, not even notes. What this very object wrote goes as the application ends."""
@@ -108,9 +155,15 @@ class Dataset:
     def _layout(self, schema: StructType) -> list[str]:
         return schema.names if self.is_csv else [column.simpleString() for column in schema]
 
+    def _listing(self, number: int, folder: str = "versions") -> Location:
+        return self.location / folder / f"{number:010d}.json"
+
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self._listing(number).read_text())) if number else Version()
+
     def _folders(self, version: Version, slices: Collection[str] | None) -> list[str]:
-        names = [name for name in sorted(version.slices) if slices is None or name in slices]
-        return [f"{self.location}/data/{folder}" for name in names for folder in version.slices[name]]
+        wanted = (folder for name, folder in version.entries() if slices is None or name in slices)
+        return [f"{self.location}/data/{folder}" for folder in wanted]
 
     def _read(self, version: Version, slices: Collection[str] | None = None) -> DataFrame:
         if version.schema is None:
@@ -120,32 +173,9 @@ class Dataset:
             return read_csv(self.location.spark, folders, schema.names, keep_empty=True)
         return self.location.spark.read.schema(schema).parquet(*folders)
 
-    def _write(
-        self,
-        base: Version,
-        rows: DataFrame,
-        notes: dict | None,
-        add_to: Collection[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        folder = (self.location / "data").new_folder()
-        slices = dict(base.slices)
-        try:
-            for name, path in self._save(rows, folder).items():
-                slices[name] = [*slices.get(name, ()), path] if name in add_to else [path]
-            schema = rows.drop(SLICE).schema.jsonValue()
-            changed = Version(base.number, schema, slices, base.notes if notes is None else notes)
-            if check:
-                check(self._read(changed))
-        except Exception:
-            folder.remove()
-            raise
-        self._commit(changed)
-        self._written.append(folder)
-
     def _save(self, rows: DataFrame, folder: OwnFolder) -> dict[str, str]:
         """Write the rows and return the folder of each slice, relative to `data/`."""
-        writer = rows.write.format("csv").options(**DIALECT) if self.is_csv else rows.write.format("parquet")
+        writer = csv_writer(rows) if self.is_csv else rows.write.format("parquet")
         if SLICE not in rows.columns:
             writer.save(folder.path)
             return {_WHOLE: folder.name}
@@ -153,7 +183,62 @@ class Dataset:
         return {unquote(name.partition("=")[2]): f"{folder.name}/{name}" for name in folder.names()}
 
     def _commit(self, changed: Version) -> None:
-        version = replace(changed, number=changed.number + 1)
-        listing = self.location / "versions" / f"{version.number:010d}.json"
-        if not listing.create_text(json.dumps(asdict(version), indent=1)):
+        number = changed.number + 1
+        text = json.dumps(asdict(replace(changed, number=number)), indent=1)
+        if self._listing(number, "archive").exists() or not self._listing(number).create_text(text):
             raise ConcurrentWriteError(f"{self.location} was changed by another writer; run the job again")
+        if number % _LISTED_VERSIONS == 0:
+            for name in (self.location / "versions").names()[:-_LISTED_VERSIONS]:
+                (self.location / "versions" / name).move_to(self.location / "archive" / name)
+
+
+class PublishedDataset(Dataset):
+    """A dataset that other tools read at a fixed `path`, which holds its current files and no others.
+
+    A commit moves the superseded folders back under `data/` and the new ones into place. No file is copied, and
+    nothing moves until all rows are written and checked. If the moves are cut short, `read` still finds every
+    folder, and the next commit completes them. A frame that was read earlier ends when its folders are superseded.
+    """
+
+    def __init__(self, location: Location, is_csv: bool = False, path_of: Callable[[str], Location] | None = None):
+        """With `path_of`, each slice has a fixed path of its own instead, and must be written whole."""
+        super().__init__(location, is_csv)
+        self.path = location / "current"
+        self._path_of = path_of
+
+    def _place(self, name: str, folder: str) -> Location:
+        if self._path_of:
+            return self._path_of(name)
+        write, _, subfolder = folder.partition("/")
+        return self.path / f"{subfolder or f'{SLICE}=all'}-{write[:12]}"
+
+    def _receipt(self, number: int) -> Location:
+        return self.location / "archive" / f"{number:010d}.placed"
+
+    def _folders(self, version: Version, slices: Collection[str] | None) -> list[str]:
+        # A change that isn't committed yet still has the number of the version that it builds on.
+        committed, all_placed = set(self._version(version.number).entries()), self._receipt(version.number).exists()
+
+        def find(name: str, folder: str) -> str:
+            origin = self.location / "data" / folder
+            is_placed = (name, folder) in committed and (all_placed or not origin.exists())
+            return str(self._place(name, folder) if is_placed else origin)
+
+        return [find(name, folder) for name, folder in version.entries() if slices is None or name in slices]
+
+    def _commit(self, changed: Version) -> None:
+        self._move_into_place(changed.number)
+        super()._commit(changed)
+        self._move_into_place(changed.number + 1)
+
+    def _move_into_place(self, number: int) -> None:
+        if not number or self._receipt(number).exists():
+            return
+        before, after = (set(self._version(at).entries()) for at in (number - 1, number))
+        for name, folder in before - after:
+            if not (origin := self.location / "data" / folder).exists():
+                self._place(name, folder).move_to(origin)
+        for name, folder in after - before:
+            if (origin := self.location / "data" / folder).exists():
+                origin.move_to(self._place(name, folder))
+        self._receipt(number).make_folder()

@@ -1,6 +1,7 @@
 """The folder of input tables that a run reads."""
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import cached_property, partial, reduce
 from hashlib import sha256
 from urllib.parse import unquote
@@ -38,13 +39,17 @@ class Inputs:
     """A table is `NAME.parquet` in the folder, as one file or many, plus the dataset `NAME` that a job adds to.
 
     The answers and the stored facts come `spread` for text work on every row; `scan` suits a mere count of them.
-    Given a warehouse, the stored facts are those that it has `published`.
+    Given a warehouse, the stored facts are those that it has `published`. To replay an earlier run, `as_of` leaves
+    out what the provider delivered at that time (UTC) or later.
     """
 
-    def __init__(self, spark: SparkSession, folder: object, published: Warehouse | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: object, published: Warehouse | None = None, as_of: datetime | None = None
+    ):
         self.spark = spark
         self.folder = Location(spark, folder)
         self._published = published
+        self._as_of = as_of
 
     @classmethod
     def of(cls, spark: SparkSession, folder: "Folder") -> "Inputs":
@@ -69,6 +74,14 @@ class Inputs:
             return constant_rows(self.spark, [], schema)
         raise UsageError(f"There is no table {name} in {self.folder}")
 
+    def as_of(self, moment: datetime) -> "Inputs":
+        return Inputs(self.spark, self.folder, self._published, moment)
+
+    def _delivered(self, rows: DataFrame) -> DataFrame:
+        if self._as_of is None:
+            return rows
+        return rows.where(F.col("pulled_at") < F.lit(self._as_of.isoformat()).cast("timestamp_ntz"))
+
     def _setting(self, name: str, from_file: DataFrame | None) -> DataFrame:
         if from_file is not None and self.has(name):
             raise SettingsError(f"{self.folder} has {name} both as a table and in a text file; keep only one")
@@ -113,7 +126,7 @@ class Inputs:
 
     @cached_property
     def answers(self) -> DataFrame:
-        return spread(self.scan("answers"))
+        return self._delivered(spread(self.scan("answers")))
 
     def answer_batches(self, files_per_batch: int = 20_000) -> AnswerBatches:
         """The answers cut into groups of files. A batch's name changes if its files do."""
@@ -123,17 +136,17 @@ class Inputs:
         def read(group: list[str]) -> DataFrame:
             if len(group) == len(files):
                 return self.answers
-            return spread(self.spark.read.schema(schemas.ANSWERS).parquet(*map(unquote, group)))
+            return self._delivered(spread(self.spark.read.schema(schemas.ANSWERS).parquet(*map(unquote, group))))
 
         return {sha256(" ".join(group).encode()).hexdigest(): partial(read, group) for group in groups or [[]]}
 
     @cached_property
     def visibility_records(self) -> DataFrame:
-        return self.scan("visibility_records")
+        return self._delivered(self.scan("visibility_records"))
 
     @cached_property
     def sentiment_records(self) -> DataFrame:
-        return self.scan("sentiment_records")
+        return self._delivered(self.scan("sentiment_records"))
 
     @cached_property
     def author_lookups(self) -> DataFrame:

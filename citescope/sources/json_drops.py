@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from citescope.functions.json_values import string_value
+from citescope.functions.json_values import STRICT_JSON, is_one_object, string_value
 from citescope.functions.text import is_filled
 from citescope.plans.staging import computed_once
 from citescope.sources import schemas
@@ -20,12 +20,12 @@ def _name(value: Column) -> Column:
 def parse_answer_lines(lines: DataFrame) -> DataFrame:
     """Turn a batch or stream of text lines into the columns of the answers table, plus `broken_line`.
 
-    A line that is not an answer with a `seq` keeps its raw text in `broken_line` and has nothing else.
+    A line that is not exactly one answer with a `seq` keeps its raw text in `broken_line` and has nothing else.
     """
     answers = StructType.fromDDL(schemas.ANSWERS)
     declared = [StructField(field.name, VariantType()) if field.name in _NAMES else field for field in answers]
     declared.append(StructField(_CORRUPT, StringType()))
-    parse = F.from_json("value", StructType(declared), {"columnNameOfCorruptRecord": _CORRUPT})
+    parse = F.from_json("value", StructType(declared), STRICT_JSON | {"columnNameOfCorruptRecord": _CORRUPT})
 
     parsed = F.col("parsed")
     sound = parsed[_CORRUPT].isNull() & parsed["seq"].isNotNull()
@@ -34,7 +34,7 @@ def parse_answer_lines(lines: DataFrame) -> DataFrame:
         "topic": F.struct(_name(parsed["topic"]).alias("name")),
         "region": _name(parsed["region"]),
     }
-    return computed_once(lines.where(is_filled("value")), "parsed", parse).select(
+    return computed_once(lines.where(is_filled("value")), "parsed", F.when(is_one_object("value"), parse)).select(
         *(F.when(sound, value).alias(name) for name, value in values.items()),
         F.when(~sound, F.col("value")).alias("broken_line"),
     )

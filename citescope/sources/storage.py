@@ -42,6 +42,17 @@ class Location:
         finally:
             stream.close()
 
+    def decoded_parquet_bytes(self) -> int:
+        """About how much memory this Parquet file's values take, by its footer. Repeated text counts each time."""
+        reader_class = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader_class.readFooter(self.spark._jsc.hadoopConfiguration(), self._resolve()[1])
+        total = 0
+        for chunk in (chunk for group in footer.getBlocks().toArray() for chunk in group.getColumns().toArray()):
+            sizes = chunk.getSizeStatistics()
+            text = sizes and sizes.getUnencodedByteArrayDataBytes().orElse(None)
+            total += 8 * chunk.getValueCount() + (text or chunk.getTotalUncompressedSize())
+        return total
+
     def create_text(self, text: str) -> bool:
         """Make the file appear complete or not at all. False, and no change, if it already exists."""
         files, path = self._resolve()
@@ -56,6 +67,16 @@ class Location:
         files.delete(draft, False)
         return False
 
+    def make_folder(self) -> None:
+        files, path = self._resolve()
+        files.mkdirs(path)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a path that doesn't exist yet."""
+        (files, path), (_, new_path) = self._resolve(), target._resolve()
+        if not (files.mkdirs(new_path.getParent()) and files.rename(path, new_path)):
+            raise OSError(f"{self} could not be moved to {target}")
+
     def new_folder(self, prefix: str = "") -> "OwnFolder":
         return OwnFolder(self, prefix)
 

@@ -1,10 +1,11 @@
 """Where the jobs keep what they publish."""
 
 from collections.abc import Collection
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-from citescope.sources.datasets import Dataset
+from citescope.sources.datasets import Dataset, PublishedDataset
 from citescope.sources.storage import Location
 from citescope.sources.tables import Table
 
@@ -15,21 +16,26 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: object):
         self.root = Location(spark, root)
 
-    def table(self, table: Table) -> Dataset:
-        """The typed table that all markets share."""
-        return Dataset(self.root / "tables" / table.name)
+    def table(self, table: Table) -> PublishedDataset:
+        """The typed table that all markets share. Tools read it at `tables/TABLE/current`."""
+        return PublishedDataset(self.root / "tables" / table.name)
 
-    def files(self, table: Table) -> Dataset:
-        """The CSV export that all markets share."""
-        return Dataset(self.root / "files" / table.name, is_csv=True)
+    def files(self, table: Table) -> PublishedDataset:
+        """The CSV export that all markets share. Tools read it at `files/TABLE/current`."""
+        return PublishedDataset(self.root / "files" / table.name, is_csv=True)
 
     def current(self, table: Table) -> Dataset | None:
         """The typed table if it holds anything, else the shared files if they do."""
         return next((dataset for dataset in (self.table(table), self.files(table)) if dataset.version().slices), None)
 
     def market_files(self, table: Table) -> Dataset:
-        """Each market's sorted CSV export, in a slice of its own until it is merged into the shared one."""
-        return Dataset(self.root / "markets" / table.name, is_csv=True)
+        """Each market's sorted CSV export, as a slice at `markets/MARKET/TABLE` until it is merged."""
+        markets = self.root / "markets"
+        return PublishedDataset(self.root / "exports" / table.name, True, lambda slug: markets / quote(slug, "") / table.name)
+
+    def author_ledger(self) -> Dataset:
+        """Every call that was made to a social site, with its reply."""
+        return Dataset(self.root / "lookups")
 
     def quarantine(self, name: str) -> Dataset:
         """Rows that were not published, with the reason, in one slice per run."""

@@ -20,7 +20,11 @@ from citescope.plans.staging import stage
 from citescope.sources.datasets import SLICE, Dataset
 from citescope.sources.inputs import Inputs
 from citescope.sources.tables import CITATIONS
-from citescope.streaming.drops import append_batch, drain
+from citescope.streaming.drops import append_batch, drain_complete_days
+
+# A queue keeps this many buckets for good. A bucket is rewritten as one folder once it has that many.
+_QUEUE_BUCKETS = 64
+_FOLDERS_PER_BUCKET = 16
 
 
 def ingest_citations(
@@ -38,7 +42,8 @@ def ingest_citations(
         outputs = ((table, rows), (quarantine, pending.where(is_unmapped())))
         run_together(inputs.spark, (partial(append_batch, to, part.select(columns), name) for to, part in outputs))
 
-    drain(rules.uncategorised(visibility_answers(answers, calendar.scan, keep_undated=True)), table, write)
+    cited = rules.uncategorised(visibility_answers(answers, calendar.scan.onward(), keep_undated=True))
+    drain_complete_days(cited, calendar.scan, table, write)
 
 
 def refresh_window(answers: DataFrame, inputs: Inputs, calendar: Calendar, table: Dataset) -> None:
@@ -50,11 +55,11 @@ def refresh_window(answers: DataFrame, inputs: Inputs, calendar: Calendar, table
     if not table.exists():
         _start_refresh(inputs, calendar, table)
     first_day = look_up(table.version().notes["pull_from"], "market", "date")
-    cited = flatten(visibility_answers(answers, calendar.scan).where(F.col("date") >= first_day))
+    cited = flatten(visibility_answers(answers, calendar.scan.onward()).where(F.col("date") >= first_day))
     new = cited.withColumns({"region": inputs.regions.of_country("country"), "origin": F.lit("new")})
     unknown = {name: F.lit(None).cast("string") for name in CITATIONS.columns if name not in new.columns}
     rows = new.withColumns(unknown).where(~is_unmapped()).select("market", "origin", *CITATIONS.columns)
-    drain(rows, table, partial(append_batch, table))
+    drain_complete_days(rows, calendar.scan, table, partial(append_batch, table))
 
 
 def _start_refresh(inputs: Inputs, calendar: Calendar, table: Dataset) -> None:
@@ -73,14 +78,23 @@ def describe_refresh(table: Dataset) -> DataFrame:
 
 
 def queue_lookups(answers: DataFrame, inputs: Inputs, calendar: Calendar, queue: Dataset) -> None:
-    """Append each newly cited post or video to the queue once, unless a recorded reply names its author."""
-    known = stage(authors.recorded_authors(inputs.author_lookups).select(LOOKUP_KEY))
-    citations = flatten(visibility_answers(answers, calendar.scan, keep_undated=True))
-    keys = authors.with_known_author(citations, inputs.social).where(F.isnotnull("lookup_key")).select(LOOKUP_KEY)
-
-    def write(batch: DataFrame, name: str) -> None:
-        earlier = queue.version().slices.keys() - {name}
-        settled = known.unionByName(queue.read(earlier)) if earlier else known
-        append_batch(queue, batch.distinct().join(settled, LOOKUP_KEY, "left_anti"), name)
+    """Append each newly cited post or video to the queue once, unless a recorded reply names its author.
 
-    drain(keys, queue, write)
+    The queue lies in buckets by key, and a batch reads only the buckets of its own unknown keys.
+    """
+    known = stage(authors.recorded_authors(inputs.author_lookups).select(LOOKUP_KEY))
+    citations = flatten(visibility_answers(answers, calendar.scan.onward(), keep_undated=True))
+    keys = authors.with_known_author(citations, inputs.social).where(F.isnotnull("lookup_key"))
+    bucket = F.pmod(F.xxhash64(*LOOKUP_KEY), F.lit(_QUEUE_BUCKETS)).cast("string")
+
+    def write(batch: DataFrame, _: str) -> None:
+        rows, folders = stage(batch.select(LOOKUP_KEY).distinct().join(known, LOOKUP_KEY, "left_anti")), {}
+        if queue.exists():
+            touched = {row[0] for row in rows.select(bucket).distinct().collect()}
+            folders = {name: len(held) for name, held in queue.version().slices.items() if name in touched}
+            full = {name for name, count in folders.items() if count >= _FOLDERS_PER_BUCKET}
+            rows = rows.join(queue.read(touched), LOOKUP_KEY, "left_anti").unionByName(queue.read(full))
+        growing = [name for name, count in folders.items() if count < _FOLDERS_PER_BUCKET]
+        queue.replace_slices(rows.withColumn(SLICE, bucket).hint("rebalance", SLICE), add_to=growing)
+
+    drain_complete_days(keys.select(*LOOKUP_KEY, "date"), calendar.scan, queue, write)

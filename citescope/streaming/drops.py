@@ -2,15 +2,19 @@
 
 The provider delivers rows days late and revises old figures, so no event-time watermark would be safe. State
 that grows with the data is therefore kept in the written tables, not in Spark's state store.
+
+A drop is read only once, so its rows of the run day, which isn't complete yet, are held back until it is.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citescope.functions.cells import week
-from citescope.plans.staging import temporary_stages
+from citescope.periods import Period
+from citescope.plans.concurrency import run_together
+from citescope.plans.staging import stage, temporary_stages
 from citescope.session import session_settings
 from citescope.sources.datasets import SLICE, Dataset
 
@@ -54,18 +58,53 @@ def drain(
         query.stop()
 
 
+def drain_complete_days(stream: DataFrame, period: Period, table: Dataset, write: Callable[[DataFrame, str], None]) -> None:
+    """Like `drain`, but rows whose `date` lies after the period wait beside the table. Batches come staged.
+
+    Once a later call's period covers their day, they go to `write` as a batch of their own.
+    """
+    held = held_back(table)
+    is_due = F.isnull("date") | (F.col("date") <= F.lit(period.last))
+
+    def hold(rows: DataFrame, name: str) -> None:
+        own = {waiting for waiting in held.version().slices if waiting.endswith(f"_{name}")}
+        held.prepare(rows.withColumn(SLICE, F.format_string(f"%s_{name}", F.col("date").cast("string"))), lambda _: own).commit()
+
+    def split(batch: DataFrame, name: str) -> None:
+        batch = stage(batch, stream.sparkSession)
+        parts = [partial(write, batch.where(is_due), name), partial(hold, batch.where(~is_due), name)]
+        run_together(stream.sparkSession, parts)
+
+    drain(stream, table, split)
+
+    def due_slices() -> list[str]:
+        version = held.version()
+        return version.notes.get("releasing") or sorted(name for name in version.slices if name[:10] <= str(period.last))
+
+    # What is being released is noted first, so that after a stop the very same rows come again under the same name.
+    while due := due_slices():
+        held.drop_slices([], notes={"releasing": due})
+        with temporary_stages():
+            write(held.read(due), f"released-{due[0]}")
+        held.drop_slices(due, notes={})
+
+
+def held_back(table: Dataset) -> Dataset:
+    """The rows that have arrived for a stream's table, but whose day isn't complete yet."""
+    return Dataset(table.location / "held_back")
+
+
 def append_batch(table: Dataset, rows: DataFrame, name: str) -> None:
     """Add the rows as the batch's own slice, which a replay replaces rather than doubles."""
     table.replace_slices(rows.withColumn(SLICE, F.lit(name)))
 
 
 def upsert_batch(table: Dataset, rows: DataFrame, reduce_keys: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge dated rows into a table that is sliced by week, rewriting only the weeks that they touch.
+    """Merge staged, dated rows into a table that is sliced by market and day, rewriting only those that they touch.
 
     `reduce_keys` makes one row of each key's rows, and must not care about their order or about repeats.
     """
-    monday = week("date").cast("string")
+    name = F.concat_ws("_", F.col("date").cast("string"), F.url_encode("market"))
     if table.exists():
-        touched = [row[0] for row in rows.select(monday).distinct().collect()]
-        rows = rows.unionByName(table.read(touched))
-    table.replace_slices(reduce_keys(rows).withColumn(SLICE, monday))
+        rows = rows.unionByName(table.read({row[0] for row in rows.select(name).distinct().collect()}))
+    table.replace_slices(reduce_keys(rows).withColumn(SLICE, name).hint("rebalance", SLICE))

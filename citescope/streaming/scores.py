@@ -9,7 +9,7 @@ from citescope.operators.records import FIGURES, SCORE_KEY, sentiment_versions,
 from citescope.periods import Period
 from citescope.settings import Markets
 from citescope.sources.datasets import Dataset
-from citescope.streaming.drops import drain, upsert_batch
+from citescope.streaming.drops import drain, drain_complete_days, upsert_batch
 
 _WINDOW_DAYS = 7
 _WINDOW_STATE_PARTITIONS = 4
@@ -22,8 +22,8 @@ def upsert_visibility(records: DataFrame, period: Period, table: Dataset) -> Non
         figures = (F.max_by(name, "seq").alias(name) for name in FIGURES)
         return rows.groupBy(*SCORE_KEY).agg(F.max("seq").alias("seq"), *figures)
 
-    versions = visibility_versions(records, period).select(*SCORE_KEY, "seq", *FIGURES)
-    drain(versions, table, lambda batch, _: upsert_batch(table, batch, latest))
+    versions = visibility_versions(records, period.onward()).select(*SCORE_KEY, "seq", *FIGURES)
+    drain_complete_days(versions, period, table, lambda batch, _: upsert_batch(table, batch, latest))
 
 
 def attach_sentiment(visibility: DataFrame, sentiment: DataFrame, period: Period, table: Dataset) -> None:
@@ -38,13 +38,13 @@ def attach_sentiment(visibility: DataFrame, sentiment: DataFrame, period: Period
         values = (F.max_by(value, seq).alias(value) for value, seq in sides.items())
         return rows.groupBy(*SCORE_KEY).agg(*values, *(F.max(seq).alias(seq) for seq in sides.values()))
 
-    seq = F.col("seq")
-    figures = visibility_versions(visibility, period).select(*SCORE_KEY, "visibility", seq.alias("visibility_seq"))
-    shares = sentiment_versions(sentiment, period).select(
+    seq, onward = F.col("seq"), period.onward()
+    figures = visibility_versions(visibility, onward).select(*SCORE_KEY, "visibility", seq.alias("visibility_seq"))
+    shares = sentiment_versions(sentiment, onward).select(
         *SCORE_KEY, F.col("share").alias("positive_sentiment"), seq.alias("sentiment_seq")
     )
     both = figures.unionByName(shares, allowMissingColumns=True)
-    drain(both, table, lambda batch, _: upsert_batch(table, batch, latest))
+    drain_complete_days(both, period, table, lambda batch, _: upsert_batch(table, batch, latest))
 
 
 def attached_sentiment(table: Dataset) -> DataFrame:
@@ -56,14 +56,29 @@ def track_owned_mentions(answers: DataFrame, markets: Markets, period: Period, t
     """Keep the client's mention rate per market and platform for the seven days from every `window_start`.
 
     The state is two counts per market, platform and day, however many answers come, so none is ever expired.
+    Days after the period are counted too, but enter the windows only once they are complete.
     """
-    judged = with_ownership(with_names(visibility_answers(answers, period), folded, "platform"), markets)
+    judged = with_ownership(with_names(visibility_answers(answers, period.onward()), folded, "platform"), markets)
+    counts = judged.groupBy("market", "platform", "date").agg(
+        F.count("*").alias("answers"), F.count_if("owned").alias("owned_answers")
+    )
+    days, covered = Dataset(table.location / "days"), {"through": str(period.last)}
+
+    def write(batch: DataFrame, _: str) -> None:
+        days.replace(batch)
+        table.replace(_window_rates(days.read().where(period.contains())), covered)
+
+    drain(counts, table, write, "complete", _WINDOW_STATE_PARTITIONS)
+    if days.exists() and table.version().notes != covered:
+        table.replace(_window_rates(days.read().where(period.contains())), covered)
+
+
+def _window_rates(days: DataFrame) -> DataFrame:
     # Windows are made of dates, because `window()` would shift them with the session's time zone.
     starts = F.sequence(F.date_sub("date", _WINDOW_DAYS - 1), "date")
-    rates = (
-        judged.withColumn("window_start", F.explode(starts))
+    return (
+        days.withColumn("window_start", F.explode(starts))
         .groupBy("market", "platform", "window_start")
-        .agg(F.count("*").alias("answers"), F.count_if("owned").alias("owned_answers"))
+        .agg(*(F.sum(name).alias(name) for name in ("answers", "owned_answers")))
         .withColumn("owned_rate", F.col("owned_answers") / F.col("answers"))
     )
-    drain(rates, table, lambda batch, _: table.replace(batch), "complete", _WINDOW_STATE_PARTITIONS)

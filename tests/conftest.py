@@ -5,8 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from citescope.jobs.run import Run
+from citescope.periods import SNAPSHOT
 from citescope.session import build_session, session_settings
+from citescope.sources.inputs import Inputs
+from citescope.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
+from tests.rows import write_tables
+from tests.runs import LOADED
 
 # With these settings no frame counts as small, so small test data takes the plans meant for a cluster.
 CLUSTER_PLANS = {
@@ -57,3 +63,12 @@ def medium_tables() -> Path:
 @pytest.fixture(scope="session")
 def odd_tables(spark, tmp_path_factory) -> Path:
     return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
+
+
+@pytest.fixture
+def new_run(spark, tmp_path):
+    def build(input_rows: dict, **options) -> Run:
+        inputs = Inputs(spark, write_tables(tmp_path / "inputs", **input_rows))
+        return Run(inputs, Warehouse(spark, tmp_path / "warehouse"), SNAPSHOT, load_date=LOADED, **options)
+
+    return build

@@ -13,12 +13,17 @@ def test_gaps_run_from_the_start_of_reporting_to_the_last_stored_day(spark, tmp_
     ]
 
 
-def test_a_stored_zero_without_a_record_is_no_revision(spark, tmp_path):
-    stored = [stored_score("SAME "), stored_score("Revised"), stored_score("Absent", visibility="0")]
-    figures = {"Same": 0.5, "Revised": 0.75, "New": 0.1}
+def test_only_a_changed_number_is_a_revision_and_only_a_publishable_key_is_new(spark, tmp_path):
+    cells = {"SAME ": "0.5", "Revised": "0.5", "Absent": "0", "Junk": "n/a"}
+    stored = [stored_score(asset, visibility=cell) for asset, cell in cells.items()]
+    figures = {"Same": 0.5, "Revised": 0.75, "Junk": 0.9, "Acme": 0.1, "Never selected": 0.1}
     records = [visibility(asset, figure, date="2026-10-01") for asset, figure in figures.items()]
+    records.append(visibility("Acme", 0.1, "Nowhere", date="2026-10-01"))
     folder = write_tables(tmp_path, stored_scores=stored, visibility_records=records)
-    assert queries.scores_repull_diff(spark, folder).collect() == [(date(2026, 10, 1), "aland", 3, 1, 1, 0.25)]
+    assert sorted(queries.scores_repull_diff(spark, folder).collect()) == [
+        (date(2026, 10, 1), "aland", 4, 1, 1, 1, 1, 0.25),
+        (date(2026, 10, 1), "nowhere", 0, 0, 0, 0, 1, None),
+    ]
 
 
 def test_a_dry_run_tells_filled_cells_from_changed_ones(spark, tmp_path):

@@ -1,13 +1,20 @@
 """Authors from URLs, lookups and earlier exports. All accounts and posts are made up for the tests."""
 
+import logging
+import time
 from datetime import date
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from uuid import uuid4
 
+import pytest
+
 from citescope.functions.social import SocialSites
 from citescope.operators.authors import restore_authors, with_known_author
-from citescope.operators.live_lookup import PacedCaller, RemoteSite, live_directory, resolve_remotely
+from citescope.operators.live_lookup import AuthorLedger, PacedCaller, RemoteSite, Reply, resolve_remotely
+from citescope.sources.datasets import Dataset
+from citescope.sources.storage import Location
 from tests.rows import frame, values
 
 KEYS = "kind string, lookup_key string"
@@ -92,9 +99,15 @@ def test_a_spent_budget_stops_one_site_only(spark, tmp_path):
     assert values(results, "kind", "author", "status") == expected
 
 
-def test_each_unknown_key_is_asked_for_once_however_often_the_result_is_used(spark, tmp_path):
+@pytest.fixture
+def saved_calls(spark, tmp_path_factory):
+    return Dataset(Location(spark, tmp_path_factory.mktemp("ledger")))
+
+
+def test_each_unknown_key_is_asked_for_once_however_often_the_result_is_used(spark, tmp_path, saved_calls):
     known = frame(spark, [("photo", "known", "@known")], f"{KEYS}, author string")
-    directory = live_directory({"photo": RemoteSite(partial(recording_resolver, tmp_path), delay_seconds=0)}, known)
+    site = RemoteSite(partial(recording_resolver, tmp_path), delay_seconds=0)
+    directory = AuthorLedger(saved_calls).directory(known, {"photo": site})
     found = directory(frame(spark, [("photo", "known"), ("photo", "a"), ("photo", "b")], KEYS))
     for _ in range(2):
         assert values(found, "lookup_key", "author") == [("a", "@photo"), ("b", "@photo"), ("known", "@known")]
@@ -107,3 +120,42 @@ def test_many_keys_are_asked_for_in_waves_without_losing_or_repeating_one(spark,
     results = resolve_remotely(frame(spark, [("photo", key) for key in keys], KEYS), {"photo": site})
     assert values(results, "lookup_key", "status") == [(key, "resolved") for key in keys]
     assert sorted(call.stem for call in tmp_path.iterdir()) == keys
+
+
+def test_failures_and_cool_downs_carry_over_from_wave_to_wave(spark, saved_calls):
+    def blocked(request):
+        return Reply(None, str(time.time()))
+
+    site = RemoteSite(blocked, 1, delay_seconds=0, cooldown_seconds=3, failures_before_cooldown=4, calls_per_task=1)
+    wanted = frame(spark, [("photo", f"key{number}", 1) for number in range(5)], f"{KEYS}, citations bigint")
+    assert AuthorLedger(saved_calls).work_off(wanted, {"photo": site}).collect() == [("photo", 0, 0, 5, 0, 0, 1)]
+    assert len(saved_calls.folders()) > 2
+    waits = [later - earlier for earlier, later in pairwise(sorted(map(float, values(saved_calls.read(), "payload"))))]
+    assert waits[3] >= 3
+
+
+def test_a_restart_asks_for_no_saved_author_and_reports_the_rest(spark, tmp_path, saved_calls, monkeypatch, caplog):
+    def resolve(request):
+        author = recording_resolver(tmp_path, request)
+        return Reply(None, "not json") if request["lookup_key"] == "key0" else Reply(author, "{}")
+
+    def stop_after_saving(*arguments, **options):
+        Dataset.replace_slices(saved_calls, *arguments, **options)
+        raise InterruptedError
+
+    keys = [*(("video", f"key{number}", 2) for number in range(8)), ("photo", "late", 1)]
+    wanted = frame(spark, keys, f"{KEYS}, citations bigint")
+    sites = {"video": RemoteSite(resolve, 1, 0, calls_per_task=4), "photo": RemoteSite(resolve, budget_seconds=0)}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(saved_calls, "replace_slices", stop_after_saving)
+        AuthorLedger(saved_calls).work_off(wanted, sites)
+    known = AuthorLedger(saved_calls).authors().count()
+
+    with caplog.at_level(logging.INFO, "citescope"):
+        report = AuthorLedger(saved_calls).work_off(wanted, sites)
+    assert sorted(report.collect()) == [("photo", 0, 0, 0, 1, 0, 0), ("video", known, 7 - known, 1, 0, 14, 0)]
+    assert 0 < known < 7
+    assert sorted(call.stem for call in tmp_path.iterdir() if call.stem != "key0") == [key for _, key, _ in keys[1:8]]
+    assert set(values(saved_calls.read(), "status", "payload")) == {("failed", "not json"), ("resolved", "{}")}
+    assert f"video lookups: {known} known, {7 - known} resolved, 1 failed, 0 deferred" in caplog.text
+    assert "budget for photo lookups is spent" in caplog.text

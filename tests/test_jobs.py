@@ -1,6 +1,5 @@
 """What the jobs publish, refuse and recover from."""
 
-import csv
 import logging
 from dataclasses import replace
 from datetime import date, datetime
@@ -12,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from citescope.errors import EmptyResultError, LayoutError, ProgressError, UnmappedCountryError, UsageError
-from citescope.jobs.citations import Mode, enrich_citations, export_citations
+from citescope.jobs.citations import enrich_citations, export_citations
 from citescope.jobs.combine import combine_exports
 from citescope.jobs.daily import run_daily
 from citescope.jobs.dimensions import rebuild_dimensions
 from citescope.jobs.prompts import export_prompts
+from citescope.jobs.pull_plan import Mode
 from citescope.jobs.reload import reload_tables
 from citescope.jobs.run import Run
 from citescope.jobs.scores import export_scores
@@ -29,65 +29,8 @@ from citescope.sources.country_slices import sliced_by_country
 from citescope.sources.datasets import SLICE
 from citescope.sources.inputs import Inputs
 from citescope.sources.tables import CITATIONS, DIMENSIONS, PROMPTS, SCORES, TABLES
-from citescope.sources.warehouse import Warehouse
-from tests.rows import (
-    answer,
-    frame,
-    prompt,
-    stored_citation,
-    stored_score,
-    values,
-    visibility,
-    write_table,
-    write_tables,
-)
-
-LOADED = datetime(2026, 11, 10, 4, 30)
-LATER = datetime(2026, 11, 10, 5, 30)
-WEST = {"market": "west", "region": "Corland"}
-
-
-@pytest.fixture
-def new_run(spark, tmp_path):
-    def build(input_rows: dict, **options) -> Run:
-        inputs = Inputs(spark, write_tables(tmp_path / "inputs", **input_rows))
-        return Run(inputs, Warehouse(spark, tmp_path / "warehouse"), SNAPSHOT, load_date=LOADED, **options)
-
-    return build
-
-
-def csv_lines(dataset, slices=None) -> list[dict]:
-    """The records as a plain CSV reader meets them, file after file."""
-    lines = []
-    for folder in dataset.folders(slices):
-        for part in sorted(Path(folder).glob("part-*")):
-            with part.open(newline="", encoding="utf-8") as text:
-                lines += csv.DictReader(text)
-    return lines
-
-
-def published(run: Run) -> list[str]:
-    return [table.name for table in TABLES if any(dataset.exists() for dataset in run.warehouse.datasets(table)[:3])]
-
-
-DAILY_TABLES = {
-    "visibility_records": [visibility("Rival", 0.5), visibility("Rival", 0.25, "Corland", market="west")],
-    "prompt_catalog": [prompt("East?", "Aland"), prompt("Anywhere?", market="west")],
-    "answers": [
-        answer("https://late.example", date="2026-09-30"),
-        answer("https://again.example", date="2026-10-01"),
-        answer("https://new.example", "https://new.example"),
-        answer("https://today.example", date="2026-11-10"),
-        answer("https://west.example", date="2026-09-02", **WEST),
-    ],
-    "stored_citations": [
-        stored_citation("https://older.example", date="2026-09-15", country=None, region="Aland"),
-        stored_citation("https://last-day.example"),
-        stored_citation("https://abbreviated.example", country="AL"),
-    ],
-    "stored_scores": [stored_score("Replaced"), stored_score("Kept", country="Borland")],
-}
-DAILY_URLS = [f"https://{name}.example" for name in ("abbreviated", "again", "new", "new", "older", "west")]
+from tests.rows import answer, frame, prompt, stored_citation, stored_score, values, visibility, write_table
+from tests.runs import DAILY_TABLES, DAILY_URLS, LATER, LOADED, WEST, csv_lines, published
 
 
 def test_a_daily_run_publishes_eight_tables_twice_over_and_a_rerun_doubles_nothing(new_run):

@@ -164,3 +164,11 @@ def test_recommended_sites_are_cited_later_far_more_often_than_others(spark, med
 
 def test_every_odd_topic_gets_its_recommendations(spark, cluster_plans, odd_tables):
     recommended_and_base_rate(spark, odd_tables)
+
+
+def test_the_mention_model_has_the_same_width_at_any_size(spark):
+    def width(rows: int) -> int:
+        known = spark.range(rows).selectExpr("array(string(id % 3)) AS traits", "id % 2 = 0 AS mentioned")
+        return mentions.train(known, max_iterations=1).stages[-1].numFeatures
+
+    assert width(2) == width(5000) == 2**mentions.HASH_BITS

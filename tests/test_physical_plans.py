@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from citescope.cli import named_queries
-from citescope.jobs.citations import PullPlan
+from citescope.jobs.pull_plan import PullPlan
 from citescope.operators.answers import visibility_answers
 from citescope.operators.citations import CitationRules
 from citescope.operators.conform import conform
@@ -72,3 +72,8 @@ def test_a_refresh_skips_stored_days_in_the_scan_but_keeps_undated_answers(spark
 def test_the_zeros_of_the_score_fact_are_not_shuffled(spark, small_tables, plan_of):
     plan = plan_of(ScoreCube.of(Inputs(spark, small_tables), SNAPSHOT).rows())
     assert "Generate" in plan and not re.search(r"\bExchange|Cartesian|NestedLoop", plan)
+
+
+def test_sketching_heavy_urls_keeps_the_tasks_of_its_scan(spark, small_tables, plan_of):
+    plan = plan_of(named_queries()["approx_heavy_urls"](spark, small_tables))
+    assert "partial_approx_top_k_accumulate" in plan and "approx_top_k_combine" in plan and "Coalesce" not in plan

@@ -11,7 +11,7 @@ from citescope.plans.components import with_components
 from citescope.plans.concurrency import run_together
 from citescope.plans.joins import join_lookup
 from citescope.plans.ordering import number_rows, rank_descending, running_total
-from citescope.plans.staging import stage, temporary_stages
+from citescope.plans.staging import is_small, stage, temporary_stages
 from citescope.sources.storage import Location
 from tests.comparison import assert_same_rows
 from tests.rows import frame, values
@@ -69,6 +69,14 @@ def test_components_follow_long_chains_and_stars(spark):
     assert sorted(values(groups, "ids")) == [chain, star, [300, 301], [400]]
 
 
+def test_repetitive_text_is_judged_by_its_decoded_size(spark):
+    def staged(rows: int):
+        return stage(spark.range(rows).selectExpr("id", "repeat('Which pump? ', 400) AS prompt"))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert is_small(staged(100)) and not is_small(staged(10_000))
+
+
 def test_staging_uses_the_shared_checkpoint_folder(spark):
     files = stage(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir", "") in name for name in files)

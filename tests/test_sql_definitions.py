@@ -74,7 +74,9 @@ class TestOnTablesWithoutRows:
             "brand_selection": 2,
             "column_violations": 25,
             "daily_run": 8,
+            "daily_run_next_day": 12,
             "market_watermarks": 2,
+            "publish_constraint_gate": 17,
             "scores_export_summary": 2,
             "tracked_assets_resolve": 4,
         }

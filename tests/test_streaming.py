@@ -9,15 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from citescope.periods import SNAPSHOT
+from citescope.jobs.run import Run
+from citescope.jobs.streams import Stream, catch_up
+from citescope.periods import SNAPSHOT, Calendar
 from citescope.sources import schemas
 from citescope.sources.datasets import Dataset
 from citescope.sources.inputs import Inputs
 from citescope.sources.storage import Location
+from citescope.sources.warehouse import Warehouse
 from citescope.streaming import citations, scores
-from citescope.streaming.drops import read_drops
+from citescope.streaming.drops import held_back, read_drops
 from tests.comparison import assert_same_rows, defined_rows
-from tests.rows import answer, stored_citation, values, write_table, write_tables
+from tests.rows import answer, sentiment, stored_citation, values, visibility, write_table, write_tables
 
 
 class StopsOnce(Dataset):
@@ -124,3 +127,66 @@ def test_a_restarted_refresh_keeps_its_first_watermarks(spark, table, tmp_path:
         ("new", "first", date(2026, 10, 1)),
         ("new", "second", date(2026, 10, 1)),
     ]
+
+
+@pytest.mark.parametrize("stream", list(Stream))
+def test_two_run_days_over_the_same_drops_equal_one_run_on_the_later(spark, tmp_path, stream):
+    days = ["2026-11-08", "2026-11-09", "2026-11-10"]
+    drops = {
+        "answers": [answer(f"https://photo.example/p/{day}", date=day) for day in days],
+        "visibility_records": [visibility("Acme", 0.5, date=day) for day in days],
+        "sentiment_records": [sentiment("Acme", 80, date=day) for day in days],
+    }
+    for name, rows in drops.items():
+        write_table(tmp_path / "drops" / name / "first.parquet", rows, schemas.INPUT_TABLES[name])
+    inputs = Inputs(spark, write_tables(tmp_path / "inputs"))
+
+    def rows_on(day: int, warehouse: str) -> list:
+        run = Run(inputs, Warehouse(spark, tmp_path / warehouse), Calendar(date(2026, 11, day)))
+        return catch_up(run, stream, str(tmp_path / "drops")).read().collect()
+
+    first, second = rows_on(9, "daily"), rows_on(10, "daily")
+    assert (len(first), len(second)) == ((7, 8) if stream is Stream.OWNED_MENTIONS else (1, 2))
+    assert_same_rows(second, rows_on(10, "once"))
+
+
+def test_a_release_that_stops_midway_doubles_nothing_on_a_later_day(spark, table, tmp_path):
+    days = [f"2026-11-0{day}" for day in (1, 2, 3, 4)]
+    write_table(tmp_path / "drops" / "first.parquet", [answer(day, date=day) for day in days], schemas.ANSWERS)
+    inputs, quarantine = Inputs(spark, write_tables(tmp_path / "inputs")), Dataset(Location(spark, tmp_path / "aside"))
+
+    def ingest(day: int) -> None:
+        stream = read_drops(spark, str(tmp_path / "drops"), schemas.ANSWERS)
+        citations.ingest_citations(stream, inputs, Calendar(date(2026, 11, day)), table, quarantine)
+
+    ingest(2)
+    with pytest.raises(InterruptedError):
+        ingest(3)
+    ingest(4)
+    assert values(table.read(), "url") == days[:3] and values(held_back(table).read(), "url") == days[3:]
+
+
+def test_an_upsert_rewrites_only_the_markets_days_that_it_touches(spark, tmp_path):
+    table, stream = Dataset(Location(spark, tmp_path / "table")), str(tmp_path / "drops")
+
+    def files_after(name: str, *records: dict) -> set[str]:
+        write_table(tmp_path / "drops" / name, list(records), schemas.VISIBILITY_RECORDS)
+        scores.upsert_visibility(read_drops(spark, stream, schemas.VISIBILITY_RECORDS), SNAPSHOT.scan, table)
+        return set(table.read().inputFiles())
+
+    grid = [visibility("Acme", 0.1, date=f"2026-11-0{day}", market=slug) for day in (2, 3) for slug in ("east", "west")]
+    before = files_after("first.parquet", *grid)
+    after = files_after("second.parquet", visibility("Acme", 0.9, date="2026-11-03", seq=99))
+    assert len(before) == len(after) == 4 and len(after - before) == 1
+    assert values(table.read(), "visibility") == [0.1, 0.1, 0.1, 0.9]
+
+
+def test_a_queues_buckets_are_compacted_as_they_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(citations, "_QUEUE_BUCKETS", 1)
+    monkeypatch.setattr(citations, "_FOLDERS_PER_BUCKET", 2)
+    for key in "abc":
+        cited = answer("https://photo.example/p/Always", f"https://photo.example/p/{key}")
+        write_table(tmp_path / "drops" / f"{key}.parquet", [cited], schemas.ANSWERS)
+    stream, queue = read_drops(spark, str(tmp_path / "drops"), schemas.ANSWERS, 1), Dataset(Location(spark, tmp_path / "q"))
+    citations.queue_lookups(stream, Inputs(spark, write_tables(tmp_path / "inputs")), SNAPSHOT, queue)
+    assert values(queue.read(), "lookup_key") == ["Always", "a", "b", "c"] and len(queue.folders()) == 1
