@@ -13,6 +13,7 @@ library, which is used here only to read the model and to normalise text.
 import math
 import re
 from collections.abc import Iterator
+from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -30,8 +31,8 @@ MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 600_000
 
-# A lattice column: the best score up to here, the piece that ends that path, and the ids along it.
-_Column = tuple[float, str, tuple[int, ...]]
+# A lattice column: the best score up to here, and the piece that ends that path.
+_Column = tuple[float, str]
 
 
 def encode_pieces(docs: DataFrame, model: "PieceModel") -> DataFrame:
@@ -91,6 +92,7 @@ class PieceModel:
         self._adds_space = library.normalize("a").startswith(MARK)
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._endings = {piece[start:] for piece in self._ids for start in range(len(piece))}
+        self._longest = max(map(len, self._ids))
         self._pairs: dict[int, bool] = {}
         self._cache = WordCache()
 
@@ -116,15 +118,13 @@ class PieceModel:
     def _walk_trie(self, words: pa.Array) -> pa.Array:
         order = pc.sort_indices(words)
         extend = self._merged_column if self._is_bpe else self._likeliest_column
-        path, lattice, found = "", [(0.0, "", ())], []
+        path, lattice, found = "", [(0.0, "")], []
         for word in words.take(order).to_numpy(zero_copy_only=False):
-            while not word.startswith(path):
-                path = path[:-1]
-            del lattice[len(path) + 1 :]
-            for end in range(len(path) + 1, len(word) + 1):
-                lattice.append(extend(lattice, word[:end]))
+            del lattice[len(commonprefix([path, word])) + 1 :]
+            for end in range(len(lattice), len(word) + 1):
+                lattice.append(extend(lattice, word[max(0, end - self._longest) : end]))
             path = word
-            found.append(lattice[-1][2])
+            found.append(self._trace_back(lattice))
         return pa.array(found, pa.list_(pa.int32())).take(pc.sort_indices(order))
 
     def _last_pieces(self, prefix: str) -> list[str]:
@@ -142,7 +142,7 @@ class PieceModel:
             return lattice[-len(piece)][0] + self._scores.get(piece, self._unknown_score)
 
         best = max(reversed(self._last_pieces(prefix)), key=score)
-        return score(best), best, self._followed_by(lattice[-len(best)][2], best)
+        return score(best), best
 
     def _merged_column(self, lattice: list[_Column], prefix: str) -> _Column:
         """Exactly one last piece continues a valid path, so the shortest needs no test."""
@@ -151,8 +151,7 @@ class PieceModel:
             if self._stay_apart(lattice[-len(piece)][1], piece):
                 best = piece
                 break
-        score, _, ids = lattice[-len(best)]
-        return score + self._scores.get(best, self._unknown_score), best, self._followed_by(ids, best)
+        return lattice[-len(best)][0] + self._scores.get(best, self._unknown_score), best
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces, best score first, ends in just these two."""
@@ -169,10 +168,17 @@ class PieceModel:
                 self._pairs[key] = apart
         return apart
 
-    def _followed_by(self, ids: tuple[int, ...], piece: str) -> tuple[int, ...]:
-        """An unknown character becomes its bytes. Without byte pieces, a run of them is one unknown id."""
-        if piece in self._ids:
-            return (*ids, self._ids[piece])
-        if self._byte_ids:
-            return (*ids, *(self._byte_ids[byte] for byte in piece.encode()))
-        return ids if ids[-1:] == (self._library.unk_id(),) else (*ids, self._library.unk_id())
+    def _trace_back(self, lattice: list[_Column]) -> list[int]:
+        """The ids along the best path. An unknown character becomes its bytes or, without byte pieces, a run of them
+        becomes one unknown id."""
+        ids, end = [], len(lattice) - 1
+        while end:
+            piece = lattice[end][1]
+            end -= len(piece)
+            if piece in self._ids:
+                ids.append(self._ids[piece])
+            elif self._byte_ids:
+                ids.extend(self._byte_ids[byte] for byte in reversed(piece.encode()))
+            elif ids[-1:] != [self._library.unk_id()]:
+                ids.append(self._library.unk_id())
+        return ids[::-1]

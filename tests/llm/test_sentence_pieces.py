@@ -1,3 +1,6 @@
+import struct
+import tracemalloc
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,9 +29,11 @@ def test_any_text_gets_the_ids_of_the_sentencepiece_library(texts):
 
 
 def test_a_unigram_model_gets_the_path_with_the_best_score(tmp_path):
-    # Appending a trainer setting to the file turns the same pieces and scores into a unigram model.
+    # Appending a trainer setting to the file turns the same pieces into a unigram model. Runs of spaces score -1e9
+    # in it, which would swamp all other scores in the library's single-precision sums.
     path = tmp_path / "unigram.model"
-    path.write_bytes(PATH.read_bytes() + b"\x12\x02\x18\x01")
+    rescored = PATH.read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -32_000))
+    path.write_bytes(rescored + b"\x12\x02\x18\x01")
     library, words = SentencePieceProcessor(model_file=str(path)), [*prose(1, 400).split(), "unbelievably", "a🦜🦜b"]
 
     def score(ids: list[int]) -> float:
@@ -48,6 +53,17 @@ def test_words_with_a_common_prefix_share_its_columns(monkeypatch):
     assert prefixes == ["▁", "▁t", "▁te", "▁tes", "▁test", "▁teste", "▁tested", "▁testi", "▁testin", "▁testing"]
 
 
+def test_a_text_without_any_space_takes_memory_in_proportion_to_its_length():
+    text = "".join(prose(1, 5000).split())
+    tracemalloc.start()
+    try:
+        found = encoded(MODEL, [text, "z"])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == LIBRARY.encode([text, "z"]) and peak < 1000 * len(text)
+
+
 def test_odd_rows_are_encoded_like_any_other_and_come_back(spark):
     rows = decode_pieces(encode_pieces(documents(spark, ODD_ROWS), MODEL), MODEL)
     expected = [(doc_id, LIBRARY.encode(text or ""), text or "") for doc_id, text in ODD_ROWS]
