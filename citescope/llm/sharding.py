@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from citescope.errors import UsageError
 from citescope.llm.documents import repeated_ids
-from citescope.plans.joins import broadcast_if_small
+from citescope.plans.joins import broadcast_if_small, join_lookup
 from citescope.plans.staging import stage
 
 # A shard's id is a one followed by its prefix, and must fit a bigint.
@@ -87,15 +87,14 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = 64 << 20, seed:
 
 
 def _hashed(docs: DataFrame, seed: int) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("row"))
-    by_id = F.xxhash64("row.doc_id", F.lit(seed))
-    repeated = repeated_ids(docs)
+    by_id = F.xxhash64("doc_id", F.lit(seed)).alias("hash")
+    rows, repeated = docs.select(by_id, F.struct("*").alias("row")), repeated_ids(docs).select(by_id)
     if repeated.isEmpty():
-        return rows.withColumn("hash", by_id)
-    repeated, same_id = broadcast_if_small(repeated), F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+        return rows
     # Row numbers could differ when a task is run again, so they are fixed by staging.
-    numbered = rows.join(repeated, same_id, "left_semi").withColumn("hash", F.xxhash64(by_id, F.monotonically_increasing_id()))
-    return rows.join(repeated, same_id, "left_anti").withColumn("hash", by_id).unionByName(stage(numbered))
+    numbered = F.xxhash64("hash", F.monotonically_increasing_id())
+    told_apart = stage(join_lookup(rows, repeated, ["hash"], "left_semi").withColumn("hash", numbered))
+    return join_lookup(rows, repeated, ["hash"], "left_anti").unionByName(told_apart)
 
 
 def _bucket(depth: int) -> Column:
