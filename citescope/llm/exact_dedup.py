@@ -138,7 +138,7 @@ class CopyTracker:
         contents = stage(texts.select("locator", _content(bytes).alias("variant")))
 
         originals = contents.select(F.col("locator").alias("first"), F.col("variant").alias("original"))
-        both = hits.join(broadcast_if_small(originals), "first").join(contents, "locator")
+        both = join_lookup(hits, originals, ["first"], "inner").join(contents, "locator")
         return both.where(F.col("variant") != F.col("original")).select("locator", "variant")
 
 
