@@ -12,7 +12,7 @@ All levels share their buckets: a suffix is shuffled once, and scans and merges
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
@@ -28,6 +28,7 @@ from citescope.errors import ConcurrentWriteError, UsageError
 from citescope.llm.blocks import MEBIBYTE, fixed_slices, flat_bytes, sized_blocks
 from citescope.llm.documents import early_shuffle_cleanup, id_and_text
 from citescope.plans.staging import stage, temporary_stages
+from citescope.session import session_settings
 from citescope.sources.storage import Location, OwnFolder
 
 DEPTH = 32
@@ -113,7 +114,9 @@ class SuffixIndex:
             merged.append(kept.pop())
         if len(merged) < 2:
             return levels
-        return [*kept, self._write_level(reduce(DataFrame.union, (self.read_level(name) for name, _ in merged)))]
+        # Nothing in a plain write asks for buckets, so Spark would otherwise split the files as it likes.
+        with session_settings(self._spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+            return [*kept, self._write_level(_bucket_by_bucket(self.read_level(name) for name, _ in merged))]
 
     def _save(self, levels: list[tuple[str, int]], found: str) -> None:
         state = self._state
@@ -130,8 +133,13 @@ def merge_scan(newest: DataFrame, levels: list[DataFrame]) -> DataFrame:
     runs = [level.withColumn("is_new", F.lit(level is newest)) for level in (*levels, newest)]
     neighbours = Window.partitionBy("prefix")
     matched = (F.count("*").over(neighbours) > 1) & F.max("is_new").over(neighbours)
-    merged = reduce(DataFrame.union, runs).withColumn("matched", matched)
-    return merged.where("matched").drop("prefix", "is_new", "matched")
+    return _bucket_by_bucket(runs).withColumn("matched", matched).where("matched").drop("prefix", "is_new", "matched")
+
+
+def _bucket_by_bucket(levels: Iterable[DataFrame]) -> DataFrame:
+    """A union with one task per bucket. Spark sees that the buckets agree only if the key bears no table's name."""
+    united = reduce(DataFrame.union, (level.withColumnRenamed("prefix", "key") for level in levels))
+    return united.withColumnRenamed("key", "prefix")
 
 
 @contextmanager

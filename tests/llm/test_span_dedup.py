@@ -75,6 +75,7 @@ def test_equal_levels_merge_and_scans_need_no_shuffle(spark, tmp_path, capsys):
     older, newer = (index.read_level(folder.name) for folder in tmp_path.glob("level-*"))
     merge_scan(newer, [older]).explain()
     assert "Exchange" not in capsys.readouterr().out
+    assert [len(list(folder.glob("*.parquet"))) for folder in tmp_path.glob("level-*")] == [2, 2]
     assert spark.catalog.listTables() == []
 
 
