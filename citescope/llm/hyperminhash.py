@@ -22,6 +22,8 @@ REGISTERS_PER_BAND = 4
 BANDS = BUCKETS // REGISTERS_PER_BAND
 SKETCH = "doc_id bigint, n_shingles bigint, digest binary, registers binary"
 
+_LONGER_BANDS, _FURTHER_REGISTERS = 4, 3
+
 # A double holds this many bits exactly, so its exponent counts the leading zeros.
 _VALUE_BITS = 53
 
@@ -62,27 +64,26 @@ def as_registers(column: pa.Array) -> np.ndarray:
 
 
 def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The `bands` of each non-empty sketch. Sets of similarity s share none with probability (1 - s ** 4) ** 64.
-
-    Short texts would all agree on their empty buckets. So each empty bucket first borrows the register of a filled
-    one, which it looks for in a fixed random order of its own.
-    """
-    buckets = np.arange(BUCKETS)
-    draws = mix(np.arange(BUCKETS * BUCKETS)).reshape(BUCKETS, BUCKETS)
-    np.fill_diagonal(draws, 0)
-    lender_at_turn = np.argsort(draws, axis=0)
-    turn_of_lender = np.argsort(lender_at_turn, axis=0).astype(np.uint8)
-
-    for block in sized_blocks(batches, "registers", MEBIBYTE):
-        registers = as_registers(block["registers"])
-        turns = np.array([turn_of_lender[filled].min(axis=0) for filled in registers > 0])
-        borrowed = np.take_along_axis(registers, lender_at_turn[turns, buckets], axis=1)
-        cells = mix((buckets << 8 | turns) << 16 | borrowed)
+    """The `bands` of each non-empty sketch. Sets of similarity s share none with probability (1 - s ** 4) ** 64."""
+    for block, cells in _filled_cells(batches):
         keys = cells.reshape(-1, REGISTERS_PER_BAND).sum(axis=1).view(np.int64)
         bands = pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * BANDS, keys)
         yield pa.record_batch({"doc_id": block["doc_id"], "bands": bands})
 
 
+def longer_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lengthen each sketch's band, given as `group`, in four ways by three further registers that the band picks.
+
+    Two sets of similarity s that shared the band share 4 * s ** 3 of the longer ones on average. That is less than
+    one below 0.63, so dissimilar pairs thin out, while pairs at 0.75 or more meet ever more often.
+    """
+    for block, cells in _filled_cells(batches):
+        for seeds in np.arange(_LONGER_BANDS * _FURTHER_REGISTERS, dtype=np.uint64).reshape(_LONGER_BANDS, -1):
+            draws = mix(mix(block["group"].to_numpy())[:, None] + seeds)
+            further = np.take_along_axis(cells, (draws % BUCKETS).astype(np.int64), axis=1)
+            yield pa.record_batch({"group": (draws ^ further).sum(axis=1).view(np.int64), "doc_id": block["doc_id"]})
+
+
 def estimate_jaccard(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The similarity of one set to each of some others, and the number of buckets that each estimate rests on.
 
@@ -98,6 +99,25 @@ def estimate_jaccard(one: np.ndarray, size: int, others: np.ndarray, sizes: np.n
     return (agreeing - by_chance) / filled, filled
 
 
+def _filled_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Blocks of non-empty sketches, each with a hash of every register.
+
+    Short texts would all agree on their empty buckets. So each empty bucket first borrows the register of a filled
+    one, which it looks for in a fixed random order of its own.
+    """
+    buckets = np.arange(BUCKETS)
+    draws = mix(np.arange(BUCKETS * BUCKETS)).reshape(BUCKETS, BUCKETS)
+    np.fill_diagonal(draws, 0)
+    lender_at_turn = np.argsort(draws, axis=0)
+    turn_of_lender = np.argsort(lender_at_turn, axis=0).astype(np.uint8)
+
+    for block in sized_blocks(batches, "registers", MEBIBYTE):
+        registers = as_registers(block["registers"])
+        turns = np.array([turn_of_lender[filled].min(axis=0) for filled in registers > 0])
+        borrowed = np.take_along_axis(registers, lender_at_turn[turns, buckets], axis=1)
+        yield block, mix((buckets << 8 | turns) << 16 | borrowed)
+
+
 def _shingle_hashes(words: np.ndarray, offsets: np.ndarray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each shingle, repeats included, and their number per text. A shorter text is one shingle."""
     lengths = np.diff(offsets)

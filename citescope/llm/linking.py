@@ -5,10 +5,12 @@ members are compared unless they are known to be connected already. The members
 popular anchor are its core: they are connected, so no pair of them matters any more. Only the *strays* outside the
 core are then compared with the other blocks. A huge group of near copies thus costs time in proportion to its
 size, and no connection is lost in any group.
+
+A group with very many strays, such as unrelated texts with a common footer, can be divided into finer groups instead.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,34 +27,42 @@ from citescope.plans.staging import stage
 Comparison = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
 _ANCHORS = 8
+_CROWDED_STRAY_BLOCKS = 8
+_REFINEMENTS = 8
 _MEMBER = ["group", "doc_id", "weight", "blocks"]
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, compare: Comparison, block_weight: int) -> DataFrame:
+def link_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    compare: Comparison,
+    block_weight: int,
+    refine: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links (`a`, `b`) that connect two members of a group exactly if a chain of similar members does.
 
     `members` has a bigint `group`, `doc_id` and `weight`, and `payloads` has, per `doc_id`, what `compare` needs.
+    `refine` gets the members of groups that are crowded with strays, with their payloads, and returns the members
+    of finer groups that take their place. A group that is still crowded after several such steps is compared in full.
     """
-    anchors = F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))) for seed in range(_ANCHORS)))
-    blocks = F.ceil(F.sum("weight") / block_weight)
-    groups = stage(members.groupBy("group").agg(blocks.alias("blocks"), F.when(blocks > 1, anchors).alias("anchors")))
-
-    is_anchor = F.coalesce(F.array_contains("anchors", F.col("doc_id")), F.lit(False))
-    dealt = members.join(broadcast_if_small(groups), "group").select(
-        *_MEMBER,
-        F.col("doc_id").alias("known"),
-        is_anchor.alias("first"),
-        F.explode(F.when(is_anchor, positions(F.col("blocks"))).otherwise(F.array(_home("blocks")))).alias("block"),
-    )
-    labelled = _label(dealt, payloads, compare, firsts_against_rest=False)
-    labelled = stage(labelled.where("root != doc_id OR blocks > 1"))
-    links = labelled.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
-
-    divided = labelled.where((F.col("blocks") > 1) & (F.col("block") == _home("blocks")))
-    if divided.isEmpty():
-        return links
-    relabelled = _label(_stray_tiles(divided, block_weight), payloads, compare, firsts_against_rest=True)
-    return links.union(relabelled.where("root != known").select("known", "root"))
+    links = []
+    for steps_left in range(_REFINEMENTS if refine else 0, -1, -1):
+        labelled = _label(_blocks(members, block_weight), payloads, compare, firsts_against_rest=False)
+        labelled = stage(labelled.where("root != doc_id OR blocks > 1"))
+        links.append(labelled.select("doc_id", "root"))
+
+        divided = labelled.where((F.col("blocks") > 1) & (F.col("block") == _home("blocks")))
+        cores = stage(_cores(divided, block_weight))
+        if cores.isEmpty():
+            break
+        unsettled = divided.join(broadcast_if_small(cores), "group")
+        is_crowded = (F.col("stray_blocks") > _CROWDED_STRAY_BLOCKS) & F.lit(steps_left > 0)
+        relabelled = _label(_stray_tiles(unsettled.where(~is_crowded)), payloads, compare, firsts_against_rest=True)
+        links.append(relabelled.where("root != known").select("known", "root"))
+        if cores.where(is_crowded).isEmpty():
+            break
+        members = stage(refine(unsettled.where(is_crowded).join(payloads, "doc_id")))
+    return reduce(DataFrame.union, links).toDF("a", "b")
 
 
 def least_connected_ids(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
@@ -78,14 +88,30 @@ def _home(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "group"), F.col(blocks))
 
 
-def _stray_tiles(labelled: DataFrame, block_weight: int) -> DataFrame:
-    """Meet each block of a group's strays with each block of all its members."""
-    parts = labelled.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
-    stray_blocks = F.ceil((F.sum("weight") - F.max("weight")) / block_weight)
-    cores = parts.groupBy("group").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("core"), stray_blocks.alias("stray_blocks")
+def _blocks(members: DataFrame, block_weight: int) -> DataFrame:
+    """Deal each member of a group of several to its `block`, and the anchors to all, where they come `first`."""
+    anchors = F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))) for seed in range(_ANCHORS)))
+    blocks = F.when(F.count("*") > 1, F.ceil(F.sum("weight") / block_weight))
+    groups = members.groupBy("group").agg(blocks.alias("blocks"), F.when(blocks > 1, anchors).alias("anchors"))
+    is_anchor = F.coalesce(F.array_contains("anchors", F.col("doc_id")), F.lit(False))
+    return members.join(broadcast_if_small(stage(groups.where("blocks > 0"))), "group").select(
+        *_MEMBER,
+        F.col("doc_id").alias("known"),
+        is_anchor.alias("first"),
+        F.explode(F.when(is_anchor, positions(F.col("blocks"))).otherwise(F.array(_home("blocks")))).alias("block"),
     )
-    members = labelled.join(broadcast_if_small(stage(cores.where("stray_blocks > 0"))), "group")
+
+
+def _cores(labelled: DataFrame, block_weight: int) -> DataFrame:
+    """For each group with strays, the root of its `core` and the number of `stray_blocks` that the rest fills."""
+    parts = labelled.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
+    core, stray_blocks = F.max(F.struct("weight", "root"))["root"], (F.sum("weight") - F.max("weight")) / block_weight
+    cores = parts.groupBy("group").agg(core.alias("core"), F.ceil(stray_blocks).alias("stray_blocks"))
+    return cores.where("stray_blocks > 0")
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Meet each block of a group's strays with each block of all its members."""
 
     def tiles(count: Column, first: bool, number: Callable[[Column], Column]) -> Column:
         return F.transform(positions(count), lambda at: F.struct(F.lit(first).alias("first"), number(at).alias("block")))

@@ -1,7 +1,7 @@
 """Near-duplicate detection with HyperMinHash.
 
 1. Each text is sketched, and exact copies are represented by one of them.
-2. Sketches that agree on a band of registers share a bucket.
+2. Sketches that agree on a band of registers share a bucket. One that is full of unrelated texts gets longer bands.
 3. Within buckets, the collision-corrected estimate connects sketches into clusters of candidates.
 4. Within clusters, links are confirmed on the full sets of shingles. Only here do texts move, and only candidates.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from citescope.llm.blocks import to_offsets
 from citescope.llm.documents import early_shuffle_cleanup, id_and_text, one_row_per_id
-from citescope.llm.hyperminhash import BUCKETS, SKETCH, as_registers, band_keys, estimate_jaccard, sketch_texts
+from citescope.llm.hyperminhash import BUCKETS, SKETCH, as_registers, band_keys, estimate_jaccard, longer_bands, sketch_texts
 from citescope.llm.linking import least_connected_ids, link_groups
 from citescope.plans.joins import broadcast_if_small
 from citescope.plans.staging import stage
@@ -39,8 +39,8 @@ def near_duplicates(
     shingle. Two documents are linked if the Jaccard similarity of their sets is `threshold` or more. A null, empty
     or blank text has no shingles and no links. Null and repeated ids are settled by `one_row_per_id`.
 
-    No link is false. At the default threshold the bands and the estimate miss fewer than one in a million links,
-    and the bands suit thresholds from 0.6 up. The block sizes bound a task's memory and don't affect the result.
+    No link is false. At the default threshold the bands and the estimate miss at most a few in a million links,
+    and the bands suit thresholds from 0.7 up. The block sizes bound a task's memory.
     """
     with early_shuffle_cleanup(docs.sparkSession):
         docs = one_row_per_id(id_and_text(docs))
@@ -50,7 +50,8 @@ def near_duplicates(
         distinct = stage(distinct)
 
         estimated = partial(_by_estimate, threshold=threshold)
-        clusters = least_connected_ids(link_groups(_bucket_members(distinct), distinct, estimated, block_sketches))
+        candidates = link_groups(_bucket_members(distinct), distinct, estimated, block_sketches, _finer_buckets)
+        clusters = least_connected_ids(candidates)
         members = clusters.join(distinct, "doc_id").select(
             F.col("component_id").alias("group"), "doc_id", F.col("n_shingles").alias("weight")
         )
@@ -77,6 +78,11 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     return stage(entries.join(broadcast_if_small(needed), "group", "left_semi")).withColumn("weight", F.lit(1))
 
 
+def _finer_buckets(members: DataFrame) -> DataFrame:
+    finer = members.select("group", "doc_id", "registers").mapInArrow(longer_bands, "group bigint, doc_id bigint")
+    return finer.withColumn("weight", F.lit(1))
+
+
 def _by_estimate(rows: pa.RecordBatch, threshold: float) -> Callable[[int, np.ndarray], np.ndarray]:
     registers, sizes = as_registers(rows["registers"]), rows["n_shingles"].to_numpy()
     least = threshold - _STANDARD_ERRORS * (threshold * (1 - threshold) / BUCKETS) ** 0.5

@@ -1,12 +1,14 @@
+import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from citescope.llm import queries
-from citescope.llm.hyperminhash import as_registers, band_keys, estimate_jaccard, registers_of, sketch_texts
+from citescope.llm import near_dedup, queries
+from citescope.llm.hyperminhash import as_registers, band_keys, estimate_jaccard, longer_bands, registers_of, sketch_texts
 from citescope.llm.linking import least_connected_ids, link_groups
 from citescope.llm.near_dedup import _by_estimate, near_duplicates
 from citescope.sql_definitions import sql_definition
@@ -44,6 +46,25 @@ def test_components_equal_those_of_all_pairs_even_in_tiny_blocks(spark, cluster_
     assert_same_rows(found.collect(), by_brute_force(texts_by_id(rows)))
 
 
+def test_no_link_is_lost_where_a_common_footer_crowds_the_buckets(spark, monkeypatch):
+    refinements, refine = [], near_dedup._finer_buckets
+    monkeypatch.setattr(near_dedup, "_finer_buckets", lambda members: refinements.append(members) or refine(members))
+    # Two of these texts have a similarity of 0.46, unless they begin alike: then it is exactly 0.75.
+    footer = numbered("f", 57)
+    texts = [f"{numbered(f'a{seed % 450}x', 19)} {numbered(f'b{seed}x', 8)} {footer} {seed % 450} a b c" for seed in range(500)]
+    expected = by_brute_force(dict(enumerate(texts)))
+    assert_same_rows(near_duplicates(documents(spark, list(enumerate(texts))), block_sketches=24).collect(), expected)
+    assert refinements and sum(kept for *_, kept in expected) == 450
+
+
+def test_longer_bands_thin_out_dissimilar_pairs():
+    texts = [f"{numbered(f'w{seed}x', 60)} {numbered('f', 40)}" for seed in range(200)]
+    (sketches,) = sketch_texts([pa.record_batch({"doc_id": range(200), "text": texts})], 5)
+    buckets = [sketches.append_column("group", pa.array([band] * 200)) for band in range(100)]
+    sizes = Counter(key for batch in longer_bands(buckets) for key in batch["group"].to_pylist())
+    assert sum(math.comb(size, 2) for size in sizes.values()) < 0.15 * 100 * math.comb(200, 2)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
