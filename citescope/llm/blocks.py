@@ -66,6 +66,12 @@ def count_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def first_and_repeated(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is the first of its kind, and whether its kind occurs more than once."""
+    kinds = values.dictionary_encode().indices.to_numpy()
+    return np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0, np.bincount(kinds)[kinds] > 1
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one-to-one, with the finaliser of SplitMix64."""
     values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

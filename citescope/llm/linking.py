@@ -29,7 +29,6 @@ Comparison = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 _ANCHORS = 8
 _CROWDED_STRAY_BLOCKS = 8
 _REFINEMENTS = 8
-_MEMBER = ["group", "doc_id", "weight", "blocks"]
 
 
 def link_groups(
@@ -47,8 +46,10 @@ def link_groups(
     """
     links = []
     for steps_left in range(_REFINEMENTS if refine else 0, -1, -1):
-        labelled = _label(_blocks(members, block_weight), payloads, compare, firsts_against_rest=False)
-        labelled = stage(labelled.where("root != doc_id OR blocks > 1"))
+        labelled = _label(_blocks(members, payloads, block_weight), compare, firsts_against_rest=False)
+        # Only the members of divided groups are compared again, so only they keep their payloads.
+        carried = {name: F.when(F.col("blocks") > 1, F.col(name)) for name in payloads.columns if name != "doc_id"}
+        labelled = stage(labelled.where("root != doc_id OR blocks > 1").withColumns(carried))
         links.append(labelled.select("doc_id", "root"))
 
         divided = labelled.where((F.col("blocks") > 1) & (F.col("block") == _home("blocks")))
@@ -57,11 +58,12 @@ def link_groups(
             break
         unsettled = divided.join(broadcast_if_small(cores), "group")
         is_crowded = (F.col("stray_blocks") > _CROWDED_STRAY_BLOCKS) & F.lit(steps_left > 0)
-        relabelled = _label(_stray_tiles(unsettled.where(~is_crowded)), payloads, compare, firsts_against_rest=True)
+        relabelled = _label(_stray_tiles(unsettled.where(~is_crowded)), compare, firsts_against_rest=True)
         links.append(relabelled.where("root != known").select("known", "root"))
         if cores.where(is_crowded).isEmpty():
             break
-        members = stage(refine(unsettled.where(is_crowded).join(payloads, "doc_id")))
+        members = stage(refine(unsettled.where(is_crowded)))
+        payloads = divided.select(payloads.columns).dropDuplicates(["doc_id"])
     return reduce(DataFrame.union, links).toDF("a", "b")
 
 
@@ -88,18 +90,16 @@ def _home(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "group"), F.col(blocks))
 
 
-def _blocks(members: DataFrame, block_weight: int) -> DataFrame:
+def _blocks(members: DataFrame, payloads: DataFrame, block_weight: int) -> DataFrame:
     """Deal each member of a group of several to its `block`, and the anchors to all, where they come `first`."""
     anchors = F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))) for seed in range(_ANCHORS)))
     blocks = F.when(F.count("*") > 1, F.ceil(F.sum("weight") / block_weight))
     groups = members.groupBy("group").agg(blocks.alias("blocks"), F.when(blocks > 1, anchors).alias("anchors"))
     is_anchor = F.coalesce(F.array_contains("anchors", F.col("doc_id")), F.lit(False))
-    return members.join(broadcast_if_small(stage(groups.where("blocks > 0"))), "group").select(
-        *_MEMBER,
-        F.col("doc_id").alias("known"),
-        is_anchor.alias("first"),
-        F.explode(F.when(is_anchor, positions(F.col("blocks"))).otherwise(F.array(_home("blocks")))).alias("block"),
-    )
+    members = members.join(broadcast_if_small(stage(groups.where("blocks > 0"))), "group")
+    members = members.select("group", "doc_id", "weight", "blocks", F.col("doc_id").alias("known"), is_anchor.alias("first"))
+    own_blocks = F.when(F.col("first"), positions(F.col("blocks"))).otherwise(F.array(_home("blocks")))
+    return members.join(payloads, "doc_id").withColumn("block", F.explode(own_blocks))
 
 
 def _cores(labelled: DataFrame, block_weight: int) -> DataFrame:
@@ -119,15 +119,15 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
     blocks = F.col("blocks")
     as_stray = tiles(F.when(F.col("root") != F.col("core"), blocks), True, lambda at: _home("stray_blocks") * blocks + at)
     as_member = tiles(F.col("stray_blocks"), False, lambda at: at * blocks + _home("blocks"))
-    return members.select(*_MEMBER, F.col("root").alias("known"), F.inline(F.concat(as_stray, as_member)))
+    tiled = members.drop("known", "first", "block").select("*", F.inline(F.concat(as_stray, as_member)))
+    return tiled.drop("core", "stray_blocks").withColumnRenamed("root", "known")
 
 
-def _label(dealt: DataFrame, payloads: DataFrame, compare: Comparison, firsts_against_rest: bool) -> DataFrame:
+def _label(dealt: DataFrame, compare: Comparison, firsts_against_rest: bool) -> DataFrame:
     """Add the `root` that a row is connected to in its block. Rows with the same `known` are connected beforehand."""
-    label = partial(_label_tiles, compare=compare, firsts_against_rest=firsts_against_rest, columns=dealt.columns)
+    label = partial(_label_tiles, compare=compare, firsts_against_rest=firsts_against_rest)
     return (
-        dealt.join(payloads, "doc_id")
-        .withColumn("tile", F.xxhash64("group", "block"))
+        dealt.withColumn("tile", F.xxhash64("group", "block"))
         .repartition("tile")
         .sortWithinPartitions("tile", F.desc("first"), "doc_id")
         .mapInArrow(label, dealt.withColumn("root", F.lit(None).cast("bigint")).schema)
@@ -135,7 +135,7 @@ def _label(dealt: DataFrame, payloads: DataFrame, compare: Comparison, firsts_ag
 
 
 def _label_tiles(
-    batches: Iterator[pa.RecordBatch], compare: Comparison, firsts_against_rest: bool, columns: list[str]
+    batches: Iterator[pa.RecordBatch], compare: Comparison, firsts_against_rest: bool
 ) -> Iterator[pa.RecordBatch]:
     for rows in whole_groups(batches, "tile", 1024):
         tiles, roots = rows["tile"].to_numpy(), rows["known"].to_numpy().copy()
@@ -143,7 +143,7 @@ def _label_tiles(
         for start, stop in pairwise([0, *np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, len(rows)]):
             firsts = np.count_nonzero(is_first[start:stop]) if firsts_against_rest else None
             _connect(roots[start:stop], compare(rows.slice(start, stop - start)), firsts)
-        yield rows.select(columns).append_column("root", pa.array(roots))
+        yield rows.drop_columns("tile").append_column("root", pa.array(roots))
 
 
 def _connect(roots: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray], firsts: int | None) -> None:

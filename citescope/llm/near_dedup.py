@@ -6,22 +6,24 @@
 4. Within clusters, links are confirmed on the full sets of shingles. Only here do texts move, and only candidates.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citescope.llm.blocks import to_offsets
+from citescope.llm.blocks import first_and_repeated, to_offsets
 from citescope.llm.documents import early_shuffle_cleanup, id_and_text, one_row_per_id
 from citescope.llm.hyperminhash import BUCKETS, SKETCH, as_registers, band_keys, estimate_jaccard, longer_bands, sketch_texts
 from citescope.llm.linking import least_connected_ids, link_groups
 from citescope.plans.joins import broadcast_if_small
 from citescope.plans.staging import stage
 
+_ENTRY = "group bigint, doc_id bigint, is_first boolean, met boolean"
+
 # An estimate may fall this many standard errors short of the threshold and still be verified.
 _STANDARD_ERRORS = 5
 
@@ -45,37 +47,46 @@ def near_duplicates(
     with early_shuffle_cleanup(docs.sparkSession):
         docs = one_row_per_id(id_and_text(docs))
         sketches = stage(docs.mapInArrow(partial(sketch_texts, shingle_words=shingle_words), SKETCH))
-        firsts = stage(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id")))
-        distinct = sketches.drop("digest").join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+        same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "registers"))
+        distinct = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_for_all)
         distinct = stage(distinct)
 
         estimated = partial(_by_estimate, threshold=threshold)
-        candidates = link_groups(_bucket_members(distinct), distinct, estimated, block_sketches, _finer_buckets)
-        clusters = least_connected_ids(candidates)
-        members = clusters.join(distinct, "doc_id").select(
-            F.col("component_id").alias("group"), "doc_id", F.col("n_shingles").alias("weight")
-        )
-        members = stage(members)
-        texts = stage(docs.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi"))
+        candidates = link_groups(_bucket_members(distinct), distinct.drop("digest"), estimated, block_sketches, _finer_buckets)
+        members = least_connected_ids(candidates).join(distinct, "doc_id")
+        members = stage(members.select("doc_id", F.col("component_id").alias("group"), F.col("n_shingles").alias("weight")))
+        texts = docs.join(broadcast_if_small(stage(members.select("doc_id"))), "doc_id", "left_semi")
         verified = partial(_by_full_sets, threshold=Fraction(str(threshold)), shingle_words=shingle_words)
         components = least_connected_ids(link_groups(members, texts, verified, block_shingles))
 
-        classes = firsts.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
-        classes = stage(classes.select("digest", F.coalesce("component_id", "first_id").alias("component_id")))
-    component_id = F.coalesce("component_id", "doc_id")
+        component_id = F.coalesce("component_id", "doc_id")
+        classes = stage(distinct.join(components, "doc_id", "left").select("digest", component_id.alias("component_id")))
     return sketches.join(broadcast_if_small(classes), "digest", "left").select(
         "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
     )
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """The members of each bucket that has several. Of buckets with the very same members, one is enough."""
-    bands = sketches.select("doc_id", "registers").mapInArrow(band_keys, "doc_id bigint, bands array<bigint>")
-    entries = bands.select(F.explode("bands").alias("group"), "doc_id")
-    who = F.struct(F.count("*").alias("size"), F.min("doc_id"), F.bit_xor(F.xxhash64("doc_id")))
-    buckets = entries.groupBy("group").agg(who.alias("who")).where("who.size > 1")
-    needed = stage(buckets.groupBy("who").agg(F.min("group").alias("group")).select("group"))
-    return stage(entries.join(broadcast_if_small(needed), "group", "left_semi")).withColumn("weight", F.lit(1))
+    """The members of each bucket that has several. Of buckets with the very same members, one is enough.
+
+    Members that meet within a block of sketches know that they aren't alone. Only the first of them goes on to the
+    bucket's task, so a bucket with a third of all rows gets one row per block there.
+    """
+    entries = sketches.select("doc_id", "registers").mapInArrow(_band_entries, _ENTRY)
+    meeting = Window.partitionBy("group", F.when(~F.col("is_first"), F.col("doc_id")))
+    entries = entries.withColumn("met", F.col("met") | (F.count("*").over(meeting) > 1))
+    members = stage(entries.where("met").select("group", "doc_id", F.lit(1).alias("weight")))
+
+    who = F.struct(F.count("*"), F.min("doc_id"), F.bit_xor(F.xxhash64("doc_id"))).alias("who")
+    needed = stage(members.groupBy("group").agg(who).groupBy("who").agg(F.min("group").alias("group")).select("group"))
+    return stage(members.join(broadcast_if_small(needed), "group", "left_semi"))
+
+
+def _band_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in band_keys(batches):
+        keys, ids = block["bands"].flatten(), block["doc_id"].take(block["bands"].value_parent_indices())
+        is_first, met = first_and_repeated(keys)
+        yield pa.record_batch({"group": keys, "doc_id": ids, "is_first": is_first, "met": met})
 
 
 def _finer_buckets(members: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citescope.errors import ConcurrentWriteError, UsageError
-from citescope.llm.blocks import MEBIBYTE, fixed_slices, flat_bytes, sized_blocks
+from citescope.llm.blocks import MEBIBYTE, first_and_repeated, fixed_slices, flat_bytes, sized_blocks
 from citescope.llm.documents import early_shuffle_cleanup, id_and_text
 from citescope.plans.staging import stage, temporary_stages
 from citescope.session import session_settings
@@ -166,8 +166,7 @@ def _picked_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
         texts = np.searchsorted(offsets, starts, "right") - 1
 
         prefixes = fixed_slices(data, suffixes, DEPTH)
-        kinds = prefixes.dictionary_encode().indices.to_numpy()
-        is_first = np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
+        is_first, matched = first_and_repeated(prefixes)
         yield pa.record_batch(
             {
                 "prefix": pc.if_else(is_first, prefixes, None),
@@ -175,7 +174,7 @@ def _picked_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
                 "start": starts - offsets[texts],
                 "lead": (suffixes - starts).astype(np.int32),
                 "windows": counts.astype(np.int32),
-                "matched": np.bincount(kinds)[kinds] > 1,
+                "matched": matched,
             }
         )
 
