@@ -62,7 +62,7 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex, group_limit: int = 1000)
     """
     window, width = index.window, index.window - DEPTH + 1
     with early_shuffle_cleanup(docs.sparkSession):
-        places = F.sort_array(F.array_distinct(F.collect_list(F.struct("start", "lead", "windows"))))
+        places = F.collect_set(F.struct("start", "lead", "windows"))
         matched = id_and_text(docs).join(index.matches().groupBy("doc_id").agg(places.alias("places")), "doc_id")
         cut = partial(_cut_pieces, window=window)
         pieces = stage(matched.mapInArrow(cut, f"{_SPAN}, lead int, content binary"))
