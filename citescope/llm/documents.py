@@ -14,6 +14,8 @@ from citescope.session import session_settings
 
 Value = TypeVar("Value")
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, with null texts made empty."""
@@ -63,6 +65,15 @@ def per_worker(spark: SparkSession, value: Value) -> Callable[[], Value]:
     return unpacked
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time, unless the session names a size. Each batch is copied off the heap twice.
+
+    The setting stays, because a lazy result is computed only after its operator has returned.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8000000")
+
+
 def early_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, each action frees its shuffle files as it ends. Meant for steps that stage their results."""
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

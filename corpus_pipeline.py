@@ -8,7 +8,7 @@ columns of `documents` and leave out any others. An empty table stays empty, and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citescope.llm.documents import one_row_per_id
+from citescope.llm.documents import limit_arrow_batches, one_row_per_id
 from citescope.llm.exact_dedup import track_copies
 from citescope.llm.near_dedup import near_duplicates
 from citescope.llm.quality_classifier import keep_good
@@ -20,19 +20,25 @@ from citescope.plans.staging import stage
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Just the columns of `documents`. Batches are kept small, since one set of workers serves all stages."""
+    limit_arrow_batches(spark)
+    return docs.select(DOCUMENT_COLUMNS)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the classifier, fitted to the folder's labelled documents, accepts. Blank texts go."""
-    return keep_good(docs.select(DOCUMENT_COLUMNS), quality_model(spark, sf_dir), MIN_QUALITY_SCORE)
+    return keep_good(_prepared(spark, docs), quality_model(spark, sf_dir), MIN_QUALITY_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of rows with equal texts, keep one with the largest id. Null and empty texts are equal."""
-    return track_copies(docs.select(DOCUMENT_COLUMNS)).kept_rows()
+    return track_copies(_prepared(spark, docs)).kept_rows()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the least id. Blank texts stay; `one_row_per_id` settles odd ids."""
-    docs = one_row_per_id(docs.select(DOCUMENT_COLUMNS))
+    docs = one_row_per_id(_prepared(spark, docs))
     copies = stage(near_duplicates(docs).where("NOT kept").select("doc_id"))
     return docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
 
@@ -42,7 +48,7 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Every document stays, even with nothing left. A null text stays null; `one_row_per_id` settles odd ids.
     """
-    docs = one_row_per_id(docs.select(DOCUMENT_COLUMNS))
+    docs = one_row_per_id(_prepared(spark, docs))
     cut = with_spans(docs, find_repeats(docs)).withColumn("text", without_spans(F.col("text"), F.col("spans")))
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
@@ -50,7 +56,7 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 2048 tokens."""
-    return packed_pieces(docs)
+    return packed_pieces(_prepared(spark, docs))
 
 
 STAGES = [
