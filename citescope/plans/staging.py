@@ -48,15 +48,16 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return Location(spark, _scratch_roots[application]).new_folder()
 
 
-def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stage(frame: DataFrame, reader: SparkSession | None = None, lasting: bool = False) -> DataFrame:
     """Compute the frame once, into the shared scratch folder, and read it back, in its own session or in `reader`.
 
     Unlike a cache this survives the loss of executors, cuts the lineage, lets later steps prune columns,
-    and tells the planner the true size.
+    and tells the planner the true size. A `lasting` result outlives any `temporary_stages` around it.
     """
     spark = reader or frame.sparkSession
     folder = scratch_folder(spark)
-    _staged_in_block.get([]).append(folder)
+    if not lasting:
+        _staged_in_block.get([]).append(folder)
     frame.write.parquet(folder.path)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
