@@ -13,19 +13,18 @@ All levels share their buckets: a suffix is shuffled once, and scans and merges
 
 import json
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citescope.errors import ConcurrentWriteError, UsageError
 from citescope.llm.blocks import MEBIBYTE, first_and_repeated, fixed_slices, flat_bytes, sized_blocks
+from citescope.llm.buckets import read_buckets, usual_buckets, write_buckets
 from citescope.llm.documents import early_shuffle_cleanup, id_and_text
 from citescope.plans.staging import stage, temporary_stages
 from citescope.session import session_settings
@@ -63,7 +62,7 @@ class SuffixIndex:
         if saved := (location / "states").names():
             self._state = _State(**json.loads((location / "states" / saved[-1]).read_text()))
         else:
-            self._state = _State(window, buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+            self._state = _State(window, buckets or usual_buckets(self._spark))
 
     @property
     def window(self) -> int:
@@ -92,20 +91,12 @@ class SuffixIndex:
         self._save([*levels, newest], found.name)
 
     def read_level(self, name: str) -> DataFrame:
-        with _passing_table(self._spark) as table:
-            self._spark.sql(
-                f"CREATE TABLE {table} ({_SUFFIX}) USING parquet CLUSTERED BY (prefix) SORTED BY (prefix) "
-                f"INTO {self._state.buckets} BUCKETS LOCATION {json.dumps(str(self._location / name))}"
-            )
-            return self._spark.table(table)
+        return read_buckets(self._location / name, _SUFFIX, "prefix", self._state.buckets)
 
     def _write_level(self, suffixes: DataFrame) -> tuple[str, int]:
         folder = self._location.new_folder("level-")
         self._own[folder.name] = folder
-        with _passing_table(self._spark) as table:
-            writer = suffixes.write.bucketBy(self._state.buckets, "prefix").sortBy("prefix")
-            writer.saveAsTable(table, "parquet", path=folder.path, compression="zstd")
-            return folder.name, self._spark.table(table).count()
+        return folder.name, write_buckets(suffixes, "prefix", self._state.buckets, folder).count()
 
     def _merge_equal_levels(self, levels: list[tuple[str, int]]) -> list[tuple[str, int]]:
         """Carry like a binary counter. This is put off until the next batch, so the last batch pays for no merge."""
@@ -142,16 +133,6 @@ def _bucket_by_bucket(levels: Iterable[DataFrame]) -> DataFrame:
     return united.withColumnRenamed("key", "prefix")
 
 
-@contextmanager
-def _passing_table(spark: SparkSession) -> Iterator[str]:
-    """Spark knows about buckets only through its catalog. Dropping an external table leaves its files."""
-    name = f"suffix_level_{uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def _picked_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Suffixes that match within their block say so, and only one of them keeps its prefix to be indexed.
 
