@@ -10,6 +10,7 @@ The state is a streaming aggregate. A text that a third of all rows share is com
 
 import hashlib
 from collections.abc import Callable
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from citescope.llm.buckets import usual_buckets, write_buckets
 from citescope.llm.documents import early_shuffle_cleanup
 from citescope.plans.joins import broadcast_if_small, join_lookup
 from citescope.plans.staging import scratch_folder, stage, temporary_stages
@@ -30,6 +32,9 @@ _ARRIVAL = f"doc_id bigint, locator {_LOCATOR}, digest binary"
 # `variant` is null unless the text differs from the first one with its digest. Then it is the text itself.
 _DECISION = f"{_ARRIVAL}, first_id bigint, variant binary"
 
+# A run of landed rows has at most 2 ** _RUN_BITS of them.
+_RUN_BITS = 14
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -142,11 +147,32 @@ class CopyTracker:
         return both.where(F.col("variant") != F.col("original")).select("locator", "variant")
 
 
+class _LandedTracker(CopyTracker):
+    """Follows a DataFrame's rows, landed as files. Runs of consecutive rows share a bucket, which takes no shuffle.
+
+    The numbers of the dropped rows can then be sent to their runs, and the texts stay where they are.
+    """
+
+    def __init__(self, docs: DataFrame):
+        folder, unique = scratch_folder(docs.sparkSession), uuid4().hex
+        super().__init__(str(folder / "landed"), folder, docs.schema)
+        self._number, self._run = f"number_{unique}", f"run_{unique}"
+        numbered = docs.withColumn(self._number, F.monotonically_increasing_id())
+        numbered = numbered.withColumn(self._run, F.shiftright(self._number, _RUN_BITS))
+        self._landed = write_buckets(numbered, self._run, usual_buckets(self._spark), folder / "landed")
+
+    def kept_rows(self) -> DataFrame:
+        rows = self._landed
+        places = rows.select(rows[self._run].alias("run"), self._number, _locator(rows).alias("locator"))
+        dropped = places.join(self.groups().where("NOT kept"), "locator", "left_semi")
+        dropped = stage(dropped.groupBy("run").agg(F.collect_list(self._number).alias("numbers")))
+        is_dropped = (rows[self._run] == dropped["run"]) & F.array_contains(dropped["numbers"], rows[self._number])
+        return rows.join(dropped.hint("shuffle_hash"), is_dropped, "left_anti").drop(self._number, self._run)
+
+
 def track_copies(docs: DataFrame) -> CopyTracker:
     """Deduplicate a DataFrame by landing its rows as files and following those."""
-    folder = scratch_folder(docs.sparkSession)
-    docs.write.parquet(str(folder / "landed"), compression="zstd")
-    return CopyTracker(str(folder / "landed"), folder, docs.schema).catch_up()
+    return _LandedTracker(docs).catch_up()
 
 
 def _locator(docs: DataFrame) -> Column:

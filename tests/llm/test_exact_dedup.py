@@ -25,14 +25,15 @@ def deliver(folder, name: str, rows: list[tuple]) -> None:
     write_table(folder / "some drops" / f"{name}.parquet", rows, "doc_id bigint, text string")
 
 
-def test_only_the_case_of_plain_letters_is_ignored_and_one_row_of_each_text_stays(spark):
+def test_only_the_case_of_plain_letters_is_ignored_and_one_row_of_each_text_stays(spark, capsys):
     texts = ["Same text", "sAME TEXT", "Same  text", "Été", "été", "ÉTé", LONG_TEXT, LONG_TEXT + "."]
     rows = [*enumerate(texts), *((doc_id, "A third of the rows") for doc_id in range(100, 110)), *ODD_ROWS]
     docs = documents(spark, rows)
     tracker, expected = track_copies(docs), by_brute_force(rows)
     assert_same_rows(values(tracker.groups(), *RESULT), expected)
     kept = tracker.kept_rows()
-    assert kept.columns == docs.columns
+    kept.explain()
+    assert kept.columns == docs.columns and capsys.readouterr().out.count("Exchange") == 1
     assert_same_rows(kept.select("doc_id").collect(), [row[:1] for row in expected if row[3]])
 
 
@@ -56,6 +57,7 @@ def test_state_outlasts_a_crash_and_colliding_digests_merge_nothing(spark, tmp_p
     groups = tracker().catch_up().groups()
     assert_same_rows(values(groups, *RESULT), by_brute_force([*first, *second]))
     assert set(values(groups, "first_id")) == {5, 7}
+    assert values(tracker().kept_rows(), "doc_id") == [2, 5, 8, 9]
     state = spark.read.format("statestore").load(str(tmp_path / "known" / "state"))
     assert "text" not in state.schema.simpleString() and list(tmp_path.glob("known/state/state/0/0/*.zip"))
 
