@@ -8,6 +8,7 @@ columns of `documents` and leave out any others. An empty table stays empty, and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citescope.llm.buckets import bucketed_by_id
 from citescope.llm.documents import limit_arrow_batches, one_row_per_id
 from citescope.llm.exact_dedup import track_copies
 from citescope.llm.near_dedup import near_duplicates
@@ -48,7 +49,7 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Every document stays, even with nothing left. A null text stays null; `one_row_per_id` settles odd ids.
     """
-    docs = one_row_per_id(_prepared(spark, docs))
+    docs = bucketed_by_id(one_row_per_id(_prepared(spark, docs)))
     cut = with_spans(docs, find_repeats(docs)).withColumn("text", without_spans(F.col("text"), F.col("spans")))
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
