@@ -20,7 +20,7 @@ from citescope.llm.documents import early_shuffle_cleanup, id_and_text, one_row_
 from citescope.llm.hyperminhash import BUCKETS, SKETCH, as_registers, band_keys, estimate_jaccard, longer_bands, sketch_texts
 from citescope.llm.linking import least_connected_ids, link_groups
 from citescope.plans.joins import broadcast_if_small
-from citescope.plans.staging import stage
+from citescope.plans.staging import stage, temporary_stages
 
 _ENTRY = "group bigint, doc_id bigint, is_first boolean, met boolean"
 
@@ -44,7 +44,7 @@ def near_duplicates(
     No link is false. At the default threshold the bands and the estimate miss at most a few in a million links,
     and the bands suit thresholds from 0.7 up. The block sizes bound a task's memory.
     """
-    with early_shuffle_cleanup(docs.sparkSession):
+    with early_shuffle_cleanup(docs.sparkSession), temporary_stages():
         docs = one_row_per_id(id_and_text(docs))
         sketches = stage(docs.mapInArrow(partial(sketch_texts, shingle_words=shingle_words), SKETCH))
         same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "registers"))
@@ -60,10 +60,11 @@ def near_duplicates(
         components = least_connected_ids(link_groups(members, texts, verified, block_shingles))
 
         component_id = F.coalesce("component_id", "doc_id")
-        classes = stage(distinct.join(components, "doc_id", "left").select("digest", component_id.alias("component_id")))
-    return sketches.join(broadcast_if_small(classes), "digest", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
-    )
+        classes = distinct.join(components, "doc_id", "left").select("digest", component_id.alias("component_id"))
+        classified = sketches.join(broadcast_if_small(stage(classes)), "digest", "left").select(
+            "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
+        )
+        return stage(classified, lasting=True)
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citescope.llm.blocks import MEBIBYTE, count_within, fixed_slices, flat_bytes, sized_blocks, whole_groups
+from citescope.llm.buckets import bucketed_by_id
 from citescope.llm.documents import early_shuffle_cleanup, id_and_text, one_row_per_id
 from citescope.llm.suffix_index import DEPTH, SuffixIndex
 from citescope.plans.joins import broadcast_if_small
-from citescope.plans.staging import scratch_folder, stage
+from citescope.plans.staging import scratch_folder, stage, temporary_stages
 from citescope.sources.storage import Location
 
 _SPAN = "doc_id bigint, start bigint, stop bigint"
@@ -33,7 +34,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, batches: int = 4) -> Data
     same document or another. All occurrences go, so nothing depends on order or ties. A null, empty or shorter
     text loses nothing. Null and repeated ids are settled by `one_row_per_id`, so a repeated row isn't a repeat.
     """
-    docs = one_row_per_id(id_and_text(docs))
+    docs = bucketed_by_id(one_row_per_id(id_and_text(docs)))
     marked = with_spans(docs, find_repeats(docs, window, batches))
     kept = without_spans(F.col("text"), F.col("spans"), as_text=False)
     return marked.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), "spans", kept.alias("kept"))
@@ -44,13 +45,16 @@ def find_repeats(docs: DataFrame, window: int = 200, batches: int = 4, folder: L
 
     Name a `folder` to keep the index for later batches.
     """
-    index = SuffixIndex(folder or scratch_folder(docs.sparkSession), window)
+    scratch = scratch_folder(docs.sparkSession)
+    index = SuffixIndex(folder or scratch, window)
     doc_id, shares = F.col("doc_id"), [(number + 1) / batches for number in range(batches)]
     ends = docs.agg(F.percentile_approx(doc_id, shares)).first()[0] or []
     for after, through in pairwise([None, *sorted(set(ends[:-1])), None]):
         batch = docs if after is None else docs.where(doc_id > after)
         index.add(batch if through is None else batch.where(doc_id <= through))
-    return repeated_spans(docs, index)
+    spans = repeated_spans(docs, index)
+    scratch.remove()
+    return spans
 
 
 def repeated_spans(docs: DataFrame, index: SuffixIndex, group_limit: int = 1000) -> DataFrame:
@@ -61,7 +65,7 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex, group_limit: int = 1000)
     windows, and grouped by those. At the latest this ends with pieces of one window.
     """
     window, width = index.window, index.window - DEPTH + 1
-    with early_shuffle_cleanup(docs.sparkSession):
+    with early_shuffle_cleanup(docs.sparkSession), temporary_stages():
         places = F.collect_set(F.struct("start", "lead", "windows"))
         matched = id_and_text(docs).join(index.matches().groupBy("doc_id").agg(places.alias("places")), "doc_id")
         cut = partial(_cut_pieces, window=window)
@@ -83,7 +87,7 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex, group_limit: int = 1000)
 
         spans = reduce(DataFrame.union, (rows.select("doc_id", "start", "stop") for rows in found))
         gathered = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-        return stage(gathered.withColumn("spans", F.arrow_udf(_united, _SPANS)("spans")))
+        return stage(gathered.withColumn("spans", F.arrow_udf(_united, _SPANS)("spans")), lasting=True)
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
