@@ -31,7 +31,7 @@ def running_total(
     ranged = stage(ranged.withColumn("_range", F.spark_partition_id()))
 
     # Only the first group of a range can have begun earlier, so this has at most one row per range.
-    piece = F.struct(*groups, "_range").alias("_piece")
+    piece = F.struct(*groups, "_range").alias("_group_in_range")
     carried = (
         ranged.groupBy(*groups, "_range")
         .agg(F.sum(weight).alias("_total"))
@@ -40,9 +40,9 @@ def running_total(
     )
     return (
         ranged.select("*", piece)
-        .join(F.broadcast(carried), "_piece", "left")
+        .join(F.broadcast(carried), "_group_in_range", "left")
         .withColumn(name, F.coalesce("_carried", F.lit(0)) + _sum_so_far(weight, [*groups, "_range"], order))
-        .drop("_piece", "_range", "_carried")
+        .drop("_group_in_range", "_range", "_carried")
     )
 
 
