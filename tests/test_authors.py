@@ -127,8 +127,8 @@ def test_failures_and_cool_downs_carry_over_from_wave_to_wave(spark, saved_calls
         return Reply(None, str(time.time()))
 
     site = RemoteSite(blocked, 1, delay_seconds=0, cooldown_seconds=3, failures_before_cooldown=4, calls_per_task=1)
-    wanted = frame(spark, [("photo", f"key{number}", 1) for number in range(5)], f"{KEYS}, citations bigint")
-    assert AuthorLedger(saved_calls).work_off(wanted, {"photo": site}).collect() == [("photo", 0, 0, 5, 0, 0, 1)]
+    wanted = frame(spark, [("photo", f"key{number}", 1) for number in range(8)], f"{KEYS}, citations bigint")
+    assert AuthorLedger(saved_calls).work_off(wanted, {"photo": site}).collect() == [("photo", 0, 0, 8, 0, 0, 2)]
     assert len(saved_calls.folders()) > 2
     waits = [later - earlier for earlier, later in pairwise(sorted(map(float, values(saved_calls.read(), "payload"))))]
     assert waits[3] >= 3
