@@ -50,7 +50,10 @@ def heavy_urls(answers: DataFrame, min_share: float = 0.002) -> DataFrame:
     sketches = cited.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
         F.expr(f"approx_top_k_accumulate(url, {_TRACKED_PER_CANDIDATE * most})").alias("sketch")
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PER_CANDIDATE * most})").alias("sketch"))
+    # Spark fails when it merges no sketches at all. With a grouping key, a task that has none gives no row instead.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PER_CANDIDATE * most})").alias("sketch")
+    )
     # The number of candidates bounds both this broadcast and the counts below.
     candidates = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {most}).item")).alias("candidate"))
     counted = cited.join(F.broadcast(candidates), F.col("url") == F.col("candidate"), "left")
