@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from citescope.functions.literals import constant_rows
 from citescope.functions.text import folded, folded_names
 from citescope.operators.answers import sites, with_ownership
+from citescope.plans.fitting import fit_without_summary
 from citescope.settings import Markets
 
 # The model has one weight per hash bucket, whatever the data. Allow a few buckets per prompt and site.
@@ -52,7 +53,7 @@ def train(known: DataFrame, max_iterations: int = 20, hash_bits: int = HASH_BITS
     count = rows.count()
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**hash_bits, binary=True)
     regression = LogisticRegression(regParam=_PRIOR_PRECISION / count, standardization=False, maxIter=max_iterations)
-    return PipelineModel([hashing, regression.fit(_with_label(hashing.transform(rows)))])
+    return PipelineModel([hashing, fit_without_summary(regression, _with_label(hashing.transform(rows)))])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from citescope.jobs.run import Run
 from citescope.periods import SNAPSHOT
@@ -35,6 +36,8 @@ def spark() -> SparkSession:
         }
     )
     session.sparkContext.setLogLevel("FATAL")
+    # An observed frame, as in any citation export, makes the session unserialisable. Everything must work after that.
+    session.range(1).observe(Observation(), F.count("*")).collect()
     return session
 
 
