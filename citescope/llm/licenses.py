@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from citescope.functions.literals import constant, constant_rows, look_up, sql_list
 from citescope.llm.documents import id_and_text, one_row_per_id, positions, sample_ids
 from citescope.llm.license_texts import FAMILY_NAMES, NONE, UNKNOWN, labelled_sentences
+from citescope.plans.fitting import fit_without_summary
 from citescope.plans.staging import computed_once, stage
 
 CLASSES = (NONE, UNKNOWN, *FAMILY_NAMES)
@@ -57,7 +58,7 @@ def train_license_model(docs: DataFrame, background_size: int = 1000) -> License
     vectors = vectors.fit(examples.where((F.col("family") != NONE) & (F.col("variant") == 0)))
     examples = vectors.transform(examples)
     regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=2e-4, standardization=False)
-    fitted = regression.setMaxIter(40).fit(examples.where("NOT held_out"))
+    fitted = fit_without_summary(regression.setMaxIter(40), examples.where("NOT held_out"))
 
     by_gram = zip(vectors.vocabulary, fitted.coefficientMatrix.toArray().T.tolist())
     weights = ({"gram": gram, "weights": [round(weight, 6) for weight in row]} for gram, row in by_gram)
