@@ -155,7 +155,10 @@ def citations_repull_diff(spark: SparkSession, folder: Folder, calendar: Calenda
 
 
 def scores_repull_diff(spark: SparkSession, folder: Folder, calendar: Calendar = SNAPSHOT) -> DataFrame:
-    """How many stored scores the provider has revised since, and how many an export would add, per day and country."""
+    """How many stored scores the provider has revised since, and how many an export would add, per day and country.
+
+    Records of a market that the settings don't list are never pulled, so they neither revise nor add a key.
+    """
     inputs = Inputs.of(spark, folder)
     stored = with_geography(dated_in(inputs.stored_scores, calendar.scan), inputs.regions)
     cube = ScoreCube.of(inputs, calendar)

@@ -19,6 +19,7 @@ def test_only_a_changed_number_is_a_revision_and_only_a_publishable_key_is_new(s
     figures = {"Same": 0.5, "Revised": 0.75, "Junk": 0.9, "Acme": 0.1, "Never selected": 0.1}
     records = [visibility(asset, figure, date="2026-10-01") for asset, figure in figures.items()]
     records.append(visibility("Acme", 0.1, "Nowhere", date="2026-10-01"))
+    records += [visibility(asset, 0.9, date="2026-10-01", market="unlisted") for asset in ("Same", "Elsewhere")]
     folder = write_tables(tmp_path, stored_scores=stored, visibility_records=records)
     assert sorted(queries.scores_repull_diff(spark, folder).collect()) == [
         (date(2026, 10, 1), "aland", 4, 1, 1, 1, 1, 0.25),
