@@ -3,18 +3,23 @@
 FP-growth finds the combinations of URL tokens that are frequent among the labels. Those that predict `block`
 confidently, and that no shorter one covers, become *patterns*. Patterns are indexed by their rarest token, so a
 URL is tested only against the few whose key it holds. Everything runs as DataFrame operations in the JVM.
+
+Combinations grow by one token at a time, rarest first. Each has a conditional *base*: the remaining tokens of the
+URLs that hold it, with equal paths merged. A combination stops growing once one of its tokens rules out no allowed
+URL, because it and all longer ones are at least as confident without that token. This loses no pattern, and spares
+listing all 2 ** n combinations of n tokens that long URLs share, as Spark ML's `FPGrowth` would.
 """
 
+import math
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citescope.functions.literals import constant, constant_rows
-from citescope.llm.documents import positions
 from citescope.plans.joins import broadcast_if_small, join_lookup
-from citescope.plans.staging import stage
+from citescope.plans.staging import stage, temporary_stages
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -22,7 +27,6 @@ ALLOW, BLOCK = "allow", "block"
 UNWANTED_HOST_WORDS = ("casino", "bets", "poker", "pills", "adult", "porn", "spam", "ads")
 
 _PATTERN = "key string, pattern array<string>, confidence double, support double"
-_BLOCK_ITEM = "verdict:block"
 _LEAST_EXAMPLES = 2
 
 
@@ -63,40 +67,39 @@ def seed_labels(pages: DataFrame, rules: DataFrame, host_words: Iterable[str] =
     return urls.join(_longest_rules(urls, rules), "url", "left").select("url", F.coalesce("verdict", guess).alias("verdict"))
 
 
-def mine_patterns(
-    labels: DataFrame, min_support: float = 0.001, min_confidence: float = 0.7, basket_size: int = 12
-) -> DataFrame:
+def mine_patterns(labels: DataFrame, min_support: float = 0.001, min_confidence: float = 0.7) -> DataFrame:
     """Each `pattern` of tokens that predicts `block`, with its index `key`, its `confidence` and its `support`.
 
-    `labels` has `url` and `verdict`; rows with any other verdict than allow or block are ignored. A URL with more
-    than `basket_size` tokens is mined as several baskets. No token is lost, and however many long URLs are alike,
-    there are at most 2 ** (`basket_size` + 1) / `min_support` frequent combinations.
+    `labels` has `url` and `verdict`; rows with any other verdict than allow or block are ignored. Every other row is
+    one basket with all its URL's tokens. `support` is the share of rows that hold the pattern and are blocked, two
+    at least, and `confidence` the blocked share of those that hold it. A combination that is still confident with
+    one token less is left out. Nothing limits the length of a URL or of a pattern, so the work can be exponential
+    where both allowed and blocked URLs hold many different large subsets of the same tokens.
     """
-    tokens = F.col("tokens")
-    labelled = labels.where(F.col("verdict").isin(ALLOW, BLOCK)).select("verdict", url_tokens(F.col("url")).alias("tokens"))
-    numbered = labelled.withColumn("number", F.explode(positions(F.ceil(F.size(tokens) / basket_size).cast("int"))))
-    basket = F.slice(tokens, F.col("number") * basket_size + 1, basket_size)
-    items = F.when(F.col("verdict") == BLOCK, F.array_append(basket, _BLOCK_ITEM)).otherwise(basket)
-    baskets = stage(numbered.select(items.alias("items")))
-    if (count := baskets.count()) < _LEAST_EXAMPLES:
-        return constant_rows(labels.sparkSession, [], _PATTERN)
-
-    support = max(min_support, (_LEAST_EXAMPLES - 0.5) / count)
-    model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
-    confident = model.associationRules.where(F.array_contains("consequent", _BLOCK_ITEM))
-    confident = stage(confident.select(F.sort_array("antecedent").alias("pattern"), "confidence", "support"))
-
-    parts = confident.withColumn("key", F.explode("pattern"))
-    shorter = confident.select(F.col("pattern").alias("shorter"))
-    frequencies = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("key"), "freq")
-    return stage(
-        parts.join(shorter, F.array_remove("pattern", F.col("key")) == F.col("shorter"), "left")
-        .join(frequencies, "key")
-        .groupBy("pattern", "confidence", "support")
-        .agg(F.min(F.struct("freq", "key"))["key"].alias("key"), F.count("shorter").alias("covered"))
-        .where("covered = 0")
-        .select("key", "pattern", "confidence", "support")
-    )
+    blocked, allowed = F.col("blocked"), F.col("allowed")
+    confidence = blocked / (blocked + allowed)
+    is_confident = confidence >= min_confidence
+    with temporary_stages():
+        baskets = stage(_baskets(labels))
+        if (count := baskets.agg(F.sum(blocked + allowed)).first()[0] or 0) < _LEAST_EXAMPLES:
+            return constant_rows(labels.sparkSession, [], _PATTERN)
+
+        is_frequent = blocked >= max(math.ceil(min_support * count), _LEAST_EXAMPLES)
+        items = baskets.select("basket", "blocked", "allowed", F.explode("tokens").alias("token"))
+        singles = _tally(items, F.array("token").alias("pattern")).where(is_frequent)
+        levels = [stage(singles.withColumns({"confident": is_confident, "covered": F.lit(False)}))]
+        bases = None
+        while not (growing := levels[-1].where(allowed > 0)).isEmpty():
+            paths = _whole_paths(items, growing) if bases is None else _narrowed_paths(bases, growing)
+            bases = stage(_conditional_bases(paths))
+            extended = bases.withColumn("token", F.explode("rest"))
+            longer = _tally(extended, F.array_append("pattern", F.col("token")).alias("pattern")).where(is_frequent)
+            levels.append(stage(_without_idle_tokens(stage(longer), growing).withColumn("confident", is_confident)))
+
+        found = reduce(DataFrame.unionByName, levels).where("confident AND NOT covered")
+        figures = confidence.alias("confidence"), (blocked / count).alias("support")
+        patterns = found.select(F.col("pattern")[0].alias("key"), F.sort_array("pattern").alias("pattern"), *figures)
+        return stage(patterns, lasting=True)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -120,6 +123,55 @@ def judge_urls(pages: DataFrame, rules: DataFrame, patterns: DataFrame) -> DataF
     )
 
 
+def _baskets(labels: DataFrame) -> DataFrame:
+    """Each distinct list of `tokens`, with a `basket` number and how many of its URLs are `blocked` and `allowed`."""
+    verdict = F.col("verdict")
+    labelled = labels.where(verdict.isin(ALLOW, BLOCK)).select("verdict", url_tokens(F.col("url")).alias("tokens"))
+    counts = F.count_if(verdict == BLOCK).alias("blocked"), F.count_if(verdict == ALLOW).alias("allowed")
+    return labelled.groupBy("tokens").agg(*counts).withColumn("basket", F.monotonically_increasing_id())
+
+
+def _tally(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
+
+
+def _whole_paths(items: DataFrame, growing: DataFrame) -> DataFrame:
+    """The base of the empty `pattern`: as `rest`, each basket's growing tokens, rarest first."""
+    tokens = growing.select(F.col("pattern")[0].alias("token"), (F.col("blocked") + F.col("allowed")).alias("freq"))
+    rest = F.sort_array(F.collect_list(F.struct("freq", "token")))["token"].alias("rest")
+    paths = join_lookup(items, tokens, ["token"], "inner").groupBy("basket", "blocked", "allowed").agg(rest)
+    return paths.withColumn("pattern", F.array().cast("array<string>"))
+
+
+def _narrowed_paths(bases: DataFrame, growing: DataFrame) -> DataFrame:
+    """Keep in each base's `rest` only the tokens that extend its `pattern` to one that is still growing."""
+    stem = F.slice("pattern", 1, F.size("pattern") - 1).alias("pattern")
+    ends = growing.select(stem, F.element_at("pattern", -1).alias("token"))
+    paths = join_lookup(bases, ends.groupBy("pattern").agg(F.collect_list("token").alias("ends")), ["pattern"], "inner")
+    return paths.withColumn("rest", F.filter("rest", lambda token: F.array_contains("ends", token)))
+
+
+def _conditional_bases(paths: DataFrame) -> DataFrame:
+    """Extend a path's `pattern` by each token of its `rest` in turn, leaving the tokens after that one."""
+    steps = paths.select("*", F.posexplode("rest").alias("at", "token")).where(F.col("at") + 1 < F.size("rest"))
+    pattern, rest = F.array_append("pattern", F.col("token")), F.slice("rest", F.col("at") + 2, F.size("rest"))
+    return _tally(steps.withColumns({"pattern": pattern, "rest": rest}), "pattern", "rest")
+
+
+def _without_idle_tokens(longer: DataFrame, growing: DataFrame) -> DataFrame:
+    """The combinations in which each token rules out an allowed URL; `covered` if confident with one token less."""
+    shorter = growing.select(F.col("pattern").alias("shorter"), F.col("allowed").alias("allowed_without"), "confident")
+    parts = longer.withColumn("token", F.explode("pattern")).withColumn("shorter", F.array_remove("pattern", F.col("token")))
+    return (
+        join_lookup(parts, shorter, ["shorter"], "inner")
+        .where("allowed < allowed_without")
+        .groupBy("pattern", "blocked", "allowed")
+        .agg(F.count("*").alias("needed"), F.bool_or("confident").alias("covered"))
+        .where(F.col("needed") == F.size("pattern"))
+        .drop("needed")
+    )
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 

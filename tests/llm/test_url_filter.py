@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tests.llm.corpus import CLASHING_COLUMNS
 from tests.rows import frame, values
 
 LABELS = "url string, verdict string"
+WORDS = [a + b for a in "cdefgh" for b in "ijklmnop"]
 
 
 def pages(spark, rows):
@@ -59,7 +62,7 @@ def test_combinations_are_learned_that_no_single_token_gives_away(spark, either_
     many_tokens = "https://long.example/" + "/".join(a + b for a in "cdefgh" for b in "ijklmnop")
     known, held_out = [labelled(number) for number in range(600)], [labelled(number) for number in range(600, 800)]
     odd = [(None, BLOCK), ("https://wiki.example/", None), *[(many_tokens, ALLOW)] * 300]
-    patterns = mine_patterns(frame(spark, [*known, *odd], LABELS), basket_size=8)
+    patterns = mine_patterns(frame(spark, [*known, *odd], LABELS))
     assert values(patterns, "pattern", "key") == [
         (["host:free", "path:prizes"], "host:free"),
         (["host:luckyspin"], "host:luckyspin"),
@@ -69,6 +72,46 @@ def test_combinations_are_learned_that_no_single_token_gives_away(spark, either_
     assert [row.verdict for row in judged.orderBy("page_id").collect()] == [verdict for _, verdict in held_out]
 
 
+def test_a_pair_of_tokens_is_learned_however_far_apart_they_lie(spark):
+    def url(host: str, query: str, slug: list[str] = WORDS[:20]) -> str:
+        return f"https://{host}.example/{'-'.join(slug)}?{query}=1"
+
+    harmless = [url("free", "page"), url("news", "prizes"), url("news", "page")]
+    known = [(url("free", "prizes"), BLOCK), *((one, ALLOW) for one in harmless)] * 5
+    patterns = mine_patterns(frame(spark, known, LABELS))
+    assert values(patterns, "pattern", "confidence", "support") == [(["host:free", "query:prizes"], 1.0, 0.25)]
+    unseen = pages(spark, [(1, url("free", "prizes", WORDS[20:])), (2, url("free", "page", WORDS[20:]))])
+    assert values(judge_urls(unseen, listed_rules(spark, []), patterns), "page_id", "verdict") == [(1, BLOCK), (2, ALLOW)]
+
+
+def test_a_long_blocked_url_of_harmless_words_yields_all_their_pairs(spark):
+    known = [("https://a.example/" + "-".join(WORDS), BLOCK), *((f"https://a.example/{word}", ALLOW) for word in WORDS)]
+    patterns = mine_patterns(frame(spark, known * 2, LABELS))
+    assert values(patterns, "pattern") == [[f"path:{a}", f"path:{b}"] for a, b in combinations(WORDS, 2)]
+
+
+def test_patterns_and_their_figures_equal_a_count_of_all_combinations(spark, either_plan):
+    chance, known, held, blocked = random.Random(2), [], Counter(), Counter()
+    sizes, verdicts = [2, 4, 5, 6, 13], [ALLOW, BLOCK, BLOCK]
+    drawn = [(chance.sample(WORDS[:13], chance.choice(sizes)), chance.choice(verdicts)) for _ in range(24)]
+    for words, verdict in [*drawn, (["x", "y"], BLOCK), (["y", "x"], BLOCK), (["x"], ALLOW), (["y"], ALLOW)]:
+        known.append(("https://a.example/" + "/".join(words), verdict))
+        tokens = ["host:a", "host:example", *sorted(f"path:{word}" for word in words)]
+        subsets = [subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1)]
+        held.update(subsets)
+        blocked.update(subsets if verdict == BLOCK else [])
+
+    confident = {subset for subset, count in blocked.items() if count >= 2 and count / held[subset] >= 0.7}
+    expected = [
+        (list(one), min(one, key=lambda token: held[(token,)]), blocked[one] / held[one], blocked[one] / len(known))
+        for one in confident
+        if confident.isdisjoint(combinations(one, len(one) - 1))
+    ]
+    assert {1, 2, 3} <= {len(row[0]) for row in expected}
+    patterns = mine_patterns(frame(spark, known, LABELS))
+    assert values(patterns, "pattern", "key", "confidence", "support") == sorted(expected, key=repr)
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     empty, rules = pages(spark, []), listed_rules(spark, queries.URL_RULES)
     assert judge_urls(empty, rules, mine_patterns(seed_labels(empty, rules))).collect() == []
