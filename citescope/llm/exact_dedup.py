@@ -25,6 +25,7 @@ from citescope.plans.staging import scratch_folder, stage, temporary_stages
 from citescope.session import session_settings
 from citescope.sources.datasets import SLICE, Dataset
 from citescope.sources.storage import Location
+from citescope.streaming.drops import FILES_OF_ANY_AGE
 
 _LOCATOR = "struct<file: string, row: bigint>"
 _ARRIVAL = f"doc_id bigint, locator {_LOCATOR}, digest binary"
@@ -67,17 +68,17 @@ class CopyTracker:
         self._decisions = Dataset(folder / "decisions")
 
     def catch_up(self, files_per_batch: int | None = None) -> "CopyTracker":
-        """Take in the files that have arrived since the last call, each exactly once even after a crash."""
+        """Take in the files that have arrived since the last call, however old, each exactly once even after a crash."""
         self._decisions.create(_DECISION)
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        docs = self._spark.readStream.schema(self._schema).options(**limit).parquet(self._source)
+        options = FILES_OF_ANY_AGE | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+        docs = self._spark.readStream.schema(self._schema).options(**options).parquet(self._source)
         digested = docs.select(
             F.col("doc_id").cast("bigint"), _locator(docs).alias("locator"), _content(self._digest).alias("digest")
         )
         ledger = str(self._folder / "arrivals")
         self._drain(digested.writeStream.format("parquet").option("path", ledger), "digesting")
 
-        arrivals = self._spark.readStream.schema(_ARRIVAL).options(**limit).parquet(ledger)
+        arrivals = self._spark.readStream.schema(_ARRIVAL).options(**options).parquet(ledger)
         first = F.min(F.struct("seen_at", "locator", "doc_id")).alias("first")
         entries = arrivals.withColumn("seen_at", F.current_timestamp()).groupBy("digest").agg(first)
         updates = arrivals.unionByName(entries, allowMissingColumns=True)

@@ -18,10 +18,13 @@ from citescope.plans.staging import stage, temporary_stages
 from citescope.session import session_settings
 from citescope.sources.datasets import SLICE, Dataset
 
+# By default a file stream silently skips new files that are over 7 days older than the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500000d"}
+
 
 def read_drops(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive anywhere under the folder, read with one of the declared `schemas`."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, **FILES_OF_ANY_AGE}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 

@@ -1,3 +1,4 @@
+import os
 from collections import defaultdict
 
 import pytest
@@ -62,6 +63,18 @@ def test_state_outlasts_a_crash_and_colliding_digests_merge_nothing(spark, tmp_p
     assert "text" not in state.schema.simpleString() and list(tmp_path.glob("known/state/state/0/0/*.zip"))
 
 
+def test_a_file_that_arrives_with_an_old_date_is_taken_in_once(spark, tmp_path):
+    tracker = CopyTracker(str(tmp_path / "some drops"), Location(spark, tmp_path / "known"))
+    recent, old = [(1, "apple"), (2, "pear")], [(3, "APPLE"), (4, "plum")]
+    deliver(tmp_path, "recent", recent)
+    tracker.catch_up()
+    deliver(tmp_path, "old", old)
+    os.utime(tmp_path / "some drops" / "old.parquet", (0, 0))
+    assert_same_rows(values(tracker.catch_up().groups(), *RESULT), by_brute_force([*recent, *old]))
+    assert tracker.catch_up().groups().count() == 4
+    assert values(tracker.kept_rows(), "doc_id") == [2, 3, 4]
+
+
 def test_an_empty_table_has_no_groups(spark):
     tracker = track_copies(documents(spark, []))
     assert tracker.groups().collect() == tracker.kept_rows().collect() == []

@@ -1,5 +1,6 @@
 """However the rows are ordered and cut, and wherever a stream stops, it ends with the batch result."""
 
+import os
 import random
 from collections import Counter
 from datetime import date, timedelta
@@ -18,7 +19,7 @@ from citescope.sources.inputs import Inputs
 from citescope.sources.storage import Location
 from citescope.sources.warehouse import Warehouse
 from citescope.streaming import citations, scores
-from citescope.streaming.drops import held_back, read_drops
+from citescope.streaming.drops import drain, held_back, read_drops
 from tests.comparison import assert_same_rows, defined_rows
 from tests.rows import answer, sentiment, stored_citation, values, visibility, write_table, write_tables
 
@@ -166,6 +167,21 @@ def test_a_release_that_stops_midway_doubles_nothing_on_a_later_day(spark, table
     assert values(table.read(), "url") == days[:3] and values(held_back(table).read(), "url") == days[3:]
 
 
+def test_a_drop_that_arrives_with_an_old_date_is_read_once(spark, tmp_path):
+    table, drops, seen = Dataset(Location(spark, tmp_path / "table")), tmp_path / "drops", []
+
+    def seen_so_far() -> list[int]:
+        drain(read_drops(spark, str(drops), "seq bigint"), table, lambda batch, _: seen.extend(values(batch, "seq")))
+        return seen
+
+    write_table(drops / "recent.parquet", [(1,)], "seq bigint")
+    assert seen_so_far() == [1]
+    write_table(drops / "old.parquet", [(2,)], "seq bigint")
+    os.utime(drops / "old.parquet", (0, 0))
+    assert seen_so_far() == [1, 2]
+    assert seen_so_far() == [1, 2]
+
+
 def test_an_upsert_rewrites_only_the_markets_days_that_it_touches(spark, tmp_path):
     table, stream = Dataset(Location(spark, tmp_path / "table")), str(tmp_path / "drops")
 
