@@ -4,9 +4,10 @@ A group is cut into blocks of bounded weight, and a few *anchor* members are sen
 members are compared unless they are known to be connected already. The members that end up with the group's most
 popular anchor are its core: they are connected, so no pair of them matters any more. Only the *strays* outside the
 core are then compared with the other blocks. A huge group of near copies thus costs time in proportion to its
-size, and no connection is lost in any group.
+size, and a group that is compared in this way loses no connection.
 
 A group with very many strays, such as unrelated texts with a common footer, can be divided into finer groups instead.
+That step is probabilistic: it loses the link between two similar members that share none of the finer groups.
 """
 
 from collections.abc import Callable, Iterator
@@ -38,11 +39,16 @@ def link_groups(
     block_weight: int,
     refine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Links (`a`, `b`) that connect two members of a group exactly if a chain of similar members does.
+    """Links (`a`, `b`) that connect two members of a group only if a chain of similar members does.
 
     `members` has a bigint `group`, `doc_id` and `weight`, and `payloads` has, per `doc_id`, what `compare` needs.
     `refine` gets the members of groups that are crowded with strays, with their payloads, and returns the members
     of finer groups that take their place. A group that is still crowded after several such steps is compared in full.
+
+    Without `refine` every such chain is found. With it, members that share no finer group may never be compared.
+    Under `hyperminhash.longer_bands`, a pair of similarity 0.75 drops out of a group with a probability of about 11%
+    after one step and 19% after all eight, so callers must give each pair many groups to meet in. With 64 bands, all
+    refined eight times, it is missed in every one about 2 times in 100,000, against 3e-11 without refinement.
     """
     links = []
     for steps_left in range(_REFINEMENTS if refine else 0, -1, -1):

@@ -42,7 +42,8 @@ def near_duplicates(
     or blank text has no shingles and no links. Null and repeated ids are settled by `one_row_per_id`.
 
     No link is false. At the default threshold the bands and the estimate miss at most a few in a million links,
-    and the bands suit thresholds from 0.7 up. The block sizes bound a task's memory.
+    and the bands suit thresholds from 0.7 up. Dividing crowded buckets can miss up to about 2 in 100,000 more of the
+    links right at the threshold (see `link_groups`). The block sizes bound a task's memory.
     """
     with early_shuffle_cleanup(docs.sparkSession), temporary_stages():
         docs = one_row_per_id(id_and_text(docs))

@@ -65,6 +65,17 @@ def test_longer_bands_thin_out_dissimilar_pairs():
     assert sum(math.comb(size, 2) for size in sizes.values()) < 0.15 * 100 * math.comb(200, 2)
 
 
+def test_longer_bands_part_a_pair_at_the_threshold_in_one_bucket_of_nine():
+    registers = np.ones((2, 256), "<u2")
+    registers[1, ::4] = 2
+    sketches = [row.tobytes() for row in registers]
+    buckets = pa.record_batch({"group": np.arange(5000).repeat(2), "doc_id": range(10_000), "registers": sketches * 5000})
+    members = pa.concat_batches(list(longer_bands([buckets])))
+    sizes = Counter(zip(members["doc_id"].to_numpy() // 2, members["group"].to_numpy()))
+    together = {bucket for (bucket, _), size in sizes.items() if size == 2}
+    assert 0.10 < 1 - len(together) / 5000 < 0.125
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
