@@ -7,18 +7,27 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citescope.plans.staging import scratch_folder
+from citescope.plans.staging import scratch_folder, task_count
 from citescope.sources.storage import Location
 
+_SOURCE_BYTES_PER_BUCKET = 32 << 20
+
 
 def usual_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def write_buckets(rows: DataFrame, key: str, buckets: int, folder: Location) -> DataFrame:
+def buckets_for(docs: DataFrame) -> int:
+    """As many buckets as the documents' size needs, in whole waves of tasks. Each costs a task and a file per step."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return -(-task_count(docs, share=_SOURCE_BYTES_PER_BUCKET) // cores) * cores
+
+
+def write_buckets(rows: DataFrame, key: str, buckets: int, folder: Location, **options: str) -> DataFrame:
     """Write the rows in order of key and read them back. Each task writes one file per bucket that it has rows for."""
+    writer = rows.write.bucketBy(buckets, key).sortBy(key)
     with _passing_table(folder.spark) as table:
-        rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(table, "parquet", path=folder.path, compression="zstd")
+        writer.saveAsTable(table, "parquet", path=folder.path, compression="zstd", **options)
         return folder.spark.table(table)
 
 
@@ -34,7 +43,7 @@ def read_buckets(folder: Location, schema: str, key: str, buckets: int) -> DataF
 
 def bucketed_by_id(docs: DataFrame) -> DataFrame:
     """Shuffle documents with unique ids once, into the scratch folder, for several joins on `doc_id`."""
-    buckets = usual_buckets(docs.sparkSession)
+    buckets = buckets_for(docs)
     return write_buckets(docs.repartition(buckets, "doc_id"), "doc_id", buckets, scratch_folder(docs.sparkSession))
 
 

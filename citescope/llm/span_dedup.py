@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citescope.llm.blocks import MEBIBYTE, count_within, fixed_slices, flat_bytes, sized_blocks, whole_groups
-from citescope.llm.buckets import bucketed_by_id
+from citescope.llm.buckets import bucketed_by_id, buckets_for
 from citescope.llm.documents import early_shuffle_cleanup, id_and_text, one_row_per_id
 from citescope.llm.suffix_index import DEPTH, SuffixIndex
 from citescope.plans.joins import broadcast_if_small
@@ -43,10 +43,10 @@ def remove_repeats(docs: DataFrame, window: int = 200, batches: int = 4) -> Data
 def find_repeats(docs: DataFrame, window: int = 200, batches: int = 4, folder: Location | None = None) -> DataFrame:
     """Feed documents with unique ids to a new index, in batches by range of id, and return `repeated_spans`.
 
-    Name a `folder` to keep the index for later batches.
+    Name a `folder` to keep the index for later batches. Otherwise it has just the buckets that these documents need.
     """
     scratch = scratch_folder(docs.sparkSession)
-    index = SuffixIndex(folder or scratch, window)
+    index = SuffixIndex(folder, window) if folder else SuffixIndex(scratch, window, buckets_for(docs))
     doc_id, shares = F.col("doc_id"), [(number + 1) / batches for number in range(batches)]
     ends = docs.agg(F.percentile_approx(doc_id, shares)).first()[0] or []
     for after, through in pairwise([None, *sorted(set(ends[:-1])), None]):
@@ -67,7 +67,9 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex, group_limit: int = 1000)
     window, width = index.window, index.window - DEPTH + 1
     with early_shuffle_cleanup(docs.sparkSession), temporary_stages():
         places = F.collect_set(F.struct("start", "lead", "windows"))
-        matched = id_and_text(docs).join(index.matches().groupBy("doc_id").agg(places.alias("places")), "doc_id")
+        # Once staged, the places have no partitioning of their own that Spark could move the texts into.
+        per_document = stage(index.matches().groupBy("doc_id").agg(places.alias("places")))
+        matched = id_and_text(docs).join(per_document, "doc_id")
         cut = partial(_cut_pieces, window=window)
         pieces = stage(matched.mapInArrow(cut, f"{_SPAN}, lead int, content binary"))
         found = [pieces.where(F.col("content").isNull())]
@@ -109,7 +111,9 @@ def without_spans(text: Column, spans: Column, as_text: bool = True) -> Column:
         rests = map(rest, texts.to_pylist(), starts.to_pylist(), stops.to_pylist())
         return pa.array(rests, pa.binary(), size=len(texts))
 
-    kept = F.arrow_udf(cut, "binary")(text.cast("binary"), spans["start"], spans["stop"])
+    # Only the texts that lose something are handed to Python.
+    whole = text.cast("binary")
+    kept = F.coalesce(F.arrow_udf(cut, "binary")(F.when(F.size(spans) > 0, whole), spans["start"], spans["stop"]), whole)
     return kept.cast("string") if as_text else kept
 
 

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citescope.errors import ConcurrentWriteError, UsageError
-from citescope.llm.blocks import MEBIBYTE, first_and_repeated, fixed_slices, flat_bytes, sized_blocks
+from citescope.llm.blocks import MEBIBYTE, count_within, first_and_repeated, fixed_slices, flat_bytes, sized_blocks
 from citescope.llm.buckets import read_buckets, usual_buckets, write_buckets
 from citescope.llm.documents import early_shuffle_cleanup, id_and_text
-from citescope.plans.staging import stage, temporary_stages
+from citescope.plans.staging import computed_once, stage, temporary_stages
 from citescope.session import session_settings
 from citescope.sources.storage import Location, OwnFolder
 
@@ -36,7 +36,13 @@ DEPTH = 32
 PLACE = "doc_id bigint, start bigint, lead int, windows int"
 _SUFFIX = f"prefix binary, {PLACE}"
 _EQUAL_SIZE_RATIO = 1.5
-_WINDOWS_AT_ONCE = 1 << 17
+_WINDOWS_AT_ONCE = 1 << 19
+
+# One hash in 16 is lower than this, so nearly every window picks such a suffix.
+_LOW_HASH = np.uint64(1 << 60)
+
+# Prefixes hardly ever repeat, so Parquet would build a dictionary for each file only to give it up.
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -81,9 +87,9 @@ class SuffixIndex:
         with early_shuffle_cleanup(self._spark), temporary_stages():
             levels = self._merge_equal_levels(self._state.levels)
             pick = partial(_picked_suffixes, window=self.window)
-            picked = stage(id_and_text(docs).mapInArrow(pick, f"{_SUFFIX}, matched boolean"))
+            picked = stage(id_and_text(docs).mapInArrow(pick, f"{_SUFFIX}, matched boolean"), **_NO_DICTIONARY)
             indexed = picked.where(F.col("prefix").isNotNull()).drop("matched")
-            newest = self._write_level(indexed.repartition(self._state.buckets, "prefix"))
+            newest = self._write_level(_sorted_buckets(indexed, self._state.buckets))
 
             found = self._location.new_folder("matches-")
             scanned = merge_scan(self.read_level(newest[0]), [self.read_level(name) for name, _ in levels])
@@ -96,7 +102,7 @@ class SuffixIndex:
     def _write_level(self, suffixes: DataFrame) -> tuple[str, int]:
         folder = self._location.new_folder("level-")
         self._own[folder.name] = folder
-        return folder.name, write_buckets(suffixes, "prefix", self._state.buckets, folder).count()
+        return folder.name, write_buckets(suffixes, "prefix", self._state.buckets, folder, **_NO_DICTIONARY).count()
 
     def _merge_equal_levels(self, levels: list[tuple[str, int]]) -> list[tuple[str, int]]:
         """Carry like a binary counter. This is put off until the next batch, so the last batch pays for no merge."""
@@ -127,6 +133,13 @@ def merge_scan(newest: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return _bucket_by_bucket(runs).withColumn("matched", matched).where("matched").drop("prefix", "is_new", "matched")
 
 
+def _sorted_buckets(suffixes: DataFrame, buckets: int) -> DataFrame:
+    """The writer's own sort hashes both prefixes at every comparison, so it is only quick on rows that are in order."""
+    ordered = suffixes.repartition(buckets, "prefix").sortWithinPartitions("prefix")
+    # The generator keeps Catalyst from dropping this sort as redundant.
+    return computed_once(ordered, "prefix", F.col("prefix"))
+
+
 def _bucket_by_bucket(levels: Iterable[DataFrame]) -> DataFrame:
     """A union with one task per bucket. Spark sees that the buckets agree only if the key bears no table's name."""
     united = reduce(DataFrame.union, (level.withColumnRenamed("prefix", "key") for level in levels))
@@ -163,17 +176,43 @@ def _picked_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
 def _runs(data: np.ndarray, offsets: np.ndarray, first: int, window: int) -> tuple[np.ndarray, ...]:
     """For the windows from `first` on: each picked suffix, the first window that picks it, and how many do."""
     choices = window - DEPTH + 1
-    starts = np.arange(first, min(first + _WINDOWS_AT_ONCE, len(data) - window + 1))
-
-    # A rank is the hash of a suffix's first 8 bytes with its position below, so that the leftmost wins a tie.
-    heads = np.ndarray(len(starts) + choices - 1, "<u8", data, first, (1,))
-    ranks = (heads * np.uint64(0x9E3779B97F4A7C15)) >> 32 << 32 | np.arange(len(heads), dtype=np.uint64)
-    covered = 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        ranks, covered = np.minimum(ranks[:-step], ranks[step:]), covered + step
-
-    inside = starts + window <= offsets[np.searchsorted(offsets, starts, "right")]
-    starts, picks = starts[inside], first + (ranks[inside] & 0xFFFFFFFF).astype(np.int64)
-    changes = np.flatnonzero(np.diff(picks, prepend=-1))
-    return picks[changes], starts[changes], np.diff(changes, append=len(picks))
+    last = min(first + _WINDOWS_AT_ONCE - 1, len(data) - window)
+
+    # A suffix ranks by the upper half of the hash of its first 8 bytes, and the leftmost wins a tie.
+    hashes = np.ndarray(last - first + choices, "<u8", data, first, (1,)) * np.uint64(0x9E3779B97F4A7C15)
+    places = _candidates(hashes < _LOW_HASH, choices)
+    picks, falls = _lowest_in_some_window(first + places, hashes[places] >> 32, choices)
+
+    # The windows that pick a suffix hold no lower neighbour, and lie inside its document.
+    texts = np.searchsorted(offsets, picks, "right")
+    starts = np.maximum(picks - choices + 1, np.maximum(offsets[texts - 1], first))
+    ends = np.minimum(picks, np.minimum(offsets[texts] - window, last))
+    np.maximum(starts[1:], picks[:-1] + 1, out=starts[1:], where=~falls)
+    np.minimum(ends[:-1], picks[1:] - choices, out=ends[:-1], where=falls)
+    inside = starts <= ends
+    return picks[inside], starts[inside], (ends - starts + 1)[inside]
+
+
+def _candidates(is_low: np.ndarray, choices: int) -> np.ndarray:
+    """The places with a low hash, and all those in a stretch without one that holds a window's `choices`."""
+    places = np.flatnonzero(is_low)
+    begins = np.append(0, places + 1)
+    lengths = np.append(places, len(is_low)) - begins
+    bare = np.flatnonzero(lengths >= choices)
+    stretches = np.repeat(bare, lengths[bare])
+    return np.insert(places, stretches, begins[stretches] + count_within(lengths[bare]))
+
+
+def _lowest_in_some_window(places: np.ndarray, ranks: np.ndarray, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places that some window picks, and whether the rank falls from each to the next.
+
+    A place goes if no window fits between two lower neighbours. That takes at most `choices` passes.
+    """
+    while True:
+        falls = ranks[1:] < ranks[:-1]
+        stays = np.ones(len(places), bool)
+        stays[1:-1] = falls[:-1] | ~falls[1:] | (places[2:] - places[:-2] > choices)
+        if stays.all():
+            return places, falls
+        kept = np.flatnonzero(stays)
+        places, ranks = places[kept], ranks[kept]

@@ -3,11 +3,14 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from citescope.llm import queries
+from citescope.llm import queries, suffix_index
 from citescope.llm.span_dedup import remove_repeats, repeated_spans
-from citescope.llm.suffix_index import SuffixIndex, merge_scan
+from citescope.llm.suffix_index import DEPTH, SuffixIndex, merge_scan
+from citescope.plans.staging import stage
+from citescope.session import session_settings
 from citescope.sources.storage import Location
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, texts_by_id
@@ -79,6 +82,36 @@ def test_equal_levels_merge_and_scans_need_no_shuffle(spark, tmp_path, capsys):
     assert spark.catalog.listTables() == []
 
 
+@pytest.mark.parametrize("window", [32, 33, 70, 200])
+def test_every_window_picks_its_leftmost_lowest_suffix(monkeypatch, window):
+    monkeypatch.setattr(suffix_index, "_WINDOWS_AT_ONCE", 1000)
+    texts = [prose(1, 400), "", "z" * 700 + prose(2, 60) + "ab" * 300, "short", prose(3, 200), "y" * window]
+    expected = []
+    for doc_id, data in enumerate(map(str.encode, texts)):
+        heads = (int.from_bytes(data[at : at + 8], "little") for at in range(len(data)))
+        ranks = [head * 0x9E3779B97F4A7C15 % 2**64 >> 32 for head in heads]
+        for start in range(len(data) - window + 1):
+            expected.append((doc_id, start, min(range(start, start + window - DEPTH + 1), key=ranks.__getitem__)))
+
+    (picked,) = suffix_index._picked_suffixes([pa.record_batch({"doc_id": range(len(texts)), "text": texts})], window)
+    assert expected == [
+        (row["doc_id"], row["start"] + shift, row["start"] + row["lead"])
+        for row in picked.to_pylist()
+        for shift in range(row["windows"])
+    ]
+
+
+def test_the_number_of_tasks_follows_the_corpus_and_not_the_shuffle_partitions(spark):
+    context, docs = spark.sparkContext, stage(documents(spark, [(seed, prose(seed % 5)) for seed in range(10)]))
+    partitions, tracker = 10 * context.defaultParallelism, context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        assert {row.kept for row in remove_repeats(docs).collect()} == {b""}
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    steps = filter(None, (tracker.getStageInfo(number) for job in jobs for number in job.stageIds))
+    assert max(step.numCompletedTasks for step in steps) < partitions
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
