@@ -1,8 +1,12 @@
 """How much the exports hold in one task, and how much they shuffle."""
 
+import re
+
 import pytest
 
 from citescope.jobs.scores import build_scores
+from citescope.operators import scores
+from citescope.plans.staging import stage
 from citescope.session import session_settings
 from tests.rows import visibility
 
@@ -15,9 +19,32 @@ def sparse_figures() -> list[dict]:
     return [visibility(BRANDS[place % 19], 0.5, model={"name": f"Bot {place}"}) for place in range(2000)]
 
 
+@pytest.fixture
+def plan_of_cells(monkeypatch, capsys):
+    """The plan by which a cube merges its figures, which is the last thing that it stages."""
+
+    def explain_and_stage(rows):
+        capsys.readouterr()
+        rows.explain("formatted")
+        return stage(rows)
+
+    def explained(cube) -> str:
+        assert not cube.cells.isEmpty()
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(scores, "stage", explain_and_stage)
+    return explained
+
+
 def test_no_task_gets_more_dense_rows_than_fit_in_a_split(spark, new_run, sparse_figures):
     export = build_scores(new_run({"visibility_records": sparse_figures}))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
         per_task = export.sorted_rows().selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert sum(row["count"] for row in per_task) == 40_000
     assert max(row["count"] for row in per_task) <= 2000
+
+
+def test_figures_are_shuffled_without_their_folded_names_or_hash(new_run, sparse_figures, plan_of_cells):
+    plan = plan_of_cells(build_scores(new_run({"visibility_records": sparse_figures})).cube)
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert "topic#" in shuffled and not re.search(r"\b_\w+#", shuffled)
