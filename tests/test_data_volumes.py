@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from citescope.jobs.scores import build_scores
-from citescope.operators import scores
+from citescope.operators import quality, scores
 from citescope.plans.staging import stage
 from citescope.session import session_settings
+from citescope.sources.tables import SCORES
 from tests.rows import visibility
 
 BRANDS = [f"Brand {number}" for number in range(19)]
@@ -48,3 +50,28 @@ def test_figures_are_shuffled_without_their_folded_names_or_hash(new_run, sparse
     plan = plan_of_cells(build_scores(new_run({"visibility_records": sparse_figures})).cube)
     (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert "topic#" in shuffled and not re.search(r"\b_\w+#", shuffled)
+
+
+@pytest.mark.parametrize(("copies", "most_compared"), [(0, 0), (3, 200), (3000, 213_000)])
+def test_only_keys_near_a_repeat_are_compared(spark, copies, most_compared):
+    rows = spark.range(0, 420_000, numPartitions=2).selectExpr(
+        "id",
+        "DATE '2026-10-01' AS date",
+        "IF(id < 210000, 'Aland', NULL) AS country",
+        "'North' AS region",
+        "concat('Topic ', id DIV 70) AS topic",
+        "'Bot' AS platform",
+        "IF(id % 70 = 0, NULL, concat('Brand ', id % 70)) AS asset",
+    )
+    respelled = {"topic": F.upper("topic"), "asset": F.concat_ws("", F.lower("asset"), F.lit("\t"))}
+    repeats = rows.where(f"id DIV 70 < {copies} AND id % 70 = id DIV 70 % 70").withColumns(respelled)
+    undated = rows.where("id = 5").withColumn("date", F.lit(None).cast("date"))
+    table = stage(rows.union(repeats).union(undated).union(undated))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        counts = quality.check_constraints(table, SCORES)
+        compared = quality._keys_that_may_repeat(table.dropna(subset="date"), SCORES).count()
+    bad_rows = {count.rule: count.bad_rows for count in counts}
+    assert bad_rows == {"required": 2, "too_long": 0, "repeated_key": 2 * copies}
+    assert {count.rows_checked for count in counts} == {420_002 + copies}
+    assert 2 * copies <= compared <= most_compared
