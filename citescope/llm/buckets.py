@@ -1,14 +1,9 @@
-"""Folders of Parquet files in buckets by a key, so that a join on that key moves only its other side."""
-
-import json
-from collections.abc import Iterator
-from contextlib import contextmanager
-from uuid import uuid4
+"""Documents in buckets by id, so that joins leave their texts in place, and how many buckets to use."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citescope.plans.buckets import write_buckets
 from citescope.plans.staging import scratch_folder, task_count
-from citescope.sources.storage import Location
 
 _SOURCE_BYTES_PER_BUCKET = 32 << 20
 
@@ -23,35 +18,7 @@ def buckets_for(docs: DataFrame) -> int:
     return -(-task_count(docs, share=_SOURCE_BYTES_PER_BUCKET) // cores) * cores
 
 
-def write_buckets(rows: DataFrame, key: str, buckets: int, folder: Location, **options: str) -> DataFrame:
-    """Write the rows in order of key and read them back. Each task writes one file per bucket that it has rows for."""
-    writer = rows.write.bucketBy(buckets, key).sortBy(key)
-    with _passing_table(folder.spark) as table:
-        writer.saveAsTable(table, "parquet", path=folder.path, compression="zstd", **options)
-        return folder.spark.table(table)
-
-
-def read_buckets(folder: Location, schema: str, key: str, buckets: int) -> DataFrame:
-    """What `write_buckets` has written there, in this session or an earlier one."""
-    with _passing_table(folder.spark) as table:
-        folder.spark.sql(
-            f"CREATE TABLE {table} ({schema}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
-            f"INTO {buckets} BUCKETS LOCATION {json.dumps(folder.path)}"
-        )
-        return folder.spark.table(table)
-
-
 def bucketed_by_id(docs: DataFrame) -> DataFrame:
     """Shuffle documents with unique ids once, into the scratch folder, for several joins on `doc_id`."""
     buckets = buckets_for(docs)
     return write_buckets(docs.repartition(buckets, "doc_id"), "doc_id", buckets, scratch_folder(docs.sparkSession))
-
-
-@contextmanager
-def _passing_table(spark: SparkSession) -> Iterator[str]:
-    """Spark knows about buckets only through its catalog. Dropping an external table leaves its files."""
-    name = f"buckets_{uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")

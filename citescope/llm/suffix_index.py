@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from citescope.errors import ConcurrentWriteError, UsageError
 from citescope.llm.blocks import MEBIBYTE, count_within, first_and_repeated, fixed_slices, flat_bytes, sized_blocks
-from citescope.llm.buckets import read_buckets, usual_buckets, write_buckets
+from citescope.llm.buckets import usual_buckets
 from citescope.llm.documents import early_shuffle_cleanup, id_and_text
+from citescope.plans.buckets import read_buckets, write_buckets
 from citescope.plans.staging import computed_once, stage, temporary_stages
 from citescope.session import session_settings
 from citescope.sources.storage import Location, OwnFolder

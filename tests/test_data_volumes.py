@@ -10,7 +10,7 @@ from citescope.operators import quality, scores
 from citescope.plans.staging import stage
 from citescope.session import session_settings
 from citescope.sources.tables import SCORES
-from tests.rows import visibility
+from tests.rows import sentiment, values, visibility
 
 BRANDS = [f"Brand {number}" for number in range(19)]
 
@@ -75,3 +75,17 @@ def test_only_keys_near_a_repeat_are_compared(spark, copies, most_compared):
     assert bad_rows == {"required": 2, "too_long": 0, "repeated_key": 2 * copies}
     assert {count.rows_checked for count in counts} == {420_002 + copies}
     assert 2 * copies <= compared <= most_compared
+
+
+def test_a_large_report_is_merged_in_its_buckets_with_the_same_result(spark, new_run, sparse_figures, plan_of_cells):
+    versions = [visibility("Acme", 0.1), visibility("Acme", 0.7), visibility("ACME", 0.9, " aland")]
+    shares = [sentiment("Acme", 80.0), *(sentiment("Acme", 0.5, model={"name": f"Bot {n}"}) for n in range(1990, 2010))]
+    run = new_run({"visibility_records": [*sparse_figures * 10, *versions], "sentiment_records": shares})
+    expected = values(build_scores(run).rows, *SCORES.columns)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        export = build_scores(run)
+        plan = plan_of_cells(export.cube)
+        assert values(export.rows, *SCORES.columns) == expected
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert "positive_sentiment#" in shuffled and "visibility#" not in shuffled
