@@ -89,3 +89,10 @@ def test_a_large_report_is_merged_in_its_buckets_with_the_same_result(spark, new
         assert values(export.rows, *SCORES.columns) == expected
     (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert "positive_sentiment#" in shuffled and "visibility#" not in shuffled
+
+
+def test_the_cells_are_shuffled_for_writing_without_their_audit_counts(new_run, sparse_figures):
+    export = build_scores(new_run({"visibility_records": sparse_figures[:40]}))
+    cells = export.packed_by_country()
+    assert not {"figures", "sentiments", "slice_spellings", "is_owned"} & set(cells.columns)
+    assert values(export.unpack(cells), *SCORES.columns) == values(export.rows, *SCORES.columns)
