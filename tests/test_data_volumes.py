@@ -1,18 +1,28 @@
 """How much the exports hold in one task, and how much they shuffle."""
 
 import re
+from collections import Counter
+from collections.abc import Callable
+from dataclasses import replace
+from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
+from citescope.jobs.citations import build_citations, export_citations
+from citescope.jobs.pull_plan import Mode
 from citescope.jobs.scores import build_scores
 from citescope.operators import quality, scores
 from citescope.plans.staging import stage
 from citescope.session import session_settings
-from citescope.sources.tables import SCORES
-from tests.rows import sentiment, values, visibility
+from citescope.sources.tables import CITATIONS, SCORES
+from citescope.sources.warehouse import Warehouse
+from tests.rows import answer, sentiment, values, visibility
+from tests.runs import csv_lines
 
 BRANDS = [f"Brand {number}" for number in range(19)]
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -96,3 +106,70 @@ def test_the_cells_are_shuffled_for_writing_without_their_audit_counts(new_run,
     cells = export.packed_by_country()
     assert not {"figures", "sentiments", "slice_spellings", "is_owned"} & set(cells.columns)
     assert values(export.unpack(cells), *SCORES.columns) == values(export.rows, *SCORES.columns)
+
+
+@pytest.fixture
+def cited_sites() -> dict[str, list]:
+    """4000 citations of 200 sites, a tenth of which are listed. A few have a rarely spelled country, or none."""
+    countries = ["AL", None, *["Aland", "Borland"] * 49]
+    answers = [
+        answer(
+            *(f"https://site{(4 * number + place) % 200}.example/{number}" for place in range(4)),
+            date=f"2026-10-{number % 29 + 1:02}",
+            region=countries[number % 100],
+            topic={"name": f"Topic {number % 7}"},
+            prompt="Which pump? " * 80,
+        )
+        for number in range(1000)
+    ]
+    listed = [{"market": "east", "domain": f"site{site}.example", "category": "social"} for site in range(0, 200, 10)]
+    return {"answers": answers, "citation_domains": listed}
+
+
+def rows_shuffled(spark, action: Callable[[], object]) -> int:
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    jvm_context = context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    # A long session forgets its skipped stages first. They wrote nothing.
+    stages = {number for job in jobs for number in job.stageIds if context.statusTracker().getStageInfo(number)}
+    return sum(jvm_context.statusStore().lastStageAttempt(number).shuffleWriteRecords() for number in stages)
+
+
+def test_citations_are_shuffled_once_for_their_category_and_both_outputs(spark, new_run, cited_sites, tmp_path):
+    small = new_run(cited_sites)
+    large = replace(small, warehouse=Warehouse(spark, tmp_path / "large"))
+    export_citations(small, Mode.FULL)
+    with session_settings(spark, NO_BROADCASTS):
+        assert 4000 <= rows_shuffled(spark, lambda: export_citations(large, Mode.FULL)) < 6000
+
+    tables = [run.warehouse.table(CITATIONS) for run in (small, large)]
+    assert values(tables[1].read(), *CITATIONS.columns) == values(tables[0].read(), *CITATIONS.columns)
+    assert tables[1].read().where("category = 'Social'").count() == 400
+    (rare,) = tables[1].folders([name for name in tables[1].version().slices if name.startswith("AL-")])
+    assert len(list(Path(rare).glob("part-*"))) == 1
+
+    expected, lines = (csv_lines(run.warehouse.market_files(CITATIONS)) for run in (small, large))
+    assert Counter(map(str, lines)) == Counter(map(str, expected))
+    keys = [[line[name] for name in CITATIONS.order] for line in lines]
+    assert len(keys) == 4000 and keys == sorted(keys)
+
+
+def test_no_task_sorts_more_citations_than_fit_in_a_split(spark, new_run, cited_sites):
+    export, _ = build_citations(new_run(cited_sites), [], Mode.FULL)
+    with session_settings(spark, NO_BROADCASTS | {"spark.sql.files.maxPartitionBytes": "128k"}):
+        for rows in (export.sorted_rows(), export.packed_by_country()):
+            per_task = Counter(values(rows.withColumn("task", F.spark_partition_id()), "task"))
+            assert per_task.total() == 4000 and max(per_task.values()) <= 150
+
+
+def test_saved_batches_are_compressed_tightly(new_run, cited_sites):
+    run = new_run(cited_sites)
+    build_citations(run, [], Mode.FULL)
+    files = run.warehouse.progress(CITATIONS).read().inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)

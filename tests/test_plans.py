@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from citescope.plans import joins
 from citescope.plans.components import with_components
 from citescope.plans.concurrency import run_together
 from citescope.plans.joins import join_lookup
@@ -41,6 +42,16 @@ def test_a_large_lookup_is_not_broadcast_and_no_task_gets_the_hot_key_whole(spar
         assert max(Counter(row.task for row in placed if row.key == key).values()) < 0.7 * count
 
 
+@pytest.mark.parametrize(("entries", "most_words"), [(0, 100), (500, 100), (500, 1)])
+def test_a_sparse_lookup_loses_no_match_however_full_its_filter(
+    spark, cluster_plans, skewed, monkeypatch, entries, most_words
+):
+    monkeypatch.setattr(joins, "_MAX_WORDS", most_words)
+    lookup = spark.range(0, entries, 7).selectExpr("id AS key", "id * 10 AS found")
+    joined = joins.join_sparse_lookup(skewed, lookup, ["key"])
+    assert_same_rows(joined.collect(), skewed.join(lookup, "key", "left").collect())
+
+
 def test_running_totals_carry_over_between_ranges(spark, either_plan):
     group = F.when(F.col("id") % 3 > 0, F.col("id") % 2)
     rows = spark.range(0, 900, numPartitions=4).select("id", group.alias("group"), (F.col("id") % 5).alias("weight"))
