@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citescope.plans.buckets import write_buckets
-from citescope.plans.staging import scratch_folder, task_count
+from citescope.plans.staging import fixed_partitions, scratch_folder, task_count
 
 _SOURCE_BYTES_PER_BUCKET = 32 << 20
 
@@ -13,9 +13,12 @@ def usual_buckets(spark: SparkSession) -> int:
 
 
 def buckets_for(docs: DataFrame) -> int:
-    """As many buckets as the documents' size needs, in whole waves of tasks. Each costs a task and a file per step."""
+    """As many buckets as the documents' size needs, in whole waves of tasks. Each costs a task and a file per step.
+
+    A session that fixes its partitions gets one bucket for each, so that no partition's rows spread over many files.
+    """
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return -(-task_count(docs, share=_SOURCE_BYTES_PER_BUCKET) // cores) * cores
+    return fixed_partitions(docs) or -(-task_count(docs, share=_SOURCE_BYTES_PER_BUCKET) // cores) * cores
 
 
 def bucketed_by_id(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from citescope.llm.blocks import mix, whole_groups
 from citescope.llm.documents import positions
 from citescope.plans.joins import broadcast_if_small, join_lookup
-from citescope.plans.staging import stage
+from citescope.plans.staging import stage_compact
 
 # Given the rows of a block, returns a test of whether the row at one index is similar to those at some others.
 Comparison = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
@@ -55,11 +55,11 @@ def link_groups(
         labelled = _label(_blocks(members, payloads, block_weight), compare, firsts_against_rest=False)
         # Only the members of divided groups are compared again, so only they keep their payloads.
         carried = {name: F.when(F.col("blocks") > 1, F.col(name)) for name in payloads.columns if name != "doc_id"}
-        labelled = stage(labelled.where("root != doc_id OR blocks > 1").withColumns(carried))
+        labelled = stage_compact(labelled.where("root != doc_id OR blocks > 1").withColumns(carried))
         links.append(labelled.select("doc_id", "root"))
 
         divided = labelled.where((F.col("blocks") > 1) & (F.col("block") == _home("blocks")))
-        cores = stage(_cores(divided, block_weight))
+        cores = stage_compact(_cores(divided, block_weight))
         if cores.isEmpty():
             break
         unsettled = divided.join(broadcast_if_small(cores), "group")
@@ -68,7 +68,7 @@ def link_groups(
         links.append(relabelled.where("root != known").select("known", "root"))
         if cores.where(is_crowded).isEmpty():
             break
-        members = stage(refine(unsettled.where(is_crowded)))
+        members = stage_compact(refine(unsettled.where(is_crowded)))
         payloads = divided.select(payloads.columns).dropDuplicates(["doc_id"])
     return reduce(DataFrame.union, links).toDF("a", "b")
 
@@ -83,12 +83,12 @@ def least_connected_ids(links: DataFrame, links_per_task: int = 1_000_000) -> Da
     while True:
         tasks = max(1, -(-links.count() // links_per_task))
         seen = links.repartition(tasks).mapInArrow(_local_roots, "node bigint, root bigint, rank bigint")
-        moves = stage(seen.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
-        roots = moves if roots is None else stage(_moved(roots, "root", moves))
+        moves = stage_compact(seen.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
+        roots = moves if roots is None else stage_compact(_moved(roots, "root", moves))
         if tasks == 1:
             break
         links = _simple(_moved(_moved(links, "a", moves), "b", moves))
-    least = stage(roots.groupBy("root").agg(F.min("node").alias("component_id")))
+    least = stage_compact(roots.groupBy("root").agg(F.min("node").alias("component_id")))
     return roots.join(broadcast_if_small(least), "root").select(F.col("node").alias("doc_id"), "component_id")
 
 
@@ -102,7 +102,7 @@ def _blocks(members: DataFrame, payloads: DataFrame, block_weight: int) -> DataF
     blocks = F.when(F.count("*") > 1, F.ceil(F.sum("weight") / block_weight))
     groups = members.groupBy("group").agg(blocks.alias("blocks"), F.when(blocks > 1, anchors).alias("anchors"))
     is_anchor = F.coalesce(F.array_contains("anchors", F.col("doc_id")), F.lit(False))
-    members = members.join(broadcast_if_small(stage(groups.where("blocks > 0"))), "group")
+    members = members.join(broadcast_if_small(stage_compact(groups.where("blocks > 0"))), "group")
     members = members.select("group", "doc_id", "weight", "blocks", F.col("doc_id").alias("known"), is_anchor.alias("first"))
     own_blocks = F.when(F.col("first"), positions(F.col("blocks"))).otherwise(F.array(_home("blocks")))
     return members.join(payloads, "doc_id").withColumn("block", F.explode(own_blocks))
@@ -163,7 +163,7 @@ def _connect(roots: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]
 
 
 def _simple(links: DataFrame) -> DataFrame:
-    return stage(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return stage_compact(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from citescope.llm.documents import early_shuffle_cleanup, id_and_text, one_row_
 from citescope.llm.hyperminhash import BUCKETS, SKETCH, as_registers, band_keys, estimate_jaccard, longer_bands, sketch_texts
 from citescope.llm.linking import least_connected_ids, link_groups
 from citescope.plans.joins import broadcast_if_small
-from citescope.plans.staging import stage, temporary_stages
+from citescope.plans.staging import stage, stage_compact, temporary_stages
 
 _ENTRY = "group bigint, doc_id bigint, is_first boolean, met boolean"
 
@@ -50,22 +50,23 @@ def near_duplicates(
         sketches = stage(docs.mapInArrow(partial(sketch_texts, shingle_words=shingle_words), SKETCH))
         same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "registers"))
         distinct = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_for_all)
-        distinct = stage(distinct)
+        distinct = stage_compact(distinct)
 
         estimated = partial(_by_estimate, threshold=threshold)
         candidates = link_groups(_bucket_members(distinct), distinct.drop("digest"), estimated, block_sketches, _finer_buckets)
         members = least_connected_ids(candidates).join(distinct, "doc_id")
-        members = stage(members.select("doc_id", F.col("component_id").alias("group"), F.col("n_shingles").alias("weight")))
+        members = members.select("doc_id", F.col("component_id").alias("group"), F.col("n_shingles").alias("weight"))
+        members = stage_compact(members)
         texts = docs.join(broadcast_if_small(stage(members.select("doc_id"))), "doc_id", "left_semi")
         verified = partial(_by_full_sets, threshold=Fraction(str(threshold)), shingle_words=shingle_words)
         components = least_connected_ids(link_groups(members, texts, verified, block_shingles))
 
         component_id = F.coalesce("component_id", "doc_id")
         classes = distinct.join(components, "doc_id", "left").select("digest", component_id.alias("component_id"))
-        classified = sketches.join(broadcast_if_small(stage(classes)), "digest", "left").select(
+        classified = sketches.join(broadcast_if_small(stage_compact(classes)), "digest", "left").select(
             "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
         )
-        return stage(classified, lasting=True)
+        return stage_compact(classified, lasting=True)
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
@@ -77,11 +78,11 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     entries = sketches.select("doc_id", "registers").mapInArrow(_band_entries, _ENTRY)
     meeting = Window.partitionBy("group", F.when(~F.col("is_first"), F.col("doc_id")))
     entries = entries.withColumn("met", F.col("met") | (F.count("*").over(meeting) > 1))
-    members = stage(entries.where("met").select("group", "doc_id", F.lit(1).alias("weight")))
+    members = stage_compact(entries.where("met").select("group", "doc_id", F.lit(1).alias("weight")))
 
     who = F.struct(F.count("*"), F.min("doc_id"), F.bit_xor(F.xxhash64("doc_id"))).alias("who")
-    needed = stage(members.groupBy("group").agg(who).groupBy("who").agg(F.min("group").alias("group")).select("group"))
-    return stage(members.join(broadcast_if_small(needed), "group", "left_semi"))
+    needed = members.groupBy("group").agg(who).groupBy("who").agg(F.min("group").alias("group")).select("group")
+    return stage_compact(members.join(broadcast_if_small(stage_compact(needed)), "group", "left_semi"))
 
 
 def _band_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

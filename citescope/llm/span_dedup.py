@@ -19,7 +19,7 @@ from citescope.llm.buckets import bucketed_by_id, buckets_for
 from citescope.llm.documents import early_shuffle_cleanup, id_and_text, one_row_per_id
 from citescope.llm.suffix_index import DEPTH, SuffixIndex
 from citescope.plans.joins import broadcast_if_small
-from citescope.plans.staging import scratch_folder, stage, temporary_stages
+from citescope.plans.staging import scratch_folder, stage, stage_compact, temporary_stages
 from citescope.sources.storage import Location
 
 _SPAN = "doc_id bigint, start bigint, stop bigint"
@@ -68,10 +68,10 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex, group_limit: int = 1000)
     with early_shuffle_cleanup(docs.sparkSession), temporary_stages():
         places = F.collect_set(F.struct("start", "lead", "windows"))
         # Once staged, the places have no partitioning of their own that Spark could move the texts into.
-        per_document = stage(index.matches().groupBy("doc_id").agg(places.alias("places")))
+        per_document = stage_compact(index.matches().groupBy("doc_id").agg(places.alias("places")))
         matched = id_and_text(docs).join(per_document, "doc_id")
         cut = partial(_cut_pieces, window=window)
-        pieces = stage(matched.mapInArrow(cut, f"{_SPAN}, lead int, content binary"))
+        pieces = stage_compact(matched.mapInArrow(cut, f"{_SPAN}, lead int, content binary"))
         found = [pieces.where(F.col("content").isNull())]
         pieces = pieces.where(F.col("content").isNotNull())
 
@@ -80,7 +80,8 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex, group_limit: int = 1000)
             crowded = stage(pieces.groupBy("key").count().where(F.col("count") > group_limit).select("key"))
             groups = pieces.join(broadcast_if_small(crowded), "key", "left_anti").drop("stop", "lead")
             compare = partial(_compare_windows, window=window)
-            found.append(stage(groups.repartition("key").sortWithinPartitions("key").mapInArrow(compare, _SPAN)))
+            repeats = groups.repartition("key").sortWithinPartitions("key").mapInArrow(compare, _SPAN)
+            found.append(stage_compact(repeats))
             if crowded.isEmpty():
                 break
             copies, pieces = _settle_copies(stage(pieces.join(broadcast_if_small(crowded), "key", "left_semi")))
@@ -89,7 +90,7 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex, group_limit: int = 1000)
 
         spans = reduce(DataFrame.union, (rows.select("doc_id", "start", "stop") for rows in found))
         gathered = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-        return stage(gathered.withColumn("spans", F.arrow_udf(_united, _SPANS)("spans")), lasting=True)
+        return stage_compact(gathered.withColumn("spans", F.arrow_udf(_united, _SPANS)("spans")), lasting=True)
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -159,7 +160,7 @@ def _narrowed(pieces: DataFrame, window: int, width: int) -> DataFrame:
 def _settle_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pieces whose whole content occurs again, and one piece for each distinct content."""
     place = F.min(F.struct("doc_id", "start", "stop", "lead")).alias("place")
-    contents = stage(pieces.groupBy("content").agg(place, F.count("*").alias("copies")))
+    contents = stage_compact(pieces.groupBy("content").agg(place, F.count("*").alias("copies")))
     copies = pieces.join(contents.where("copies > 1"), "content", "left_semi")
     return copies, contents.select("place.*", "content")
 

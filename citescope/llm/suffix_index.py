@@ -27,7 +27,7 @@ from citescope.llm.blocks import MEBIBYTE, count_within, first_and_repeated, fix
 from citescope.llm.buckets import usual_buckets
 from citescope.llm.documents import early_shuffle_cleanup, id_and_text
 from citescope.plans.buckets import read_buckets, write_buckets
-from citescope.plans.staging import computed_once, stage, temporary_stages
+from citescope.plans.staging import computed_once, for_few_files, stage, temporary_stages
 from citescope.session import session_settings
 from citescope.sources.storage import Location, OwnFolder
 
@@ -94,7 +94,8 @@ class SuffixIndex:
 
             found = self._location.new_folder("matches-")
             scanned = merge_scan(self.read_level(newest[0]), [self.read_level(name) for name, _ in levels])
-            scanned.unionByName(picked.where("matched").drop("prefix", "matched")).write.parquet(found.path)
+            matches = scanned.unionByName(picked.where("matched").drop("prefix", "matched"))
+            for_few_files(matches).write.parquet(found.path)
         self._save([*levels, newest], found.name)
 
     def read_level(self, name: str) -> DataFrame:

@@ -82,3 +82,14 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_query_matches_its_sql(spark, small_tables):
     assert_matches_sql(queries.exact_dedup(spark, str(small_tables)), sql_definition("exact_dedup"), small_tables)
+
+
+def test_checkpoints_on_a_mounted_folder_use_plain_renames_and_the_session_is_left_alone(spark, monkeypatch):
+    def noting(self, updates, batch_id):
+        managers.append(updates.sparkSession.conf.get(setting, "").rpartition(".")[2])
+        decide(self, updates, batch_id)
+
+    setting, managers, decide = "spark.sql.streaming.checkpointFileManagerClass", [], CopyTracker._decide
+    monkeypatch.setattr(CopyTracker, "_decide", noting)
+    assert values(track_copies(documents(spark, [(1, "apple"), (2, "APPLE")])).kept_rows(), "doc_id") == [2]
+    assert managers == ["FileSystemBasedCheckpointFileManager"] and spark.conf.get(setting, None) is None

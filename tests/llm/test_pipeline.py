@@ -1,8 +1,14 @@
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from citescope.plans.staging import stage
+from citescope.llm.buckets import buckets_for
+from citescope.plans.buckets import write_buckets
+from citescope.plans.staging import scratch_folder, stage
+from citescope.session import session_settings
 from tests.llm.corpus import CLASHING_COLUMNS, ODD_ROWS, edited, junk, prose
 from tests.rows import frame, values, write_table
 
@@ -32,6 +38,14 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
+@pytest.fixture
+def partitions(spark, cluster_plans):
+    """A fixed number of shuffle partitions, well above what the test's rows need."""
+    count = 4 * spark.sparkContext.defaultParallelism + 1
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(count)}):
+        yield count
+
+
 def after_each_stage(spark, rows: list, folder: str) -> list:
     docs, results = frame(spark, with_null_columns(rows), DOCUMENTS), []
     for _, apply in corpus_pipeline.STAGES:
@@ -69,3 +83,24 @@ def test_an_empty_table_passes_every_stage(spark, folder):
 def test_a_run_packs_every_clean_document(spark, folder):
     clean = {seed for seed in range(200) if seed % 5}
     assert set(values(corpus_pipeline.run(spark, folder), "doc_id")) == clean | {602, 603, 605, 606}
+
+
+def test_small_steps_do_not_write_a_file_for_every_partition(spark, folder, partitions, monkeypatch):
+    def counting(writer, path):
+        write(writer, path)
+        files.append(len(list(Path(path).glob("part-*"))))
+
+    texts = [prose(seed, 100) for seed in range(3 * partitions)]
+    rows = enumerate([*texts, *texts, *(f"{text} more" for text in texts)])
+    docs, files, write = stage(frame(spark, with_null_columns(rows), DOCUMENTS)), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    kept = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.drop_exact_copies(spark, docs, folder), folder)
+    assert sorted(values(kept, "doc_id")) == list(range(len(texts), 2 * len(texts)))
+    # Only the stream's updates are written by the partitions of its state.
+    assert sum(count > partitions / 2 for count in files) == 1
+
+
+def test_rows_in_fixed_partitions_fill_their_buckets_with_one_file_each(spark, partitions):
+    docs = spark.range(100 * partitions).toDF("doc_id").repartition("doc_id")
+    written = write_buckets(docs, "doc_id", buckets_for(docs), scratch_folder(spark))
+    assert (written.count(), len(written.inputFiles())) == (100 * partitions, partitions)

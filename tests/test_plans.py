@@ -12,7 +12,7 @@ from citescope.plans.components import with_components
 from citescope.plans.concurrency import run_together
 from citescope.plans.joins import join_lookup
 from citescope.plans.ordering import number_rows, rank_descending, running_total
-from citescope.plans.staging import is_small, stage, temporary_stages
+from citescope.plans.staging import is_small, stage, stage_compact, temporary_stages
 from citescope.session import session_settings
 from citescope.sources.storage import Location
 from tests.comparison import assert_same_rows
@@ -107,3 +107,18 @@ def test_actions_run_together_finish_even_if_one_fails(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(5).count())])
     assert finished == [5]
+
+
+def test_a_compact_stage_works_in_all_partitions_but_writes_few_files(spark, cluster_plans):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(4 * cores)}):
+        shuffled = spark.range(1000 * cores).repartition("id").withColumn("partition", F.spark_partition_id())
+        staged = stage_compact(shuffled)
+    assert sorted(values(staged, "id")) == list(range(1000 * cores))
+    assert len(set(values(staged, "partition"))) == 4 * cores and len(staged.inputFiles()) == cores
+
+
+def test_a_setting_that_had_no_value_has_none_after_the_block(spark):
+    with session_settings(spark, {"citescope.example": "on"}):
+        assert spark.conf.get("citescope.example") == "on"
+    assert spark.conf.get("citescope.example", None) is None
