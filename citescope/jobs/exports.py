Take dimension values from outlines in combine_scores

Symptom: combine_scores went back to the full rows whenever it needed a few distinct values or a total.
Evidence: On ten times sf0.1 the merged CSV (2.2M rows) was parsed once more for the dimensions, and the export's cells (0.47M) were scanned separately for their size, their markets and the market's dimensions.
Fix: The merge builds the dimensions from the outline that publishing already stages. A score export outlines its cells in one scan, which gives its size, markets, countries and dimensions. scores_export and the daily run share that step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2074 -> 1718 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 21.12 -> 15.78 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10026 -> 7389 s, shuffle 9.41 -> 9.43 GB, spill 0.00 -> 0.00 GB, read 129.31 -> 96.26 GB, longest task 79 -> 60 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2231 -> 1675 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 21.10 -> 15.76 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -49,6 +49,11 @@ class Export:
     def rows(self) -> DataFrame:
         return self.unpack(self.packed).select("market", *self.table.columns)
 
+    @property
+    def outline(self) -> DataFrame:
+        """Rows that between them have each market's dimension values: the packed ones, or a subclass's fewer."""
+        return self.packed
+
     @property
     def changed_rows(self) -> DataFrame:
         return self.packed if self.changed is None else self.changed
@@ -58,7 +63,7 @@ class Export:
         """The markets without rows. Nothing is published for them, so their earlier rows stay."""
         doubtful = self.markets.only(set(self.markets.slugs) - self.filled_markets)
         lacking = f"rows for {self.table.name}; none are published"
-        return report_absent_markets(self.packed, doubtful, lacking) if doubtful.slugs else []
+        return report_absent_markets(self.outline, doubtful, lacking) if doubtful.slugs else []
 
     def unpack(self, packed: DataFrame) -> DataFrame:
         """The table's rows for some packed ones. All converting and shuffling is best done before this."""

@@ -136,7 +136,7 @@ class Publication:
         if by_country := country_slices.is_by_country(target):
             kept = None if adds_repeats else target.read([NO_COUNTRY])
         elif (earlier := target.read() if stored else self.run.shared(fact)).inputFiles():
-            kept = outside_countries_of(self._resolved(earlier, fact), export.packed)
+            kept = outside_countries_of(self._resolved(earlier, fact), export.outline)
         else:
             kept = None
         if kept is not None:

@@ -5,7 +5,8 @@ from uuid import uuid4
 
 import pytest
 
-from citescope.jobs.scores import export_scores
+from citescope.jobs.combine import combine_exports
+from citescope.jobs.scores import build_scores, export_scores
 from citescope.operators.dimensions import caseless_members, exact_members
 from citescope.operators.quality import Outlined, check_constraints
 from citescope.session import session_settings
@@ -15,6 +16,7 @@ from citescope.sources.datasets import Dataset
 from citescope.sources.storage import Location
 from citescope.sources.tables import DIMENSIONS, SCORES
 from tests.rows import frame, stored_score, values, visibility
+from tests.runs import csv_lines
 
 # Under this threshold a list of brands counts as small, and a fact doesn't.
 LARGE_FACTS = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
@@ -101,3 +103,32 @@ def test_a_fact_without_files_has_no_faults(spark, cluster_plans, tmp_path, is_c
     dataset = Dataset(Location(spark, tmp_path), is_csv)
     dataset.create(SCORES.stored_schema)
     assert {(count.rows_checked, count.bad_rows) for count in check_constraints(dataset.read(), SCORES)} == {(0, 0)}
+
+
+def test_a_merge_does_not_read_the_shared_files_again_for_the_dimensions(spark, new_run, figures):
+    run = new_run({"visibility_records": figures, "stored_scores": ODD_SCORES}, tables=False)
+    export_scores(run)
+    with session_settings(spark, LARGE_FACTS):
+        assert 4 * 40_000 <= rows_read(spark, lambda: combine_exports(run)) < 5 * 40_000
+
+    def members(column: str) -> list[str]:
+        return [line[column] for line in csv_lines(run.warehouse.files(DIMENSIONS[column]))]
+
+    assert members("country") == ["Aland", "Borland", "CÔTE 100% D'OR", "Côte 100% d'Or"]
+    assert members("region") == ["North", "South"]
+    assert members("date") == ["2026-10-01", *(f"2026-11-0{day}" for day in range(1, 5))]
+    assert len(members("topic")) == 50 and len(members("platform")) == 11
+
+
+def test_a_built_score_export_knows_its_size_markets_and_members_without_its_cells(spark, new_run, figures):
+    odd = [visibility("Brand 1", None, country) for country in ("AL ", "AL ", " Borland", "Nowhere", "", None)]
+    run = new_run({"visibility_records": [*figures, *odd]})
+    export = build_scores(run)
+
+    def members(rows) -> list:
+        return values(exact_members([rows], run.inputs.regions, "market"), "market", "dimension", "member")
+
+    assert rows_read(spark, lambda: (export.cube.unpacking_tasks(), export.empty_markets)) < len(figures) / 10
+    assert rows_read(spark, lambda: members(export.outline)) < len(figures) / 10
+    assert export.empty_markets == ["west"] and members(export.outline) == members(export.rows)
+    assert export.cube.rows_per_market == {"east": export.rows.count()}
