@@ -1,11 +1,14 @@
 """How often the exports read their rows, and that the outlines which they read instead give the same results."""
 
 from collections.abc import Callable
+from datetime import date
 from uuid import uuid4
 
 import pytest
 
+from citescope.jobs.citations import export_citations
 from citescope.jobs.combine import combine_exports
+from citescope.jobs.pull_plan import Mode
 from citescope.jobs.scores import build_scores, export_scores
 from citescope.operators.dimensions import caseless_members, exact_members
 from citescope.operators.quality import Outlined, check_constraints
@@ -14,8 +17,8 @@ from citescope.settings import Regions
 from citescope.sources.country_slices import sliced_by_country
 from citescope.sources.datasets import Dataset
 from citescope.sources.storage import Location
-from citescope.sources.tables import DIMENSIONS, SCORES
-from tests.rows import frame, stored_score, values, visibility
+from citescope.sources.tables import CITATIONS, DIMENSIONS, SCORES
+from tests.rows import answer, frame, stored_score, values, visibility
 from tests.runs import csv_lines
 
 # Under this threshold a list of brands counts as small, and a fact doesn't.
@@ -30,7 +33,7 @@ ODD_SCORES = [
     stored_score(None, country=None, region="Borland", topic=None, platform=None),
     stored_score(" ", country="", topic="", platform=" "),
     *[stored_score("x" * 201, country="Nowhere", topic="t" * 201, date="2026-10-02")] * 2,
-    *[stored_score("Undated", region="South", topic="PUMPS", date=date) for date in (None, "n/a", "n/a")],
+    *[stored_score("Undated", region="South", topic="PUMPS", date=cell) for cell in (None, "n/a", "n/a")],
 ]
 
 
@@ -132,3 +135,25 @@ def test_a_built_score_export_knows_its_size_markets_and_members_without_its_cel
     assert rows_read(spark, lambda: members(export.outline)) < len(figures) / 10
     assert export.empty_markets == ["west"] and members(export.outline) == members(export.rows)
     assert export.cube.rows_per_market == {"east": export.rows.count()}
+
+
+def test_one_scan_of_a_backfill_serves_its_sizes_dimensions_and_summary(spark, new_run):
+    plain = [answer(*(f"https://site.example/{number}/{page}" for page in range(10))) for number in range(500)]
+    odd = [
+        *[answer("https://photo.example/p/Code", seq=1, date="2026-09-02", region=" AL")] * 2,
+        answer("https://a.example", date=None, region=None, topic=None, model=None),
+        answer("https://a.example", "https://a.example", market="west", region="Nowhere"),
+        answer(market="west", region="Corland"),
+    ]
+    # The reply is made up for this test.
+    reply = {"kind": "photo", "lookup_key": "Code", "payload": '{"owner_username": "maker"}'}
+    run, summary = new_run({"answers": [*plain, *odd], "author_lookups": [reply]}), []
+    with session_settings(spark, LARGE_FACTS):
+        read = rows_read(spark, lambda: summary.extend(export_citations(run, Mode.FULL).summary().collect()))
+    assert sorted(map(tuple, summary)) == [
+        ("east", 503, 5003, 2, 0, date(2026, 9, 2), date(2026, 11, 1)),
+        ("west", 2, 0, 0, 2, None, None),
+    ]
+    assert run.warehouse.quarantine(CITATIONS.name).read().count() == 2
+    assert values(run.warehouse.market_files(DIMENSIONS["country"]).read(), "country") == ["AL", "Aland"]
+    assert 4 * 5000 <= read < 7 * 5000
